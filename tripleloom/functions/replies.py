@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ FAILED = "failed"
 # Error texts by which the service, or a proxy before it, reports an unknown key.
 NOT_FOUND_MARKERS = (":404", "public/404.html")
 
-# The members of a body that name classes. Ids are read as variants to tell strings from numbers.
+# The members of a body that name classes.
 CLASS_MEMBERS = {
     "direct_parent": "struct<chemont_id: variant>",
     "superclass": "struct<chemont_id: variant>",
@@ -29,41 +27,49 @@ def is_success(http_status: Column) -> Column:
     return http_status.between(200, 299)
 
 
-def is_json(body: Column) -> Column:
-    """Whether ``body`` is exactly one well-formed JSON value.
+def parse_body(body: Column) -> Column:
+    """``body`` parsed for `is_well_formed` and `class_ids`. Compute it once for each row.
+
+    Spark's parsers ignore whatever follows the first JSON value. So the body is parsed as the first
+    element of an array, whose second element must then turn out to be the body's own hash.
 
-    Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
-    first element of an array whose second element must turn out to be the body's own hash.
+    A variant cannot hold an object that repeats a name, although JSON allows it. Such a body takes
+    a detour that keeps only its class members.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1).eqNullSafe(seal)
 
+    def sealed(text: Column) -> Column:
+        return F.concat(F.lit("["), text, F.lit(',"'), _seal(body), F.lit('"]'))
+
+    is_json = F.get(F.from_json(sealed(body), "array<string>", _STRICT_JSON), 1) == _seal(body)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in CLASS_MEMBERS.items())
+    members_only = F.to_json(F.from_json(body, schema))
+    return F.coalesce(
+        F.try_parse_json(sealed(body)), F.when(is_json, F.try_parse_json(sealed(members_only)))
+    )
+
+
+def is_well_formed(parsed: Column, body: Column) -> Column:
+    """Whether ``body``, which gave ``parsed``, is exactly one well-formed JSON value."""
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_seal(body))
 
-def reply_kind(http_status: Column, error_text: Column, body: Column) -> Column:
+
+def reply_kind(http_status: Column, error_text: Column, well_formed: Column) -> Column:
     """`OK` for a usable reply, `NOT_FOUND` for an unknown key, else `FAILED` (worth a retry)."""
     unknown_key = http_status == 404
     for marker in NOT_FOUND_MARKERS:
         unknown_key |= error_text.contains(marker)
-    usable = F.when(is_success(http_status), is_json(body))
+    usable = is_success(http_status) & well_formed
     return F.when(usable, OK).when(unknown_key, NOT_FOUND).otherwise(FAILED)
 
 
-def parse_members(body: Column, members: Iterable[str]) -> Column:
-    """A struct of the named `CLASS_MEMBERS` of a well-formed body, for `class_ids` to read."""
-    return F.from_json(body, ", ".join(f"{name} {CLASS_MEMBERS[name]}" for name in members))
-
-
 def class_ids(parsed: Column, member: str) -> Column:
-    """The class id in a parsed member, or the list of ids if the member is an array.
+    """The class id in one of `CLASS_MEMBERS`, or the list of ids if the member is an array.
 
-    Only JSON strings are ids. A list is null as a whole if any of its elements lacks one.
+    Only JSON strings are ids, and only they convert to binary. A list is null as a whole if any of
+    its elements lacks an id.
     """
-    value = parsed[member]["chemont_id"]
-    if CLASS_MEMBERS[member].startswith("array"):
-        return F.when(F.forall(value, _is_string), value.cast("array<string>"))
-    return F.when(_is_string(value), value.cast("string"))
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    if not CLASS_MEMBERS[member].startswith("array"):
+        return F.try_variant_get(parsed, f"$[0].{member}.chemont_id", "binary").cast("string")
+    elements = F.try_variant_get(parsed, f"$[0].{member}", "array<struct<chemont_id: binary>>")
+    whole_list = F.array(elements["chemont_id"].cast("array<string>"))
+    return F.get(F.filter(whole_list, lambda ids: F.forall(ids, F.isnotnull)), 0)

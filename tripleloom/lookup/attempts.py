@@ -23,20 +23,15 @@ ATTEMPT_ORDER = ("requested_at", "attempt_id")
 PARENTS = ("direct_parent", "alternative_parents")
 
 
-def with_kind(log: DataFrame) -> DataFrame:
-    """Add the ``kind`` of each reply."""
-    kind = replies.reply_kind(F.col("http_status"), F.col("error_text"), F.col("body"))
-    return with_computed(log, "kind", kind)
-
-
-def with_classes(log: DataFrame, *members: str) -> DataFrame:
-    """Add a column of class ids for each named member of the body; null unless ``kind`` is ok."""
-    if not members:
-        return log
-    parsed = F.when(F.col("kind") == OK, replies.parse_members(F.col("body"), members))
+def with_meaning(log: DataFrame, *members: str) -> DataFrame:
+    """Add each reply's ``kind``, and the class ids in the named members of its body if it is ok."""
+    status, body, parsed = F.col("http_status"), F.col("body"), F.col("_parsed")
+    kind = replies.reply_kind(status, F.col("error_text"), replies.is_well_formed(parsed, body))
+    is_ok = F.col("kind") == OK
     return (
-        with_computed(log, "_parsed", parsed)
-        .withColumns({member: replies.class_ids(F.col("_parsed"), member) for member in members})
+        with_computed(log, "_parsed", F.when(replies.is_success(status), replies.parse_body(body)))
+        .withColumn("kind", kind)
+        .withColumns({name: F.when(is_ok, replies.class_ids(parsed, name)) for name in members})
         .drop("_parsed")
     )
 
@@ -47,9 +42,7 @@ def interpret(log: DataFrame, *columns: str) -> DataFrame:
     This needs no shuffle, so bodies never travel unless asked for. It works on streams too.
     """
     members = [column for column in columns if column in CLASS_MEMBERS]
-    return with_classes(with_kind(log), *members).select(
-        "inchikey", *ATTEMPT_ORDER, "kind", *columns
-    )
+    return with_meaning(log, *members).select("inchikey", *ATTEMPT_ORDER, "kind", *columns)
 
 
 def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:

@@ -106,7 +106,7 @@ class TryLog:
     def answers(self) -> DataFrame:
         """The direct and alternative parents of each answered key."""
         answered = self.read().where(F.col("kind") == OK)
-        return attempts.with_classes(answered, *PARENTS).select("inchikey", *PARENTS)
+        return attempts.with_meaning(answered, *PARENTS).select("inchikey", *PARENTS)
 
 
 def fetch(keys: DataFrame, service: Service, log: TryLog, last_try: int | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom import files
-from tripleloom.workspace import empty_table, lookup_table, materialize, write_table
+from tripleloom.workspace import empty_table, materialize, write_table
 
 PLACE = ("file_path", "split_start", "row_id")
 
@@ -58,8 +58,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     shifts = splits.select(
         "file_path", "split_start", (lines_so_far - F.col("last_row_id")).alias("shift")
     )
+    # There is one shift for each split, a list that Spark has just held to plan the scan.
     return (
-        scanned.join(lookup_table(shifts, "splits"), ["file_path", "split_start"])
+        scanned.join(F.broadcast(shifts), ["file_path", "split_start"])
         .withColumn("line_no", F.col("row_id") + F.col("shift"))
         .drop("split_start", "row_id", "shift")
     )

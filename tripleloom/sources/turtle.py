@@ -1,50 +1,70 @@
 """Reader for the line-oriented Turtle that database dumps are written in.
 
-It knows ``@prefix``, prefixed names, ``a``, and lists with ``;`` and ``,``. A statement runs through
-the next line that ends in a dot. `tripleloom.sources.full_turtle` reads the whole language.
+It knows ``@prefix``, prefixed names, ``a``, and lists with ``;`` and ``,``. A statement runs
+through the next line that ends in a dot. `tripleloom.sources.full_turtle` reads the whole language.
 
-Neither a file nor a statement is ever assembled in one task. Files are cut into blocks of lines,
-and statements into *clauses*: the at most three terms before a comma, semicolon or dot. Each clause
-states one triple. A block needs only three small things from the blocks before it: the last few
-tokens, the subject and predicate still open, and the prefixes in force.
+Neither a file nor a statement is ever assembled in one task. Lines are shuffled once, into blocks:
+
+1. Each block is outlined in one row: its declarations, and its two cut statements abridged.
+2. Each file's outlines are chained, which tells every block the prefixes in force and, again
+   abridged, how its cut statements go on in other blocks.
+3. With that context, all blocks are parsed independently.
+
+Within a block the work is sequential, and takes a third of the time in Arrow batches that it takes
+as windows over tokens.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripleloom.functions import terms
 from tripleloom.functions.terms import TRIPLE
-from tripleloom.operators.columns import with_computed
-from tripleloom.operators.joins import spread_join
-from tripleloom.operators.ordered import top_k
-from tripleloom.sources import prefixes
 from tripleloom.sources.text import Parsed, read_lines
+from tripleloom.sources.turtle_statements import (
+    BrokenStatement,
+    abridged,
+    count_clauses,
+    declared_prefix,
+    ends_statement,
+    tokens_of,
+    triples_of,
+)
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
-from tripleloom.workspace import lookup_table, materialize
-
-BLOCK_LINES = 16_384
+from tripleloom.workspace import materialize
 
-_BLOCK = ("file_path", "block")
-_SCOPE = (*_BLOCK, "scope")
-_STATEMENT = ("file_path", "first_line")
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Three terms and the punctuation before them.
-_LOOKBACK = 4
-
-_IRI = rf"<{terms.IRI_TEXT}>|(?:[A-Za-z][\w-]*+)?:[\w-]*+"
-_LITERAL = rf'"{terms.LITERAL_TEXT}"(?:\^\^(?:{_IRI})|@{terms.LANGUAGE_TAG})?'
-_TOKEN = rf"{_IRI}|[,;]|{_LITERAL}|{terms.BLANK_NODE}|(?:a|@prefix)(?![\w-])"
-# Text that is no token takes the rest of its line with it and shows as an empty token.
-_NEXT_TOKEN = rf"(?s){terms.BLANKS}(?:({_TOKEN})|.+)"
+BLOCK_LINES = 16_384
 
-# The grammar, over the one-character classes of `_token_class`.
-_TRIPLE_CLAUSE = r"(?:\.[<n_][<na]|;[<na]|,)[<n_\"][,;.]\z"
-_CLOSING_CLAUSE = ";."
-_DECLARATION = ".@n<."
+_TOKENS = pa.list_(pa.string())
+_BLOCK = {"block": pa.int64(), "file_path": pa.string()}
+# In an outline, the namespaces that a block declares and its own parts of the statements cut at
+# its head and tail. In a context, the namespaces in force and the other blocks' parts.
+_EDGES = pa.schema(
+    {
+        **_BLOCK,
+        "namespaces": pa.map_(pa.string(), pa.string()),
+        "head": _TOKENS,
+        "tail": _TOKENS,
+        "last_line": pa.int64(),
+    }
+)
+_BROKEN = {
+    "first_line": pa.int64(),
+    "last_line": pa.int64(),
+    "line_text": pa.string(),
+    "reason": pa.string(),
+}
+_RESULT = pa.schema({**dict.fromkeys(("file_path", *TRIPLE), pa.string()), **_BROKEN})
 
 
 def read_turtle(
@@ -61,216 +81,106 @@ def parse_turtle(
 
     A broken statement gives none of its triples, and reading goes on with the next.
     """
-    line_no = F.col("line_no")
-    blocks = lines.where(~terms.is_skipped(F.col("line_text"))).withColumn(
-        "block", line_no - F.pmod(line_no, F.lit(block_lines))
-    )
-    clauses = materialize(_clauses(blocks), "turtle-clauses")
-    context = lookup_table(_context(clauses), "turtle-context")
-    resolved = _resolve(clauses.join(context, list(_SCOPE), "left"), vocabulary)
-    broken = lookup_table(_broken_statements(resolved), "turtle-broken")
-
-    triples = spread_join(resolved.where(F.col("object").isNotNull()), broken, _STATEMENT, "anti")
-    report = lines.withColumnRenamed("line_no", "first_line").join(broken, list(_STATEMENT))
+    type_iri = vocabulary.iri("rdf:type")
+    block = F.call_function("div", F.col("line_no"), F.lit(block_lines)).alias("block")
+    unskipped = lines.where(~terms.is_skipped(F.col("line_text")))
+    blocks = unskipped.select(block, "file_path", "line_no", "line_text").groupBy(*_BLOCK)
+    contexts = (
+        blocks.applyInArrow(_outline, from_arrow_schema(_EDGES))
+        .groupBy("file_path")
+        .applyInArrow(_contexts, from_arrow_schema(_EDGES))
+    )
+    results = blocks.cogroup(contexts.groupBy(*_BLOCK)).applyInArrow(
+        lambda rows, context: _parse(rows, context, type_iri), from_arrow_schema(_RESULT)
+    )
+    value = F.when(F.col("o_kind") == "literal", terms.unescape(F.col("o"))).otherwise(F.col("o"))
+    stored = materialize(results.withColumn("o", value), "turtle")
+    is_broken = F.col("reason").isNotNull()
     return Parsed(
-        triples.select("file_path", *TRIPLE),
-        report.select(*_STATEMENT, "last_line", "line_text", "reason"),
-    )
-
-
-def _tokens(line: Column) -> Column:
-    """The tokens of a line. Only a dot at its very end is one."""
-    text = F.rtrim(line, F.lit(terms.BLANK_CHARACTERS))
-    before_dot = F.regexp_extract_all(F.left(text, F.length(text) - 1), F.lit(_NEXT_TOKEN))
-    return F.when(text.endswith("."), F.concat(before_dot, F.array(F.lit(".")))).otherwise(
-        F.regexp_extract_all(text, F.lit(_NEXT_TOKEN))
-    )
-
-
-def _with_lookback(lines: WindowSpec) -> Column:
-    """A line's tokens, led by the `_LOOKBACK` tokens before them. Dots stand before a file."""
-    dot = F.array(F.lit("."))
-    earlier = [F.coalesce(F.lag("tokens", no).over(lines), dot) for no in range(_LOOKBACK, 0, -1)]
-    return F.concat(F.slice(F.concat(*earlier), -_LOOKBACK, _LOOKBACK), "tokens")
-
-
-def _lead_ins(blocks: DataFrame) -> DataFrame:
-    """For each block but a file's first, an extra line that holds the tokens just before it."""
-    in_file = Window.partitionBy("file_path").orderBy("line_no")
-    return (
-        top_k(blocks, _BLOCK, [F.desc("line_no")], _LOOKBACK, "from_end")
-        .withColumn("tokens", _tokens(F.col("line_text")))
-        .select(
-            "file_path",
-            F.lead("block").over(in_file).alias("block"),
-            "line_no",
-            F.slice(_with_lookback(in_file), -_LOOKBACK, _LOOKBACK).alias("tokens"),
-        )
-        .where(F.col("line_no") < F.col("block"))
-    )
-
-
-def _token_class(token: Column) -> Column:
-    """``n`` for a prefixed name, ``?`` for unreadable text, else the token's first character."""
-    first = F.substring(token, 1, 1)
-    return (
-        F.when(first.isin(*'<_"@,;.') | (token == "a"), first).when(token == "", "?").otherwise("n")
-    )
-
-
-def _clauses(blocks: DataFrame) -> DataFrame:
-    """One row for each clause, and for each line that ends in the middle of one.
-
-    ``subject``, ``predicate`` and ``first_line`` are null where they stand in an earlier block.
-    ``scope`` is the line of the block's latest prefix declaration, or else the start of the block.
-    """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    lines = (
-        blocks.select(*_BLOCK, "line_no", _tokens(F.col("line_text")).alias("tokens"))
-        .unionByName(_lead_ins(blocks))
-        .withColumn("nearby", _with_lookback(in_block))
-        .where(F.col("line_no") >= F.col("block"))
-    )
-    token, position, shape = F.col("token"), F.col("position"), F.col("shape")
-    is_punctuation = token.isin(",", ";", ".")
-    opener, subject, predicate, value = (F.col("nearby")[position + no] for no in range(_LOOKBACK))
-    ends = (
-        lines.select("*", F.posexplode("tokens").alias("position", "token"))
-        .where(is_punctuation | (position == F.size("tokens") - 1))
-        .withColumn("shape", F.concat(*map(_token_class, (opener, subject, predicate, value, token))))
-        .withColumn("states", shape.rlike(_TRIPLE_CLAUSE))
-    )
-    states = F.col("states")
-    declares = (shape == _DECLARATION) & predicate.endswith(":")
-    clauses = ends.select(
-        *_BLOCK,
-        "line_no",
-        "position",
-        F.when(F.col("nearby")[_LOOKBACK - 1] == ".", F.col("line_no")).alias("first_line"),
-        F.when(states & (predicate != ",") & (subject != ";"), subject).alias("subject"),
-        F.when(states & (predicate != ","), predicate).alias("predicate"),
-        F.when(states, value).alias("object"),
-        F.when(declares, predicate).alias("prefix"),
-        F.when(declares, terms.inner_text(value)).alias("namespace"),
-        (is_punctuation & ~(states | declares | shape.endswith(_CLOSING_CLAUSE))).alias("malformed"),
-        (token == ".").alias("ends_statement"),
-    )
-    in_order = Window.partitionBy(*_BLOCK).orderBy("line_no", "position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    declared_at = F.when(F.col("prefix").isNotNull(), F.col("line_no"))
-    filled = clauses.withColumns(
-        {
-            "first_line": F.max("first_line").over(so_far),
-            "subject": F.last("subject", ignorenulls=True).over(so_far),
-            "predicate": F.last("predicate", ignorenulls=True).over(so_far),
-            "scope": F.coalesce(F.max(declared_at).over(so_far), "block"),
-            "ends_block": F.lead("line_no").over(in_order).isNull(),
-        }
-    )
-    return _split_literals(filled.drop("position"))
-
-
-def _split_literals(clauses: DataFrame) -> DataFrame:
-    """Take literals apart. Their ``object`` becomes their decoded text."""
-    value, suffix = F.col("object"), F.col("suffix")
-    is_literal = value.startswith('"')
-    text = F.substring(value, 2, F.length(value) - F.length(suffix) - 2)
-    kind = F.when(is_literal, "literal").when(terms.is_blank_node(value), "bnode").otherwise("iri")
-    return (
-        clauses.withColumn("suffix", F.when(is_literal, F.substring_index(value, '"', -1)))
-        .withColumns(
-            {
-                "o_kind": kind,
-                "o_lang": F.when(suffix.startswith("@"), F.substr(suffix, F.lit(2))),
-                "datatype": F.when(suffix.startswith("^^"), F.substr(suffix, F.lit(3))),
-                "object": F.when(is_literal, terms.unescape(text)).otherwise(value),
-            }
-        )
-        .drop("suffix")
-    )
-
-
-def _prefix_of(token: Column) -> Column:
-    """The prefix of a prefixed name; null for any other token."""
-    return F.when(_token_class(token) == "n", prefixes.prefix_of(token))
-
-
-def _open_statements(clauses: DataFrame) -> DataFrame:
-    """For each block, the statement that is open where it starts, and where its file ends."""
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return clauses.where("ends_block").select(
-        *_BLOCK,
-        F.max("first_line").over(earlier).alias("open_line"),
-        F.last("subject", ignorenulls=True).over(earlier).alias("open_subject"),
-        F.last("predicate", ignorenulls=True).over(earlier).alias("open_predicate"),
-        F.lead("block").over(in_file).isNull().alias("is_last_block"),
-    )
-
-
-def _context(clauses: DataFrame) -> DataFrame:
-    """For each scope, its block's open statement and the namespaces of the prefixes it uses."""
-    open_statements = _open_statements(clauses)
-
-    def used(*tokens: Column) -> Column:
-        return F.explode(F.array(*map(_prefix_of, tokens))).alias("prefix")
-
-    named_object = F.when(F.col("o_kind") == "iri", F.col("object"))
-    own = used(F.col("subject"), F.col("predicate"), named_object, F.col("datatype"))
-    inherited = used(F.col("open_subject"), F.col("open_predicate"))
-    uses = (
-        clauses.select(*_SCOPE, own)
-        .union(open_statements.select(*_BLOCK, F.col("block").alias("scope"), inherited))
-        .distinct()
-    )
-    declarations = clauses.where(F.col("prefix").isNotNull()).select(*_SCOPE, "prefix", "namespace")
-    namespaces = prefixes.namespaces_in_force(uses, declarations, _SCOPE)
-    return namespaces.join(open_statements, list(_BLOCK))
-
-
-def _resolve(clauses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Complete clauses from their context, expand their names, and say in ``reason`` what fails."""
-
-    def expand(token: Column) -> Column:
-        return (
-            F.when(token.startswith("<"), terms.inner_text(token))
-            .when(terms.is_blank_node(token), token)
-            .when(token == "a", vocabulary.iri("rdf:type"))
-            .otherwise(prefixes.expand(token, F.col("namespaces")))
-        )
-
-    value = F.col("object")
-    expanded = clauses.withColumns(
-        {
-            "first_line": F.coalesce("first_line", "open_line"),
-            "s": expand(F.coalesce("subject", "open_subject")),
-            "p": expand(F.coalesce("predicate", "open_predicate")),
-            "o": F.when(F.col("o_kind") == "iri", expand(value)).otherwise(value),
-            "o_datatype": expand(F.col("datatype")),
-        }
-    )
-    unbound = (
-        F.col("s").isNull()
-        | F.col("p").isNull()
-        | F.col("o").isNull()
-        | (F.col("datatype").isNotNull() & F.col("o_datatype").isNull())
-    )
-    cut_off = F.col("ends_block") & F.col("is_last_block") & ~F.col("ends_statement")
-    return expanded.withColumn(
-        "reason",
-        F.when(F.col("malformed"), "malformed or misplaced term")
-        .when(cut_off, "file ends inside the statement")
-        .when(value.isNotNull() & unbound, "unbound prefix"),
-    )
-
-
-def _broken_statements(resolved: DataFrame) -> DataFrame:
-    """The first and last line of each statement that has a faulty clause, and a reason."""
-    ends_later = F.col("ends_statement") & (F.col("line_no") > F.col("first_line"))
-    return (
-        with_computed(resolved, "reason", F.col("reason"))
-        .where(F.col("reason").isNotNull() | ends_later)
-        .groupBy(*_STATEMENT)
-        .agg(F.max("line_no").alias("last_line"), F.min("reason").alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+        stored.where(~is_broken).select("file_path", *TRIPLE),
+        stored.where(is_broken).select("file_path", *_BROKEN),
+    )
+
+
+def _statements(block: pa.Table) -> tuple[Sequence[int], list[str], list[tuple[int, int]]]:
+    """A block's line numbers and lines in order, and where its statements start and stop."""
+    in_order = block.sort_by("line_no")
+    lines = in_order["line_text"].to_numpy().tolist()
+    borders = [no for no, line in enumerate(lines[:-1], 1) if ends_statement(line)]
+    return in_order["line_no"].to_numpy(), lines, list(pairwise([0, *borders, len(lines)]))
+
+
+def _is_open(tokens: list[str]) -> bool:
+    return tokens[-1] != "."
+
+
+def _outline(block: pa.Table) -> pa.Table:
+    """What other blocks need to know about one. ``last_line`` is that of its head."""
+    numbers, lines, ((_, head_stop), *others) = _statements(block)
+    namespaces = {}
+    for start, stop in others:
+        if "@prefix" in lines[start]:
+            namespaces |= declared_prefix(tokens_of(lines[start:stop]))
+    has_tail = others and not ends_statement(lines[-1])
+    outline = {
+        **{name: block[name][0].as_py() for name in _BLOCK},
+        "namespaces": namespaces,
+        "head": abridged(tokens_of(lines[:head_stop])),
+        "tail": abridged(tokens_of(lines[others[-1][0] :])) if has_tail else [],
+        "last_line": numbers[head_stop - 1],
+    }
+    return pa.Table.from_pylist([outline], _EDGES)
+
+
+def _contexts(file_outlines: pa.Table) -> pa.Table:
+    """The context of each block of a file. ``last_line`` is where its cut tail ends."""
+    outlines = file_outlines.sort_by("block").to_pylist()
+    contexts, namespaces, before = [], {}, []
+    for outline in outlines:
+        contexts.append({**outline, "namespaces": namespaces, "head": before})
+        before = abridged(before + outline["head"])
+        if not _is_open(before):
+            declared = declared_prefix(before) | dict(outline["namespaces"])
+            namespaces = namespaces | declared if declared else namespaces
+            before = outline["tail"]
+
+    after, last_line = [], None
+    for outline, context in zip(reversed(outlines), reversed(contexts)):
+        context.update(tail=after, last_line=last_line)
+        if after and _is_open(outline["head"]):
+            after = abridged(outline["head"] + after)
+        else:
+            after, last_line = outline["head"], outline["last_line"]
+    return pa.Table.from_pylist(contexts, _EDGES)
+
+
+def _parse(block: pa.Table, block_context: pa.Table, type_iri: str) -> pa.Table:
+    """The triples that a block completes, and the broken statements that start in it."""
+    (context,) = block_context.to_pylist()
+    numbers, lines, statements = _statements(block)
+    namespaces, triples, broken = dict(context["namespaces"]), [], []
+    for start, stop in statements:
+        own = tokens_of(lines[start:stop])
+        before = context["head"] if start == 0 else []
+        after = context["tail"] if _is_open(own) else []
+        tokens = before + own + after
+        if declared := declared_prefix(tokens):
+            namespaces |= declared
+            continue
+        try:
+            stated = triples_of(tokens, namespaces, type_iri)
+        except BrokenStatement as error:
+            if not before:
+                last_line = context["last_line"] if after else numbers[stop - 1]
+                broken.append((numbers[start], last_line, lines[start], str(error)))
+            continue
+        if before or after:
+            stated = stated[count_clauses(before) : count_clauses(before + own)]
+        triples += stated
+
+    def table(rows: list[tuple], names: Sequence[str]) -> pa.Table:
+        columns = {field.name: pa.nulls(len(rows), field.type) for field in _RESULT}
+        columns["file_path"] = pa.repeat(context["file_path"], len(rows))
+        return pa.table(columns | dict(zip(names, zip(*rows))), _RESULT)
+
+    return pa.concat_tables([table(triples, TRIPLE), table(broken, list(_BROKEN))])
