@@ -73,3 +73,7 @@ def class_ids(parsed: Column, member: str) -> Column:
     elements = F.try_variant_get(parsed, f"$[0].{member}", "array<struct<chemont_id: binary>>")
     whole_list = F.array(elements["chemont_id"].cast("array<string>"))
     return F.get(F.filter(whole_list, lambda ids: F.forall(ids, F.isnotnull)), 0)
+
+
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
