@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.catalog.store import Store
 from tripleloom.classes.graphs import parent_classes, typing_triples
 from tripleloom.graph.changes import KEPT, REMOVED, compare
+from tripleloom.graph.relations import LINK_PREDICATES
 from tripleloom.lookup.fetch import Service, TryLog, fetch_new
 from tripleloom.operators.joins import spread_join
 from tripleloom.plans.extract import extract_pairs
@@ -36,6 +39,7 @@ class ClassGraphTable:
         service: Service,
         mention_release: str | None = None,
         key_release: str | None = None,
+        link_predicates: Sequence[str] = LINK_PREDICATES,
     ) -> DataFrame:
         """Bring the table to the given releases, by default the newest, in one commit.
 
@@ -43,7 +47,8 @@ class ClassGraphTable:
         of the old or the new state with its ``change_kind``: added, removed or kept.
         """
         with self._inputs.commit("inputs") as commit:
-            pairs = extract_pairs(store, commit.folder, mention_release, key_release)
+            releases = mention_release, key_release
+            pairs = extract_pairs(store, commit.folder, *releases, link_predicates)
         fetch_new(pairs, service, self.tries)
         answered = spread_join(pairs, self.tries.answers(), "inchikey")
         wanted = typing_triples(parent_classes(answered), store.vocabulary).select(*_COLUMNS)
