@@ -1,7 +1,13 @@
-"""What a reply of the classification service means, and which classes its body names."""
+"""What a reply of the classification service means, and which classes its body names.
+
+Nearly every body is *regular*: well-formed JSON whose members have the expected types. One typed
+parse reads those. Only the others are parsed again, as variants, which keep the JSON types.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +20,14 @@ NOT_FOUND_MARKERS = (":404", "public/404.html")
 
 # The members of a body that name classes.
 CLASS_MEMBERS = {
-    "direct_parent": "struct<chemont_id: variant>",
-    "superclass": "struct<chemont_id: variant>",
-    "alternative_parents": "array<struct<chemont_id: variant>>",
+    "direct_parent": "struct<chemont_id: string>",
+    "superclass": "struct<chemont_id: string>",
+    "alternative_parents": "array<struct<chemont_id: string>>",
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A typed parse turns any JSON value into a string. These may have been something else.
+_MAYBE_NO_STRING = r"(?m)^(?:[-0-9\[{]|true|false|null)"
 
 
 def is_success(http_status: Column) -> Column:
@@ -27,30 +35,23 @@ def is_success(http_status: Column) -> Column:
     return http_status.between(200, 299)
 
 
-def parse_body(body: Column) -> Column:
-    """``body`` parsed for `is_well_formed` and `class_ids`. Compute it once for each row.
-
-    Spark's parsers ignore whatever follows the first JSON value. So the body is parsed as the first
-    element of an array, whose second element must then turn out to be the body's own hash.
-
-    A variant cannot hold an object that repeats a name, although JSON allows it. Such a body takes
-    a detour that keeps only its class members.
-    """
-
-    def sealed(text: Column) -> Column:
-        return F.concat(F.lit("["), text, F.lit(',"'), _seal(body), F.lit('"]'))
-
-    is_json = F.get(F.from_json(sealed(body), "array<string>", _STRICT_JSON), 1) == _seal(body)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in CLASS_MEMBERS.items())
-    members_only = F.to_json(F.from_json(body, schema))
-    return F.coalesce(
-        F.try_parse_json(sealed(body)), F.when(is_json, F.try_parse_json(sealed(members_only)))
+def parse_body(body: Column, members: Iterable[str]) -> Column:
+    """``body`` parsed for `is_well_formed` and `class_ids`. Compute it once for each row."""
+    fields = "".join(f"{name}: {CLASS_MEMBERS[name]}, " for name in members)
+    return F.from_json(
+        F.concat(F.lit('{"_sealed":'), _sealed(body), F.lit("}")),
+        f"_sealed array<struct<{fields}_seal: bigint>>, _irregular string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "_irregular"},
     )
 
 
 def is_well_formed(parsed: Column, body: Column) -> Column:
     """Whether ``body``, which gave ``parsed``, is exactly one well-formed JSON value."""
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_seal(body))
+    untyped = F.from_json(_sealed(body), "array<string>", _STRICT_JSON)
+    seal = F.when(_is_regular(parsed), F.get(parsed["_sealed"], 1)["_seal"]).otherwise(
+        F.get_json_object(F.get(untyped, 1), "$._seal").try_cast("bigint")
+    )
+    return seal.eqNullSafe(F.xxhash64(body))
 
 
 def reply_kind(http_status: Column, error_text: Column, well_formed: Column) -> Column:
@@ -58,22 +59,36 @@ def reply_kind(http_status: Column, error_text: Column, well_formed: Column) ->
     unknown_key = http_status == 404
     for marker in NOT_FOUND_MARKERS:
         unknown_key |= error_text.contains(marker)
-    usable = is_success(http_status) & well_formed
+    usable = F.when(is_success(http_status), well_formed)
     return F.when(usable, OK).when(unknown_key, NOT_FOUND).otherwise(FAILED)
 
 
-def class_ids(parsed: Column, member: str) -> Column:
-    """The class id in one of `CLASS_MEMBERS`, or the list of ids if the member is an array.
+def class_ids(parsed: Column, body: Column, member: str) -> Column:
+    """The class id in a member of a well-formed body, or the list of ids if that is an array.
 
-    Only JSON strings are ids, and only they convert to binary. A list is null as a whole if any of
-    its elements lacks an id.
+    Only JSON strings are ids, and only they convert from a variant to binary. A list is null as a
+    whole if any of its elements lacks an id.
+    """
+    typed, variant = F.get(parsed["_sealed"], 0)[member]["chemont_id"], F.try_parse_json(body)
+    if CLASS_MEMBERS[member].startswith("array"):
+        as_text = F.array_join(typed, "\n", "null")
+        elements = F.try_variant_get(variant, f"$.{member}", "array<struct<chemont_id: binary>>")
+        ids = elements["chemont_id"].cast("array<string>")
+        exact = F.when((F.size(ids) == 0) | F.get(F.sort_array(ids), 0).isNotNull(), ids)
+    else:
+        as_text = typed
+        exact = F.try_variant_get(variant, f"$.{member}.chemont_id", "binary").cast("string")
+    return F.when(~_is_regular(parsed) | as_text.rlike(_MAYBE_NO_STRING), exact).otherwise(typed)
+
+
+def _sealed(body: Column) -> Column:
+    """A JSON array of ``body`` and its hash.
+
+    Spark's parsers ignore whatever follows the first JSON value. Only if the body is exactly one
+    value does its hash turn up as the second element.
     """
-    if not CLASS_MEMBERS[member].startswith("array"):
-        return F.try_variant_get(parsed, f"$[0].{member}.chemont_id", "binary").cast("string")
-    elements = F.try_variant_get(parsed, f"$[0].{member}", "array<struct<chemont_id: binary>>")
-    whole_list = F.array(elements["chemont_id"].cast("array<string>"))
-    return F.get(F.filter(whole_list, lambda ids: F.forall(ids, F.isnotnull)), 0)
+    return F.concat(F.lit("["), body, F.lit(',{"_seal":'), F.xxhash64(body), F.lit("}]"))
 
 
-def _seal(body: Column) -> Column:
-    return F.xxhash64(body).cast("string")
+def _is_regular(parsed: Column) -> Column:
+    return parsed["_irregular"].isNull()

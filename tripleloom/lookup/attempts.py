@@ -26,14 +26,12 @@ PARENTS = ("direct_parent", "alternative_parents")
 def with_meaning(log: DataFrame, *members: str) -> DataFrame:
     """Add each reply's ``kind``, and the class ids in the named members of its body if it is ok."""
     status, body, parsed = F.col("http_status"), F.col("body"), F.col("_parsed")
+    parse = F.when(replies.is_success(status), replies.parse_body(body, members))
     kind = replies.reply_kind(status, F.col("error_text"), replies.is_well_formed(parsed, body))
     is_ok = F.col("kind") == OK
-    return (
-        with_computed(log, "_parsed", F.when(replies.is_success(status), replies.parse_body(body)))
-        .withColumn("kind", kind)
-        .withColumns({name: F.when(is_ok, replies.class_ids(parsed, name)) for name in members})
-        .drop("_parsed")
-    )
+    classes = {name: F.when(is_ok, replies.class_ids(parsed, body, name)) for name in members}
+    judged = with_computed(with_computed(log, "_parsed", parse), "kind", kind)
+    return judged.withColumns(classes).drop("_parsed")
 
 
 def interpret(log: DataFrame, *columns: str) -> DataFrame:
