@@ -46,19 +46,22 @@ def listed_files(
 
 
 def build_inputs(listed: DataFrame) -> DataFrame:
-    """The key files and type files among the listed ones, with the ``n_addresses`` of each."""
+    """The rows of `listed_files` that name key files or type files."""
     marker = F.coalesce(
         *[F.when(F.col("dataset") == dataset, text) for dataset, text in ADDRESS_MARKERS.items()]
     )
-    return (
-        listed.where(F.col("address").contains(marker))
-        .groupBy("file_path", "release_name", "dataset")
-        .agg(F.count_distinct("address").alias("n_addresses"))
+    return listed.where(F.col("address").contains(marker))
+
+
+def address_counts(listed: DataFrame) -> DataFrame:
+    """Each listed file once, with the ``n_addresses`` that lead to it."""
+    return listed.groupBy("file_path", "release_name", "dataset").agg(
+        F.count_distinct("address").alias("n_addresses")
     )
 
 
 def audit(listed: DataFrame, listing: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
-    """Compare listed dumps with the store: each is ``ok``, ``missing``, ``empty`` or ``unlisted``."""
+    """Compare listed dumps with the store: each is ok, missing, empty or unlisted."""
     path, category = F.col("entry_path"), layout.path(layout.chemistry_category)
     segments = segments_below(path, category)
     in_dump_folder = is_below(path, category, 3) & F.get(segments, 0).isin(*ADDRESS_MARKERS)
@@ -68,7 +71,8 @@ def audit(listed: DataFrame, listing: DataFrame, layout: Layout = LAYOUT) -> Dat
         "size_bytes",
         F.lit(True).alias("is_present"),
     )
-    both = keep_matching(present, releases_of(listing, layout.manifests), "release_name").unionByName(
+    releases = releases_of(listing, layout.manifests)
+    both = keep_matching(present, releases, "release_name").unionByName(
         listed.select("file_path", "release_name", F.lit(True).alias("is_listed")),
         allowMissingColumns=True,
     )

@@ -27,7 +27,8 @@ def list_release_files(
 
 def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local paths of the key files and type files that each release's manifest lists."""
-    return manifests.build_inputs(_all_listed_files(TableStore(spark, data_dir)))
+    listed = _all_listed_files(TableStore(spark, data_dir))
+    return manifests.address_counts(manifests.build_inputs(listed))
 
 
 def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,9 @@ def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.audit(_all_listed_files(store), store.listing)
 
 
-def write_run_provenance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_run_provenance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Describe every build run in RDF files, and return the triples read back from them."""
     output = output or new_folder(spark, "provenance")
     triples = runs.provenance_triples(read_table(spark, data_dir, "build_runs"))
@@ -57,4 +60,4 @@ def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_listed_files(store: TableStore) -> DataFrame:
-    return store.listed_files(store.read_manifests(store.releases(store.layout.manifests)))
+    return store.listed_files(store.read_all_manifests())

@@ -58,12 +58,10 @@ def newest_releases(listing: DataFrame, root: str = LAYOUT.root) -> DataFrame:
 
 
 def releases_of(listing: DataFrame, database: str) -> DataFrame:
-    """The ``release_name`` and ``modified_at`` of each release in the folder ``database``."""
+    """The ``release_name`` and ``modified_at`` of each row that lists a release of ``database``."""
     path = F.col("entry_path")
-    return (
-        listing.where(F.col("is_dir") & is_below(path, database, 1))
-        .select(last_segment(path).alias("release_name"), "modified_at")
-        .distinct()
+    return listing.where(F.col("is_dir") & is_below(path, database, 1)).select(
+        last_segment(path).alias("release_name"), "modified_at"
     )
 
 

@@ -14,7 +14,8 @@ from tripleloom import files
 from tripleloom.catalog import manifests
 from tripleloom.catalog.layout import LAYOUT, Layout
 from tripleloom.catalog.releases import NoReleaseError, releases_of
-from tripleloom.functions.terms import TRIPLE
+from tripleloom.functions.paths import is_below
+from tripleloom.operators.joins import keep_matching
 from tripleloom.sources.ntriples import parse_ntriples, read_ntriples
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.text import Parsed
@@ -27,7 +28,7 @@ logger = logging.getLogger(__name__)
 class Store(ABC):
     """Finds a store's releases and reads their files.
 
-    Only names leave Spark: those of one database's releases and of one release's dump files.
+    Only names leave Spark: those of the releases asked for, and of their dump files.
     """
 
     def __init__(
@@ -42,35 +43,25 @@ class Store(ABC):
         self.vocabulary = vocabulary
         self.listing = listing
 
-    def releases(self, database: str) -> list[str]:
-        """The release names in the folder ``database``, oldest first."""
-        if self.listing is None:
-            entries = files.list_folder(self.spark, database)
-            found = [(entry.modified_ms, entry.name) for entry in entries if entry.is_dir]
-        else:
-            rows = releases_of(self.listing, database)
-            found = rows.select(F.unix_micros("modified_at"), "release_name").collect()
-        return [name for _, name in sorted(found)]
-
     def newest_releases(self, database: str, count: int) -> list[str]:
         """Up to ``count`` release names, newest first. A database without any is an error."""
-        names = self.releases(database)
+        names = self._find_releases(database, count)
         if not names:
             raise NoReleaseError(f"{database} has no release")
-        return names[::-1][:count]
+        return names
 
     def resolve_release(self, database: str, name: str | None = None) -> str:
         """The named release, or else the newest. It is an error if there is no such release."""
         if name is None:
             return self.newest_releases(database, 1)[0]
-        if name not in self.releases(database):
+        if not self._find_releases(database, 1, name):
             raise NoReleaseError(f"{database} has no release {name!r}")
         return name
 
-    def read_mentions(self, release: str, columns: Sequence[str] = TRIPLE) -> Parsed:
-        """The N-Triples files of a mention release, with the named triple columns."""
-        folder = f"{self.layout.mentions}/{release}/{self.layout.mention_folder}"
-        return self._read_ntriples(folder, columns)
+    def read_mentions(self, release: str | None = None) -> Parsed:
+        """The N-Triples files of a mention release, by default the newest."""
+        release = self.resolve_release(self.layout.mentions, release)
+        return self._read_ntriples(f"{self.layout.mentions}/{release}/{self.layout.mention_folder}")
 
     def read_manifests(self, releases: Sequence[str]) -> Parsed:
         """The manifests of those of the given releases that have one."""
@@ -89,12 +80,25 @@ class Store(ABC):
         """
         parsed_manifests = self.read_manifests(releases)
         inputs = manifests.build_inputs(self.listed_files(parsed_manifests))
-        wanted = inputs.where(F.col("dataset") == dataset).select("file_path").collect()
+        wanted = inputs.where(F.col("dataset") == dataset).select("file_path").distinct().collect()
         dumps = self._read_turtle(sorted(row.file_path for row in wanted))
         return Parsed(dumps.triples, dumps.broken.unionByName(parsed_manifests.broken))
 
+    def _find_releases(self, database: str, count: int, name: str | None = None) -> list[str]:
+        if self.listing is None:
+            folders = [entry for entry in files.list_folder(self.spark, database) if entry.is_dir]
+            found = sorted(((each.modified_ms, each.name) for each in folders), reverse=True)
+            return [each for _, each in found if name in (None, each)][:count]
+        rows = releases_of(self.listing, database)
+        if name is not None:
+            rows = rows.where(F.col("release_name") == name)
+        if count > 1:
+            rows = rows.distinct()
+        newest_first = rows.orderBy(F.desc("modified_at"), F.desc("release_name"))
+        return [row.release_name for row in newest_first.take(count)]
+
     @abstractmethod
-    def _read_ntriples(self, folder: str, columns: Sequence[str]) -> Parsed:
+    def _read_ntriples(self, folder: str) -> Parsed:
         """Parse all files under ``folder``, which need not exist."""
 
     @abstractmethod
@@ -120,11 +124,11 @@ class FileStore(Store):
             raise FileNotFoundError(f"there is no store at {layout.root!r}")
         super().__init__(spark, layout, vocabulary, listing)
 
-    def _read_ntriples(self, folder: str, columns: Sequence[str]) -> Parsed:
+    def _read_ntriples(self, folder: str) -> Parsed:
         present = files.exists(self.spark, folder)
         if not present:
             logger.warning("%s is missing and counts as empty", folder)
-        return read_ntriples(self.spark, [folder] if present else [], columns)
+        return read_ntriples(self.spark, [folder] if present else [])
 
     def _read_turtle(self, paths: Sequence[str]) -> Parsed:
         present = {
@@ -151,10 +155,19 @@ class TableStore(Store):
         super().__init__(spark, layout, vocabulary, read_table(spark, data_dir, "store_entries"))
         self._data_dir = data_dir
 
-    def _read_ntriples(self, folder: str, columns: Sequence[str]) -> Parsed:
+    def read_all_manifests(self) -> Parsed:
+        """The manifests of all releases, however many there are."""
+        layout, path = self.layout, F.col("file_path")
+        lines = read_table(self.spark, self._data_dir, "turtle_lines").where(
+            is_below(path, layout.manifests, 2) & path.endswith(f"/{layout.manifest_file}")
+        )
+        named = lines.withColumn("release_name", manifests.release_of_file(path))
+        releases = releases_of(self.listing, layout.manifests)
+        return parse_turtle(keep_matching(named, releases, "release_name"), self.vocabulary)
+
+    def _read_ntriples(self, folder: str) -> Parsed:
         lines = read_table(self.spark, self._data_dir, "mention_lines")
-        parsed = parse_ntriples(lines.where(F.col("file_path").startswith(f"{folder}/")))
-        return Parsed(parsed.triples.select("file_path", *columns), parsed.broken)
+        return parse_ntriples(lines.where(F.col("file_path").startswith(f"{folder}/")))
 
     def _read_turtle(self, paths: Sequence[str]) -> Parsed:
         lines = read_table(self.spark, self._data_dir, "turtle_lines")

@@ -19,7 +19,7 @@ class Entry(NamedTuple):
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and ``path`` as a Hadoop path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,9 +36,9 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
         return []
     entries = []
     for status in file_system.listStatus(location):
-        is_dir = status.isDirectory()
+        name, is_dir = status.getPath().getName(), status.isDirectory()
         size = None if is_dir else status.getLen()
-        entries.append(Entry(status.getPath().getName(), is_dir, size, status.getModificationTime()))
+        entries.append(Entry(name, is_dir, size, status.getModificationTime()))
     return entries
 
 

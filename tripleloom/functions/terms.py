@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,17 +13,19 @@ OBJECT = TRIPLE[2:]
 TRIPLE_SCHEMA = ", ".join(f"{column} string" for column in TRIPLE)
 
 # Term patterns. Every repetition is possessive, so that matching a very long literal neither
-# backtracks nor exhausts the stack.
+# backtracks nor exhausts the stack. The commonest characters are listed one by one, because Java
+# then looks them up in a table, which is twice as fast as testing ranges.
 BLANK_CHARACTERS = " \t\r"
 BLANKS = r"[ \t\r]*+"
-IRI_TEXT = r'[^\x00-\x20<>"{}|^`\\]++'
+ASCII_IRI_CHARACTER = rf"[{ascii_letters}{digits}!#$%&'()*+,./:;=?@\[\]_~-]"
+IRI_TEXT = rf"(?:{ASCII_IRI_CHARACTER}+|[^\x00-\x7E])++"
 BLANK_NODE = r"_:[A-Za-z0-9_]++"
 LANGUAGE_TAG = r"[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
 _FOUR_DIGITS = r"[0-9A-Fa-f]{4}"
 _NO_SURROGATE = r"(?![Dd][89A-Fa-f])"
 UNICODE_ESCAPE = rf"\\(?:(?:u|U0000){_NO_SURROGATE}|U000[1-9A-Fa-f]|U0010){_FOUR_DIGITS}"
 ESCAPE = rf"""\\[tbnrf"'\\]|{UNICODE_ESCAPE}"""
-LITERAL_TEXT = rf'(?:[^"\\]++|{ESCAPE})*+'
+LITERAL_TEXT = rf'(?:[^"\\\n]+|{ESCAPE})*+'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -45,9 +48,9 @@ def unescape(text: Column) -> Column:
 
     def decode(piece: Column) -> Column:
         letter = F.substring(piece, 2, 1)
-        digits = F.lpad(F.substring(piece, 3, 8), 8, "0")
+        number = F.lpad(F.substring(piece, 3, 8), 8, "0")
         # The explicit byte order mark keeps an escaped U+FEFF from being taken for one.
-        code_point = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), digits)), "UTF-32")
+        code_point = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), number)), "UTF-32")
         return (
             F.when(~piece.startswith("\\"), piece)
             .when(letter.isin("u", "U"), code_point)
@@ -55,7 +58,8 @@ def unescape(text: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(text, F.lit(r"\\u.{4}|\\U.{8}|\\.|[^\\]++"), 0)
-    return F.when(text.contains("\\"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    decoded = F.array_join(F.transform(pieces, decode), "")
+    return F.when(text.contains("\\"), decoded).otherwise(text)
 
 
 def escape(text: Column) -> Column:
@@ -70,9 +74,18 @@ def bracketed(iri: Column) -> Column:
     return F.concat(F.lit("<"), iri, F.lit(">"))
 
 
+def unbracketed(token: Column) -> Column:
+    """An IRI without its angle brackets. A blank node stays as it is."""
+    return F.when(token.startswith("<"), inner_text(token)).otherwise(token)
+
+
 def inner_text(token: Column, width: int = 1) -> Column:
-    """A token without the ``width`` brackets or quotes on each side of it."""
-    return F.substring(token, width + 1, F.length(token) - 2 * width)
+    """A token without the ``width`` brackets or quotes on each side of it.
+
+    These are single bytes, and cutting bytes spares counting the characters between them.
+    """
+    inner = F.substring(token.cast("binary"), width + 1, F.octet_length(token) - 2 * width)
+    return inner.cast("string")
 
 
 def written_subject(write_iri: Callable[[Column], Column] = bracketed) -> Column:

@@ -93,7 +93,7 @@ def publication_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_mentioned_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publications of the newest mention release, typed by the newest manifest's type files."""
     store = TableStore(spark, data_dir)
-    mentions = store.read_mentions(store.resolve_release(store.layout.mentions))
+    mentions = store.read_mentions()
     types = store.read_dumps(TYPE_DATASET, [store.resolve_release(store.layout.manifests)])
     return publications.typed_publications(relations.mentions(mentions.triples), types.triples)
 

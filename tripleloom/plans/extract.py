@@ -28,11 +28,10 @@ def extract_pairs(
     Releases default to the newest. The result is stored as ``<folder>/pairs``, and the statements
     that could not be read as ``<folder>/quarantine``.
     """
-    mention_release = store.resolve_release(store.layout.mentions, mention_release)
     key_release = store.resolve_release(store.layout.manifests, key_release)
     mentions, keys = run_together(
         store.spark,
-        lambda: store.read_mentions(mention_release, columns=("o", "o_kind")),
+        lambda: store.read_mentions(mention_release),
         lambda: store.read_dumps(KEY_DATASET, [key_release]),
     )
     links = relations.links(keys.triples, link_predicates, store.vocabulary)

@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from tripleloom.functions import terms
 from tripleloom.functions.terms import BLANK_NODE, BLANKS, IRI_TEXT, TRIPLE
 from tripleloom.operators.columns import with_computed
-from tripleloom.sources.text import PLACE, Parsed, number_lines, scan_lines
+from tripleloom.sources.text import Parsed, number_lines, scan_lines
 from tripleloom.workspace import materialize
 
-_SUBJECT = rf"{BLANKS}(?:<(?<sIri>{IRI_TEXT})>|(?<sBlank>{BLANK_NODE}))"
-_PREDICATE = rf"{BLANKS}<(?<p>{IRI_TEXT})>"
+_SUBJECT = rf"{BLANKS}(?<s><{IRI_TEXT}>|{BLANK_NODE})"
+_PREDICATE = rf"{BLANKS}(?<p><{IRI_TEXT}>)"
 _LITERAL = (
     rf'"(?<text>{terms.LITERAL_TEXT})"'
     rf"(?:\^\^<(?<datatype>{IRI_TEXT})>|@(?<language>{terms.LANGUAGE_TAG}))?"
 )
-_OBJECT = rf"{BLANKS}(?:<(?<oIri>{IRI_TEXT})>|(?<oBlank>{BLANK_NODE})|{_LITERAL})"
+_OBJECT = rf"{BLANKS}(?:(?<node><{IRI_TEXT}>|{BLANK_NODE})|{_LITERAL})"
 _END = rf"{BLANKS}(?=\.{BLANKS}(?:#|\z))(?<dot>\.)"
+_STATEMENT = _SUBJECT + _PREDICATE + _OBJECT + _END
 
 # One match rewrites a line into these space-separated fields. Only the last can hold spaces, and
-# the first is empty unless the line is a whole statement.
-_LINE = rf"(?s)\A(?:{_SUBJECT}{_PREDICATE}{_OBJECT}{_END})?.*"
-_FIELDS = "${dot} ${sIri}${sBlank} ${p} ${oIri} ${oBlank} ${datatype} ${language} ${text}"
+# all are empty unless the line is a whole statement.
+_LINE = rf"(?s)\A(?:{_STATEMENT})?.*"
+_FIELDS = "${s} ${p} ${node} ${dot} ${datatype} ${language} ${text}"
+# Nearly all lines have that form already, and checking so is far cheaper than rewriting them.
+_PLAIN_LINE = rf"\A(?:<{terms.ASCII_IRI_CHARACTER}+> ){{3}}\.\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -34,18 +37,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A statement has its triple, a broken statement only a reason, and a skipped line neither.
     """
     line = F.col("line_text")
-    fields = F.split(F.regexp_replace(line, _LINE, _FIELDS), " ", 8)
-    dot, s, p, iri, blank, datatype, language, text = (F.col("_fields")[no] for no in range(8))
+    spaced = F.when(line.rlike(_PLAIN_LINE), line).otherwise(F.regexp_replace(line, _LINE, _FIELDS))
+    s, p, node, dot, datatype, language, text = (F.get("_fields", no) for no in range(7))
+    kind = F.when(node.startswith("<"), "iri").when(node != "", "bnode").otherwise("literal")
     triple = {
-        "s": s,
-        "p": p,
-        "o": F.when(iri != "", iri).when(blank != "", blank).otherwise(terms.unescape(text)),
-        "o_kind": F.when(iri != "", "iri").when(blank != "", "bnode").otherwise("literal"),
+        "s": terms.unbracketed(s),
+        "p": terms.unbracketed(p),
+        "o": F.when(node != "", terms.unbracketed(node)).otherwise(terms.unescape(text)),
+        "o_kind": kind,
         "o_datatype": F.when(datatype != "", datatype),
         "o_lang": F.when(language != "", language),
     }
     return (
-        with_computed(lines, "_fields", fields)
+        with_computed(lines, "_fields", F.split(spaced, " ", 7))
         .withColumns({name: F.when(dot == ".", value) for name, value in triple.items()})
         .withColumn("reason", F.when((dot == "") & ~terms.is_skipped(line), _diagnosis(line)))
         .drop("_fields")
@@ -54,25 +58,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def parse_ntriples(lines: DataFrame) -> Parsed:
     """Read N-Triples from a table of ``file_path``, ``line_no`` and ``line_text``."""
-    parsed = parse_lines(lines)
-    triples = parsed.where(F.col("o_kind").isNotNull()).select("file_path", *TRIPLE)
-    return Parsed(triples, _broken(parsed))
-
-
-def read_ntriples(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = TRIPLE
-) -> Parsed:
-    """Read N-Triples files and folders in a single pass, keeping the named triple columns."""
-    parsed = parse_lines(scan_lines(spark, paths)).select(
-        *PLACE,
-        *columns,
-        F.col("o_kind").isNotNull().alias("is_triple"),
-        F.when(F.col("o_kind").isNull(), F.col("line_text")).alias("line_text"),
-        "reason",
+    return Parsed(_triples(lines), _reported(lines.where(_is_broken(F.col("line_text")))))
+
+
+def read_ntriples(spark: SparkSession, paths: Sequence[str]) -> Parsed:
+    """Read N-Triples files and folders. No copy of them is stored.
+
+    The broken lines are found at once. The triples are read whenever they are used, and only as
+    far as their columns are.
+    """
+    lines, line, row_id = scan_lines(spark, paths), F.col("line_text"), F.col("row_id")
+    broken = F.when(_is_broken(line), F.struct(row_id, line)).alias("broken")
+    # Of a split's sound lines, the first and the last suffice to number the others.
+    ends = F.array_distinct(F.array(F.min(row_id), F.max(row_id)))
+    kept = (
+        lines.groupBy("file_path", "split_start", broken)
+        .agg(ends.alias("ends"))
+        .select("file_path", "split_start", F.explode("ends").alias("row_id"), "broken.line_text")
     )
-    stored = materialize(parsed, "ntriples")
-    triples = stored.where("is_triple").select("file_path", *columns)
-    return Parsed(triples, _broken(number_lines(stored)))
+    numbered = number_lines(materialize(kept, "broken-lines"))
+    return Parsed(_triples(lines), _reported(numbered.where(line.isNotNull())))
+
+
+def _triples(lines: DataFrame) -> DataFrame:
+    parsed = parse_lines(lines.select("file_path", "line_text"))
+    return parsed.where(F.col("o_kind").isNotNull()).select("file_path", *TRIPLE)
+
+
+def _is_broken(line: Column) -> Column:
+    return ~(line.rlike(_PLAIN_LINE) | line.rlike(rf"\A{_STATEMENT}") | terms.is_skipped(line))
 
 
 def _diagnosis(line: Column) -> Column:
@@ -84,11 +98,11 @@ def _diagnosis(line: Column) -> Column:
     )
 
 
-def _broken(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(
+def _reported(broken_lines: DataFrame) -> DataFrame:
+    return broken_lines.select(
         "file_path",
         F.col("line_no").alias("first_line"),
         F.col("line_no").alias("last_line"),
         "line_text",
-        "reason",
+        _diagnosis(F.col("line_text")).alias("reason"),
     )

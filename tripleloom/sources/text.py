@@ -50,12 +50,14 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give each stored row of `scan_lines` the ``line_no``, from 1, that it has in its file."""
-    splits = scanned.groupBy("file_path", "split_start").agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id")
-    )
+    """Give stored rows of `scan_lines` the ``line_no``, from 1, that each has in its file.
+
+    Rows may be missing, except for the first and the last of each split.
+    """
+    first, last = F.min("row_id"), F.max("row_id")
+    splits = scanned.groupBy("file_path", "split_start")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(
+    shifts = splits.agg((last - first + 1).alias("n_lines"), last.alias("last_row_id")).select(
         "file_path", "split_start", (lines_so_far - F.col("last_row_id")).alias("shift")
     )
     # There is one shift for each split, a list that Spark has just held to plan the scan.

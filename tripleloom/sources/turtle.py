@@ -10,8 +10,8 @@ Neither a file nor a statement is ever assembled in one task. Lines are shuffled
    abridged, how its cut statements go on in other blocks.
 3. With that context, all blocks are parsed independently.
 
-Within a block the work is sequential, and takes a third of the time in Arrow batches that it takes
-as windows over tokens.
+Within a block the work is sequential. One pass over an Arrow batch does it in less time than the
+several pattern matches or windows that column expressions need for each statement.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripleloom.functions import terms
 from tripleloom.functions.terms import TRIPLE
-from tripleloom.sources.text import Parsed, read_lines
+from tripleloom.sources.text import PLACE, Parsed, scan_lines
 from tripleloom.sources.turtle_statements import (
     BrokenStatement,
     abridged,
     count_clauses,
     declared_prefix,
     ends_statement,
+    plain_triple,
     tokens_of,
     triples_of,
 )
@@ -45,19 +47,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_LINES = 16_384
 
-_TOKENS = pa.list_(pa.string())
-_BLOCK = {"block": pa.int64(), "file_path": pa.string()}
+_BLOCK = {"block": pa.int64(), "split_start": pa.int64(), "file_path": pa.string()}
 # In an outline, the namespaces that a block declares and its own parts of the statements cut at
 # its head and tail. In a context, the namespaces in force and the other blocks' parts.
-_EDGES = pa.schema(
-    {
-        **_BLOCK,
-        "namespaces": pa.map_(pa.string(), pa.string()),
-        "head": _TOKENS,
-        "tail": _TOKENS,
-        "last_line": pa.int64(),
-    }
-)
+_EDGES = {
+    "namespaces": pa.map_(pa.string(), pa.string()),
+    "head": pa.list_(pa.string()),
+    "tail": pa.list_(pa.string()),
+    "last_line": pa.int64(),
+    "n_rows": pa.int64(),
+}
+_OUTLINE = pa.schema({**_BLOCK, **_EDGES, "last_row_id": pa.int64()})
+_CONTEXT = pa.schema({**_BLOCK, **_EDGES, "shift": pa.int64()})
 _BROKEN = {
     "first_line": pa.int64(),
     "last_line": pa.int64(),
@@ -70,8 +71,8 @@ _RESULT = pa.schema({**dict.fromkeys(("file_path", *TRIPLE), pa.string()), **_BR
 def read_turtle(
     spark: SparkSession, paths: Sequence[str], vocabulary: Vocabulary = VOCABULARY
 ) -> Parsed:
-    """Read Turtle files and folders, all in one job."""
-    return parse_turtle(read_lines(spark, paths), vocabulary)
+    """Read Turtle files and folders, all in one scan."""
+    return _read(scan_lines(spark, paths), vocabulary, BLOCK_LINES, count_lines=True)
 
 
 def parse_turtle(
@@ -81,14 +82,22 @@ def parse_turtle(
 
     A broken statement gives none of its triples, and reading goes on with the next.
     """
-    type_iri = vocabulary.iri("rdf:type")
-    block = F.call_function("div", F.col("line_no"), F.lit(block_lines)).alias("block")
-    unskipped = lines.where(~terms.is_skipped(F.col("line_text")))
-    blocks = unskipped.select(block, "file_path", "line_no", "line_text").groupBy(*_BLOCK)
+    placed = lines.withColumns({"split_start": F.lit(0), "row_id": F.col("line_no")})
+    return _read(placed, vocabulary, block_lines, count_lines=False)
+
+
+def _read(lines: DataFrame, vocabulary: Vocabulary, block_lines: int, count_lines: bool) -> Parsed:
+    """Read rows like those of `scan_lines`. Unless ``count_lines``, row ids are line numbers."""
+    type_iri, text = vocabulary.iri("rdf:type"), F.col("line_text")
+    blocks = lines.select(
+        F.call_function("div", F.col("row_id"), F.lit(block_lines)).alias("block"),
+        *PLACE,
+        F.when(~terms.is_skipped(text), text).alias("line_text"),
+    ).groupBy(*_BLOCK)
     contexts = (
-        blocks.applyInArrow(_outline, from_arrow_schema(_EDGES))
+        blocks.applyInArrow(_outline, from_arrow_schema(_OUTLINE))
         .groupBy("file_path")
-        .applyInArrow(_contexts, from_arrow_schema(_EDGES))
+        .applyInArrow(lambda rows: _contexts(rows, count_lines), from_arrow_schema(_CONTEXT))
     )
     results = blocks.cogroup(contexts.groupBy(*_BLOCK)).applyInArrow(
         lambda rows, context: _parse(rows, context, type_iri), from_arrow_schema(_RESULT)
@@ -103,41 +112,45 @@ def parse_turtle(
 
 
 def _statements(block: pa.Table) -> tuple[Sequence[int], list[str], list[tuple[int, int]]]:
-    """A block's line numbers and lines in order, and where its statements start and stop."""
-    in_order = block.sort_by("line_no")
+    """A block's unskipped lines and their row ids in order, and where statements start and stop."""
+    in_order = block.select(["row_id", "line_text"]).drop_null().sort_by("row_id")
     lines = in_order["line_text"].to_numpy().tolist()
-    borders = [no for no, line in enumerate(lines[:-1], 1) if ends_statement(line)]
-    return in_order["line_no"].to_numpy(), lines, list(pairwise([0, *borders, len(lines)]))
+    stops = [no for no, line in enumerate(lines, 1) if ends_statement(line) or no == len(lines)]
+    return in_order["row_id"].to_numpy(), lines, list(pairwise([0, *stops]))
 
 
 def _is_open(tokens: list[str]) -> bool:
-    return tokens[-1] != "."
+    return tokens[-1:] != ["."]
 
 
 def _outline(block: pa.Table) -> pa.Table:
-    """What other blocks need to know about one. ``last_line`` is that of its head."""
-    numbers, lines, ((_, head_stop), *others) = _statements(block)
-    namespaces = {}
-    for start, stop in others:
-        if "@prefix" in lines[start]:
-            namespaces |= declared_prefix(tokens_of(lines[start:stop]))
-    has_tail = others and not ends_statement(lines[-1])
-    outline = {
-        **{name: block[name][0].as_py() for name in _BLOCK},
-        "namespaces": namespaces,
-        "head": abridged(tokens_of(lines[:head_stop])),
-        "tail": abridged(tokens_of(lines[others[-1][0] :])) if has_tail else [],
-        "last_line": numbers[head_stop - 1],
-    }
-    return pa.Table.from_pylist([outline], _EDGES)
-
-
-def _contexts(file_outlines: pa.Table) -> pa.Table:
-    """The context of each block of a file. ``last_line`` is where its cut tail ends."""
-    outlines = file_outlines.sort_by("block").to_pylist()
-    contexts, namespaces, before = [], {}, []
+    """What other blocks need to know about one. ``last_line`` is the row id where its head ends."""
+    row_ids, lines, statements = _statements(block)
+    outline = {name: block[name][0].as_py() for name in _BLOCK}
+    outline.update(n_rows=block.num_rows, last_row_id=pc.max(block["row_id"]).as_py())
+    outline.update(namespaces={}, head=[], tail=[])
+    for start, stop in statements:
+        if start == 0:
+            outline.update(head=abridged(tokens_of(lines[:stop])), last_line=row_ids[stop - 1])
+        elif stop == len(lines) and not ends_statement(lines[-1]):
+            outline["tail"] = abridged(tokens_of(lines[start:]))
+        elif "@prefix" in lines[start]:
+            outline["namespaces"] |= declared_prefix(tokens_of(lines[start:stop]))
+    return pa.Table.from_pylist([outline], _OUTLINE)
+
+
+def _contexts(file_outlines: pa.Table, count_lines: bool) -> pa.Table:
+    """The context of each block of a file.
+
+    ``last_line`` is where its cut tail ends, and ``shift`` turns its row ids into line numbers.
+    """
+    in_order = file_outlines.sort_by([("split_start", "ascending"), ("block", "ascending")])
+    outlines, contexts = in_order.to_pylist(), []
+    namespaces, before, n_lines = {}, [], 0
     for outline in outlines:
-        contexts.append({**outline, "namespaces": namespaces, "head": before})
+        n_lines += outline["n_rows"]
+        shift = n_lines - outline["last_row_id"] if count_lines else 0
+        contexts.append({**outline, "namespaces": namespaces, "head": before, "shift": shift})
         before = abridged(before + outline["head"])
         if not _is_open(before):
             declared = declared_prefix(before) | dict(outline["namespaces"])
@@ -149,19 +162,25 @@ def _contexts(file_outlines: pa.Table) -> pa.Table:
         context.update(tail=after, last_line=last_line)
         if after and _is_open(outline["head"]):
             after = abridged(outline["head"] + after)
-        else:
-            after, last_line = outline["head"], outline["last_line"]
-    return pa.Table.from_pylist(contexts, _EDGES)
+        elif outline["head"]:
+            after, last_line = outline["head"], outline["last_line"] + context["shift"]
+    return pa.Table.from_pylist(contexts, _CONTEXT)
 
 
 def _parse(block: pa.Table, block_context: pa.Table, type_iri: str) -> pa.Table:
     """The triples that a block completes, and the broken statements that start in it."""
+    if block_context["n_rows"].to_pylist() != [block.num_rows]:
+        raise RuntimeError("the input changed between outlining and parsing it")
     (context,) = block_context.to_pylist()
-    numbers, lines, statements = _statements(block)
+    row_ids, lines, statements = _statements(block)
+    numbers = row_ids + context["shift"]
     namespaces, triples, broken = dict(context["namespaces"]), [], []
     for start, stop in statements:
-        own = tokens_of(lines[start:stop])
         before = context["head"] if start == 0 else []
+        if not before and (triple := plain_triple(lines[start], namespaces, type_iri)):
+            triples.append(triple)
+            continue
+        own = tokens_of(lines[start:stop])
         after = context["tail"] if _is_open(own) else []
         tokens = before + own + after
         if declared := declared_prefix(tokens):

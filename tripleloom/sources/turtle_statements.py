@@ -25,6 +25,8 @@ _LITERAL = rf'"{LITERAL_TEXT}"(?:\^\^(?:{_IRI})|@{LANGUAGE_TAG})?'
 _TOKEN = rf"{_IRI}|[,;]|{_LITERAL}|{BLANK_NODE}|(?:a|@prefix)(?![\w-])"
 # Text that is no token takes the rest of its line with it and shows as an empty token.
 _NEXT_TOKEN = re.compile(rf"{BLANKS}(?:({_TOKEN})|.+)", re.ASCII | re.DOTALL)
+_NAME = r"([\w-]*+):([\w-]*+)"
+_PLAIN = re.compile(rf"{_NAME}[ \t]++(?:{_NAME}|a)[ \t]++{_NAME}{BLANKS}\.{BLANKS}", re.ASCII)
 
 # In a statement's shape, a prefixed name is n and any other token is its first character.
 _SHAPES = {**{first: first for first in '<_"@,;.'}, "": "?"}
@@ -61,6 +63,18 @@ def declared_prefix(tokens: list[str]) -> dict[str, str]:
     return {}
 
 
+def plain_triple(line: str, namespaces: Mapping[str, str], type_iri: str) -> tuple | None:
+    """A shortcut for the commonest statement, a line of three bound names; None for any other."""
+    if match := _PLAIN.fullmatch(line):
+        s_prefix, s, p_prefix, p, o_prefix, o = match.groups()
+        try:
+            predicate = type_iri if p is None else namespaces[p_prefix] + p
+            return namespaces[s_prefix] + s, predicate, namespaces[o_prefix] + o, "iri", None, None
+        except KeyError:
+            return None
+    return None
+
+
 def triples_of(tokens: list[str], namespaces: Mapping[str, str], type_iri: str) -> list[tuple]:
     """One triple for each of `count_clauses`, in order. Literals are still escaped."""
     shape = _shape(tokens)
