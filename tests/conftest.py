@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests import support
+from tests.odd_tables import odd_tables
 from tripleloom.session import get_session
 
 
@@ -46,3 +47,9 @@ def duck(data_dir):
     """DuckDB with the sample tables as views."""
     with support.duckdb_over(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder of small tables with nulls, repeats, cycles and unusual text."""
+    return support.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=2))

@@ -21,7 +21,7 @@ from tests.support import (
 )
 from tripleloom import cli
 from tripleloom.catalog.layout import Layout
-from tripleloom.catalog.releases import NoReleaseError
+from tripleloom.catalog.releases import NoReleaseError, newest_release_files
 from tripleloom.catalog.store import FileStore
 from tripleloom.classes.graphs import graph_sizes
 from tripleloom.lookup.client import Reply
@@ -209,6 +209,49 @@ def test_command_line_builds_with_other_names_and_namespaces(spark, root, tmp_pa
     assert "direct_parent" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("size, options", [('"2"', []), ("2", ["--full-turtle"])])
+def test_command_line_builds_from_dumps_in_public_namespaces(spark, tmp_path, size, options):
+    pubchem = "http://rdf.ncbi.nlm.nih.gov/pubchem"
+    texts = {
+        "lit/PMID_CID/r/pmid_cid.ttl/part-0": f"<urn:a> <urn:b> <{pubchem}/compound/CID5> .\n",
+        "pubchem/void/v/void.ttl": f"@prefix : <{pubchem}/void.ttl#> .\n"
+        + "@prefix void: <http://rdfs.org/ns/void#> .\n"
+        + f":inchikey void:triples {size} ; void:dataDump <ftp://x/pc_inchikey2compound.ttl.gz> .",
+        "pubchem/inchikey/v/pc_inchikey2compound.ttl": f"@prefix k:\t<{pubchem}/inchikey/> .\n"
+        + f"@prefix c:\t<{pubchem}/compound/> .\n"
+        + "k:KEY\t<http://semanticscience.org/resource/SIO_000011>\tc:CID4 ,\n\t\tc:CID5 .\n",
+    }
+    write_files(tmp_path / "store", texts)
+    log = [attempt(1, "KEY", 0, 200, answer("CHEMONTID:9"))]
+    data_dir = write_tables(tmp_path / "tables", lookup_attempts=log)
+    cli.main(
+        [
+            *("build", "--root", f"{tmp_path}/store", "--layout", "chemistry_category=pubchem"),
+            *("--replay", f"{data_dir}/lookup_attempts.parquet", "--public-namespaces", *options),
+        ]
+    )
+    assert lines_in(tmp_path / "store/lit/compound_classes/r/direct_parent.ttl") == [
+        f"<{pubchem}/compound/CID5> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> "
+        "<http://purl.obolibrary.org/obo/CHEMONTID_9> ."
+    ]
+
+
+def test_an_inventory_dates_folders_by_their_files(spark, tmp_path):
+    root = tmp_path / "a store [1]"
+    times = {"c/d/v1/a b%.ttl": 30, "c/d/v1/deep/b.ttl": 10, "c/d/v2/a.ttl": 20, "c/d/note": 40}
+    write_files(root, dict.fromkeys(times, "text"))
+    for name, seconds in times.items():
+        os.utime(root / name, (seconds, seconds))
+    cli.main(["inventory", "--root", str(root), "--output", f"{tmp_path}/listing"])
+    listing = spark.read.parquet(f"{tmp_path}/listing")
+    assert_rows(
+        newest_release_files(listing, ".*", str(root)).select("entry_path", "is_dir", "size_bytes"),
+        [(f"{root}/c/d/v1/a b%.ttl", False, 4), (f"{root}/c/d/v1/deep", True, None)],
+    )
+    listed_store = FileStore(spark, Layout(root=str(root)), listing=listing)
+    assert listed_store.newest_releases(f"{root}/c/d", 3) == ["v1", "v2"]
+
+
 def test_command_line_loads_files_and_runs_queries(spark, root, tmp_path, data_dir):
     cli.main(["load", "--table", f"{tmp_path}/table", "--turtle", f"{root}/chem/inchikey"])
     assert TripleStore(spark, f"{tmp_path}/table").triples().count() == 9

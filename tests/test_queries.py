@@ -53,6 +53,13 @@ def test_sample_tables(spark, data_dir, duck, name):
     assert assert_matches_sql(query(spark, data_dir), duck, statement) > 0
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_odd_tables(spark, odd_dir, name):
+    query, statement = STATED[name]
+    with duckdb_over(odd_dir) as duck:
+        assert_matches_sql(query(spark, odd_dir), duck, statement)
+
+
 @pytest.mark.parametrize("name", sorted(STATED.keys() - NEED_A_RELEASE))
 def test_empty_tables(spark, empty_dir, name):
     query, statement = STATED[name]

@@ -61,11 +61,13 @@ def test_turtle_is_compact_and_every_file_reads_alone(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(UNWRITABLE)
 
 
-def test_a_large_subject_can_be_spread_over_statements(spark, tmp_path):
+def test_only_a_large_subject_is_spread_over_statements(spark, tmp_path):
     many = [(KEY, LINK, iri(f"compound:CID{no}"), "iri", None, None) for no in range(200)]
     folders = f"{tmp_path}/out", f"{tmp_path}/quarantine"
-    statements = write_turtle(table(spark, TRIPLE_SCHEMA, many), *folders, NAMESPACES, 4)
-    assert statements.count() == 4
+    many += [("small", *triple[1:]) for triple in many[:50]]
+    triples = table(spark, TRIPLE_SCHEMA, many)
+    statements = write_turtle(triples, *folders, NAMESPACES, statement_rows=50)
+    assert_rows(statements.groupBy("s").count(), [(KEY, 4), ("small", 1)])
     assert_rows(read_turtle(spark, [folders[0]]).triples.select(*TRIPLE), many)
 
 

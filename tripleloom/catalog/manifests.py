@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tripleloom.catalog.layout import LAYOUT, Layout
 from tripleloom.catalog.releases import releases_of
 from tripleloom.functions.paths import is_below, last_segment, segments_below
+from tripleloom.graph.relations import LINK_PREDICATE, OLDER_LINK_PREDICATE, states
+from tripleloom.operators.columns import stacked
 from tripleloom.operators.joins import keep_matching
+from tripleloom.sources.text import Parsed
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 KEY_DATASET = "inchikey"
@@ -86,3 +89,38 @@ def audit(listed: DataFrame, listing: DataFrame, layout: Layout = LAYOUT) -> Dat
     return both.groupBy("file_path", "release_name").agg(
         finding.alias("finding"), size.alias("size_bytes")
     )
+
+
+def key_dump_report(
+    key_files: DataFrame, dumps: Parsed, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
+    """What each ``file_path`` of ``key_files`` gives a build; ``dumps`` is what they hold.
+
+    ``n_links`` counts its distinct links, and ``n_own_links`` those in no other file of the
+    release. ``n_older`` counts distinct links under the older predicate, which a build ignores.
+    """
+    release = release_of_file(F.col("file_path"))
+    is_link = states(LINK_PREDICATE, "iri", vocabulary)
+    links = (
+        dumps.triples.where(is_link | states(OLDER_LINK_PREDICATE, "iri", vocabulary))
+        .select("file_path", "s", "o", is_link.alias("is_link"))
+        .distinct()
+    )
+    own = (
+        links.where("is_link")
+        .groupBy(release, "s", "o")
+        .agg(F.min("file_path").alias("file_path"), F.count("*").alias("n_files"))
+        .where(F.col("n_files") == 1)
+    )
+    counted = {
+        "n_links": links.where("is_link"),
+        "n_own_links": own,
+        "n_older": links.where(~F.col("is_link")),
+        "n_broken": dumps.broken,
+    }
+    return (
+        stacked({name: rows.select("file_path") for name, rows in counted.items()}, "measure")
+        .unionByName(key_files.select("file_path"), allowMissingColumns=True)
+        .groupBy("file_path", release.alias("release_name"))
+        .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in counted])
+    )

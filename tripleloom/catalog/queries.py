@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripleloom.catalog import manifests, releases, runs
 from tripleloom.catalog.store import TableStore
@@ -37,6 +38,14 @@ def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.audit(_all_listed_files(store), store.listing)
 
 
+def audit_key_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links in each listed key file, to find files that are outdated, redundant or broken."""
+    store = TableStore(spark, data_dir)
+    inputs = manifests.build_inputs(_all_listed_files(store))
+    key_files = inputs.where(F.col("dataset") == manifests.KEY_DATASET)
+    return manifests.key_dump_report(key_files, store.read_listed(key_files))
+
+
 def write_run_provenance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.catalog.layout import LAYOUT
 from tripleloom.catalog.releases import DATABASE, RELEASE, all_releases, newest_releases
 from tripleloom.functions.identifiers import mint_iri
-from tripleloom.functions.terms import TRIPLE
 from tripleloom.functions.times import utc_text
+from tripleloom.graph.mapping import Property, rows_to_triples
 from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import top_k
 from tripleloom.operators.traversal import transitive_closure
@@ -18,31 +18,20 @@ from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 def provenance_triples(runs: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
     """Describe each run as an activity: when it ran, what it built, read and wrote."""
-
-    def claim(name: str, values: Column, kind: str = "literal", datatype: str | None = None):
-        return F.struct(
-            F.lit(vocabulary.iri(name)).alias("p"),
-            F.array_distinct(F.array_compact(values)).alias("values"),
-            F.lit(kind).alias("o_kind"),
-            F.lit(datatype and vocabulary.iri(datatype)).cast("string").alias("o_datatype"),
-        )
-
-    claims = F.array(
-        claim("rdf:type", F.array(F.lit(vocabulary.iri("prov:Activity"))), kind="iri"),
-        claim("store:category", F.array("category")),
-        claim("store:database", F.array("db_name")),
-        claim("store:release", F.array("release_name")),
-        claim("dct:description", F.array("run_note")),
-        claim("prov:startedAtTime", F.array(utc_text(F.col("started_at"))), datatype="xsd:dateTime"),
-        claim("prov:endedAtTime", F.array(utc_text(F.col("ended_at"))), datatype="xsd:dateTime"),
-        claim("prov:used", F.col("input_paths")),
-        claim("prov:generated", F.col("output_paths")),
-    )
-    return (
-        runs.select(mint_iri(vocabulary.run, F.col("run_id")).alias("s"), F.inline(claims))
-        .withColumn("o", F.explode("values"))
-        .withColumn("o_lang", F.lit(None).cast("string"))
-        .select(*TRIPLE)
+    started_at, ended_at = (utc_text(F.col(name)) for name in ("started_at", "ended_at"))
+    return rows_to_triples(
+        runs,
+        mint_iri(vocabulary.run, F.col("run_id")),
+        Property.one("rdf:type", F.lit(vocabulary.iri("prov:Activity")), kind="iri"),
+        Property.one("store:category", "category"),
+        Property.one("store:database", "db_name"),
+        Property.one("store:release", "release_name"),
+        Property.one("dct:description", "run_note"),
+        Property.one("prov:startedAtTime", started_at, datatype="xsd:dateTime"),
+        Property.one("prov:endedAtTime", ended_at, datatype="xsd:dateTime"),
+        Property("prov:used", F.col("input_paths")),
+        Property("prov:generated", F.col("output_paths")),
+        vocabulary=vocabulary,
     )
 
 

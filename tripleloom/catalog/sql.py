@@ -89,3 +89,23 @@ STALE_OUTPUTS = statement(
     """,
     RELEASES,
 )
+
+AUDIT_KEY_DUMPS = statement(
+    f"""
+    SELECT file_path, release_name,
+        (SELECT count(*) FROM held WHERE held.file_path = own.file_path) AS n_links,
+        (SELECT count(*) FROM held WHERE held.file_path = own.file_path AND alone) AS n_own_links,
+        (SELECT count(DISTINCT (s, o)) FROM turtle WHERE turtle.file_path = own.file_path
+            AND p = '{EX}sio/is-attribute-of' AND o_kind = 'iri') AS n_older,
+        (SELECT count(*) FROM turtle_broken bad WHERE bad.file_path = own.file_path) AS n_broken
+    FROM (
+        SELECT DISTINCT file_path, release_name FROM listed WHERE is_input AND dataset = 'inchikey'
+    ) own
+    """,
+    STORE,
+    """
+    held AS (
+        SELECT file_path, count(*) OVER (PARTITION BY age, s, o) = 1 AS alone
+        FROM (SELECT DISTINCT file_path, age, s, o FROM file_links)
+    )""",
+)

@@ -16,6 +16,7 @@ from tripleloom.catalog.layout import LAYOUT, Layout
 from tripleloom.catalog.releases import NoReleaseError, releases_of
 from tripleloom.functions.paths import is_below
 from tripleloom.operators.joins import keep_matching
+from tripleloom.sources.full_turtle import read_full_turtle
 from tripleloom.sources.ntriples import parse_ntriples, read_ntriples
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.text import Parsed
@@ -110,7 +111,8 @@ class FileStore(Store):
     """A store of text files under ``layout.root``.
 
     Releases are found by listing folders. Object stores keep no modification times for folders,
-    so there pass an inventory table as ``listing``.
+    so there pass a table like that of `take_inventory` as ``listing``. With ``full_turtle``, all
+    files are read by the whole Turtle grammar, which is slower than the line-oriented ones.
     """
 
     def __init__(
@@ -119,16 +121,20 @@ class FileStore(Store):
         layout: Layout = LAYOUT,
         vocabulary: Vocabulary = VOCABULARY,
         listing: DataFrame | None = None,
+        full_turtle: bool = False,
     ):
         if not layout.root or not files.exists(spark, layout.root):
             raise FileNotFoundError(f"there is no store at {layout.root!r}")
         super().__init__(spark, layout, vocabulary, listing)
+        self._full_turtle = full_turtle
 
     def _read_ntriples(self, folder: str) -> Parsed:
-        present = files.exists(self.spark, folder)
-        if not present:
+        paths = [folder] if files.exists(self.spark, folder) else []
+        if not paths:
             logger.warning("%s is missing and counts as empty", folder)
-        return read_ntriples(self.spark, [folder] if present else [])
+        if self._full_turtle:
+            return read_full_turtle(self.spark, paths, self.vocabulary)
+        return read_ntriples(self.spark, paths)
 
     def _read_turtle(self, paths: Sequence[str]) -> Parsed:
         present = {
@@ -139,7 +145,8 @@ class FileStore(Store):
         }
         for path in sorted(set(paths) - present):
             logger.warning("%s is missing and counts as empty", path)
-        return read_turtle(self.spark, sorted(present.intersection(paths)), self.vocabulary)
+        read = read_full_turtle if self._full_turtle else read_turtle
+        return read(self.spark, sorted(present.intersection(paths)), self.vocabulary)
 
 
 class TableStore(Store):
@@ -165,6 +172,11 @@ class TableStore(Store):
         releases = releases_of(self.listing, layout.manifests)
         return parse_turtle(keep_matching(named, releases, "release_name"), self.vocabulary)
 
+    def read_listed(self, listed: DataFrame) -> Parsed:
+        """The Turtle files whose ``file_path`` is in ``listed``, however many there are."""
+        lines = read_table(self.spark, self._data_dir, "turtle_lines")
+        return parse_turtle(keep_matching(lines, listed, "file_path"), self.vocabulary)
+
     def _read_ntriples(self, folder: str) -> Parsed:
         lines = read_table(self.spark, self._data_dir, "mention_lines")
         return parse_ntriples(lines.where(F.col("file_path").startswith(f"{folder}/")))

@@ -6,12 +6,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.classes.graphs import GRAPH_NAMES, parent_classes
-from tripleloom.operators.joins import spread_join
+from tripleloom.functions.identifiers import class_iri
+from tripleloom.graph.mapping import Property, rows_to_triples
+from tripleloom.operators.columns import stacked
+from tripleloom.operators.joins import keep_matching, spread_join
 from tripleloom.operators.traversal import transitive_closure
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import materialize, run_together
 
 
@@ -65,21 +71,25 @@ def rollup(memberships: DataFrame, mention_pairs: DataFrame, terms: DataFrame) -
     )
 
 
-def replacements(memberships: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each membership in an obsolete class, with the current class at the end of its chain, if any."""
-    obsolete = terms.where("is_obsolete").select("chemont_id", "replaced_by").toDF("source", "target")
+def successors(terms: DataFrame) -> DataFrame:
+    """Each obsolete ``old_class_id``, and the current class at the end of its chain, if any."""
+    steps = terms.where("is_obsolete").select("chemont_id", "replaced_by").toDF("source", "target")
     current = terms.where(~F.col("is_obsolete")).select(F.col("chemont_id").alias("target"))
+    return (
+        steps.select("source")
+        .join(transitive_closure(steps).join(current, "target"), "source", "left")
+        .toDF("old_class_id", "new_class_id", "hops")
+    )
+
+
+def replacements(memberships: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each membership in an obsolete class, with the class that succeeds it."""
     own, chains = run_together(
         terms.sparkSession,
         lambda: materialize(memberships.select("compound", "class_id"), "memberships"),
-        lambda: transitive_closure(obsolete),
+        lambda: successors(terms),
     )
-    successors = (
-        obsolete.select("source")
-        .join(chains.join(current, "target"), "source", "left")
-        .toDF("old_class_id", "new_class_id", "hops")
-    )
-    moved = spread_join(own.toDF("compound", "old_class_id"), successors, "old_class_id")
+    moved = spread_join(own.toDF("compound", "old_class_id"), chains, "old_class_id")
     held = own.toDF("compound", "new_class_id").withColumn("already_member", F.lit(True))
     return (
         spread_join(moved, held, ["compound", "new_class_id"], "left")
@@ -109,6 +119,48 @@ def doubtful_class_ids(answers: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def defects(terms: DataFrame) -> DataFrame:
+    """Each ``class_id`` with every ``finding`` that would mislead inference or a reader."""
+    hierarchy, chains = run_together(
+        terms.sparkSession, lambda: ancestors(terms), lambda: successors(terms)
+    )
+    classes = terms.withColumnRenamed("chemont_id", "class_id")
+    steps = classes.select("class_id", "is_obsolete", F.explode("is_a").alias("parent")).dropna()
+    parents = terms.select("chemont_id", "is_obsolete").toDF("parent", "parent_is_obsolete")
+    steps = spread_join(steps, parents, "parent", "left")
+    way_back = hierarchy.select("class_id", "ancestor_id").toDF("parent", "class_id")
+    looping = keep_matching(steps, way_back, "parent", "class_id").unionByName(
+        steps.where(F.col("parent") == F.col("class_id"))
+    )
+    shared_names = classes.groupBy("class_name").count().where(F.col("count") > 1)
+    dead_ends = chains.where(F.col("new_class_id").isNull())
+    findings = {
+        "unknown_parent": steps.where(F.col("parent_is_obsolete").isNull()),
+        "obsolete_parent": steps.where(F.col("parent_is_obsolete") & ~F.col("is_obsolete")),
+        "cycle": looping,
+        "no_successor": dead_ends.withColumnRenamed("old_class_id", "class_id"),
+        "unnamed": classes.where(F.col("class_name").isNull()),
+        "shared_name": keep_matching(classes, shared_names, "class_name"),
+    }
+    found = {name: rows.select("class_id") for name, rows in findings.items()}
+    return stacked(found, "finding").select("class_id", "finding").distinct()
+
+
+def ontology_triples(terms: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
+    """The ontology in RDF, under the IRIs that the class graphs type compounds with."""
+    as_iri = partial(class_iri, vocabulary=vocabulary)
+    return rows_to_triples(
+        terms,
+        as_iri(F.col("chemont_id")),
+        Property.one("rdf:type", F.lit(vocabulary.iri("owl:Class")), kind="iri"),
+        Property.one("rdfs:label", "class_name"),
+        Property("rdfs:subClassOf", F.transform("is_a", lambda parent: as_iri(parent)), kind="iri"),
+        Property.one("owl:deprecated", F.when(F.col("is_obsolete"), True), datatype="xsd:boolean"),
+        Property.one("dct:isReplacedBy", as_iri(F.col("replaced_by")), kind="iri"),
+        vocabulary=vocabulary,
+    )
+
+
 def _with_ancestors(memberships: DataFrame, terms: DataFrame) -> list[DataFrame]:
     """Stored memberships and the stored closure, computed side by side."""
     return run_together(

@@ -70,3 +70,8 @@ def audit_class_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class ids in the service's answers that the ontology lacks or has made obsolete."""
     corpus = Corpus(spark, data_dir)
     return ontology.doubtful_class_ids(corpus.answers(*PARENTS), corpus.table("class_terms"))
+
+
+def audit_ontology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes with cycles, bad parents, dead-end replacements, or missing or shared names."""
+    return ontology.defects(Corpus(spark, data_dir).table("class_terms"))

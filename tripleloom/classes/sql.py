@@ -6,6 +6,10 @@ _HIERARCHY = f"""
 steps AS (SELECT chemont_id AS source, unnest(is_a) AS target FROM class_terms),
 {closure_of("ancestors", "steps")}"""
 
+_REPLACEMENTS = f"""
+obsolete AS (SELECT chemont_id AS source, replaced_by AS target FROM class_terms WHERE is_obsolete),
+{closure_of("chains", "obsolete")}"""
+
 _INFERRED = """
 inferred AS (
     SELECT compound, class_id, is_direct, 0 AS distance FROM memberships
@@ -103,11 +107,7 @@ REPLACE_OBSOLETE_CLASSES = statement(
     WHERE class_id IN (SELECT source FROM obsolete)
     """,
     ENRICHED,
-    """
-    obsolete AS (
-        SELECT chemont_id AS source, replaced_by AS target FROM class_terms WHERE is_obsolete
-    )""",
-    closure_of("chains", "obsolete"),
+    _REPLACEMENTS,
 )
 
 AUDIT_CLASS_IDS = statement(
@@ -121,3 +121,22 @@ AUDIT_CLASS_IDS = statement(
     """,
     ENRICHED,
 )
+
+AUDIT_ONTOLOGY = statement(
+    """
+    SELECT source AS class_id, 'unknown_parent' AS finding FROM steps
+    WHERE target NOT IN (SELECT chemont_id FROM class_terms)
+    UNION SELECT source, 'obsolete_parent' FROM steps
+    WHERE target IN (SELECT source FROM obsolete) AND source NOT IN (SELECT source FROM obsolete)
+    UNION SELECT source, 'cycle' FROM steps WHERE source = target
+    UNION SELECT up.source, 'cycle'
+    FROM ancestors up JOIN ancestors down ON down.source = up.target AND down.target = up.source
+    UNION SELECT source, 'no_successor' FROM obsolete ANTI JOIN (
+        FROM chains JOIN class_terms ON chemont_id = target AND NOT is_obsolete) USING (source)
+    UNION SELECT chemont_id, 'unnamed' FROM class_terms WHERE class_name IS NULL
+    UNION SELECT one.chemont_id, 'shared_name' FROM class_terms one JOIN class_terms other
+        ON other.class_name = one.class_name AND other.chemont_id <> one.chemont_id
+    """,
+    _HIERARCHY,
+    _REPLACEMENTS,
+)

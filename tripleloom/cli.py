@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.catalog.inventory import take_inventory
 from tripleloom.catalog.layout import LAYOUT
 from tripleloom.catalog.releases import NoReleaseError
 from tripleloom.catalog.store import FileStore
@@ -25,7 +26,7 @@ from tripleloom.plans.update import ClassGraphTable
 from tripleloom.session import get_session
 from tripleloom.sources.tables import SCHEMAS
 from tripleloom.sources.text import read_lines
-from tripleloom.vocabulary import VOCABULARY, Vocabulary
+from tripleloom.vocabulary import PUBLIC_VOCABULARY, VOCABULARY, Vocabulary
 from tripleloom.workspace import read_parquet
 
 _QUERY_PACKAGES = (
@@ -100,6 +101,10 @@ def _load(options: argparse.Namespace) -> None:
     store.report().groupBy("syntax").sum("n_triples", "n_broken").show(truncate=False)
 
 
+def _inventory(options: argparse.Namespace) -> None:
+    take_inventory(get_session(), options.root).write.parquet(options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     query = named_queries().get(options.name)
     if query is None:
@@ -121,7 +126,7 @@ def _list(_: argparse.Namespace) -> None:
 def _store(spark: SparkSession, options: argparse.Namespace) -> FileStore:
     layout = _overridden(LAYOUT, [*options.layout, f"root={options.root}"])
     listing = options.listing and read_parquet(spark, SCHEMAS["store_entries"], options.listing)
-    return FileStore(spark, layout, _vocabulary(options), listing)
+    return FileStore(spark, layout, _vocabulary(options), listing, options.full_turtle)
 
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
@@ -141,7 +146,8 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
 
 
 def _vocabulary(options: argparse.Namespace) -> Vocabulary:
-    return _overridden(VOCABULARY, options.namespace)
+    defaults = PUBLIC_VOCABULARY if options.public_namespaces else VOCABULARY
+    return _overridden(defaults, options.namespace)
 
 
 def _overridden[Settings](defaults: Settings, assignments: Sequence[str]) -> Settings:
@@ -177,7 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--ntriples", nargs="+", default=[], metavar="PATH", help="files or folders")
     load.add_argument("--turtle", nargs="+", default=[], metavar="PATH", help="files or folders")
     load.add_argument("--replace", action="store_true", help="load known files anew")
-    _add_namespace_option(load)
+    _add_namespace_options(load)
+
+    inventory = command("inventory", _inventory, "list a store's files and folders in a table")
+    inventory.add_argument("--root", required=True, help="the folder that holds the categories")
+    inventory.add_argument("--output", required=True, help="a new folder for the table")
 
     query = command("query", _query, "run a query on a folder of Parquet tables")
     query.add_argument("name")
@@ -200,7 +210,10 @@ def _add_build_options(parser: argparse.ArgumentParser) -> None:
     store.add_argument(
         "--layout", action="append", default=[], metavar="FIELD=NAME", help="rename a folder"
     )
-    _add_namespace_option(store)
+    store.add_argument(
+        "--full-turtle", action="store_true", help="read all files by the whole Turtle grammar"
+    )
+    _add_namespace_options(store)
 
     service = parser.add_argument_group("the classification service")
     service.add_argument("--base-url", help="the address before '<key>.json'")
@@ -212,7 +225,10 @@ def _add_build_options(parser: argparse.ArgumentParser) -> None:
     service.add_argument("--pause-seconds", type=float, help=f"default: {Service.pause_seconds}")
 
 
-def _add_namespace_option(parser) -> None:
+def _add_namespace_options(parser) -> None:
+    parser.add_argument(
+        "--public-namespaces", action="store_true", help="use those of the W3C, PubChem and OBO"
+    )
     parser.add_argument(
         "--namespace", action="append", default=[], metavar="PREFIX=IRI", help="rebind a prefix"
     )

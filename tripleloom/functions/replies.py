@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 OK = "ok"
 NOT_FOUND = "not_found"
 FAILED = "failed"
+KINDS = (OK, NOT_FOUND, FAILED)
 
 # Error texts by which the service, or a proxy before it, reports an unknown key.
 NOT_FOUND_MARKERS = (":404", "public/404.html")

@@ -101,6 +101,26 @@ def solutions(triples: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     return found.select(*dict.fromkeys(name for each in patterns for name in each.variables()))
 
 
+def with_optional(found: DataFrame, triples: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Extend solutions by those of ``patterns``. Where none fits, the new variables are null."""
+    return _combined(found, solutions(triples, patterns), "left")
+
+
+def without(found: DataFrame, triples: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """The solutions that no solution of ``patterns`` agrees with in the shared variables."""
+    return _combined(found, solutions(triples, patterns), "left_anti")
+
+
+def _combined(found: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    shared = _shared(found, others)
+    if not shared:
+        raise ValueError("the patterns are not connected by shared variables")
+    if how == "left_anti":
+        others = others.select(*shared).distinct()
+    columns = dict.fromkeys([*found.columns, *others.columns])
+    return spread_join(found, others, shared, how).select(*columns)
+
+
 def _term_values() -> tuple[Column, Column, Column]:
     """A triple's terms in a form in which a literal never equals an IRI of the same spelling."""
     is_literal = F.col("o_kind") == "literal"

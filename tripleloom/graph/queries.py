@@ -11,7 +11,7 @@ from tripleloom.catalog.manifests import KEY_DATASET, TYPE_DATASET, release_of_f
 from tripleloom.catalog.store import TableStore
 from tripleloom.corpus import SUPERCLASS, Corpus
 from tripleloom.graph import changes, identity, publications, relations, statistics, subgraph
-from tripleloom.graph.patterns import Pattern, matching_triples, solutions
+from tripleloom.graph.patterns import Pattern, matching_triples, solutions, with_optional, without
 from tripleloom.graph.relations import LINK_PREDICATE, OLDER_LINK_PREDICATE
 from tripleloom.vocabulary import VOCABULARY
 from tripleloom.workspace import new_folder, write_table
@@ -27,6 +27,10 @@ KEYS_IN_ARTICLES = (
     Pattern.of("?publication", "cito:discusses", "?compound"),
     Pattern.of("?key_iri", LINK_PREDICATE, "?compound"),
 )
+COMPOUNDS_IN_REVIEWS = (
+    Pattern.of("?review", "rdf:type", "fabio:ReviewArticle"),
+    Pattern.of("?review", "cito:discusses", "?compound"),
+)
 CITATIONS_ON_ONE_COMPOUND = (
     Pattern.of("?citing", "cito:cites", "?cited"),
     Pattern.of("?citing", "cito:discusses", "?compound"),
@@ -70,6 +74,19 @@ def join_cyclic_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return solutions(triples.where(F.col("o_kind") == "iri"), CITATIONS_ON_ONE_COMPOUND)
 
 
+def join_optional_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compounds in reviews that nothing cites yet, each with its keys if it has any."""
+    triples = Corpus(spark, data_dir).triples().where(F.col("o_kind") == "iri")
+    reviewed = solutions(triples, COMPOUNDS_IN_REVIEWS)
+    uncited = without(reviewed, triples, [Pattern.of("?citing", "cito:cites", "?review")])
+    return with_optional(uncited, triples, [Pattern.of("?key_iri", LINK_PREDICATE, "?compound")])
+
+
+def characteristic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of predicates that subjects have, as the schema that the graph follows."""
+    return statistics.predicate_sets(Corpus(spark, data_dir).triples())
+
+
 def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of triples, subjects and objects for each graph and predicate."""
     return statistics.exact_statistics(Corpus(spark, data_dir).graphs())

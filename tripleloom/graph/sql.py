@@ -61,6 +61,31 @@ JOIN_CYCLIC_PATTERN = statement(
     )""",
 )
 
+JOIN_OPTIONAL_PATTERN = statement(
+    f"""
+    SELECT mention.s AS review, mention.o AS compound, link.s AS key_iri
+    FROM facts typed JOIN facts mention ON mention.s = typed.s
+    LEFT JOIN (FROM facts WHERE p = '{EX}sio/SIO_000011') link ON link.o = mention.o
+    WHERE typed.p = '{EX}rdf/type' AND typed.o = '{EX}fabio/ReviewArticle'
+        AND mention.p = '{EX}cito/discusses'
+        AND mention.s NOT IN (SELECT o FROM facts WHERE p = '{EX}cito/cites')
+    """,
+    GRAPH,
+    "facts AS (SELECT DISTINCT s, p, o FROM graph WHERE o_kind = 'iri')",
+)
+
+CHARACTERISTIC_SETS = statement(
+    f"""
+    SELECT predicates, count(*) AS n_subjects, sum(n_triples)::BIGINT AS n_triples,
+        min(s) AS example_subject
+    FROM (
+        SELECT s, {_sorted_set("p")} AS predicates, count(DISTINCT ({SIX})) AS n_triples
+        FROM graph GROUP BY s
+    ) GROUP BY predicates
+    """,
+    GRAPH,
+)
+
 GRAPH_STATISTICS = statement(
     f"""
     SELECT graph_name, is_total, if(is_total, '*', graph.p) AS p, count(*) AS n_rows,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripleloom.functions.replies import KINDS
 from tripleloom.functions.times import SECONDS_PER_HOUR, period_start, utc_date
-from tripleloom.lookup.attempts import distinct_attempts
+from tripleloom.lookup.attempts import MAX_TRIES, distinct_attempts, tries
 from tripleloom.operators.ordered import scan
 
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -59,3 +60,18 @@ def latency_quantiles(log: DataFrame) -> DataFrame:
             *[quantiles[no].alias(name) for no, name in enumerate(_QUANTILES)],
         )
     )
+
+
+def yield_by_try(log: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
+    """How the keys' first, second and later tries ended, to judge how many are worth making.
+
+    ``decided_share`` is the share of all asked keys that are decided after that many tries.
+    """
+    kinds = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS]
+    by_try = tries(distinct_attempts(log), max_tries).groupBy("try_no")
+    # The window has no more rows than there are tries.
+    so_far = Window.orderBy("try_no")
+    decided = F.sum(F.col("n_requests") - F.col("n_failed")).over(so_far)
+    return by_try.agg(F.count("*").alias("n_requests"), *kinds).withColumn(
+        "decided_share", decided / F.first("n_requests").over(so_far)
+    )

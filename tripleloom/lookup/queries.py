@@ -77,3 +77,8 @@ def service_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's median and tail latencies for each day and kind of reply."""
     return monitoring.latency_quantiles(Corpus(spark, data_dir).log())
+
+
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 11 tries still decides, to see whether the retry limit pays."""
+    return monitoring.yield_by_try(Corpus(spark, data_dir).log())

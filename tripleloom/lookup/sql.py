@@ -118,3 +118,15 @@ DAILY_LATENCIES = statement(
     """,
     LOOKUPS,
 )
+
+RETRY_YIELD = statement(
+    """
+    SELECT try_no, count(*) AS n_requests, count(*) FILTER (kind = 'ok') AS n_ok,
+        count(*) FILTER (kind = 'not_found') AS n_not_found,
+        count(*) FILTER (kind = 'failed') AS n_failed,
+        (SELECT avg((last.kind <> 'failed' AND last.try_no <= own.try_no)::INT) FROM outcomes last)
+            AS decided_share
+    FROM tries own GROUP BY try_no
+    """,
+    LOOKUPS,
+)

@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.classes.ontology import ontology_triples
+from tripleloom.corpus import Corpus
+from tripleloom.graph.statistics import dataset_description, exact_statistics
 from tripleloom.sinks.rdf import write_ntriples, write_turtle
 from tripleloom.sinks.text import written_lines
 from tripleloom.sources.tables import read_table
 from tripleloom.vocabulary import VOCABULARY
-from tripleloom.workspace import new_folder
+from tripleloom.workspace import materialize, new_folder
 
 
 def export_ntriples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the publications' descriptions as N-Triples, and return the distinct lines written."""
-    output = output or new_folder(spark, "ntriples-export")
-    triples = read_table(spark, data_dir, "reference_triples")
-    write_ntriples(triples, f"{output}/triples.nt", f"{output}/quarantine")
-    return written_lines(spark, f"{output}/triples.nt").distinct()
+    return _as_ntriples(read_table(spark, data_dir, "reference_triples"), output)
+
+
+def export_ontology(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the ontology as N-Triples, which gives the published classes names and parents."""
+    return _as_ntriples(ontology_triples(read_table(spark, data_dir, "class_terms")), output)
+
+
+def describe_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the sizes of all graphs as a VoID description, to publish beside them."""
+    statistics = materialize(exact_statistics(Corpus(spark, data_dir).graphs()), "statistics")
+    return _as_ntriples(dataset_description(statistics), output)
 
 
 def export_turtle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,3 +36,9 @@ def export_turtle(spark: SparkSession, data_dir: str, output: str | None = None)
     namespaces = VOCABULARY.namespaces("inchikey", "compound", "sio", "rdf", "xsd")
     triples = read_table(spark, data_dir, "key_triples")
     return write_turtle(triples, f"{output}/triples.ttl", f"{output}/quarantine", namespaces)
+
+
+def _as_ntriples(triples: DataFrame, output: str | None) -> DataFrame:
+    output = output or new_folder(triples.sparkSession, "ntriples-export")
+    write_ntriples(triples, f"{output}/triples.nt", f"{output}/quarantine")
+    return written_lines(triples.sparkSession, f"{output}/triples.nt").distinct()

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
+from tripleloom.operators.joins import spread_join
 from tripleloom.sinks.text import write_lines
-from tripleloom.workspace import materialize, write_table
+from tripleloom.workspace import lookup_table, materialize, run_together, write_table
+
+# Keeps a statement well below the 2 GB that Spark allows for a single value.
+STATEMENT_ROWS = 5_000_000
 
 _LOCAL_NAME = r"[A-Za-z0-9_][A-Za-z0-9_-]*+"
 
@@ -28,7 +32,12 @@ def write_ntriples(triples: DataFrame, folder: str, quarantine: str) -> None:
 
     The Parquet table ``quarantine`` gets the rows that cannot be written, with a ``reason``.
     """
-    write_lines(_writable(triples, quarantine), ntriples_line(), folder)
+    writable, unwritable = _sorted_out(triples)
+    run_together(
+        triples.sparkSession,
+        lambda: write_lines(writable, ntriples_line(), folder),
+        lambda: write_table(unwritable, quarantine),
+    )
 
 
 def write_turtle(
@@ -36,34 +45,44 @@ def write_turtle(
     folder: str,
     quarantine: str,
     namespaces: Mapping[str, str],
-    statements_per_subject: int = 1,
+    statement_rows: int = STATEMENT_ROWS,
 ) -> DataFrame:
     """Replace ``folder`` with Turtle files that each declare ``namespaces``, so each reads alone.
 
     Returns the ``s`` and ``statement_text`` written. The Parquet table ``quarantine`` gets the rows
-    that cannot be written. A statement is one value in one task, so for a graph in which a subject
-    has many millions of triples, raise ``statements_per_subject``: the triples of every subject
-    are then spread over up to that many statements, which describe the same graph.
+    that cannot be written. Each subject gets one statement, which is one value in one task. Only a
+    subject with more than ``statement_rows`` rows is spread over several, of about that size.
     """
-    writable = _writable(triples, quarantine)
-    statements = materialize(
-        _turtle_statements(writable, namespaces, statements_per_subject), "turtle-statements"
+    writable, unwritable = _sorted_out(triples)
+    parted, _ = run_together(
+        triples.sparkSession,
+        lambda: _in_parts(writable, triples, statement_rows),
+        lambda: write_table(unwritable, quarantine),
     )
+    statements = materialize(_turtle_statements(parted, namespaces), "turtle-statements")
     header = "".join(f"@prefix {prefix}: <{iri}> .\n" for prefix, iri in namespaces.items())
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     write_lines(statements, F.concat_ws("", F.when(starts_file, header), "statement_text"), folder)
     return statements
 
 
-def _writable(triples: DataFrame, quarantine: str) -> DataFrame:
-    checked = triples.withColumn("reason", terms.unwritable_reason())
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine)
-    return checked.where(F.col("reason").isNull()).drop("reason")
+def _sorted_out(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be written, and the others with their ``reason``."""
+    checked, reason = triples.withColumn("reason", terms.unwritable_reason()), F.col("reason")
+    return checked.where(reason.isNull()).drop("reason"), checked.where(reason.isNotNull())
 
 
-def _turtle_statements(
-    triples: DataFrame, namespaces: Mapping[str, str], statements_per_subject: int
-) -> DataFrame:
+def _in_parts(writable: DataFrame, triples: DataFrame, statement_rows: int) -> DataFrame:
+    """Say in which ``part`` of its subject each row goes. Equal objects go in the same."""
+    subject_hash = F.xxhash64("s").alias("subject_hash")
+    n_parts = F.ceil(F.count("*") / statement_rows).alias("n_parts")
+    large = triples.groupBy(subject_hash).agg(n_parts).where(F.col("n_parts") > 1)
+    large = lookup_table(large, "large-subjects")
+    counted = spread_join(writable.select("*", subject_hash), large, "subject_hash", "left")
+    return counted.withColumn("part", F.pmod(F.xxhash64("p", "o"), "n_parts"))
+
+
+def _turtle_statements(triples: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
     def shortened(iri: Column) -> Column:
         names = []
         for prefix, namespace in namespaces.items():
@@ -81,10 +100,11 @@ def _turtle_statements(
         )
 
     claim = F.struct(shortened(F.col("p")).alias("p"), terms.written_object(shortened).alias("o"))
-    text = F.concat_ws(" ", terms.written_subject(shortened), F.transform(claims, clause), F.lit("."))
+    subject = terms.written_subject(shortened)
+    text = F.concat_ws(" ", subject, F.transform(claims, clause), F.lit("."))
     return (
-        triples.select("s", claim.alias("claim"))
-        .groupBy("s", F.pmod(F.xxhash64("claim"), F.lit(statements_per_subject)))
+        triples.select("s", "part", claim.alias("claim"))
+        .groupBy("s", "part")
         .agg(F.sort_array(F.collect_set("claim")).alias("claims"))
         .select("s", text.alias("statement_text"))
     )

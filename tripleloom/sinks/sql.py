@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from tripleloom.sql import BLANK_NODE, EX, IRI_TEXT, LANGUAGE_TAG
+from tripleloom.graph.sql import GRAPH_STATISTICS
+from tripleloom.sql import BLANK_NODE, CLASS_IRI, EX, IRI_TEXT, LANGUAGE_TAG, statement
 
 
 def _bracketed(iri: str) -> str:
@@ -35,10 +36,58 @@ def _written_terms(table: str, write_iri: Callable[[str], str]) -> str:
         END"""
 
 
-EXPORT_NTRIPLES = f"""
-SELECT DISTINCT concat_ws(' ', subject, verb, object, '.') AS line_text
-FROM ({_written_terms("reference_triples", _bracketed)})
-"""
+def _lines_of(triples: str) -> str:
+    return f"""
+    SELECT DISTINCT concat_ws(' ', subject, verb, object, '.') AS line_text
+    FROM ({_written_terms(triples, _bracketed)})"""
+
+
+def _stating(rows: str, predicate: str, value: str, kind: str = "iri", datatype: str = "") -> str:
+    return f"""
+    SELECT s, '{EX}{predicate}' AS p, ({value})::VARCHAR AS o, '{kind}' AS o_kind,
+        '{EX}' || nullif('{datatype}', '') AS o_datatype, NULL::VARCHAR AS o_lang
+    FROM {rows} WHERE o IS NOT NULL"""
+
+
+def _class_iri(class_id: str) -> str:
+    return CLASS_IRI.replace("class_id", class_id)
+
+
+EXPORT_NTRIPLES = _lines_of("reference_triples")
+
+EXPORT_ONTOLOGY = statement(
+    _lines_of("ontology"),
+    f"""
+    classes AS (SELECT *, {_class_iri("chemont_id")} AS s FROM class_terms),
+    steps AS (SELECT s, unnest(is_a) AS parent FROM classes),
+    ontology AS (
+        {_stating("classes", "rdf/type", f"'{EX}owl/Class'")} UNION
+        {_stating("classes", "rdfs/label", "class_name", "literal")} UNION
+        {_stating("steps", "rdfs/subClassOf", _class_iri("parent"))} UNION
+        {_stating("classes", "dct/isReplacedBy", _class_iri("replaced_by"))} UNION
+        {_stating("classes", "owl/deprecated", "is_obsolete OR NULL", "literal", "xsd/boolean")}
+    )""",
+)
+
+DESCRIBE_GRAPHS = statement(
+    _lines_of("description"),
+    f"""
+    sizes AS (
+        SELECT * EXCLUDE (p), if(is_total, NULL, p) AS property,
+            '{EX}dataset/' || graph_name AS dataset, dataset || '/' || md5(property) AS part
+        FROM ({GRAPH_STATISTICS})
+    ),
+    parts AS (SELECT dataset AS s, part FROM sizes),
+    datasets AS (SELECT *, coalesce(part, dataset) AS s FROM sizes),
+    description AS (
+        {_stating("datasets", "rdf/type", f"'{EX}void/Dataset'")} UNION
+        {_stating("parts", "void/propertyPartition", "part")} UNION
+        {_stating("datasets", "void/property", "property")} UNION
+        {_stating("datasets", "void/triples", "n_triples", "literal", "xsd/integer")} UNION
+        {_stating("datasets", "void/distinctObjects", "n_objects", "literal", "xsd/integer")} UNION
+        {_stating("datasets", "void/distinctSubjects", "n_subjects", "literal", "xsd/integer")}
+    )""",
+)
 
 EXPORT_TURTLE = f"""
 SELECT s, subject || ' ' || string_agg(verb || ' ' || objects, ' ; ' ORDER BY verb) || ' .'

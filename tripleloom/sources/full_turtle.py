@@ -12,7 +12,9 @@ is flat: an object belongs to the latest predicate, and to the latest bracket or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom.functions import iris, terms
@@ -21,7 +23,7 @@ from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import scan
 from tripleloom.sources import prefixes
 from tripleloom.sources.long_strings import join_long_strings, string_pattern
-from tripleloom.sources.text import Parsed
+from tripleloom.sources.text import Parsed, read_lines
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import lookup_table, materialize
 
@@ -70,6 +72,13 @@ _ORDER = ("line_no", "position")
 _NAMES = ("subject", "predicate", "object", "datatype")
 
 
+def read_full_turtle(
+    spark: SparkSession, paths: Sequence[str], vocabulary: Vocabulary = VOCABULARY
+) -> Parsed:
+    """Read Turtle files and folders, all in one scan."""
+    return parse_full_turtle(read_lines(spark, paths), vocabulary)
+
+
 def parse_full_turtle(
     lines: DataFrame, vocabulary: Vocabulary = VOCABULARY, blocks: int | None = None
 ) -> Parsed:

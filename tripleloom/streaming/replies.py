@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.classes.graphs import parent_classes, typing_triples
-from tripleloom.functions.replies import FAILED, NOT_FOUND, OK
+from tripleloom.functions.replies import FAILED, KINDS
 from tripleloom.functions.times import MICROS_PER_SECOND, period_no
 from tripleloom.lookup import attempts
 from tripleloom.lookup.attempts import ATTEMPT_ORDER, PARENTS
@@ -76,7 +76,7 @@ class ServiceHealth(TableJob):
             .groupBy(F.window("requested_at", length, slide))
             .agg(
                 F.count("*").alias("n_attempts"),
-                *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in (OK, NOT_FOUND, FAILED)],
+                *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS],
                 F.count_if(F.col("http_status") == _THROTTLED).alias("n_throttled"),
                 F.avg("latency_ms").alias("mean_latency_ms"),
             )

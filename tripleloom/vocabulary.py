@@ -16,8 +16,10 @@ class Vocabulary:
     fabio: str = "http://example.org/fabio/"
     inchikey: str = "http://example.org/inchikey/"
     obo: str = "http://example.org/obo/"
+    owl: str = "http://example.org/owl/"
     prov: str = "http://example.org/prov/"
     rdf: str = "http://example.org/rdf/"
+    rdfs: str = "http://example.org/rdfs/"
     reference: str = "http://example.org/reference/"
     run: str = "http://example.org/run/"
     sio: str = "http://example.org/sio/"
@@ -40,3 +42,22 @@ class Vocabulary:
 
 
 VOCABULARY = Vocabulary()
+
+# The namespaces under which the W3C, PubChem and the ontology projects publish these terms.
+PUBLIC_VOCABULARY = Vocabulary(
+    cito="http://purl.org/spar/cito/",
+    compound="http://rdf.ncbi.nlm.nih.gov/pubchem/compound/",
+    dataset="http://rdf.ncbi.nlm.nih.gov/pubchem/void.ttl#",
+    dct="http://purl.org/dc/terms/",
+    fabio="http://purl.org/spar/fabio/",
+    inchikey="http://rdf.ncbi.nlm.nih.gov/pubchem/inchikey/",
+    obo="http://purl.obolibrary.org/obo/",
+    owl="http://www.w3.org/2002/07/owl#",
+    prov="http://www.w3.org/ns/prov#",
+    rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    rdfs="http://www.w3.org/2000/01/rdf-schema#",
+    reference="http://rdf.ncbi.nlm.nih.gov/pubchem/reference/",
+    sio="http://semanticscience.org/resource/",
+    void="http://rdfs.org/ns/void#",
+    xsd="http://www.w3.org/2001/XMLSchema#",
+)
