@@ -65,7 +65,9 @@ def lines_in(folder: Path) -> list[str]:
 def line_rows(texts: Mapping[str, str]) -> list[tuple]:
     """The rows of a line table that holds the given files."""
     return [
-        (path, no, line) for path, text in texts.items() for no, line in enumerate(text.split("\n"), 1)
+        (path, no, line)
+        for path, text in texts.items()
+        for no, line in enumerate(text.split("\n"), 1)
     ]
 
 

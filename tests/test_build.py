@@ -68,7 +68,8 @@ def root(tmp_path) -> Path:
         "lit/PMID_CID/newer-file.txt": "",
         "chem/void/v1/void.ttl": PREFIXES
         + "dataset:inchikey void:dataDump <ftp://one/pc_inchikey2compound_1.ttl.gz> ,\n"
-        + "\t<ftp://mirror/pc_inchikey2compound_1.ttl.gz/> , <ftp://one/pc_inchikey_value.ttl.gz> ,\n"
+        + "\t<ftp://mirror/pc_inchikey2compound_1.ttl.gz/> , "
+        + "<ftp://one/pc_inchikey_value.ttl.gz> ,\n"
         + "\t<ftp://one/pc_inchikey2compound_2.ttl.gz> , <ftp://one/pc_inchikey2compound_0.ttl> .",
         "chem/inchikey/v1/pc_inchikey2compound_1.ttl": PREFIXES
         + "inchikey:SHARED\tsio:SIO_000011\tcompound:CID1 ,\n\t\tcompound:CID2 , compound:CID7 .\n"
@@ -105,7 +106,12 @@ def service(client) -> Service:
 def test_extraction_reads_only_listed_files_and_quarantines_the_rest(spark, store, tmp_path):
     assert_rows(
         extract_pairs(store, f"{tmp_path}/out"),
-        [("CID1", "SHARED", 2), ("CID2", "SHARED", 1), ("CID1", "SECOND", 1), ("CID3", "UNKNOWN", 1)],
+        [
+            ("CID1", "SHARED", 2),
+            ("CID2", "SHARED", 1),
+            ("CID1", "SECOND", 1),
+            ("CID3", "UNKNOWN", 1),
+        ],
     )
     assert_rows(
         spark.read.parquet(f"{tmp_path}/out/quarantine").select("first_line", "line_text"),
@@ -113,14 +119,18 @@ def test_extraction_reads_only_listed_files_and_quarantines_the_rest(spark, stor
     )
 
 
-def test_a_stopped_build_is_finished_without_repeating_a_request(spark, root, store, service, client):
+def test_a_stopped_build_is_finished_without_repeating_a_request(
+    spark, root, store, service, client
+):
     published = root / "lit/compound_classes/a-new"
     GraphBuild(store, service).look_up(last_try=3)
     assert not published.exists()
 
     resumed = GraphBuild(store, service)
     resumed.run()
-    assert client.requests() == [("SECOND", 1), *[("SHARED", no) for no in range(1, 6)], ("UNKNOWN", 1)]
+    assert client.requests() == [
+        ("SECOND", 1), *[("SHARED", no) for no in range(1, 6)], ("UNKNOWN", 1)
+    ]
     assert lines_in(published / "direct_parent.ttl") == typing((1, 1), (1, 1), (2, 1))
     assert lines_in(published / "alternative_parents.ttl") == typing((1, 2), (1, 2), (2, 2), (2, 2))
     assert lines_in(published / "failed_ids.txt") == ["CID3\tUNKNOWN\tnot_found\tno such key"]
@@ -139,7 +149,9 @@ def test_a_rebuild_replaces_only_its_own_release(spark, root, store, service):
     write_files(graphs, earlier)
     build = GraphBuild(store, service, "z-old", link_predicates=["sio:is-attribute-of"])
     build.run()
-    assert_rows(graph_sizes(spark, build.folder), [("direct_parent", 0, 0), ("alternative_parents", 0, 0)])
+    assert_rows(
+        graph_sizes(spark, build.folder), [("direct_parent", 0, 0), ("alternative_parents", 0, 0)]
+    )
 
     GraphBuild(store, service, "z-old").run()
     assert lines_in(graphs / "z-old/direct_parent.ttl") == typing((2, 1), (4, 9))
@@ -186,7 +198,9 @@ def test_triple_store_skips_loaded_files_and_replaces_on_request(spark, tmp_path
     load({"a": "<s> <p> <1> .\n<s> <p> <1> .\nbroken", "empty": "# nothing"})
     resumed = load({"a": "<s> <p> <changed> .", "b": "<s> <q> <2> ."})
     assert_rows(
-        resumed.report().drop("syntax"), [("a", 2, 1, 1, 1), ("empty", 0, 0, 0, 0), ("b", 1, 1, 1, 0)]
+        resumed.report().drop("syntax"), [
+            ("a", 2, 1, 1, 1), ("empty", 0, 0, 0, 0), ("b", 1, 1, 1, 0)
+        ]
     )
     replaced = load({"a": "<s> <p> <changed> ."}, replace=True)
     assert_rows(replaced.triples("p").select("o", "file_path"), [("changed", "a")])

@@ -24,7 +24,10 @@ def is_near(estimate: int, count: int, share: float = 0.05) -> bool:
 
 def test_estimated_subjects_and_objects(spark, data_dir, duck):
     exact = duck.sql(graph_sql.GRAPH_STATISTICS).filter("NOT is_total")
-    counts = {row[:3]: row[3:] for row in exact.project("graph_name, p, n_rows, n_subjects, n_objects").fetchall()}
+    counts = {
+        row[:3]: row[3:]
+        for row in exact.project("graph_name, p, n_rows, n_subjects, n_objects").fetchall()
+    }
     estimates = {row[:3]: row[3:] for row in rows(graph.approx_graph_statistics(spark, data_dir))}
     assert estimates.keys() == counts.keys()
     assert all(all(map(is_near, estimates[key], counts[key])) for key in counts)
@@ -32,7 +35,9 @@ def test_estimated_subjects_and_objects(spark, data_dir, duck):
 
 def test_sketches_tell_a_datatype_from_a_tag(spark):
     suffixes = [(None, None), ("en", None), (None, "en")]
-    triples = table(spark, TRIPLE_SCHEMA, [("s", "p", "o", "literal", *each) for each in suffixes * 2])
+    triples = table(
+        spark, TRIPLE_SCHEMA, [("s", "p", "o", "literal", *each) for each in suffixes * 2]
+    )
     assert_rows(statistics.estimated_statistics({"g": triples}), [("g", "p", 6, 1, 3)])
 
 
@@ -59,7 +64,8 @@ def test_frequent_compounds_among_more_than_the_sketch_tracks(spark):
     number = F.col("id")
     compound = F.when(number < 1_000, "early").when(number % 200 == 0, "spread")
     mentions = spark.range(0, 190_000, 1, 8).select(
-        F.lit("r").alias("release_name"), compound.otherwise(number.cast("string")).alias("compound")
+        F.lit("r").alias("release_name"),
+        compound.otherwise(number.cast("string")).alias("compound"),
     )
     found = dict(rows(statistics.dominant_compounds(mentions), "compound", "approx_rows"))
     assert found.keys() == {"early", "spread"}

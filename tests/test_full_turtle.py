@@ -69,7 +69,8 @@ def parsed(spark):
 
 
 def test_literals_of_every_form(parsed):
-    assert sorted((s, p, o, datatype, tag) for s, p, o, _, datatype, tag in parsed[0]["/literals"]) == [
+    triples = parsed[0]["/literals"]
+    assert sorted((s, p, o, datatype, tag) for s, p, o, _, datatype, tag in triples) == [
         ("x:s", "x:long", 'a"""b', None, None),
         ("x:s", "x:long", "first \"line\" .\n# no comment ''' here\nlast", None, None),
         ("x:s", "x:p", "-1.5", iri("xsd:decimal"), None),

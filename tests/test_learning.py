@@ -52,7 +52,9 @@ def test_suggestions_find_more_later_mentions_than_popularity(spark, data_dir, d
     assert len(found) == len(suggested) == 10 * len(trained)
     assert not any(compound in trained[publication] for publication, compound in suggested)
     scores = {(publication, place): score for publication, place, _, score in found}
-    assert all(scores[own, place] >= scores[own, place + 1] for own in trained for place in range(1, 10))
+    assert all(
+        scores[own, place] >= scores[own, place + 1] for own in trained for place in range(1, 10)
+    )
     assert len(suggested & later) > len(popular & later)
 
 
@@ -83,14 +85,20 @@ def test_families_explain_the_class_profiles(spark, data_dir, duck):
 def test_embeddings_place_nodes_of_a_community_together(spark):
     pick = random.Random(5)
     edges = [
-        ("publication", f"{community}-{pick.randrange(40)}", "compound", f"{other}-{pick.randrange(15)}")
+        (
+            "publication",
+            f"{community}-{pick.randrange(40)}",
+            "compound",
+            f"{other}-{pick.randrange(15)}",
+        )
         for community in range(4)
         for other in [community] * 200 + [pick.randrange(4) for _ in range(15)]
     ]
     edges += [("publication", f"{no % 4}-{no}", "compound", "hub") for no in range(40)]
     schema = "node_kind string, node_id string, other_kind string, other_id string"
     found = [row for row in rows(embeddings.embed(table(spark, schema, edges))) if row[1] != "hub"]
-    vectors, communities = np.array([row[3] for row in found]), np.array([row[1][0] for row in found])
+    vectors = np.array([row[3] for row in found])
+    communities = np.array([row[1][0] for row in found])
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5)
     similarity = vectors @ vectors.T - 2 * np.eye(len(found))
     assert np.mean(communities[similarity.argmax(axis=1)] == communities) > 0.9
@@ -100,7 +108,8 @@ def test_compound_vectors_know_the_superclass_that_they_were_not_given(spark, da
     known = {row[0]: row[1] for row in duck.sql(sql.KNOWN_SUPERCLASSES).fetchall() if row[1]}
     compounds = queries.graph_embeddings(spark, data_dir).where("node_kind = 'compound'")
     found = [row for row in rows(compounds, "node_id", "embedding") if row[0] in known]
-    vectors, labels = np.array([row[1] for row in found]), np.array([known[row[0]] for row in found])
+    vectors = np.array([row[1] for row in found])
+    labels = np.array([known[row[0]] for row in found])
     nearest = (vectors @ vectors.T - 2 * np.eye(len(found))).argmax(axis=1)
     commonest = Counter(labels).most_common(1)[0][1] / len(labels)
     assert np.mean(labels[nearest] == labels) > commonest + 0.3

@@ -155,7 +155,11 @@ def test_history_treats_no_class_as_a_value(spark):
     log = [attempt(no, "K", no, 200, body) for no, body in enumerate(bodies)]
     assert_rows(
         followup.direct_parent_history(table(spark, "lookup_attempts", log * 2)),
-        [("K", 1, "A", at(0), at(3), 2), ("K", 2, None, at(3), at(5), 2), ("K", 3, "A", at(5), None, 1)],
+        [
+            ("K", 1, "A", at(0), at(3), 2),
+            ("K", 2, None, at(3), at(5), 2),
+            ("K", 3, "A", at(5), None, 1),
+        ],
     )
 
 

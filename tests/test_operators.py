@@ -52,7 +52,9 @@ def distances(edges: list[tuple], start) -> dict:
     found, frontier, depth = {}, {start}, 0
     while frontier:
         found |= dict.fromkeys(frontier, depth)
-        frontier = {target for source, target in edges if source in frontier} - found.keys() - {None}
+        frontier = {target for source, target in edges if source in frontier} - found.keys() - {
+            None
+        }
         depth += 1
     return found
 
@@ -70,7 +72,9 @@ def test_spread_join_refuses_keys_that_hash_differently(skewed):
 
 
 def test_spread_join_splits_a_hot_key_between_two_aggregations(spark):
-    hot = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) v")
+    hot = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) v"
+    )
     sizes = hot.groupBy("key").count()
     joined = joins.spread_join(hot, sizes, "key").groupBy("key").agg(F.max("v"), F.max("count"))
     tiny_partitions = {
@@ -101,7 +105,9 @@ def test_scan_in_blocks_equals_a_window(spark, by):
     expected = values.select(
         "*",
         F.sum("amount").over(window).alias("total"),
-        F.last("mark", True).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.last("mark", True)
+        .over(window.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("before"),
         F.lead("amount").over(window).alias("after"),
     )
     found = ordered.scan(

@@ -59,4 +59,6 @@ def test_a_literal_never_matches_an_iri_of_the_same_spelling(spark):
 
 def test_a_cross_product_is_refused(spark):
     with pytest.raises(ValueError, match="not connected"):
-        solutions(table(spark, TRIPLE_SCHEMA, []), [Pattern("?a", "p", "?b"), Pattern("?c", "p", "?d")])
+        solutions(
+            table(spark, TRIPLE_SCHEMA, []), [Pattern("?a", "p", "?b"), Pattern("?c", "p", "?d")]
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, duckdb_over, write_tables
@@ -40,31 +42,43 @@ STATED = {
     if callable(query) and name.islower() and hasattr(statements, name.upper())
 }
 NEED_A_RELEASE = ("type_mentioned_publications", "key_release_diff", "update_to_next_release")
+CASES = [
+    (tables, name)
+    for tables in ("sample", "odd", "empty")
+    for name in STATED
+    if tables != "empty" or name not in NEED_A_RELEASE
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_dir, duck, name):
-    query, statement = STATED[name]
-    assert assert_matches_sql(query(spark, data_dir), duck, statement) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_odd_tables(spark, odd_dir, name):
-    query, statement = STATED[name]
-    with duckdb_over(odd_dir) as duck:
-        assert_matches_sql(query(spark, odd_dir), duck, statement)
-
-
-@pytest.mark.parametrize("name", sorted(STATED.keys() - NEED_A_RELEASE))
-def test_empty_tables(spark, empty_dir, name):
-    query, statement = STATED[name]
-    with duckdb_over(empty_dir) as duck:
-        assert_matches_sql(query(spark, empty_dir), duck, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected cases, running side by side, because one small job leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(tables: str, name: str) -> int:
+        query, statement = STATED[name]
+        with duckdb_over(folders[tables]) as duck:
+            return assert_matches_sql(query(spark, folders[tables]), duck, statement)
+
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    n_rows = comparisons[tables, name].result()
+    assert n_rows > 0 or tables != "sample"
 
 
 @pytest.mark.parametrize("name", NEED_A_RELEASE)

@@ -90,7 +90,11 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     sizes = {"a b+[1]%.txt": 300, "c.txt": 1, "d.txt.gz": 300}
     assert_rows(
         lines.select(F.substring_index("file_path", "/", -1), "line_no", "line_text"),
-        [(name, no, f"line {no} with\ra return") for name in sizes for no in range(1, sizes[name] + 1)],
+        [
+            (name, no, f"line {no} with\ra return")
+            for name in sizes
+            for no in range(1, sizes[name] + 1)
+        ],
     )
 
 
@@ -143,7 +147,9 @@ def random_turtle(pick: random.Random) -> str:
             tokens = ["@prefix", pick.choice(["a:", "b:", "c:"]), f"<n{no}/>", "."]
         if pick.random() < 0.2:
             place = pick.randrange(len(tokens))
-            tokens[place : place + 1] = pick.choice([[], [tokens[place], pick.choice([*values, ","])]])
+            tokens[place : place + 1] = pick.choice(
+                [[], [tokens[place], pick.choice([*values, ","])]]
+            )
         text += "".join(token + pick.choice([" ", " ", "\t", "\n", "\n# c.\n"]) for token in tokens)
         text += "\n"
     return text

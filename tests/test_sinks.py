@@ -55,7 +55,8 @@ def test_turtle_is_compact_and_every_file_reads_alone(spark, tmp_path):
     triples = table(spark, TRIPLE_SCHEMA, WRITABLE * 2 + UNWRITABLE)
     statements = write_turtle(triples, f"{tmp_path}/out", f"{tmp_path}/quarantine", NAMESPACES)
     assert dict(rows(statements))[KEY] == (
-        f'inchikey:K <p> "7"^^xsd:int ; sio:SIO_000011 <{iri("compound:with.dot")}> , compound:CID1 .'
+        'inchikey:K <p> "7"^^xsd:int ; '
+        f'sio:SIO_000011 <{iri("compound:with.dot")}> , compound:CID1 .'
     )
     assert_rows(read_turtle(spark, [f"{tmp_path}/out"]).triples.select(*TRIPLE), WRITABLE)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(UNWRITABLE)

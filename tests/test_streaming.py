@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import answer, arrow_table, assert_rows, at, attempt, iri, table, write_files
+from tripleloom import cli
 from tripleloom.catalog.layout import Layout
 from tripleloom.sinks.commits import KeyedTable
 from tripleloom.sources.tables import stream_table
@@ -29,9 +30,11 @@ def deliver(spark, tmp_path):
     """Adds a file of rows to a table's watched folder, and returns a stream over that folder."""
 
     def add(name: str, *records: tuple):
-        folder: Path = tmp_path / name
+        folder: Path = tmp_path / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(
+            arrow_table(name, records), folder / f"{len(list(folder.iterdir()))}.parquet"
+        )
         return stream_table(spark, str(folder), name)
 
     return add
@@ -127,7 +130,9 @@ def test_a_batch_that_crashes_counts_once(deliver, run, monkeypatch, merged_befo
 
 def test_each_class_triple_is_published_once(spark, deliver, run):
     links = table(spark, "cid string, inchikey string", [("C1", "a"), ("C1", "b"), ("C1", "b")])
-    first = [attempt(1, "a", 0, 200, answer("A", "B", "B")), attempt(2, "free", 0, 200, answer("F"))]
+    first = [
+        attempt(1, "a", 0, 200, answer("A", "B", "B")), attempt(2, "free", 0, 200, answer("F"))
+    ]
     run(ClassTriplePublisher, deliver("lookup_attempts", *first), links)
     later = [attempt(3, "b", 1, 200, answer("A")), attempt(4, "a", 2, 200, answer("CHEMONTID:1"))]
     job = run(ClassTriplePublisher, deliver("lookup_attempts", *later), links)
@@ -150,13 +155,19 @@ def test_time_to_answer_whichever_stream_runs_ahead(spark, deliver, run):
 
     run(
         TimeToAnswer,
-        deliver("mention_triples", mention("p", "a", 100), mention("p", "b", 0), mention("p", "z", 0)),
-        deliver("lookup_attempts", answered(1, "A", 50.9), answered(2, "A", 200), answered(3, "C", 5)),
+        deliver(
+            "mention_triples", mention("p", "a", 100), mention("p", "b", 0), mention("p", "z", 0)
+        ),
+        deliver(
+            "lookup_attempts", answered(1, "A", 50.9), answered(2, "A", 200), answered(3, "C", 5)
+        ),
         links,
     )
     job = run(
         TimeToAnswer,
-        deliver("mention_triples", mention("q", "a", 10), mention("q", "c", 5), mention("q", "n", None)),
+        deliver(
+            "mention_triples", mention("q", "a", 10), mention("q", "c", 5), mention("q", "n", None)
+        ),
         deliver("lookup_attempts", answered(4, "B", 28 * DAY), attempt(5, "B", 1)),
         links,
     )
@@ -169,3 +180,10 @@ def test_time_to_answer_whichever_stream_runs_ahead(spark, deliver, run):
             ("z", at(0), None, None),
         ],
     )
+
+
+def test_command_line_follows_a_growing_table(spark, tmp_path, deliver):
+    for row in (attempt(1, "K", 0), attempt(2, "K", 10, 200, answer("C"))):
+        deliver("lookup_attempts", row)
+        cli.main(["follow", "outcomes", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/job"])
+    assert_rows(OutcomeTracker(spark, f"{tmp_path}/job").read(), [("K", "ok", 2, "C")])

@@ -46,7 +46,8 @@ class Layout:
 
     def provenance_file(self, release: str) -> str:
         """The file that describes how a release of the class graphs was built."""
-        return self.path(self.provenance_folder, f"{self.graph_database}-{folder_name(release)}.ttl")
+        name = f"{self.graph_database}-{folder_name(release)}.ttl"
+        return self.path(self.provenance_folder, name)
 
 
 LAYOUT = Layout()

@@ -81,7 +81,8 @@ STALE_OUTPUTS = statement(
     FROM (
         SELECT * FROM build_runs JOIN releases USING (category, db_name, release_name)
         WHERE age = 1 AND ended_at IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY release_path ORDER BY ended_at DESC, run_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY release_path ORDER BY ended_at DESC, run_id DESC) = 1
     ) run
     JOIN releases used ON list_contains(run.input_paths, used.release_path) AND used.age > 1
     JOIN releases newest

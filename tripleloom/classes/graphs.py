@@ -57,7 +57,7 @@ def write_graphs(answered: DataFrame, folder: str, vocabulary: Vocabulary = VOCA
 
 
 def graph_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``graph_name`` and ``line_text`` of each triple that `write_graphs` left in ``folder``."""
+    """The ``graph_name`` and ``line_text`` of each triple of the graphs in ``folder``."""
     graphs = [
         written_lines(spark, f"{folder}/{name}.ttl", f"{_LINE_END}\n").select(
             F.lit(name).alias("graph_name"),

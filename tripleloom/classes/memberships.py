@@ -20,7 +20,7 @@ def classified_pairs(pairs: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def memberships(links: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each distinct ``compound`` and ``class_id`` among the parents that ``answers`` has columns for.
+    """Each distinct ``compound`` and ``class_id`` in the parent columns of ``answers``.
 
     ``is_direct`` is true if any of the compound's keys has the class as its direct parent.
     """

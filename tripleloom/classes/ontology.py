@@ -43,11 +43,12 @@ def most_specific(memberships: DataFrame, terms: DataFrame) -> DataFrame:
     pairs = hierarchy.drop("distance")
     one_way = pairs.join(pairs.toDF("ancestor_id", "class_id"), pairs.columns, "left_anti")
     implied = spread_join(own, one_way, "class_id").select("compound", "ancestor_id")
-    return own.join(implied.toDF("compound", "class_id").distinct(), ["compound", "class_id"], "anti")
+    membership = ["compound", "class_id"]
+    return own.join(implied.toDF(*membership).distinct(), membership, "anti")
 
 
 def rollup(memberships: DataFrame, mention_pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """For every class, its own compounds and the distinct compounds and publications at or below it."""
+    """Each class's own compounds, and the distinct compounds and publications at or below it."""
     own, hierarchy = _with_ancestors(memberships.select("compound", "class_id"), terms)
     compounds = (
         _lifted(own, hierarchy, "compound")
@@ -99,7 +100,7 @@ def replacements(memberships: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def doubtful_class_ids(answers: DataFrame, terms: DataFrame) -> DataFrame:
-    """The class ids in answers that are ``unknown`` or ``obsolete``, and the keys that have them."""
+    """The class ids in answers that are unknown or obsolete, and the keys that have them."""
     direct, alternative = GRAPH_NAMES
     uses = (
         parent_classes(answers.withColumn(alternative, F.array_distinct(alternative)))
@@ -164,7 +165,9 @@ def ontology_triples(terms: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> D
 def _with_ancestors(memberships: DataFrame, terms: DataFrame) -> list[DataFrame]:
     """Stored memberships and the stored closure, computed side by side."""
     return run_together(
-        terms.sparkSession, lambda: materialize(memberships, "memberships"), lambda: ancestors(terms)
+        terms.sparkSession,
+        lambda: materialize(memberships, "memberships"),
+        lambda: ancestors(terms),
     )
 
 

@@ -19,7 +19,8 @@ inferred AS (
 
 CLASSIFY_COMPOUNDS = statement(
     """
-    SELECT cid, inchikey, coalesce(outcome, 'pending') AS outcome, direct_parent, alternative_parents
+    SELECT cid, inchikey, coalesce(outcome, 'pending') AS outcome, direct_parent,
+        alternative_parents
     FROM pairs LEFT JOIN outcomes USING (inchikey)
     """,
     ENRICHED,
@@ -54,7 +55,8 @@ CLASS_COOCCURRENCE = statement(
     SELECT one.class_id, other.class_id AS other_class_id, count(*) AS n_both,
         n_both / one.n AS confidence,
         confidence / (other.n / (SELECT count(DISTINCT compound) FROM memberships)) AS lift
-    FROM sized one JOIN sized other ON one.compound = other.compound AND one.class_id <> other.class_id
+    FROM sized one JOIN sized other
+        ON one.compound = other.compound AND one.class_id <> other.class_id
     GROUP BY one.class_id, other.class_id, one.n, other.n HAVING count(*) >= 5
     """,
     ENRICHED,

@@ -1,4 +1,4 @@
-"""The command line: build or update the class graphs, load RDF files, or run a query."""
+"""The command line: build or update the class graphs, load RDF files, or run another job."""
 
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ from tripleloom.plans.update import ClassGraphTable
 from tripleloom.session import get_session
 from tripleloom.sources.tables import SCHEMAS
 from tripleloom.sources.text import read_lines
+from tripleloom.streaming.feeds import FEEDS
 from tripleloom.vocabulary import PUBLIC_VOCABULARY, VOCABULARY, Vocabulary
 from tripleloom.workspace import read_parquet
 
@@ -118,6 +119,11 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=80)
 
 
+def _follow(options: argparse.Namespace) -> None:
+    feed = FEEDS[options.name]
+    feed.start(get_session(), options.data_dir, options.output, options.interval).awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(named_queries().items()):
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -194,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data-dir", required=True)
     query.add_argument("--output", help="a new folder for the result; else it is previewed")
 
+    follow = command("follow", _follow, "keep a table current while new Parquet files arrive")
+    follow.add_argument("name", choices=FEEDS)
+    follow.add_argument("--data-dir", required=True)
+    follow.add_argument("--output", required=True, help="the folder for table and checkpoint")
+    follow.add_argument("--interval", help="such as '1 minute'; else it ends when it has caught up")
+
     command("list", _list, "name the queries")
     return parser
 

@@ -24,9 +24,8 @@ def resolve(iri: Column, base: Column) -> Column:
     )
     from_root = (authority != "") | path.startswith("/")
     full_path = _without_dot_segments(F.when(from_root, path).otherwise(F.concat(folder, path)))
-    same_document = F.concat(
-        scheme, base_authority, base_path, F.when(query != "", query).otherwise(base_query), fragment
-    )
+    own_query = F.when(query != "", query).otherwise(base_query)
+    same_document = F.concat(scheme, base_authority, base_path, own_query, fragment)
     host = F.when(authority != "", authority).otherwise(base_authority)
     return (
         F.when(is_absolute(iri), iri)

@@ -47,7 +47,7 @@ def release_differences(triples: DataFrame) -> DataFrame:
 
 
 def rekeyed_compounds(links: DataFrame, is_new: Column) -> DataFrame:
-    """The compounds whose ``old_keys`` and ``new_keys`` differ; ``is_new`` tells the links apart."""
+    """The compounds whose ``old_keys`` and ``new_keys`` differ; ``is_new`` marks new links."""
 
     def keys(side: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(side, F.col("inchikey"))))
@@ -66,7 +66,7 @@ def rekeyed_compounds(links: DataFrame, is_new: Column) -> DataFrame:
 
 
 def rename_predicate(triples: DataFrame, old: str, new: str) -> DataFrame:
-    """The distinct triples with ``new`` in place of ``old``, with ``n_rows`` and ``n_rewritten``."""
+    """The distinct triples with ``new`` for ``old``, and their ``n_rows`` and ``n_rewritten``."""
     is_old = F.col("p") == old
     return (
         triples.withColumns({"rewritten": is_old, "p": F.when(is_old, new).otherwise(F.col("p"))})

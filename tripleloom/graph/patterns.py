@@ -50,7 +50,8 @@ class Pattern(NamedTuple):
             kind = "bnode" if self.o.startswith("_:") else "iri"
             tests += [F.col("o_kind") == kind, F.col("o") == self.o]
         elif self.o in (self.s, self.p):
-            tests += [F.col("o_kind").isin("iri", "bnode"), F.col("o") == values[self.index(self.o)]]
+            same_value = F.col("o") == values[self.index(self.o)]
+            tests += [F.col("o_kind").isin("iri", "bnode"), same_value]
         if self.s.startswith("?") and self.s == self.p:
             tests.append(F.col("s") == F.col("p"))
         return reduce(operator.and_, tests, F.lit(True))

@@ -24,7 +24,7 @@ def states(predicate: str, kind: str = "iri", vocabulary: Vocabulary = VOCABULAR
 
 
 def mentions(triples: DataFrame) -> DataFrame:
-    """The triples with an IRI object, whatever the predicate, as ``publication`` and ``compound``."""
+    """The triples of any predicate with an IRI object, as ``publication`` and ``compound``."""
     return triples.where(F.col("o_kind") == "iri").withColumnsRenamed(
         {"s": "publication", "o": "compound"}
     )

@@ -38,7 +38,9 @@ def suggest(mentions: DataFrame, k: int = 10) -> DataFrame:
         lambda: materialize(scan(graph.members, [], order, sums={"rank": F.lit(1)}), "ranks"),
     )
     proposed = spread_join(graph.edges, rules, "member").select(
-        "group", F.col("implied").alias("member"), (F.col("gain") / F.sqrt("group_degree")).alias("gain")
+        "group",
+        F.col("implied").alias("member"),
+        (F.col("gain") / F.sqrt("group_degree")).alias("gain"),
     )
     gains = (
         proposed.unionByName(_popular_candidates(graph, members, k).withColumn("gain", F.lit(0.0)))
@@ -51,7 +53,10 @@ def suggest(mentions: DataFrame, k: int = 10) -> DataFrame:
     )
     best = top_k(scored, ["group"], [F.desc("score"), "rank"], k, "place")
     return spread_join(best.join(graph.groups, "group"), graph.members, "member").select(
-        F.col("group_name").alias("publication"), "place", F.col("member_name").alias("compound"), "score"
+        F.col("group_name").alias("publication"),
+        "place",
+        F.col("member_name").alias("compound"),
+        "score",
     )
 
 
@@ -61,7 +66,9 @@ def _rules(graph: Bipartite, n_publications: int) -> DataFrame:
 
     def rule(own: str, other: str) -> Column:
         gain = surplus / (F.col(f"n_{own}") + SHRINKAGE)
-        return F.struct(F.col(own).alias("member"), F.col(other).alias("implied"), gain.alias("gain"))
+        return F.struct(
+            F.col(own).alias("member"), F.col(other).alias("implied"), gain.alias("gain")
+        )
 
     return (
         overlapping_pairs(graph, MIN_SHARED)

@@ -21,7 +21,9 @@ from tripleloom.workspace import materialize, run_together
 _UNIT = 1_000_000
 
 
-def predict(mentions: DataFrame, topics: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+def predict(
+    mentions: DataFrame, topics: DataFrame, labels: DataFrame, held_out: Column
+) -> DataFrame:
     """Each mentioned compound with its ``known_class``, ``held_out`` and ``predicted_class``.
 
     ``labels`` has ``compound`` and ``superclass``; of several the smallest counts. The labels of
@@ -41,9 +43,9 @@ def predict(mentions: DataFrame, topics: DataFrame, labels: DataFrame, held_out:
         "member", F.col("known_class").alias("label")
     )
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    fallback = F.lit(commonest and commonest.label).cast("string")
+    predicted = F.coalesce("label", F.lit(commonest and commonest.label).cast("string"))
     return compounds.join(_best_labels(graph, topics, training), "member", "left").select(
-        "compound", "known_class", "held_out", F.coalesce("label", fallback).alias("predicted_class")
+        "compound", "known_class", "held_out", predicted.alias("predicted_class")
     )
 
 
@@ -56,7 +58,9 @@ def _best_labels(graph: Bipartite, topics: DataFrame, training: DataFrame) -> Da
     weight, group_degree = F.col("weight"), F.col("group_degree")
     # Compounds that are mentioned everywhere, and publications that mention everything, say little.
     vote = _UNIT / (F.sqrt("member_degree") * group_degree)
-    votes = materialize(_summed(spread_join(graph.edges, training, "member"), "group", vote), "votes")
+    votes = materialize(
+        _summed(spread_join(graph.edges, training, "member"), "group", vote), "votes"
+    )
 
     topics = spread_join(topics.toDF("group_name", "topic"), graph.groups, "group_name")
     topics = materialize(topics.drop("group_name"), "topics")

@@ -33,18 +33,22 @@ def literature_counts(
             F.count("is_mentioned").alias("n_mentioned"),
         )
     )
-    publications = count_reached(members.select("class_id", "compound"), literature, "n_publications")
+    publications = count_reached(
+        members.select("class_id", "compound"), literature, "n_publications"
+    )
     names = terms.select(F.col("chemont_id").alias("class_id"), "class_name")
     return (
         compounds.join(publications, "class_id", "left")
         .join(names, "class_id", "left")
         .fillna({"n_publications": 0})
-        .select("class_id", "class_name", "n_compounds", "n_direct", "n_mentioned", "n_publications")
+        .select(
+            "class_id", "class_name", "n_compounds", "n_direct", "n_mentioned", "n_publications"
+        )
     )
 
 
 def most_published(memberships: DataFrame, mention_pairs: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` members of each class that most publications mention; ties go to the smaller IRI."""
+    """The ``k`` members of each class with the most publications; the smaller IRI wins a tie."""
     counts = mention_pairs.groupBy("compound").agg(F.count("*").alias("n_publications"))
     order = [F.desc("n_publications"), "compound"]
     ranked = top_k(spread_join(memberships, counts, "compound"), ["class_id"], order, k, "place")
@@ -52,7 +56,7 @@ def most_published(memberships: DataFrame, mention_pairs: DataFrame, k: int = 5)
 
 
 def yearly_trend(memberships: DataFrame, mention_pairs: DataFrame, years: DataFrame) -> DataFrame:
-    """For each class and year, the covering publications, their share of the year and sum so far."""
+    """Each class's covering publications by year, with their share of the year and sum so far."""
     members, dated = materialize_all(
         memberships, spread_join(mention_pairs, years, "publication"), label="dated-literature"
     )
@@ -92,7 +96,9 @@ def topic_association(
     for rows, key, name in ((covered, "class_id", "n_class"), (topics, "topic", "n_topic")):
         pairs = spread_join(pairs, rows.groupBy(key).agg(F.count("*").alias(name)), key)
 
-    both, n_class, n_topic = (F.col(name).cast("double") for name in ("n_both", "n_class", "n_topic"))
+    both, n_class, n_topic = (
+        F.col(name).cast("double") for name in ("n_both", "n_class", "n_topic")
+    )
     class_only, topic_only = n_class - both, n_topic - both
     neither = population - n_class - topic_only
     odds_ratio = (both + 0.5) * (neither + 0.5) / ((class_only + 0.5) * (topic_only + 0.5))

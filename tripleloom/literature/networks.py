@@ -1,4 +1,4 @@
-"""Compounds related through the publications that mention them, and publications through citations."""
+"""Compounds related through their publications, and publications through citations."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def comentions(mentions: DataFrame, min_shared: int = 3) -> DataFrame:
 def similar_literature(
     mentions: DataFrame, min_jaccard: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
-    """Each two compounds whose sets of publications have this Jaccard similarity. None is missed."""
+    """Each two compounds whose publications have this Jaccard similarity. None is missed."""
     n_shared = F.col("n_shared")
     return (
         named_pairs(mention_graph(mentions), min_shared, min_jaccard)
@@ -42,7 +42,7 @@ def similar_literature(
 
 
 def closeness_to(mentions: DataFrame, compounds: DataFrame, steps: int = 20) -> DataFrame:
-    """The personalized PageRank of each mentioned compound, from the mentioned ones of ``compounds``.
+    """The personalized PageRank of each mentioned compound, from those among ``compounds``.
 
     Without any such source there are no rows.
     """

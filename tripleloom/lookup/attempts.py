@@ -98,7 +98,7 @@ def outcome_report(log: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
 
 
 def parsed_replies(log: DataFrame) -> DataFrame:
-    """The parent classes in every reply with a success status, and whether it is ``well_formed``."""
+    """The parent classes in each reply with a success status, and if it is ``well_formed``."""
     successes = log.where(replies.is_success(F.col("http_status")))
     return distinct_attempts(successes, *PARENTS).select(
         "attempt_id", "inchikey", (F.col("kind") == OK).alias("well_formed"), *PARENTS

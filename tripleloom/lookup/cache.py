@@ -28,17 +28,14 @@ class AnswerCache:
         return self._table.read()
 
     def merge(self, log: DataFrame) -> None:
-        """Take in a batch of log rows. Only replies that are newer than the cached one are written."""
+        """Take in a batch of log rows, writing only the replies newer than the cached ones."""
         definite = interpret(log, *PARENTS).where(F.col("kind") != FAILED)
-        latest = top_k(definite, ["inchikey"], [F.desc(name) for name in ATTEMPT_ORDER], 1, "recency")
-        latest = materialize(latest, "latest-replies")
+        newest_first = [F.desc(name) for name in ATTEMPT_ORDER]
+        latest = materialize(top_k(definite, ["inchikey"], newest_first, 1, "recency"), "replies")
         position = F.struct(*ATTEMPT_ORDER)
         cached = self._table.read(matching=latest.select("inchikey"))
-        self._table.merge(
-            latest.join(cached.select("inchikey", position.alias("cached")), "inchikey", "left").where(
-                F.col("cached").isNull() | (position > F.col("cached"))
-            )
-        )
+        both = latest.join(cached.select("inchikey", position.alias("cached")), "inchikey", "left")
+        self._table.merge(both.where(F.col("cached").isNull() | (position > F.col("cached"))))
 
 
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:

@@ -34,7 +34,9 @@ def backlog(links: DataFrame, mention_pairs: DataFrame, outcomes: DataFrame) ->
         lambda: materialize(open_links, "open-links"),
         lambda: materialize(mention_pairs.select("compound", "publication"), "mention-pairs"),
     )
-    counts = count_reached(stored_links.select("inchikey", "compound"), literature, "n_publications")
+    counts = count_reached(
+        stored_links.select("inchikey", "compound"), literature, "n_publications"
+    )
     queue = stored_links.drop("compound").distinct().join(counts, "inchikey")
     order = [F.desc("n_publications"), "inchikey"]
     return scan(queue, [], order, sums={"queue_position": F.lit(1)})

@@ -28,7 +28,7 @@ class Bipartite:
 
     @classmethod
     def of(cls, rows: DataFrame, group: str, member: str) -> Bipartite:
-        """The graph with an edge for each distinct pair of the two columns, which are never null."""
+        """The graph with an edge for each distinct pair of two columns that are never null."""
         named = materialize(
             rows.select(group, member).toDF("group_name", "member_name").distinct(), "named-edges"
         )

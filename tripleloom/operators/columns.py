@@ -20,6 +20,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def stacked(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """All rows of the tables, repeats kept, led by a column ``name`` that says where each is from."""
+    """All rows of the tables, repeats kept, led by a column ``name`` that names their table."""
     labelled = [rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items()]
     return reduce(DataFrame.unionByName, labelled)

@@ -25,8 +25,8 @@ _SLACK = 1e-6
 def overlapping_pairs(graph: Bipartite, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
     """All pairs of members that share ``min_shared`` groups and reach ``min_jaccard``.
 
-    Returns each pair of members ``a`` and ``b`` once, with their ``n_shared`` groups and the numbers
-    of groups ``n_a`` and ``n_b`` that each is in.
+    Returns each pair of members ``a`` and ``b`` once, with their ``n_shared`` groups and the
+    numbers of groups ``n_a`` and ``n_b`` that each is in.
     """
     if min_shared < 2:
         raise ValueError("with fewer than two shared groups, every pair in a group would qualify")

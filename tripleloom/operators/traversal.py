@@ -38,10 +38,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``distance`` is the least number of steps, and ``origin`` the smallest origin at that distance.
     """
-    frontier = materialize(
-        origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin")).distinct(),
-        "reached",
-    )
+    at_start = origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
+    frontier = materialize(at_start.distinct(), "reached")
     layers = [frontier]
     paths, stride, depth = materialize(_single_steps(edges), "paths"), 1, 0
     budget = max(_PATH_GROWTH * paths.count(), _PATH_FLOOR)
@@ -57,7 +55,9 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(best.alias("best"))
             .select("node", "best.*")
         )
-        layer = materialize(arrivals.join(reduce(DataFrame.union, layers), "node", "anti"), "reached")
+        layer = materialize(
+            arrivals.join(reduce(DataFrame.union, layers), "node", "anti"), "reached"
+        )
         layers.append(layer)
         depth += stride
         frontier = layer.where(F.col("distance") == depth)
@@ -68,13 +68,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to a smaller one, with the smallest such as ``component``.
 
     This is the alternating large-star, small-star method of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). It never adds edges, and it needs few iterations on long chains.
+    in MapReduce and Beyond" (2014). It never adds edges, and long chains take few iterations.
     """
     state = LoopState("components")
     pointers = state.save(
         edges.where(F.col("source") != F.col("target"))
         .select(
-            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
+            F.greatest("source", "target").alias("node"),
+            F.least("source", "target").alias("parent"),
         )
         .distinct()
     )
@@ -112,7 +113,7 @@ def _single_steps(edges: DataFrame) -> DataFrame:
 def _doubled(paths: DataFrame, length: int) -> DataFrame:
     """From the shortest paths of up to ``length`` steps, those of up to twice as many.
 
-    A longer one starts with a shortest path of exactly ``length`` steps, so only these are extended.
+    A longer one starts with a shortest path of exactly ``length`` steps, so only these grow.
     """
     heads = paths.where(F.col("distance") == length).select("source", F.col("target").alias("via"))
     longer = (
@@ -120,9 +121,8 @@ def _doubled(paths: DataFrame, length: int) -> DataFrame:
         .where(F.col("source") != F.col("target"))
         .select("source", "target", (F.col("distance") + length).alias("distance"))
     )
-    return (
-        paths.unionByName(longer).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-    )
+    shortest = F.min("distance").alias("distance")
+    return paths.unionByName(longer).groupBy("source", "target").agg(shortest)
 
 
 def _longer_strides(

@@ -90,7 +90,7 @@ class GraphBuild:
         return commit.folder
 
     def report(self) -> DataFrame:
-        """Each pair's ``outcome`` and ``n_triples``, and its key's tries before and after a restart.
+        """Each pair's ``outcome`` and ``n_triples``, and the tries before and after a restart.
 
         ``tries_before`` were found in the store when this build was set up.
         """

@@ -58,7 +58,8 @@ class TripleStore:
         parsed = {}
         for (syntax,) in wanted.select("syntax").distinct().collect():
             own = wanted.where(F.col("syntax") == syntax)
-            parsed[syntax] = self._parsers[syntax](spread_join(lines[syntax], own, "file_path", "semi"))
+            own_lines = spread_join(lines[syntax], own, "file_path", "semi")
+            parsed[syntax] = self._parsers[syntax](own_lines)
         if not parsed:
             return
         triples = stacked({syntax: each.triples for syntax, each in parsed.items()}, "syntax")
@@ -73,7 +74,7 @@ class TripleStore:
             )
 
     def triples(self, predicate: str | None = None) -> DataFrame:
-        """The stored triples, or those of one predicate IRI, for which only its partition is read."""
+        """The stored triples, or those of one predicate IRI, which lie in a single partition."""
         rows = self._current("triples")
         if predicate is not None:
             own_bucket = F.col("predicate_bucket") == _bucket(F.lit(predicate))
@@ -85,7 +86,7 @@ class TripleStore:
         return self._current("quarantine")
 
     def report(self) -> DataFrame:
-        """For each loaded file, its stored triples, distinct triples, predicates and broken ones."""
+        """Each loaded file's triples, distinct triples, predicates and broken statements."""
         triples = (
             self.triples()
             .groupBy(*FILE, *TRIPLE)
@@ -109,14 +110,16 @@ class TripleStore:
             )
             for commit in self._log.commits()
         ]
-        return reduce(DataFrame.unionByName, loads, empty_table(self._spark, f"{schema}, load_no int"))
+        return reduce(
+            DataFrame.unionByName, loads, empty_table(self._spark, f"{schema}, load_no int")
+        )
 
     def _latest_loads(self) -> DataFrame:
         return self._all_loads("files").groupBy(*FILE).agg(F.max("load_no").alias("load_no"))
 
     def _current(self, table: str) -> DataFrame:
-        keys = [*FILE, "load_no"]
-        return spread_join(self._all_loads(table), self._latest_loads(), keys, "semi").drop("load_no")
+        rows = spread_join(self._all_loads(table), self._latest_loads(), [*FILE, "load_no"], "semi")
+        return rows.drop("load_no")
 
 
 def _bucket(predicate: Column) -> Column:

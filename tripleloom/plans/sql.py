@@ -22,7 +22,8 @@ LOAD_TRIPLE_STORE = statement(
     FROM (
         SELECT 'ntriples' AS syntax, * FROM (
             FROM ntriples UNION ALL BY NAME SELECT file_path FROM mention_lines
-            UNION ALL BY NAME SELECT file_path, line_text FROM ntriples_statements WHERE subject = ''
+            UNION ALL BY NAME
+            SELECT file_path, line_text FROM ntriples_statements WHERE subject = ''
         )
         UNION ALL BY NAME SELECT 'turtle' AS syntax, * FROM (
             FROM turtle UNION ALL BY NAME SELECT file_path FROM turtle_lines

@@ -17,7 +17,9 @@ SETTINGS = {
 }
 
 
-def get_session(name: str = "tripleloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    name: str = "tripleloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one with `SETTINGS` and then ``settings`` applied."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

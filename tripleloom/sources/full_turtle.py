@@ -89,7 +89,9 @@ def parse_full_turtle(
     and reading goes on after its dot.
     """
     placed = _placed(_tokens(join_long_strings(lines)), blocks)
-    items = materialize(_claims(_in_context(placed, vocabulary, blocks), vocabulary), "turtle-items")
+    items = materialize(
+        _claims(_in_context(placed, vocabulary, blocks), vocabulary), "turtle-items"
+    )
     resolved = _resolved(items)
 
     faults = resolved.where(F.col("reason").isNotNull()).groupBy(*_STATEMENT)
@@ -100,7 +102,9 @@ def parse_full_turtle(
         .groupBy(*_STATEMENT, "reason")
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     )
-    broken = lines.withColumnRenamed("line_no", "first_line").join(spans, ["file_path", "first_line"])
+    broken = lines.withColumnRenamed("line_no", "first_line").join(
+        spans, ["file_path", "first_line"]
+    )
     return Parsed(
         triples.select("file_path", *TRIPLE),
         broken.select("file_path", "first_line", "last_line", "line_text", "reason"),
@@ -131,7 +135,9 @@ def _tokens(lines: DataFrame) -> DataFrame:
     return (
         lines.select("file_path", "line_no", F.posexplode(matches).alias("match_no", "found"))
         .select("*", F.posexplode(spelled_out).alias("part_no", "token"))
-        .withColumns({"position": F.col("match_no").cast("bigint") * 4 + F.col("part_no"), "kind": kind})
+        .withColumns(
+            {"position": F.col("match_no").cast("bigint") * 4 + F.col("part_no"), "kind": kind}
+        )
         .select("file_path", *_ORDER, "token", "kind")
     )
 
@@ -188,7 +194,13 @@ def _in_context(placed: DataFrame, vocabulary: Vocabulary, blocks: int | None) -
         F.when(opens, F.struct(level, kind.alias("role"))),
     )
     items = placed.select(
-        *_STATEMENT, *_ORDER, "scope", "kind", next_kind.alias("next_kind"), term.alias("term"), F.inline(appearances)
+        *_STATEMENT,
+        *_ORDER,
+        "scope",
+        "kind",
+        next_kind.alias("next_kind"),
+        term.alias("term"),
+        F.inline(appearances),
     ).where(F.col("role").isNotNull())
 
     role, term = F.col("role"), F.col("term")
@@ -227,12 +239,19 @@ def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         parts = subject.alias("subject"), predicate.alias("predicate"), value.alias("object")
         return F.when(condition, F.struct(*parts))
 
-    first, rest, nil = (F.lit(f"<{vocabulary.iri(f'rdf:{name}')}>") for name in ("first", "rest", "nil"))
+    first, rest, nil = (
+        F.lit(f"<{vocabulary.iri(f'rdf:{name}')}>") for name in ("first", "rest", "nil")
+    )
     cell = F.when(is_term, _new_node("cell", F.struct(*_ORDER))).otherwise(nil)
     claims = F.array(
         claim(~in_collection & (role == "O"), F.col("owner"), verb, term),
         claim(in_collection & is_term, cell, first, term),
-        claim(in_collection & (role_before != "("), _new_node("cell", F.col("place_before")), rest, cell),
+        claim(
+            in_collection & (role_before != "("),
+            _new_node("cell", F.col("place_before")),
+            rest,
+            cell,
+        ),
     )
     return _split_literals(
         items.where(~role.isin("[", "(")).select(
@@ -296,16 +315,23 @@ def _declarations(directives: DataFrame) -> DataFrame:
     the file's last absolute base.
     """
     rows = directives.select(
-        *_SCOPE, F.col("predicate").alias("prefix"), _bracketed_iri(F.col("object")).alias("namespace")
+        *_SCOPE,
+        F.col("predicate").alias("prefix"),
+        _bracketed_iri(F.col("object")).alias("namespace"),
     )
     namespace = F.col("namespace")
     in_file = Window.partitionBy("file_path").orderBy("scope")
-    chain = F.collect_list(namespace).over(Window.partitionBy("file_path", "chain_no").orderBy("scope"))
+    chain = F.collect_list(namespace).over(
+        Window.partitionBy("file_path", "chain_no").orderBy("scope")
+    )
     bases = (
         rows.where(F.col("prefix") == _BASE)
         .withColumn("chain_no", F.count_if(iris.is_absolute(namespace)).over(in_file))
         .withColumn("chain", chain)
-        .withColumn("namespace", F.aggregate("chain", _file_iri(), lambda base, iri: iris.resolve(iri, base)))
+        .withColumn(
+            "namespace",
+            F.aggregate("chain", _file_iri(), lambda base, iri: iris.resolve(iri, base)),
+        )
         .select(*rows.columns)
     )
     others = rows.where(F.col("prefix") != _BASE)

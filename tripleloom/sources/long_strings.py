@@ -49,8 +49,11 @@ def join_long_strings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
     states = _states(quoting, block_lines)
     before, after, line_no = F.col("before"), F.col("after"), F.col("line_no")
-    last_closings = states.where(after == 0).groupBy("file_path").agg(F.max(line_no).alias("closed_at"))
-    affected = keep_matching(lines, quoting, "file_path").join(states, ["file_path", "line_no"], "left")
+    closings = states.where(after == 0)
+    last_closings = closings.groupBy("file_path").agg(F.max(line_no).alias("closed_at"))
+    affected = keep_matching(lines, quoting, "file_path").join(
+        states, ["file_path", "line_no"], "left"
+    )
     context = {"state": after, "opened_at": F.when(before == 0, line_no)}
     inside = F.col("state") > 0
     gets_closed = line_no <= F.col("closed_at")

@@ -43,7 +43,8 @@ def _terms_of(tokens: str) -> str:
         CASE WHEN object[1] <> '"' THEN trim(object, '<>') ELSE coalesce(array_to_string([
             CASE WHEN piece[1] <> '\' THEN piece
                  WHEN piece[2] IN ('u', 'U') THEN chr(('0x' || piece[3:])::INT)
-                 ELSE translate(piece[2], 'tbnrf', concat(chr(9), chr(8), chr(10), chr(13), chr(12)))
+                 ELSE translate(piece[2], 'tbnrf',
+                     concat(chr(9), chr(8), chr(10), chr(13), chr(12)))
             END
             FOR piece IN regexp_extract_all(
                 regexp_extract(object, '(?s)"(.*)"', 1), '\\u.{{4}}|\\U.{{8}}|\\.|[^\\]+')
@@ -71,7 +72,7 @@ def parents_of(replies: str) -> str:
 
 
 def closure_of(name: str, steps: str) -> str:
-    """The definition of ``name``: the least ``distance`` from ``source`` to ``target`` by ``steps``."""
+    """Defines ``name``: the least ``distance`` from ``source`` to ``target`` by ``steps``."""
     return f"""
 {name}(source, target, distance) USING KEY (source, target) AS (
     SELECT DISTINCT source, target, 1 FROM {steps} WHERE source <> target

@@ -28,7 +28,10 @@ class MentionIngest(StreamJob):
     )
 
     def start(self, lines: DataFrame, layout: Layout = LAYOUT) -> StreamingQuery:
-        """Ingest a stream of ``file_path``, ``line_no`` and ``line_text``; other files are ignored."""
+        """Ingest a stream of ``file_path``, ``line_no`` and ``line_text``.
+
+        Lines of any but a release's mention files are ignored.
+        """
         segments = segments_below(F.col("file_path"), layout.mentions)
         release, folder = F.get(segments, 0), F.get(segments, 1)
         in_release = (release != "") & (folder == layout.mention_folder) & (F.size(segments) > 2)

@@ -68,7 +68,9 @@ class ServiceHealth(TableJob):
     )
     KEYS = ("window_start",)
 
-    def start(self, log: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
+    def start(
+        self, log: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+    ) -> StreamingQuery:
         """Follow a stream of log rows, in windows of ``length`` that start every ``slide``."""
         figures = (
             attempts.interpret(log, "http_status", "latency_ms")
@@ -115,7 +117,9 @@ class RetrySessions(TableJob):
     def _regroup(self, batch: DataFrame, _: int) -> DataFrame:
         """The sessions that the batch starts or grows, and removals of those that it absorbs."""
         pieces = materialize(
-            batch.groupBy("inchikey", period_no(F.col("requested_at"), self.GAP_SECONDS).alias("period"))
+            batch.groupBy(
+                "inchikey", period_no(F.col("requested_at"), self.GAP_SECONDS).alias("period")
+            )
             .agg(
                 F.min("requested_at").alias("started_at"),
                 F.count("*").alias("n_attempts"),

@@ -34,7 +34,9 @@ class TimeToAnswer(TableJob):
 
     def start(self, mention_triples: DataFrame, log: DataFrame, links: DataFrame) -> StreamingQuery:
         """Follow streams of mention triples and log rows; ``links`` is a static table."""
-        harvests = mentions(mention_triples).select(*self.KEYS, F.col("harvested_at").alias("first_seen"))
+        harvests = mentions(mention_triples).select(
+            *self.KEYS, F.col("harvested_at").alias("first_seen")
+        )
         answers = interpret(log).where(F.col("kind") == OK)
         events = harvests.dropna().unionByName(
             answers.select("inchikey", F.col("requested_at").alias("answered_at")),
@@ -50,18 +52,17 @@ class TimeToAnswer(TableJob):
 
     def _recompute(self, links: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         answer_columns = ("inchikey", "answered_at")
-        events = batch.groupBy(*self.KEYS, *answer_columns).agg(F.min("first_seen").alias("first_seen"))
-        events = materialize(events, "events")
+        first_seen = F.min("first_seen").alias("first_seen")
+        events = materialize(batch.groupBy(*self.KEYS, *answer_columns).agg(first_seen), "events")
         harvests = events.select(*self.KEYS, "first_seen").dropna()
         new_answers = events.select(*answer_columns).dropna()
 
         answered = keep_matching(links, new_answers, "inchikey")
         touched = answered.select("compound").union(harvests.select("compound"))
         stored = self.table.read(matching=touched).drop("answered_at")
-        earliest = stored.union(harvests).groupBy(*self.KEYS).agg(F.min("first_seen").alias("first_seen"))
-        answers = KeyedTable(
-            self.spark, f"{self.folder}/answers", "inchikey string, answered_at timestamp", answer_columns
-        )
+        earliest = stored.union(harvests).groupBy(*self.KEYS).agg(first_seen)
+        answer_schema = "inchikey string, answered_at timestamp"
+        answers = KeyedTable(self.spark, f"{self.folder}/answers", answer_schema, answer_columns)
         waiting, _ = run_together(
             self.spark,
             lambda: materialize(spread_join(earliest, links, "compound", "left"), "waiting"),
