@@ -178,6 +178,13 @@ def test_turtle_files_read_the_same_in_small_splits(spark, tmp_path):
         assert_rows(named, rows(theirs))
 
 
+@pytest.mark.parametrize("read", [read_ntriples, read_turtle])
+def test_a_byte_that_is_not_utf8_does_not_stop_a_reader(spark, tmp_path, read):
+    # The Latin-1 byte is made up for the test.
+    (tmp_path / "dump").write_bytes(b'<s> <p> "caf\xe9" .\n<s> <p> <o> .\n')
+    assert_rows(read(spark, [str(tmp_path)]).triples.select("o"), [("caf�",), ("o",)])
+
+
 def test_no_files_give_no_triples(spark):
     for parsed in (read_ntriples(spark, []), read_turtle(spark, [])):
         assert parsed.triples.isEmpty() and parsed.broken.isEmpty()

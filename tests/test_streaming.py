@@ -187,3 +187,13 @@ def test_command_line_follows_a_growing_table(spark, tmp_path, deliver):
         deliver("lookup_attempts", row)
         cli.main(["follow", "outcomes", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/job"])
     assert_rows(OutcomeTracker(spark, f"{tmp_path}/job").read(), [("K", "ok", 2, "C")])
+
+
+def test_copies_of_a_row_do_not_all_reach_its_state(spark, tmp_path, deliver):
+    log = deliver("lookup_attempts", *[attempt(1, "K", 0)] * 5_000, attempt(2, "K", 0))
+    job = ServiceHealth(spark, f"{tmp_path}/job")
+    query = job.start(log)
+    query.awaitTermination()
+    metrics = [operator.customMetrics for operator in query.recentProgress[0].stateOperators]
+    assert [each["numDroppedDuplicateRows"] for each in metrics[1:]] == [0]
+    assert_rows(job.read().select("n_attempts"), [(2,)] * 4)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,6 @@ class Entry(NamedTuple):
 
     name: str
     is_dir: bool
-    size_bytes: int | None
     modified_ms: int
 
 
@@ -34,12 +34,18 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     file_system, location = locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    entries = []
-    for status in file_system.listStatus(location):
-        name, is_dir = status.getPath().getName(), status.isDirectory()
-        size = None if is_dir else status.getLen()
-        entries.append(Entry(name, is_dir, size, status.getModificationTime()))
-    return entries
+    return [
+        Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+    ]
+
+
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names inside ``folder``, last first. Each is fetched from the JVM only when needed."""
+    file_system, pattern = locate(spark, f"{escape_glob(folder)}/*")
+    in_order = file_system.globStatus(pattern) or []
+    for no in reversed(range(len(in_order))):
+        yield in_order[no].getPath().getName()
 
 
 def size_of(spark: SparkSession, path: str) -> int:

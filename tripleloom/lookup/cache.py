@@ -9,7 +9,7 @@ from tripleloom.functions.replies import FAILED
 from tripleloom.lookup.attempts import ATTEMPT_ORDER, PARENTS, interpret
 from tripleloom.operators.ordered import batch_no, top_k
 from tripleloom.sinks.commits import KeyedTable
-from tripleloom.workspace import materialize
+from tripleloom.workspace import materialize, scratch_tables
 
 CACHE_SCHEMA = (
     "inchikey string, attempt_id bigint, requested_at timestamp, kind string, "
@@ -31,11 +31,15 @@ class AnswerCache:
         """Take in a batch of log rows, writing only the replies newer than the cached ones."""
         definite = interpret(log, *PARENTS).where(F.col("kind") != FAILED)
         newest_first = [F.desc(name) for name in ATTEMPT_ORDER]
-        latest = materialize(top_k(definite, ["inchikey"], newest_first, 1, "recency"), "replies")
+        latest = top_k(definite, ["inchikey"], newest_first, 1, "recency")
+        with scratch_tables(log.sparkSession):
+            self._table.merge(self._newer_than_cached(materialize(latest, "latest-replies")))
+
+    def _newer_than_cached(self, latest: DataFrame) -> DataFrame:
         position = F.struct(*ATTEMPT_ORDER)
         cached = self._table.read(matching=latest.select("inchikey"))
         both = latest.join(cached.select("inchikey", position.alias("cached")), "inchikey", "left")
-        self._table.merge(both.where(F.col("cached").isNull() | (position > F.col("cached"))))
+        return both.where(F.col("cached").isNull() | (position > F.col("cached")))
 
 
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:

@@ -83,7 +83,7 @@ class TryLog:
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._log.commits()
+        return self._log.next_version() == 0
 
     def append(self, tries: DataFrame) -> None:
         """Store ``tries``, all of them or none."""

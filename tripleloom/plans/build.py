@@ -31,7 +31,7 @@ from tripleloom.operators.joins import spread_join
 from tripleloom.plans.extract import PAIR_SCHEMA, extract_pairs
 from tripleloom.sinks.commits import CommitLog
 from tripleloom.sinks.rdf import ntriples_line
-from tripleloom.workspace import materialize, read_parquet, run_together
+from tripleloom.workspace import materialize, read_parquet, run_together, scratch_tables
 
 
 class GraphBuild:
@@ -84,7 +84,7 @@ class GraphBuild:
             if self._record(commit.folder)["settings"] == settings:
                 return commit.folder
         record = {"settings": settings, "started_at": datetime.now(UTC).isoformat()}
-        with self._inputs.commit("inputs") as commit:
+        with scratch_tables(spark), self._inputs.commit("inputs") as commit:
             extract_pairs(self._store, commit.folder, self.release, **settings)
             files.write_document(spark, f"{commit.folder}/build.json", json.dumps(record))
         return commit.folder
@@ -122,7 +122,7 @@ class GraphBuild:
             outcomes = self.tries.outcomes(self._service.max_tries)
             write_failed_ids(pairs, outcomes, f"{self.folder}/failed_ids.txt")
 
-        with self._published.commit("published", self._build_no):
+        with scratch_tables(spark), self._published.commit("published", self._build_no):
             run_together(spark, write_both_graphs, write_failures)
             path = self._store.layout.provenance_file(self.release)
             files.write_document(spark, path, self._provenance())

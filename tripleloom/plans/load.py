@@ -15,7 +15,14 @@ from tripleloom.sinks.commits import CommitLog
 from tripleloom.sources.ntriples import parse_ntriples
 from tripleloom.sources.turtle import parse_turtle
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
-from tripleloom.workspace import empty_table, lookup_table, read_parquet, run_together, write_table
+from tripleloom.workspace import (
+    empty_table,
+    lookup_table,
+    read_parquet,
+    run_together,
+    scratch_tables,
+    write_table,
+)
 
 FILE = ("syntax", "file_path")
 PREDICATE_BUCKETS = 64
@@ -53,25 +60,8 @@ class TripleStore:
         wanted = stacked(lines, "syntax").select(*FILE).distinct()
         if not replace:
             wanted = wanted.join(self._all_loads("files"), list(FILE), "left_anti")
-        wanted = lookup_table(wanted, "files-to-load")
-
-        parsed = {}
-        for (syntax,) in wanted.select("syntax").distinct().collect():
-            own = wanted.where(F.col("syntax") == syntax)
-            own_lines = spread_join(lines[syntax], own, "file_path", "semi")
-            parsed[syntax] = self._parsers[syntax](own_lines)
-        if not parsed:
-            return
-        triples = stacked({syntax: each.triples for syntax, each in parsed.items()}, "syntax")
-        broken = stacked({syntax: each.broken for syntax, each in parsed.items()}, "syntax")
-        bucketed = triples.withColumn("predicate_bucket", _bucket(F.col("p")))
-        with self._log.commit("load") as commit:
-            run_together(
-                self._spark,
-                lambda: write_table(bucketed, f"{commit.folder}/triples", ["predicate_bucket"]),
-                lambda: write_table(broken, f"{commit.folder}/quarantine"),
-                lambda: write_table(wanted, f"{commit.folder}/files"),
-            )
+        with scratch_tables(self._spark):
+            self._load_files(lines, lookup_table(wanted, "files-to-load"))
 
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The stored triples, or those of one predicate IRI, which lie in a single partition."""
@@ -102,6 +92,25 @@ class TripleStore:
         loaded = self._latest_loads().drop("load_no")
         return loaded.join(triples, list(FILE), "left").join(broken, list(FILE), "left").fillna(0)
 
+    def _load_files(self, lines: Mapping[str, DataFrame], wanted: DataFrame) -> None:
+        parsed = {}
+        for (syntax,) in wanted.select("syntax").distinct().collect():
+            own = wanted.where(F.col("syntax") == syntax)
+            own_lines = spread_join(lines[syntax], own, "file_path", "semi")
+            parsed[syntax] = self._parsers[syntax](own_lines)
+        if not parsed:
+            return
+        triples = stacked({syntax: each.triples for syntax, each in parsed.items()}, "syntax")
+        broken = stacked({syntax: each.broken for syntax, each in parsed.items()}, "syntax")
+        bucketed = triples.withColumn("predicate_bucket", _bucket(F.col("p")))
+        with self._log.commit("load") as commit:
+            run_together(
+                self._spark,
+                lambda: write_table(bucketed, f"{commit.folder}/triples", ["predicate_bucket"]),
+                lambda: write_table(broken, f"{commit.folder}/quarantine"),
+                lambda: write_table(wanted, f"{commit.folder}/files"),
+            )
+
     def _all_loads(self, table: str) -> DataFrame:
         schema = _SCHEMAS[table]
         loads = [

@@ -15,7 +15,7 @@ from tripleloom.lookup.fetch import Service, TryLog, fetch_new
 from tripleloom.operators.joins import spread_join
 from tripleloom.plans.extract import extract_pairs
 from tripleloom.sinks.commits import CommitLog, KeyedTable
-from tripleloom.workspace import materialize
+from tripleloom.workspace import materialize, scratch_tables
 
 _COLUMNS = ("graph_name", "s", "o")
 
@@ -46,7 +46,7 @@ class ClassGraphTable:
         The service is asked only about keys that no earlier update asked about. Returns every row
         of the old or the new state with its ``change_kind``: added, removed or kept.
         """
-        with self._inputs.commit("inputs") as commit:
+        with scratch_tables(store.spark), self._inputs.commit("inputs") as commit:
             releases = mention_release, key_release
             pairs = extract_pairs(store, commit.folder, *releases, link_predicates)
         fetch_new(pairs, service, self.tries)

@@ -34,18 +34,19 @@ class CommitLog:
         self._spark = spark
         self._folder = folder
 
-    def commits(self, label: str | None = None) -> list[Commit]:
-        """The finished writes, or those with the given label, oldest first."""
-        found = []
-        for marker in files.list_folder(self._spark, f"{self._folder}/commits"):
-            version, own_label, _ = marker.name.split("-")
-            if label in (None, own_label):
-                found.append(Commit(int(version), own_label, f"{self._folder}/{marker.name}"))
-        return sorted(found)
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished writes, going back only as far as they are asked for."""
+        for name in files.names_descending(self._spark, f"{self._folder}/commits"):
+            version, label, _ = name.split("-")
+            yield Commit(int(version), label, f"{self._folder}/{name}")
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return sorted(self.newest_first())
 
     def next_version(self) -> int:
         """The version after the last finished one."""
-        return max((commit.version + 1 for commit in self.commits()), default=0)
+        return next((commit.version + 1 for commit in self.newest_first()), 0)
 
     @contextmanager
     def commit(self, label: str, version: int | None = None) -> Iterator[Commit]:
@@ -116,6 +117,10 @@ class KeyedTable:
         return commit.version
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits()
-        snapshots = [no for no, commit in enumerate(commits) if commit.label == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        """The last snapshot, if any, and the changes since."""
+        live = []
+        for commit in self._log.newest_first():
+            live.append(commit)
+            if commit.label == "snapshot":
+                break
+        return live

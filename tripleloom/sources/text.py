@@ -45,7 +45,7 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         _file_path(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
 
 
@@ -77,7 +77,7 @@ def stream_lines(spark: SparkSession, pattern: str, files_per_batch: int = 1000)
     """The lines of the files that appear under a path pattern, as a stream without line numbers."""
     reader = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch)
     return reader.text(pattern, lineSep="\n", recursiveFileLookup=True).select(
-        _file_path(), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line_text")
+        _file_path(), F.lit(None).cast("bigint").alias("line_no"), _line_text()
     )
 
 
@@ -86,3 +86,8 @@ def _file_path() -> Column:
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
+
+
+def _line_text() -> Column:
+    """The line being read, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8("value").alias("line_text")

@@ -11,6 +11,7 @@ from tripleloom.functions.paths import segments_below
 from tripleloom.graph.relations import mentions
 from tripleloom.sources.ntriples import parse_lines
 from tripleloom.streaming.job import StreamJob, TableJob
+from tripleloom.streaming.repeats import first_arrivals
 from tripleloom.workspace import read_parquet
 
 
@@ -45,11 +46,10 @@ class MentionIngest(StreamJob):
                 F.col("o").alias("compound"),
                 *[F.when(is_broken, F.col(name)).alias(name) for name in self._BROKEN],
             )
-            .dropDuplicates()
-            .withColumn("part", F.when(is_broken, "quarantine").otherwise("mentions"))
         )
-        writer = rows.writeStream.format("parquet").partitionBy("part")
-        return self._start(writer.option("path", f"{self.folder}/table"))
+        part = F.when(is_broken, "quarantine").otherwise("mentions")
+        writer = first_arrivals(rows).withColumn("part", part).writeStream.partitionBy("part")
+        return self._start(writer.format("parquet").option("path", f"{self.folder}/table"))
 
     def read(self) -> DataFrame:
         """The distinct mentions of each release so far."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripleloom.sinks.commits import KeyedTable
+from tripleloom.workspace import scratch_tables
 
 # Without a watermark, state grows with the keys. RocksDB keeps it on disk instead of on the heap.
 _STATE_SETTINGS = {
@@ -64,7 +65,8 @@ class TableJob(StreamJob):
             if self.table.has_version(batch_id):
                 # The batch was merged just before a stop. It must still run to rebuild its state.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            with scratch_tables(self.spark):
                 self.table.merge(changes(batch, batch_id) if changes else batch, batch_id)
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(merge))

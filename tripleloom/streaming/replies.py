@@ -13,6 +13,7 @@ from tripleloom.lookup import attempts
 from tripleloom.lookup.attempts import ATTEMPT_ORDER, PARENTS
 from tripleloom.operators.joins import salted_join
 from tripleloom.streaming.job import StreamJob, TableJob
+from tripleloom.streaming.repeats import first_arrivals
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import materialize, read_parquet
 
@@ -73,8 +74,7 @@ class ServiceHealth(TableJob):
     ) -> StreamingQuery:
         """Follow a stream of log rows, in windows of ``length`` that start every ``slide``."""
         figures = (
-            attempts.interpret(log, "http_status", "latency_ms")
-            .dropDuplicates(["attempt_id"])
+            first_arrivals(attempts.interpret(log, "http_status", "latency_ms"), "attempt_id")
             .groupBy(F.window("requested_at", length, slide))
             .agg(
                 F.count("*").alias("n_attempts"),
@@ -102,7 +102,7 @@ class RetrySessions(TableJob):
 
     def start(self, log: DataFrame) -> StreamingQuery:
         """Follow a stream of log rows."""
-        new_attempts = attempts.interpret(log).dropDuplicates(["attempt_id"])
+        new_attempts = first_arrivals(attempts.interpret(log), "attempt_id")
         return self._merge_batches(new_attempts, self._regroup)
 
     def read(self) -> DataFrame:
@@ -169,11 +169,8 @@ class ClassTriplePublisher(StreamJob):
 
         Repeat visits are dropped before the join, so they are not multiplied by a key's compounds.
         """
-        new_classes = (
-            parent_classes(attempts.interpret(log, *PARENTS))
-            .select("inchikey", "graph_name", "class_id")
-            .dropDuplicates()
-        )
+        classes = parent_classes(attempts.interpret(log, *PARENTS))
+        new_classes = first_arrivals(classes.select("inchikey", "graph_name", "class_id"))
         pairs = materialize(links.select("inchikey", "cid").distinct(), "links")
         triples = typing_triples(salted_join(new_classes, pairs, "inchikey"), vocabulary)
         writer = triples.dropDuplicates().writeStream.format("parquet").partitionBy("graph_name")

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,9 @@ BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 BROADCAST_MAX_ROWS = 1_000_000
 _MAX_PARALLEL_STEPS = 8
 
+# The folders of the working tables made in the innermost `scratch_tables` block.
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -62,7 +67,10 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, into a working table that lasts until the application ends."""
+    """Compute ``rows`` once, into a working table.
+
+    It lasts until the application ends, or else the `scratch_tables` block that it is made in.
+    """
     return _store(rows, label, partition_by)[0]
 
 
@@ -82,6 +90,19 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the working tables made in this block when it ends, so that long jobs pile up none."""
+    made: list[str] = []
+    token = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for folder in made:
+            _free(spark, folder)
+
+
 class LoopState:
     """The working table of a loop. Saving a new version frees the space of the previous one."""
 
@@ -94,21 +115,30 @@ class LoopState:
         previous = self._folder
         table, self._folder = _store(rows, self._label)
         if previous:
-            file_system, location = files.locate(rows.sparkSession, previous)
-            file_system.delete(location, True)
+            _free(rows.sparkSession, previous)
         return table
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that small Spark jobs do not idle the cluster."""
     with ThreadPoolExecutor(_MAX_PARALLEL_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]
 
 
 def _store(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     folder = new_folder(rows.sparkSession, label)
+    _SCRATCH.get([]).append(folder)
     table = write_table(rows, folder, partition_by)
     file_system, location = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
     return table, folder
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that `_store` made in this run."""
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
