@@ -24,6 +24,13 @@ from tripleloom.vocabulary import VOCABULARY
 iri = VOCABULARY.iri
 START = datetime(2024, 5, 6, tzinfo=UTC)
 
+# Small tables then get the plans of large ones: shuffled joins, and several partitions throughout.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def at(seconds: float) -> datetime:
     """An instant ``seconds`` after `START`."""

@@ -7,19 +7,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 from tripleloom.classes.queries import classify_compounds
 from tripleloom.graph.queries import join_graph_pattern, links_of_interest, match_triple_patterns
 from tripleloom.lookup.queries import lookup_outcomes
 from tripleloom.sources.ntriples import parse_ntriples
 from tripleloom.sources.tables import read_table
 
-# Plans as they are once no table is small, printed in full.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.maxMetadataStringLength": "9999",
-}
-
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -27,7 +21,7 @@ def plan_of(spark, capsys):
         result.explain()
         return capsys.readouterr().out
 
-    with settings(spark, AT_SCALE):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "9999"}):
         yield explain
 
 

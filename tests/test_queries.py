@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, duckdb_over, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, duckdb_over, write_tables
 from tripleloom.catalog import queries as catalog
 from tripleloom.catalog import sql as catalog_sql
 from tripleloom.catalog.releases import NoReleaseError
@@ -59,11 +59,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def comparisons(request, spark, data_dir, odd_dir, empty_dir):
     """The selected cases, running side by side, because one small job leaves most cores idle."""
     folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
+    as_if_large = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        as_if_large.conf.set(*setting)
 
     def compare(tables: str, name: str) -> int:
         query, statement = STATED[name]
+        result = query(as_if_large if tables == "odd" else spark, folders[tables])
         with duckdb_over(folders[tables]) as duck:
-            return assert_matches_sql(query(spark, folders[tables]), duck, statement)
+            return assert_matches_sql(result, duck, statement)
 
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
     duckdb_over,
@@ -160,7 +161,8 @@ def test_random_turtle_equals_a_reading_of_whole_statements(spark, tmp_path, blo
     pick = random.Random(block_lines)
     texts = {f"file-{no}": random_turtle(pick) for no in range(5)}
     data_dir = write_tables(tmp_path, turtle_lines=line_rows(texts))
-    parsed = parse_turtle(read_table(spark, data_dir, "turtle_lines"), block_lines=block_lines)
+    with settings(spark, AS_IF_LARGE):
+        parsed = parse_turtle(read_table(spark, data_dir, "turtle_lines"), block_lines=block_lines)
     broken = parsed.broken.drop("reason").withColumn("syntax", F.lit("turtle"))
     with duckdb_over(data_dir) as duck:
         assert assert_matches_sql(parsed.triples, duck, sql.TURTLE_TRIPLES) > 300
@@ -171,7 +173,7 @@ def test_turtle_files_read_the_same_in_small_splits(spark, tmp_path):
     texts = {f"{no}.ttl": random_turtle(random.Random(no)) for no in range(2)}
     write_files(tmp_path, texts)
     expected = parse_turtle(line_table(spark, texts))
-    with settings(spark, SMALL_SPLITS):
+    with settings(spark, SMALL_SPLITS | AS_IF_LARGE):
         found = read_turtle(spark, [str(tmp_path)])
     for ours, theirs in zip(found, expected):
         named = ours.withColumn("file_path", F.substring_index("file_path", "/", -1))

@@ -82,7 +82,7 @@ def parse_turtle(
 
     A broken statement gives none of its triples, and reading goes on with the next.
     """
-    placed = lines.withColumns({"split_start": F.lit(0), "row_id": F.col("line_no")})
+    placed = lines.withColumns({"split_start": F.lit(0).cast("bigint"), "row_id": F.col("line_no")})
     return _read(placed, vocabulary, block_lines, count_lines=False)
 
 
