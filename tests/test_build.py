@@ -220,7 +220,8 @@ def test_command_line_builds_with_other_names_and_namespaces(spark, root, tmp_pa
     assert lines_in(root / "lit/classes/a-new/direct_parent.ttl") == [
         f"<{iri('compound:CID5')}> <urn:rdf#type> <urn:obo:CHEMONTID_9> ."
     ]
-    assert "direct_parent" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "direct_parent" in printed and "2 unreadable statements" in printed
 
 
 @pytest.mark.parametrize("size, options", [('"2"', []), ("2", ["--full-turtle"])])

@@ -78,6 +78,8 @@ def _build(options: argparse.Namespace) -> None:
     build.run()
     print(f"published {build.folder}")
     graph_sizes(spark, build.folder).show(truncate=False)
+    if n_broken := build.quarantine().count():
+        print(f"{n_broken} unreadable statements are in {build.input_folder()}/quarantine")
 
 
 def _update(options: argparse.Namespace) -> None:

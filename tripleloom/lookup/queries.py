@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.corpus import Corpus
 from tripleloom.lookup import attempts, followup, monitoring
-from tripleloom.lookup.cache import AnswerCache, arrival_batches
+from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.fetch import TryLog, fetch, replayed_service
 from tripleloom.sinks.text import written_lines
 from tripleloom.workspace import new_folder
@@ -30,17 +30,10 @@ def parse_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.parsed_replies(Corpus(spark, data_dir).log())
 
 
-def upsert_answer_cache(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
-) -> DataFrame:
-    """Fill the cache of each key's latest definite reply from the log, batch by batch.
-
-    The first batch is delivered a second time at the end, as a log shipper may do after a restart.
-    """
+def upsert_answer_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the log into a table of each key's latest definite reply, and return that table."""
     cache = AnswerCache(spark, output or new_folder(spark, "answer-cache"))
-    deliveries = arrival_batches(Corpus(spark, data_dir).log(), batches)
-    for batch in [*deliveries, deliveries[0]]:
-        cache.merge(batch)
+    cache.merge(Corpus(spark, data_dir).log())
     return cache.read()
 
 

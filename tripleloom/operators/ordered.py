@@ -91,17 +91,6 @@ def number_runs(
     )
 
 
-def batch_no(rows: DataFrame, position: Column, batches: int) -> Column:
-    """Numbers from 0 that cut ``rows`` into similar batches along a numeric ``position``.
-
-    Rows without a position go last.
-    """
-    shares = [no / batches for no in range(1, batches)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    passed = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    return F.coalesce(passed, F.lit(batches - 1))
-
-
 def _in_blocks(rows: DataFrame, by: Sequence[str], order: Order, blocks: int | None) -> DataFrame:
     """Store ``rows`` with their block number, because range borders differ from run to run."""
     ranges = rows.repartitionByRange(*([blocks] if blocks else []), *by, *order)

@@ -31,6 +31,7 @@ from tripleloom.operators.joins import spread_join
 from tripleloom.plans.extract import PAIR_SCHEMA, extract_pairs
 from tripleloom.sinks.commits import CommitLog
 from tripleloom.sinks.rdf import ntriples_line
+from tripleloom.sources.text import BROKEN_SCHEMA
 from tripleloom.workspace import materialize, read_parquet, run_together, scratch_tables
 
 
@@ -73,6 +74,10 @@ class GraphBuild:
         """The (cid, inchikey) that this build classifies."""
         return read_parquet(self._store.spark, PAIR_SCHEMA, f"{self.input_folder()}/pairs")
 
+    def quarantine(self) -> DataFrame:
+        """The statements of the input files that could not be read."""
+        return read_parquet(self._store.spark, BROKEN_SCHEMA, f"{self.input_folder()}/quarantine")
+
     def input_folder(self) -> str:
         """Where the build's ``pairs`` and ``quarantine`` lie. The first call extracts them.
 

@@ -13,6 +13,7 @@ from tripleloom.operators.columns import stacked
 from tripleloom.operators.joins import spread_join
 from tripleloom.sinks.commits import CommitLog
 from tripleloom.sources.ntriples import parse_ntriples
+from tripleloom.sources.text import BROKEN_SCHEMA
 from tripleloom.sources.turtle import parse_turtle
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import (
@@ -31,9 +32,7 @@ _FILE_SCHEMA = "syntax string, file_path string"
 _SCHEMAS = {
     "files": _FILE_SCHEMA,
     "triples": f"{_FILE_SCHEMA}, {TRIPLE_SCHEMA}, predicate_bucket int",
-    "quarantine": (
-        f"{_FILE_SCHEMA}, first_line bigint, last_line bigint, line_text string, reason string"
-    ),
+    "quarantine": f"syntax string, {BROKEN_SCHEMA}",
 }
 
 

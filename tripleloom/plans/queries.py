@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripleloom.catalog.store import TableStore
 from tripleloom.lookup.fetch import replayed_service
@@ -30,18 +29,8 @@ def update_to_next_release(
 
 
 def load_triple_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load every RDF file into one triple table, in separate sessions, and report on each file.
-
-    The first session gets only as far as the N-Triples files. The second is offered all files and
-    loads the rest. The third replaces one file, as after a correction.
-    """
-    output = output or new_folder(spark, "triple-store")
-    ntriples = read_table(spark, data_dir, "mention_lines")
-    turtle = read_table(spark, data_dir, "turtle_lines")
-    TripleStore(spark, output).load({"ntriples": ntriples})
-    TripleStore(spark, output).load({"ntriples": ntriples, "turtle": turtle})
-
-    store = TripleStore(spark, output)
-    corrected = ntriples.agg(F.min("file_path")).first()[0]
-    store.load({"ntriples": ntriples.where(F.col("file_path") == corrected)}, replace=True)
+    """Add every RDF file that it lacks to one triple table, and report on each file."""
+    store = TripleStore(spark, output or new_folder(spark, "triple-store"))
+    tables = {"ntriples": "mention_lines", "turtle": "turtle_lines"}
+    store.load({syntax: read_table(spark, data_dir, name) for syntax, name in tables.items()})
     return store.report()

@@ -12,6 +12,9 @@ from tripleloom import files
 from tripleloom.workspace import empty_table, materialize, write_table
 
 PLACE = ("file_path", "split_start", "row_id")
+BROKEN_SCHEMA = (
+    "file_path string, first_line bigint, last_line bigint, line_text string, reason string"
+)
 
 
 class Parsed(NamedTuple):
