@@ -105,11 +105,17 @@ def _with_carried(
 ) -> DataFrame:
     """Give the rows of groups that span several blocks the values ``carried`` across the summary.
 
-    Only the first and the last group of a block can do so, which bounds the broadcast.
+    Only the first and the last group of a block can do so. No others are summarized, and so two
+    rows for each block bound both broadcasts.
     """
     group = F.struct("_block", *by).alias("_group")
+    at_borders = grouped = blocked.select("*", group)
+    if by:
+        ends = F.array(F.min("_group"), F.max("_group")).alias("ends")
+        borders = grouped.groupBy("_block").agg(ends).select(F.explode("ends").alias("_group"))
+        at_borders = grouped.join(F.broadcast(borders), "_group", "left_semi")
     spanning = (
-        blocked.groupBy("_block", *by)
+        at_borders.groupBy("_block", *by)
         .agg(*[value.alias(name) for name, value in summary.items()])
         .select(
             group,
@@ -119,7 +125,7 @@ def _with_carried(
         .where(F.col("n_blocks") > 1)
         .drop("n_blocks")
     )
-    return blocked.select("*", group).join(F.broadcast(spanning), "_group", "left").drop("_group")
+    return grouped.join(F.broadcast(spanning), "_group", "left").drop("_group")
 
 
 def _carried(name: str) -> Column:
