@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime
+from itertools import cycle
 
 from tests.support import answer, at, iri, line_rows
 from tripleloom.vocabulary import VOCABULARY
@@ -34,7 +35,7 @@ KEYS = [
 CLASSES = [*[f"CHEMONTID:{7000000 + no}" for no in range(9)], "chemontid:7000001", "7", "", "é"]
 DATES = ["2020-02-29", "2021-02-29", "1999-12-31", "0001-01-01", "0000-01-01", "2020-1-01", "2020"]
 RELEASES = ["r1", "r10", "r2 [x]*", "_r/3%"]
-DATABASES = [f"/rdf/{category}/{name}" for category in ("a", "é b") for name in ("x", "y")]
+DATABASES = [f"/rdf/{category}/{name}" for category in ("a", "é b") for name in "wxyz"]
 RELEASE_PATHS = [f"{database}/v{no}" for database in DATABASES for no in (1, 9, 10)]
 
 
@@ -90,7 +91,7 @@ def _key_triples(pick: random.Random) -> list[tuple]:
     predicates = ["sio:SIO_000011"] * 6 + ["sio:is-attribute-of", "rdf:type"]
     return [
         (*_triple(pick, *map(pick.choice, (keys, predicates, COMPOUNDS))), source_file)
-        for source_file in pick.choices([None, "a.ttl", "b.ttl"], k=70)
+        for source_file in pick.choices([None, "a.ttl", "b.ttl"], k=90)
     ]
 
 
@@ -113,8 +114,7 @@ def _reference_triples(pick: random.Random) -> list[tuple]:
 def _lookup_attempts(pick: random.Random) -> list[tuple]:
     mistyped = {"direct_parent": {"chemont_id": 7}, "alternative_parents": [{"chemont_id": "7"}]}
     rows = []
-    for key in KEYS[1:]:
-        failing = pick.choice([0, 0.5, 0.9, 1])
+    for key, failing in zip(KEYS[1:], cycle([0, 0.5, 0, 0.9, 0, 1])):
         for _ in range(pick.choice([1, 2, 5, 11, 14])):
             classes = pick.choices([*CLASSES, None], k=pick.randint(1, 6))
             good = answer(*classes, superclass=pick.choice(CLASSES[2:5]))
@@ -168,7 +168,7 @@ def _build_runs(pick: random.Random) -> list[tuple]:
             _some(pick, [*RELEASE_PATHS, ""]),
             _some(pick, [release, release, *RELEASE_PATHS[:2]]),
         )
-        for run_id, release in enumerate(pick.choices(RELEASE_PATHS, k=40), -1)
+        for run_id, release in enumerate(pick.choices(RELEASE_PATHS, k=80), -1)
     ]
 
 
@@ -181,7 +181,7 @@ def _mention_files(pick: random.Random) -> dict[str, str]:
     return {
         f"/rdf/lit/PMID_CID/{release}/{name}": "\n".join(
             form.format(pick.choice(PUBLICATIONS), pick.choice(COMPOUNDS).strip())
-            for form in pick.choices(forms, k=12)
+            for form in pick.choices(forms, k=20)
         )
         for release in ("2024-12-01", "2025-03-01", "unlisted")
         for name in ("pmid_cid.ttl/part-0", "pmid_cid.ttl/a b/_part:[1].gz", "other.ttl/part-0")

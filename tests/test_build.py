@@ -16,6 +16,7 @@ from tests.support import (
     line_table,
     lines_in,
     rows,
+    table,
     write_files,
     write_tables,
 )
@@ -24,6 +25,7 @@ from tripleloom.catalog.layout import Layout
 from tripleloom.catalog.releases import NoReleaseError, newest_release_files
 from tripleloom.catalog.store import FileStore
 from tripleloom.classes.graphs import graph_sizes
+from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.client import Reply
 from tripleloom.lookup.fetch import Service
 from tripleloom.plans.build import GraphBuild
@@ -158,6 +160,18 @@ def test_a_rebuild_replaces_only_its_own_release(spark, root, store, service):
     assert lines_in(graphs / "other/direct_parent.ttl") == ["earlier"]
 
 
+def test_builds_that_share_a_cache_ask_about_a_key_once(spark, root, store, service, client):
+    cache = AnswerCache(spark, f"{root}/cache")
+    cache.merge(table(spark, "lookup_attempts", [attempt(1, "UNKNOWN", 0, 404)]))
+    GraphBuild(store, service, "z-old", cache=cache).run()
+    GraphBuild(store, service, cache=cache).run()
+
+    published = root / "lit/compound_classes/a-new"
+    assert client.requests() == [("OLD", 1), ("SECOND", 1), *[("SHARED", no) for no in range(1, 6)]]
+    assert lines_in(published / "direct_parent.ttl") == typing((1, 1), (1, 1), (2, 1))
+    assert lines_in(published / "failed_ids.txt") == ["CID3\tUNKNOWN\tnot_found\t"]
+
+
 def test_unknown_stores_and_releases_are_refused(spark, root, store, service):
     with pytest.raises(FileNotFoundError):
         FileStore(spark, Layout(root=f"{root}/nowhere"))

@@ -82,7 +82,7 @@ def comparisons(request, spark, data_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize("tables, name", CASES)
 def test_query_matches_its_sql(comparisons, tables, name):
     n_rows = comparisons[tables, name].result()
-    assert n_rows > 0 or tables != "sample"
+    assert n_rows > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("name", NEED_A_RELEASE)

@@ -18,6 +18,7 @@ from tripleloom.catalog.releases import NoReleaseError
 from tripleloom.catalog.store import FileStore
 from tripleloom.classes.graphs import graph_sizes
 from tripleloom.graph.relations import LINK_PREDICATES
+from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.client import http_get
 from tripleloom.lookup.fetch import Service, replayed_service
 from tripleloom.plans.build import GraphBuild
@@ -74,6 +75,7 @@ def _build(options: argparse.Namespace) -> None:
         options.release,
         options.key_release,
         options.link_predicate or LINK_PREDICATES,
+        AnswerCache(spark, options.cache) if options.cache else None,
     )
     build.run()
     print(f"published {build.folder}")
@@ -180,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     build = command("build", _build, "publish the class graphs of a release, or finish doing so")
+    build.add_argument("--cache", help="a folder of replies that builds share, to ask only once")
     _add_build_options(build)
 
     update = command("update", _update, "move a table of the class graphs to a release")

@@ -94,6 +94,14 @@ class TryLog:
         """The tries stored so far, with the columns of `TRY_SCHEMA`."""
         return read_parquet(self._spark, TRY_SCHEMA, *[each.folder for each in self._log.commits()])
 
+    def as_request_log(self) -> DataFrame:
+        """The tries as rows of the request log, which the cache and the reports read."""
+        attempt_id = F.xxhash64("inchikey", "try_no", "requested_at").alias("attempt_id")
+        logged_at = F.col("requested_at").alias("logged_at")
+        return self.read().select(
+            attempt_id, "inchikey", "requested_at", logged_at, "latency_ms", *Reply._fields
+        )
+
     def outcomes(self, max_tries: int = MAX_TRIES) -> DataFrame:
         """Each asked key's ``outcome``, number of ``tries`` and last ``error_text``."""
         return top_k(self.read(), ["inchikey"], [F.desc("try_no")], 1, "recency").select(

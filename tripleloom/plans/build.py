@@ -25,9 +25,10 @@ from tripleloom.catalog.store import FileStore
 from tripleloom.classes.graphs import parent_classes, write_graphs
 from tripleloom.graph.relations import LINK_PREDICATES
 from tripleloom.lookup.attempts import PENDING
+from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.fetch import Service, TryLog, fetch
 from tripleloom.lookup.followup import write_failed_ids
-from tripleloom.operators.joins import spread_join
+from tripleloom.operators.joins import drop_matching, spread_join
 from tripleloom.plans.extract import PAIR_SCHEMA, extract_pairs
 from tripleloom.sinks.commits import CommitLog
 from tripleloom.sinks.rdf import ntriples_line
@@ -36,7 +37,10 @@ from tripleloom.workspace import materialize, read_parquet, run_together, scratc
 
 
 class GraphBuild:
-    """One build of the class graphs of a mention release. Releases default to the newest."""
+    """One build of the class graphs of a mention release. Releases default to the newest.
+
+    Keys that are in ``cache`` are not asked again, and new definite replies are added to it.
+    """
 
     def __init__(
         self,
@@ -45,6 +49,7 @@ class GraphBuild:
         release: str | None = None,
         key_release: str | None = None,
         link_predicates: Sequence[str] = LINK_PREDICATES,
+        cache: AnswerCache | None = None,
     ):
         spark, layout = store.spark, store.layout
         self._store = store
@@ -52,6 +57,8 @@ class GraphBuild:
         self.release = store.resolve_release(layout.mentions, release)
         self._key_release = store.resolve_release(layout.manifests, key_release)
         self._link_predicates = list(link_predicates)
+        self._cache = cache
+        self._cached = cache.read() if cache else None
         self.folder = f"{layout.graphs}/{folder_name(self.release)}"
 
         state = layout.state_folder(self.release)
@@ -65,10 +72,12 @@ class GraphBuild:
         """Do, or finish, all three steps."""
         self.look_up()
         self._publish()
+        if self._cache:
+            self._cache.merge(self.tries.as_request_log())
 
     def look_up(self, last_try: int | None = None) -> None:
         """Do the first two steps and publish nothing. ``last_try`` leaves later tries for later."""
-        fetch(self.pairs(), self._service, self.tries, last_try)
+        fetch(self._uncached(self.pairs()), self._service, self.tries, last_try)
 
     def pairs(self) -> DataFrame:
         """The (cid, inchikey) that this build classifies."""
@@ -100,9 +109,9 @@ class GraphBuild:
         ``tries_before`` were found in the store when this build was set up.
         """
         before = self._earlier_tries.groupBy("inchikey").agg(F.max("try_no").alias("tries_before"))
-        triples = parent_classes(self.tries.answers()).groupBy("inchikey")
+        triples = parent_classes(self._answers()).groupBy("inchikey")
         keys = (
-            self.tries.outcomes(self._service.max_tries)
+            self._outcomes()
             .join(before, "inchikey", "left")
             .join(triples.agg(F.count("*").alias("n_triples")), "inchikey", "left")
         )
@@ -113,6 +122,22 @@ class GraphBuild:
             .select("cid", "inchikey", "tries_before", "tries_after", "outcome", "n_triples")
         )
 
+    def _uncached(self, rows: DataFrame) -> DataFrame:
+        return rows if self._cached is None else drop_matching(rows, self._cached, "inchikey")
+
+    def _answers(self) -> DataFrame:
+        return self._with_cached(self.tries.answers())
+
+    def _outcomes(self) -> DataFrame:
+        return self._with_cached(self.tries.outcomes(self._service.max_tries))
+
+    def _with_cached(self, own: DataFrame) -> DataFrame:
+        """``own``, which has a row for each key, with the cached keys' rows from the cache."""
+        if self._cached is None:
+            return own
+        cached = self._cached.withColumnRenamed("kind", "outcome")
+        return self._uncached(own).unionByName(cached, allowMissingColumns=True).select(own.columns)
+
     def _record(self, input_folder: str) -> dict:
         return json.loads(files.read_document(self._store.spark, f"{input_folder}/build.json"))
 
@@ -120,12 +145,11 @@ class GraphBuild:
         spark, pairs = self._store.spark, self.pairs()
 
         def write_both_graphs() -> None:
-            answered = materialize(spread_join(pairs, self.tries.answers(), "inchikey"), "answered")
+            answered = materialize(spread_join(pairs, self._answers(), "inchikey"), "answered")
             write_graphs(answered, self.folder, self._store.vocabulary)
 
         def write_failures() -> None:
-            outcomes = self.tries.outcomes(self._service.max_tries)
-            write_failed_ids(pairs, outcomes, f"{self.folder}/failed_ids.txt")
+            write_failed_ids(pairs, self._outcomes(), f"{self.folder}/failed_ids.txt")
 
         with scratch_tables(spark), self._published.commit("published", self._build_no):
             run_together(spark, write_both_graphs, write_failures)
