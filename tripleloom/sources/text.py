@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom import files
-from tripleloom.workspace import empty_table, materialize, write_table
+from tripleloom.workspace import empty_table, lookup_table, materialize, write_table
 
 PLACE = ("file_path", "split_start", "row_id")
 BROKEN_SCHEMA = (
@@ -36,8 +36,8 @@ class Parsed(NamedTuple):
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``line_text`` and `PLACE` of every line in the given files and folders, in one scan.
 
-    Only a line feed ends a line. Row ids differ from scan to scan, so the rows must be stored
-    before `number_lines` is applied to them.
+    Only a line feed ends a line. Row ids count up within a split, but start elsewhere if a later
+    scan is planned with other splits. So rows must be stored before `number_lines` is applied.
     """
     if not paths:
         return empty_table(
@@ -63,9 +63,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     shifts = splits.agg((last - first + 1).alias("n_lines"), last.alias("last_row_id")).select(
         "file_path", "split_start", (lines_so_far - F.col("last_row_id")).alias("shift")
     )
-    # There is one shift for each split, a list that Spark has just held to plan the scan.
     return (
-        scanned.join(F.broadcast(shifts), ["file_path", "split_start"])
+        scanned.join(lookup_table(shifts, "line-shifts"), ["file_path", "split_start"])
         .withColumn("line_no", F.col("row_id") + F.col("shift"))
         .drop("split_start", "row_id", "shift")
     )
