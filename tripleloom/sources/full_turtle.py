@@ -2,7 +2,7 @@
 
 Beyond `tripleloom.sources.turtle` it reads nested blank nodes, collections, all four kinds of
 strings, bare numbers and booleans, relative IRIs, both styles of directive, comments anywhere and
-several statements on a line. It costs about twice the shuffles. A ``PREFIX`` or ``BASE`` directive
+several statements on a line. It is also several times slower. A ``PREFIX`` or ``BASE`` directive
 without ``@`` must stand on one line, and a tag or datatype on the line where its string ends.
 
 Nesting is parsed without a stack, so neither a file nor a statement has to fit in one task. A
