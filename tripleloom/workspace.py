@@ -80,6 +80,13 @@ def materialize_all(*tables: DataFrame, label: str) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, *steps)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what ``steps`` returns, and free the working tables that it made on the way."""
+    outside = copy_context()
+    with scratch_tables(spark):
+        return outside.run(materialize, steps(), label)
+
+
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, and marked for broadcast if its measured bytes and rows are few."""
     table, folder = _store(rows, label)
