@@ -47,6 +47,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tripleloom/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that is made now, and freed when a working table made now would be."""
+    folder = new_folder(spark, label)
+    _SCRATCH.get([]).append(folder)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that the optimizer can fold away."""
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
@@ -137,15 +147,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def _store(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
-    folder = new_folder(rows.sparkSession, label)
-    _SCRATCH.get([]).append(folder)
-    table = write_table(rows, folder, partition_by)
-    file_system, location = files.locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return table, folder
+    folder = working_folder(rows.sparkSession, label)
+    return write_table(rows, folder, partition_by), folder
 
 
 def _free(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that `_store` made in this run."""
+    """Remove a folder that `working_folder` made in this run."""
     file_system, location = files.locate(spark, own_folder)
     file_system.delete(location, True)
