@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripleloom.llm.arrays import mix
+from tripleloom.llm.arrays import mix, sliding_minimum
 
 MIN_ANCHOR_BYTES = 8
 # Windows are scanned so many at a time, which bounds the memory for a text of any length.
@@ -58,7 +58,7 @@ def _cut_block(
     ranks = octets[: len(block) - anchor + 1] * _ODD_MULTIPLIER
     ranks &= 0xFFFFFFFF_00000000
     ranks |= np.arange(len(ranks), dtype=np.uint64)
-    least = _sliding_minimum(ranks, window - anchor + 1)
+    least = sliding_minimum(ranks, window - anchor + 1)
     opens = at_border.copy()
     opens[0] = True
     opens[1:] |= least[1:] != least[:-1]
@@ -71,11 +71,3 @@ def _cut_block(
     kept[0] = True
     kept[1:] |= (keys[1:] != keys[:-1]) | (np.diff(starts // _JOINED_WINDOWS) > 0)
     return starts[kept], keys[kept]
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values

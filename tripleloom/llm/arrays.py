@@ -37,6 +37,15 @@ def packs(weights: np.ndarray, limit: int) -> np.ndarray:
     return np.append(runs(offsets_of(weights)[:-1] // limit)[0], len(weights))
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit values."""
     # The shifts and multipliers are those of the SplitMix64 generator.

@@ -15,10 +15,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleloom.llm.tables import texts_of, with_texts
+from tripleloom.llm.tables import texts_of, with_texts, without_documents
 from tripleloom.operators.columns import with_computed
 from tripleloom.operators.joins import spread_join
-from tripleloom.workspace import lookup_table, materialize
+from tripleloom.workspace import materialize
 
 WINDOW_WORDS = 10
 # The windows are broadcast while they would take no more memory than this.
@@ -51,9 +51,8 @@ def contamination(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> D
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which no word is hit."""
-    hit = _hits(texts_of(docs), _windows(items, n)).select("doc_id").distinct()
-    kept = docs.join(lookup_table(hit, "contaminated"), "doc_id", "left_anti")
-    return kept.where(F.col("doc_id").isNotNull()).to(docs.schema)
+    hits = _hits(texts_of(docs), _windows(items, n))
+    return without_documents(docs, hits.select("doc_id").distinct())
 
 
 def remove_contaminated_spans(

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleloom.llm.capture_index import capture_histories
 from tripleloom.llm.decontamination import contamination
 from tripleloom.llm.jaccard_join import jaccard_components
+from tripleloom.llm.language_id import identify_languages, learn_languages
 from tripleloom.llm.linking import Similarity
-from tripleloom.llm.suffix_dedup import kept_bytes, repeated_spans
-from tripleloom.llm.tables import read_input, texts_of
+from tripleloom.llm.paragraph_dedup import repeated_paragraphs
+from tripleloom.llm.piece_encoding import PieceModel, encode_documents
+from tripleloom.llm.quality_classifier import fit_quality_model, quality_features, score_quality
+from tripleloom.llm.quality_rules import judge_quality
+from tripleloom.llm.spans import kept_bytes, kept_text, span_counts
+from tripleloom.llm.suffix_dedup import repeated_spans
+from tripleloom.llm.tables import read_input, store, texts_of
+from tripleloom.llm.url_filters import filter_urls, rules_table
+from tripleloom.llm.warc import read_archives, resolve_revisits, write_archives
+from tripleloom.workspace import working_folder
+
+# The host, path and verdict of each URL rule.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+GOOD_SCORE = 0.7
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +41,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats of earlier ones, and a digest of the bytes that it keeps."""
     documents = read_input(spark, data_dir, "documents")
-    spans = F.coalesce("spans", F.array())
-    n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (
         texts_of(documents)
         .join(repeated_spans(documents), "doc_id", "left")
         .select(
             "doc_id",
             F.octet_length("text").cast("long").alias("n_bytes"),
-            n_removed.alias("n_removed"),
-            F.size(spans).cast("long").alias("n_spans"),
-            F.sha2(kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+            *span_counts("spans"),
+            F.sha2(kept_bytes("text", "spans"), 256).alias("kept_sha256"),
         )
     )
 
@@ -47,3 +64,68 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, its anomaly score, and whether it is kept."""
+    documents, labels = (read_input(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(documents, labels)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good. A quarter of the labels is held out."""
+    features = quality_features(read_input(spark, data_dir, "documents"))
+    model = fit_quality_model(features, read_input(spark, data_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(features, model).select("doc_id", _held_out(), "score", predicted)
+
+
+def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the paragraphs and passages of earlier ones, and its loss."""
+    documents = read_input(spark, data_dir, "documents")
+    return (
+        texts_of(documents)
+        .join(repeated_paragraphs(documents), "doc_id", "left")
+        .select("doc_id", *span_counts("spans"), kept_text("text", "spans").alias("text"))
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by the standing of its host."""
+    return filter_urls(read_input(spark, data_dir, "pages"), rules_table(spark, URL_RULES))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the three quarters that are not held out."""
+    documents = read_input(spark, data_dir, "documents")
+    identified = identify_languages(documents, learn_languages(documents.where(~_held_out())))
+    return identified.select("doc_id", _held_out(), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, read back from new WARC archives, and its place in their index.
+
+    The pages carry no time of capture, so all are dated at the epoch.
+    """
+    folder = f"{working_folder(spark, 'archives')}/warc"
+    write_archives(read_input(spark, data_dir, "pages"), folder, F.timestamp_seconds(F.lit(0)))
+    records = store(read_archives(spark, folder, payloads=False).drop("payload"), "records")
+    return capture_histories(store(resolve_revisits(records), "records")).select(
+        *(f"capture.{name}" for name in ("page_id", "payload_bytes", "payload_digest")),
+        "capture.record_type",
+        F.col("capture.refers_to_page").alias("refers_to"),
+        "url_key",
+        "capture_no",
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    documents = read_input(spark, data_dir, "documents")
+    return encode_documents(documents, PieceModel.load(), verify=True)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")

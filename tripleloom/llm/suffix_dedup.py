@@ -23,15 +23,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleloom.llm.anchors import MIN_ANCHOR_BYTES, stretches
 from tripleloom.llm.arrays import (
     binary_array,
     bytes_of,
-    elements_of,
-    list_array,
     offsets_of,
     owners,
     packs,
@@ -41,6 +39,15 @@ from tripleloom.llm.arrays import (
 )
 from tripleloom.llm.batches import Batches, Columns, chunks, map_batches, map_texts, whole_groups
 from tripleloom.llm.collisions import Keys, colliding_keys
+from tripleloom.llm.spans import (
+    SPANS_SCHEMA,
+    covered,
+    kept_text,
+    located,
+    packed,
+    spans_by_document,
+    unpacked,
+)
 from tripleloom.llm.suffix_arrays import suffix_arrays
 from tripleloom.llm.tables import store, texts_of, with_texts
 from tripleloom.workspace import lookup_table, materialize_steps
@@ -50,8 +57,6 @@ BUCKET_PIECES = 32
 # Buckets are joined into texts of about this size, and so many bytes are sorted in step.
 _TEXT_BYTES = 512
 _SORTED_BYTES = 768 * 1024
-# A range of window starts travels as one number: its start, and its length in these low bits.
-_LENGTH_BITS = 31
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -73,32 +78,20 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             partial(_first_windows, window),
             "doc_id long, first long",
         )
-        ranges_by_document = (
+        by_document = (
             passages.select("doc_id", "shared")
             .unionByName(firsts, allowMissingColumns=True)
             .repartition("doc_id")
             .groupBy("doc_id")
             .agg(F.collect_list("shared").alias("shared"), F.collect_list("first").alias("first"))
         )
-        schema = "doc_id long, spans array<struct<start: long, end: long>>"
-        return store(map_batches(ranges_by_document, partial(_spans, window), schema), "spans")
+        return store(map_batches(by_document, partial(_spans, window), SPANS_SCHEMA), "spans")
 
     return materialize_steps(docs.sparkSession, steps, "spans")
 
 
-def kept_bytes(text: Column, spans: Column) -> Column:
-    """The bytes of a text outside its `repeated_spans`, which may be null."""
-    return F.arrow_udf(_outside, "binary")(text, spans)
-
-
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without their `repeated_spans`, nor what is left of a character that one cuts."""
-
-    @F.arrow_udf("string")
-    def kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = _outside(texts, spans)
-        return pa.array((text.as_py().decode(errors="ignore") for text in kept), pa.string())
-
     return with_texts(docs, repeated_spans(docs, window), kept_text("text", "spans"))
 
 
@@ -109,15 +102,15 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for found in stretches(*bytes_of(batch["text"]), window, anchor):
-                yield Keys(found.anchor, doc_ids[found.row], _packed(found.start, found.n_windows))
+                yield Keys(found.anchor, doc_ids[found.row], packed(found.start, found.n_windows))
 
     def cut_out(chunk: pa.RecordBatch) -> Columns:
-        rows, starts, ends = _joined(*_unpacked(chunk["places"]))
+        rows, starts, ends = located(*covered(*unpacked(chunk["places"])))
         data = chunk["text"].cast(pa.binary()).to_pylist()
         return {
             "doc_id": chunk["doc_id"].take(rows),
             "start": starts,
-            "shared": _packed(starts, ends - starts),
+            "shared": packed(starts, ends - starts),
             "text": [data[row][a:b] for row, a, b in zip(rows, starts, ends + window - 1)],
         }
 
@@ -128,9 +121,9 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    located = texts.join(store(shared, "shared"), "doc_id")
+    with_places = texts.join(store(shared, "shared"), "doc_id")
     schema = "doc_id long, start long, shared long, text binary"
-    return store(map_texts(located, cut_out, schema), "passages")
+    return store(map_texts(with_places, cut_out, schema), "passages")
 
 
 def _small_buckets(passages: DataFrame, window: int, anchors: tuple[int, ...]) -> DataFrame:
@@ -190,7 +183,7 @@ def _first_windows(window: int, batches: Batches) -> Iterator[Columns]:
         own = ranges(offsets_of(counts)[piece_of], counts[piece_of])
         yield {
             "doc_id": doc_ids[rows],
-            "first": _packed(batch["start"].to_numpy()[rows] + starts[own], lengths[own]),
+            "first": packed(batch["start"].to_numpy()[rows] + starts[own], lengths[own]),
         }
 
 
@@ -237,50 +230,10 @@ def _later_windows(
 def _spans(window: int, batches: Batches) -> Iterator[Columns]:
     """The bytes that each document's shared windows cover, other than its first occurrences."""
     for batch in batches:
-        (shared, shared_ends), (first, first_ends) = map(_unpacked, batch.columns[1:])
+        (shared, shared_ends), (first, first_ends) = map(unpacked, batch.columns[1:])
         events = np.concatenate([shared, first_ends, shared_ends, first])
         order = np.argsort(events)
         depth = np.cumsum(np.where(order < len(events) // 2, 1, -1))
         events = events[order]
         later = np.flatnonzero((depth[:-1] > 0) & (events[:-1] < events[1:]))
-        rows, starts, ends = _joined(events[later], events[later + 1] + window - 1)
-        firsts, counts = runs(rows)
-        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield {
-            "doc_id": batch["doc_id"].take(rows[firsts]),
-            "spans": list_array(spans, offsets_of(counts)),
-        }
-
-
-def _outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    data, offsets = bytes_of(texts)
-    flat, span_offsets = elements_of(spans)
-    rows = owners(span_offsets)
-    starts, ends = (
-        np.minimum(offsets[rows] + flat.field(name).to_numpy(), offsets[rows + 1])
-        for name in ("start", "end")
-    )
-    kept = [data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])]
-    kept_offsets = offsets - offsets_of(ends - starts)[span_offsets]
-    return binary_array(np.concatenate(kept), kept_offsets).cast(pa.binary())
-
-
-def _packed(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return starts << _LENGTH_BITS | lengths
-
-
-def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of lists of packed ranges, on one axis where each list has 32 bits."""
-    packed, offsets = elements_of(lists)
-    starts, lengths = np.divmod(packed.to_numpy(), 1 << _LENGTH_BITS)
-    starts += owners(offsets) << 32
-    return starts, starts + lengths
-
-
-def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The list, start and end of each maximal range that ranges on that axis cover."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.ones(len(starts) + 1, bool)
-    gaps[1:-1] = starts[1:] > ends[:-1]
-    rows, starts = np.divmod(starts[gaps[:-1]], 1 << 32)
-    return rows, starts, ends[gaps[1:]] - (rows << 32)
+        yield spans_by_document(batch["doc_id"], events[later], events[later + 1] + window - 1)

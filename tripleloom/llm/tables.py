@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.operators.joins import spread_join
-from tripleloom.workspace import materialize, read_parquet
+from tripleloom.workspace import lookup_table, materialize, read_parquet
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -46,6 +46,12 @@ def with_texts(docs: DataFrame, changes: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id``, and one that ``unwanted`` does not have."""
+    kept = docs.join(lookup_table(unwanted.select("doc_id"), "unwanted"), "doc_id", "left_anti")
+    return kept.where(F.col("doc_id").isNotNull()).to(docs.schema)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """`materialize`, and have Spark free at once the shuffle files that led to the table."""
     settings = rows.sparkSession.conf

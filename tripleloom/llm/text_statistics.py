@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,24 @@ def feature_matrix(features: pa.Array | pa.ChunkedArray, n_features: int) -> np.
     return np.asarray(pc.list_flatten(features), np.float64).reshape(-1, n_features)
 
 
+def model_output(
+    predict: Callable[[np.ndarray], np.ndarray], n_features: int
+) -> Callable[[Column | str], Column]:
+    """A column function that applies ``predict`` to the `feature_matrix` of each batch."""
+
+    @F.arrow_udf("double")
+    def predicted(features: pa.Array) -> pa.Array:
+        return pa.array(predict(feature_matrix(features, n_features)))
+
+    return predicted
+
+
+def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` has a ``quality`` in ``labels``; ``is_good`` if each one is 1."""
+    verdicts = labels.groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("is_good"))
+    return rows.join(verdicts.dropna(), "doc_id")
+
+
 def _count(chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"]
     counts = _character_counts(texts) | _word_counts(texts) | _line_counts(texts)
