@@ -44,7 +44,8 @@ def colliding_keys(
     def pack(batches: Batches) -> Iterator[Columns]:
         return (_by_shard(keys, n_shards) for keys in _gathered(keys_of(batches)))
 
-    packed = map_batches(rows, pack, _PACKED)
+    # A key's route depends on its neighbours, so a task that is run again must see the same order.
+    packed = map_batches(rows.sortWithinPartitions(*rows.columns), pack, _PACKED)
     return packed.groupBy("shard").applyInArrow(_collisions, "key long, doc_id long, place long")
 
 

@@ -132,7 +132,9 @@ def _small_buckets(passages: DataFrame, window: int, anchors: tuple[int, ...]) -
     uncut = _earliest(passages.withColumn("anchor", F.xxhash64("text")))
     small = []
     for anchor in anchors:
-        cut = map_batches(uncut.drop("anchor", "shared"), partial(_pieces, window, anchor), schema)
+        # Cuts depend on a text's place in its batch, which must be the same if a task runs again.
+        in_order = uncut.sortWithinPartitions("anchor", "text", "doc_id", "start")
+        cut = map_batches(in_order.drop("shared"), partial(_pieces, window, anchor), schema)
         pieces = store(_earliest(cut), "pieces")
         if anchor == window:
             return reduce(DataFrame.unionByName, [*small, pieces])
