@@ -13,8 +13,8 @@ from tripleloom.workspace import materialize
 def cluster_by_classes(memberships: DataFrame, k: int = 16, seed: int = 1) -> DataFrame:
     """Each ``compound`` with its ``n_classes`` and a ``cluster_no`` below ``k``.
 
-    A profile is a sparse vector with a 1 for each class of the compound, so the ontology bounds
-    its size. Equal profiles have the same nearest centre and always share a cluster.
+    A profile is a sparse vector with a coordinate for every class that occurs, and a 1 for each of
+    the compound's. Equal profiles have the same nearest centre and always share a cluster.
     """
     profiles = materialize(
         memberships.groupBy("compound").agg(
@@ -24,7 +24,13 @@ def cluster_by_classes(memberships: DataFrame, k: int = 16, seed: int = 1) -> Da
     )
     if profiles.isEmpty():
         return profiles.select("compound", "n_classes", F.lit(0).alias("cluster_no"))
-    encoder = CountVectorizer(inputCol="classes", outputCol="features", binary=True).fit(profiles)
-    vectors = encoder.transform(profiles)
+    vectors = class_vectors(profiles)
     model = KMeans(k=k, seed=seed, maxIter=12, predictionCol="cluster_no").fit(vectors)
     return model.transform(vectors).select("compound", "n_classes", "cluster_no")
+
+
+def class_vectors(profiles: DataFrame) -> DataFrame:
+    """Add each row's ``classes`` as the vector ``features``, however many classes there are."""
+    n_classes = profiles.select(F.explode("classes")).distinct().count()
+    encoder = CountVectorizer(vocabSize=n_classes, inputCol="classes", outputCol="features")
+    return encoder.setBinary(True).fit(profiles).transform(profiles)

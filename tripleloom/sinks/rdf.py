@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
-from tripleloom.operators.joins import spread_join
 from tripleloom.sinks.text import write_lines
-from tripleloom.workspace import lookup_table, materialize, run_together, write_table
+from tripleloom.workspace import materialize, materialize_steps, run_together, write_table
 
-# Keeps a statement well below the 2 GB that Spark allows for a single value.
-STATEMENT_ROWS = 5_000_000
+# Spark allows a little less than 2 GB for a single value.
+MAX_STATEMENT_BYTES = 2_000_000_000
+# What a predicate and object take in an array, beyond their text.
+_CLAIM_OVERHEAD = 48
 
 _LOCAL_NAME = r"[A-Za-z0-9_][A-Za-z0-9_-]*+"
 
@@ -41,25 +43,21 @@ def write_ntriples(triples: DataFrame, folder: str, quarantine: str) -> None:
 
 
 def write_turtle(
-    triples: DataFrame,
-    folder: str,
-    quarantine: str,
-    namespaces: Mapping[str, str],
-    statement_rows: int = STATEMENT_ROWS,
+    triples: DataFrame, folder: str, quarantine: str, namespaces: Mapping[str, str]
 ) -> DataFrame:
     """Replace ``folder`` with Turtle files that each declare ``namespaces``, so each reads alone.
 
     Returns the ``s`` and ``statement_text`` written. The Parquet table ``quarantine`` gets the rows
-    that cannot be written. Each subject gets one statement, which is one value in one task. Only a
-    subject with more than ``statement_rows`` rows is spread over several, of about that size.
+    that cannot be written. Each subject gets one statement, which is one value. If a subject's
+    distinct triples are too many for that, a `ValueError` names it and ``folder`` stays as it is.
     """
-    writable, unwritable = _sorted_out(triples)
-    parted, _ = run_together(
-        triples.sparkSession,
-        lambda: _in_parts(writable, triples, statement_rows),
+    spark, (writable, unwritable) = triples.sparkSession, _sorted_out(triples)
+    steps = partial(_turtle_statements, writable, namespaces)
+    statements, _ = run_together(
+        spark,
+        lambda: materialize_steps(spark, steps, "turtle-statements"),
         lambda: write_table(unwritable, quarantine),
     )
-    statements = materialize(_turtle_statements(parted, namespaces), "turtle-statements")
     header = "".join(f"@prefix {prefix}: <{iri}> .\n" for prefix, iri in namespaces.items())
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     write_lines(statements, F.concat_ws("", F.when(starts_file, header), "statement_text"), folder)
@@ -72,16 +70,6 @@ def _sorted_out(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(reason.isNull()).drop("reason"), checked.where(reason.isNotNull())
 
 
-def _in_parts(writable: DataFrame, triples: DataFrame, statement_rows: int) -> DataFrame:
-    """Say in which ``part`` of its subject each row goes. Equal objects go in the same."""
-    subject_hash = F.xxhash64("s").alias("subject_hash")
-    n_parts = F.ceil(F.count("*") / statement_rows).alias("n_parts")
-    large = triples.groupBy(subject_hash).agg(n_parts).where(F.col("n_parts") > 1)
-    large = lookup_table(large, "large-subjects")
-    counted = spread_join(writable.select("*", subject_hash), large, "subject_hash", "left")
-    return counted.withColumn("part", F.pmod(F.xxhash64("p", "o"), "n_parts"))
-
-
 def _turtle_statements(triples: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
     def shortened(iri: Column) -> Column:
         names = []
@@ -102,9 +90,17 @@ def _turtle_statements(triples: DataFrame, namespaces: Mapping[str, str]) -> Dat
     claim = F.struct(shortened(F.col("p")).alias("p"), terms.written_object(shortened).alias("o"))
     subject = terms.written_subject(shortened)
     text = F.concat_ws(" ", subject, F.transform(claims, clause), F.lit("."))
+    distinct = materialize(triples.select("s", claim.alias("claim")).distinct(), "turtle-claims")
+    _refuse_oversized(distinct)
     return (
-        triples.select("s", "part", claim.alias("claim"))
-        .groupBy("s", "part")
-        .agg(F.sort_array(F.collect_set("claim")).alias("claims"))
+        distinct.groupBy("s")
+        .agg(F.sort_array(F.collect_list("claim")).alias("claims"))
         .select("s", text.alias("statement_text"))
     )
+
+
+def _refuse_oversized(claims: DataFrame) -> None:
+    size = F.sum(F.octet_length("claim.p") + F.octet_length("claim.o") + _CLAIM_OVERHEAD)
+    sizes = claims.groupBy("s").agg(size.alias("size"))
+    if oversized := sizes.where(F.col("size") > MAX_STATEMENT_BYTES).first():
+        raise ValueError(f"{oversized.s} has too much for one Turtle statement; write N-Triples")
