@@ -23,7 +23,7 @@ from tests.support import (
 from tripleloom.lookup import attempts, followup, monitoring
 from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.client import Reply, Request, ask, http_get
-from tripleloom.lookup.fetch import Service, TryLog, fetch, replayed_service
+from tripleloom.lookup.fetch import TRY_SCHEMA, Service, TryLog, fetch, replayed_service
 
 BUSY, UNKNOWN, FOUND = Reply(503, "busy"), Reply(404), Reply(200, None, answer("A", "B"))
 SCRIPT = {
@@ -76,6 +76,23 @@ def test_each_try_is_made_once_and_stored(spark, tmp_path, keys):
     assert client.requests() == ALL_REQUESTS
 
 
+def test_only_the_last_wave_waits_for_pausing_keys(spark, tmp_path):
+    script = {f"K{no}": [BUSY, FOUND] for no in range(12)}
+    service = Service(ScriptedClient(tmp_path, script), "", 1, pause_seconds=6, keys_per_commit=6)
+    tries = TryLog(spark, f"{tmp_path}/tries")
+    fetch(table(spark, "inchikey string", [(key,) for key in script]), service, tries)
+    (first_wave,) = tmp_path.glob("tries/00000000-*")
+    assert {no for (no,) in rows(spark.read.parquet(str(first_wave)), "try_no")} == {1}
+    sent = {row[:2]: row[2] for row in rows(tries.read(), "inchikey", "try_no", "requested_at")}
+    assert all((sent[key, 2] - sent[key, 1]).total_seconds() >= 6 for key in script)
+
+
+def test_a_stored_answer_that_cannot_be_read_is_reported(spark, tmp_path):
+    tries = TryLog(spark, str(tmp_path))
+    tries.append(table(spark, TRY_SCHEMA, [("K", 1, "", at(0), 1, "ok", 200, None, "{cut off")]))
+    assert_rows(tries.outcomes(), [("K", "exhausted", 1, "unreadable reply")])
+
+
 def test_a_restart_goes_on_from_the_stored_tries(spark, tmp_path, keys):
     client = ScriptedClient(tmp_path, SCRIPT)
     service = Service(client, pause_seconds=0)

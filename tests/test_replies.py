@@ -5,11 +5,19 @@ from __future__ import annotations
 import pytest
 
 from tests.support import answer, assert_rows, attempt, rows, table
+from tripleloom.functions.replies import MAX_NAME_LENGTH
 from tripleloom.lookup import attempts
 from tripleloom.lookup.client import Reply, kind_of
 
 A, B = '{"chemont_id": "A"}', '{"chemont_id": "B"}'
 
+# Values beyond the default limits of JSON parsers, and one at the limit that remains.
+EXTREMES = [
+    *["1" * length for length in (1200, 5000)],
+    *["[" * depth + "]" * depth for depth in (1100, 30_000)],
+    f'{{"{"n" * MAX_NAME_LENGTH}": 1}}',
+]
+
 
 def body(direct: str, alternatives: str) -> str:
     return f'{{"alternative_parents": {alternatives}, "direct_parent": {direct}}}'
@@ -38,6 +46,14 @@ WELL_FORMED = [
     (f'{{"name": 1, "name": 2, "direct_parent": {A}}}', "A", None),
     (f'{{"Direct_Parent": {A}, "nested": {{"direct_parent": {B}}}}}', None, None),
     (f'[{{"direct_parent": {A}}}]', None, None),
+    (body(A, '"x", "k": 1, "k": 2'), "A", None),
+    (body('"x", "k": 1, "k": 2', f"[{B}]"), None, ("B",)),
+    (body('{"chemont_id": "7", "k": 1, "k": 2}', "7"), "7", None),
+    (body("7", '[{"chemont_id": "7", "k": 1, "k": 2}]'), None, ("7",)),
+    *[(body(A, f'[{B}], "extra": {value}'), "A", ("B",)) for value in EXTREMES],
+    *[(body(A, f'"x", "extra": {value}'), "A", None) for value in EXTREMES],
+    *[(body(f'{{"chemont_id": {value}}}', f"[{B}]"), None, ("B",)) for value in EXTREMES],
+    *[(value, None, None) for value in EXTREMES],
     *[(text, None, None) for text in ("{}", "[]", "null", "0", '"text"', '""', "true")],
 ]
 
@@ -63,6 +79,11 @@ MALFORMED = [
     '{"a": 1} // comment',
     body('{"chemont_id": "A",}', f"[{B}]"),
     body(A, f"[{B} {B}]"),
+    '1, "a": 2',
+    "1, 2",
+    "[" * 30_000 + "1[]" + "]" * 30_000,
+    "[" * 30_000 + "]" * 29_999,
+    f'{{"n{"n" * MAX_NAME_LENGTH}": 1}}',
 ]
 
 # Status, error text, body and the kind that they make.

@@ -1,7 +1,8 @@
 """What a reply of the classification service means, and which classes its body names.
 
 Nearly every body is *regular*: well-formed JSON whose members have the expected types. One typed
-parse reads those. Only the others are parsed again, as variants, which keep the JSON types.
+parse reads those. The others are parsed again for each wanted member alone, skipping all else, so
+that nothing beside a member can affect it. Numbers, strings and nesting have no limit.
 """
 
 from __future__ import annotations
@@ -26,7 +27,15 @@ CLASS_MEMBERS = {
     "alternative_parents": "array<struct<chemont_id: string>>",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The one limit of Spark's JSON parser that cannot be lifted: a longer name makes a body malformed.
+MAX_NAME_LENGTH = 50_000
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_irregular",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 # A typed parse turns any JSON value into a string. These may have been something else.
 _MAYBE_NO_STRING = r"(?m)^(?:[-0-9\[{]|true|false|null)"
 
@@ -42,17 +51,24 @@ def parse_body(body: Column, members: Iterable[str]) -> Column:
     return F.from_json(
         F.concat(F.lit('{"_sealed":'), _sealed(body), F.lit("}")),
         f"_sealed array<struct<{fields}_seal: bigint>>, _irregular string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "_irregular"},
+        _STRICT_JSON,
     )
 
 
 def is_well_formed(parsed: Column, body: Column) -> Column:
-    """Whether ``body``, which gave ``parsed``, is exactly one well-formed JSON value."""
-    untyped = F.from_json(_sealed(body), "array<string>", _STRICT_JSON)
-    seal = F.when(_is_regular(parsed), F.get(parsed["_sealed"], 1)["_seal"]).otherwise(
-        F.get_json_object(F.get(untyped, 1), "$._seal").try_cast("bigint")
-    )
-    return seal.eqNullSafe(F.xxhash64(body))
+    """Whether ``body``, which gave ``parsed``, is exactly one well-formed JSON value.
+
+    An irregular body is if it can be skipped both as a member's value and as an array's content.
+    """
+    seal = F.xxhash64(body)
+
+    def can_be_skipped(opening: str, closing: str) -> Column:
+        parts = F.lit('{"_":' + opening), body, F.lit(closing + ',"_seal":'), seal, F.lit("}")
+        return F.from_json(F.concat(*parts), "_seal bigint", _STRICT_JSON)["_seal"].eqNullSafe(seal)
+
+    is_sealed = F.get(parsed["_sealed"], 1)["_seal"].eqNullSafe(seal)
+    is_one_value = can_be_skipped("", "") & can_be_skipped("[", "]")
+    return F.when(_is_regular(parsed), is_sealed).otherwise(is_one_value)
 
 
 def reply_kind(http_status: Column, error_text: Column, well_formed: Column) -> Column:
@@ -70,16 +86,29 @@ def class_ids(parsed: Column, body: Column, member: str) -> Column:
     Only JSON strings are ids, and only they convert from a variant to binary. A list is null as a
     whole if any of its elements lacks an id.
     """
-    typed, variant = F.get(parsed["_sealed"], 0)[member]["chemont_id"], F.try_parse_json(body)
-    if CLASS_MEMBERS[member].startswith("array"):
-        as_text = F.array_join(typed, "\n", "null")
-        elements = F.try_variant_get(variant, f"$.{member}", "array<struct<chemont_id: binary>>")
-        ids = elements["chemont_id"].cast("array<string>")
-        exact = F.when((F.size(ids) == 0) | F.get(F.sort_array(ids), 0).isNotNull(), ids)
+    member_type = CLASS_MEMBERS[member]
+    is_list = member_type.startswith("array")
+
+    def alone(id_type: str) -> Column:
+        schema = f"{member} {member_type.replace('string', id_type)}, _irregular string"
+        return F.from_json(body, schema, _STRICT_JSON)
+
+    def is_doubtful(ids: Column) -> Column:
+        return (F.array_join(ids, "\n", "null") if is_list else ids).rlike(_MAYBE_NO_STRING)
+
+    variants = alone("variant")[member]["chemont_id"]
+    if is_list:
+        ids = variants.try_cast("array<binary>").cast("array<string>")
+        exact = F.when(F.get(F.sort_array(ids), 0).isNotNull(), ids)
     else:
-        as_text = typed
-        exact = F.try_variant_get(variant, f"$.{member}.chemont_id", "binary").cast("string")
-    return F.when(~_is_regular(parsed) | as_text.rlike(_MAYBE_NO_STRING), exact).otherwise(typed)
+        exact = variants.try_cast("binary").cast("string")
+    typed, own = F.get(parsed["_sealed"], 0)[member]["chemont_id"], alone("string")
+    return (
+        F.when(_is_regular(parsed) & ~is_doubtful(typed).eqNullSafe(True), typed)
+        .when(~_is_regular(own), None)
+        .when(is_doubtful(own[member]["chemont_id"]), exact)
+        .otherwise(own[member]["chemont_id"])
+    )
 
 
 def _sealed(body: Column) -> Column:

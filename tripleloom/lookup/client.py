@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import heapq
 import json
+import re
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
 
-from tripleloom.functions.replies import FAILED, NOT_FOUND, NOT_FOUND_MARKERS, OK
+from tripleloom.functions.replies import FAILED, MAX_NAME_LENGTH, NOT_FOUND, NOT_FOUND_MARKERS, OK
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_JSON_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"|[^][{}"]++|.', re.DOTALL)
+
 
 class Request(NamedTuple):
-    """One try of one key. ``context`` is the key's value in the service's context table, if any."""
+    """One try of one key, to be sent ``not_before`` a time in seconds since the epoch.
+
+    ``context`` is the key's value in the service's context table, if any.
+    """
 
     inchikey: str
     url: str
     try_no: int
     context: Any = None
+    not_before: float = 0.0
 
 
 class Reply(NamedTuple):
@@ -71,17 +78,24 @@ def kind_of(reply: Reply) -> str:
 
 
 def ask(
-    requests: Iterable[Request], client: Client, last_try: int, pause_seconds: float
+    requests: Iterable[Request],
+    client: Client,
+    last_try: int,
+    pause_seconds: float,
+    may_idle: bool = True,
 ) -> Iterator[dict[str, Any]]:
     """Send the requests one at a time, and yield a record of each try.
 
-    A failed key goes to the back of the queue, so its pause passes while other keys are served.
-    An exception from the client is a try without a reply.
+    A failed key's pause passes while other keys are served. If only pausing keys are left and it
+    may not idle, it leaves them to a later call. An exception from the client is a try without a
+    reply.
     """
-    queue = deque((time.monotonic(), request) for request in requests)
+    queue = sorted((request.not_before, no, request) for no, request in enumerate(requests))
     while queue:
-        due, request = queue.popleft()
-        if (wait := due - time.monotonic()) > 0:
+        due, no, request = heapq.heappop(queue)
+        if (wait := min(due - time.time(), pause_seconds)) > 0:
+            if not may_idle:
+                return
             time.sleep(wait)
         requested_at, started = time.time_ns() // 1000, time.monotonic()
         try:
@@ -101,15 +115,42 @@ def ask(
             **reply._asdict(),
         }
         if kind == FAILED and request.try_no < last_try:
-            queue.append((finished + pause_seconds, request._replace(try_no=request.try_no + 1)))
+            due = time.time() + pause_seconds
+            heapq.heappush(queue, (due, no, request._replace(try_no=request.try_no + 1)))
 
 
 def _is_json(text: str) -> bool:
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
     try:
-        json.loads(text, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        try:
+            _check_json(text)
+        except RecursionError:
+            _check_deep_json(text)
+    except ValueError:
         return False
     return True
+
+
+def _check_json(text: str) -> None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def check_names(members: list[tuple[str, Any]]) -> None:
+        for name, _ in members:
+            if len(name.encode("utf-16-le", "surrogatepass")) > 2 * MAX_NAME_LENGTH:
+                raise ValueError("a name is too long")
+
+    on_object = check_names if 2 * len(text) > MAX_NAME_LENGTH else None
+    json.loads(text, parse_int=str, parse_constant=refuse, object_pairs_hook=on_object)
+
+
+def _check_deep_json(text: str) -> None:
+    """Check each array and object by itself, with null in place of those within it."""
+    levels: list[list[str]] = [[]]
+    for part in _JSON_PART.findall(text):
+        if part in ("[", "{"):
+            levels[-1].append(" null ")
+            levels.append([])
+        levels[-1].append(part)
+        if part in ("]", "}") and len(levels) > 1:
+            _check_json("".join(levels.pop()))
+    _check_json("".join(levels[-1]))

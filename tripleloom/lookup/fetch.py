@@ -4,24 +4,23 @@ from __future__ import annotations
 
 import logging
 import math
-import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripleloom.functions.replies import FAILED, OK
 from tripleloom.lookup import attempts
-from tripleloom.lookup.attempts import ATTEMPT_ORDER, MAX_TRIES, PARENTS
+from tripleloom.lookup.attempts import ATTEMPT_ORDER, EXHAUSTED, MAX_TRIES, PARENTS
 from tripleloom.lookup.client import Client, Reply, Request, ask, recorded_reply
-from tripleloom.operators.joins import drop_matching
+from tripleloom.operators.joins import drop_matching, spread_join
 from tripleloom.operators.ordered import top_k
 from tripleloom.sinks.commits import CommitLog
-from tripleloom.workspace import materialize, read_parquet
+from tripleloom.workspace import LoopState, materialize, read_parquet, scratch_tables
 
 logger = logging.getLogger(__name__)
 
@@ -35,10 +34,10 @@ TRY_SCHEMA = (
 class Service:
     """A classification service and the rules for using it.
 
-    ``client`` runs on the executors. ``context`` is an optional table of ``inchikey`` and
-    ``context``, through which a client gets data of its own for each key. Tries are stored after
-    every ``keys_per_commit`` keys, which bounds the requests that a crash can waste; None stores
-    them once, at the end.
+    ``client`` runs on the executors. ``context`` may turn a table of distinct keys into one of
+    ``inchikey`` and ``context``, through which a client gets data of its own for each key. Tries
+    are stored after every ``keys_per_commit`` keys, which bounds the requests that a crash can
+    waste; None stores them once, at the end.
     """
 
     client: Client
@@ -47,7 +46,7 @@ class Service:
     max_tries: int = MAX_TRIES
     pause_seconds: float = 10.0
     keys_per_commit: int | None = 20_000
-    context: DataFrame | None = None
+    context: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         for name in ("max_in_flight", "max_tries", "keys_per_commit"):
@@ -64,12 +63,18 @@ def replayed_service(log: DataFrame, **rules) -> Service:
     This repeats a build offline. The replies reach the client by a join, so the log may be of any
     size. ``rules`` are further fields of `Service`.
     """
-    recorded = log.select("inchikey", *ATTEMPT_ORDER, *Reply._fields).distinct()
-    context = (
-        attempts.first_attempts(recorded, rules.get("max_tries", MAX_TRIES))
-        .groupBy("inchikey")
-        .agg(F.sort_array(F.collect_list(F.struct("try_no", *Reply._fields))).alias("context"))
-    )
+    in_order = Window.partitionBy("inchikey").orderBy(*ATTEMPT_ORDER)
+    replies = F.sort_array(F.collect_set(F.struct("try_no", *Reply._fields)))
+
+    def context(keys: DataFrame) -> DataFrame:
+        return (
+            spread_join(log, keys, "inchikey", "left_semi")
+            .withColumn("try_no", F.dense_rank().over(in_order))
+            .where(F.col("try_no") <= rules.get("max_tries", MAX_TRIES))
+            .groupBy("inchikey")
+            .agg(replies.alias("context"))
+        )
+
     rules = {"pause_seconds": 0.0, "keys_per_commit": None, **rules}
     return Service(recorded_reply, context=context, **rules)
 
@@ -81,14 +86,15 @@ class TryLog:
         self._spark = spark
         self._log = CommitLog(spark, folder)
 
-    def is_empty(self) -> bool:
-        """Whether nothing has been stored yet."""
-        return self._log.next_version() == 0
+    def next_version(self) -> int:
+        """The number under which the next tries are stored."""
+        return self._log.next_version()
 
-    def append(self, tries: DataFrame) -> None:
-        """Store ``tries``, all of them or none."""
-        with self._log.commit("tries") as commit:
+    def append(self, tries: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``tries``, all of them or none, and return them as stored."""
+        with self._log.commit("tries", version) as commit:
             tries.write.parquet(commit.folder)
+        return read_parquet(self._spark, TRY_SCHEMA, commit.folder)
 
     def read(self) -> DataFrame:
         """The tries stored so far, with the columns of `TRY_SCHEMA`."""
@@ -103,12 +109,18 @@ class TryLog:
         )
 
     def outcomes(self, max_tries: int = MAX_TRIES) -> DataFrame:
-        """Each asked key's ``outcome``, number of ``tries`` and last ``error_text``."""
-        return top_k(self.read(), ["inchikey"], [F.desc("try_no")], 1, "recency").select(
+        """Each asked key's ``outcome``, number of ``tries`` and last ``error_text``.
+
+        Should `answers` be unable to read a body that was stored as ok, its key is given up.
+        """
+        judged = attempts.with_meaning(self.read().withColumn("stored_kind", F.col("kind")))
+        is_lost = (F.col("stored_kind") == OK) & (F.col("kind") != OK)
+        outcome = attempts.outcome_after(F.col("stored_kind"), F.col("try_no"), max_tries)
+        return top_k(judged, ["inchikey"], [F.desc("try_no")], 1, "recency").select(
             "inchikey",
-            attempts.outcome_after(F.col("kind"), F.col("try_no"), max_tries).alias("outcome"),
+            F.when(is_lost, EXHAUSTED).otherwise(outcome).alias("outcome"),
             F.col("try_no").alias("tries"),
-            "error_text",
+            F.when(is_lost, "unreadable reply").otherwise(F.col("error_text")).alias("error_text"),
         )
 
     def answers(self) -> DataFrame:
@@ -122,18 +134,24 @@ def fetch(keys: DataFrame, service: Service, log: TryLog, last_try: int | None =
 
     A key goes on from its last stored try, so calling again after a stop repeats none of those.
     ``last_try`` ends this call before the service's own limit. Each of ``max_in_flight`` tasks
-    sends one request at a time.
+    sends one request at a time. Keys that still pause when a wave ends join the next, so only the
+    last wave waits for any.
     """
     if keys.sparkSession.conf.get("spark.speculation", "false") == "true":
         logger.warning("with spark.speculation on, copies of slow tasks repeat their requests")
     last_try = service.max_tries if last_try is None else min(last_try, service.max_tries)
-    open_keys = _open_keys(keys, log).where(F.col("try_no") <= last_try)
-    if service.context is not None:
-        open_keys = open_keys.join(service.context, "inchikey", "left")
-    if not log.is_empty():
-        time.sleep(service.pause_seconds)
-    for wave in _waves(open_keys, service.keys_per_commit):
-        log.append(_send(wave, service, last_try))
+    unasked = keys.select("inchikey").distinct()
+    unasked = unasked.withColumns({"try_no": F.lit(1), "not_before": F.lit(0.0)})
+    with scratch_tables(keys.sparkSession):
+        open_keys = materialize(_still_open(unasked, log.read(), service, last_try), "open-keys")
+        *waves, last_wave = _waves(open_keys, service.keys_per_commit)
+        state, pausing, version = LoopState("pausing-keys"), open_keys.limit(0), log.next_version()
+        for no, wave in enumerate(waves):
+            wave = wave.union(pausing)
+            tries = log.append(_send(wave, service, last_try, may_idle=False), version + no)
+            pausing = state.save(_still_open(wave, tries, service, last_try).where("try_no > 1"))
+        last_tries = _send(last_wave.union(pausing), service, last_try, may_idle=True)
+        log.append(last_tries, version + len(waves))
 
 
 def fetch_new(keys: DataFrame, service: Service, log: TryLog) -> None:
@@ -141,44 +159,45 @@ def fetch_new(keys: DataFrame, service: Service, log: TryLog) -> None:
     fetch(drop_matching(keys.select("inchikey"), log.read(), "inchikey"), service, log)
 
 
-def _open_keys(keys: DataFrame, log: TryLog) -> DataFrame:
-    """The undecided keys, each with the ``try_no`` of its next request."""
-    progress = log.read().groupBy("inchikey")
-    progress = progress.agg(
-        F.max("try_no").alias("tried"), F.bool_or(F.col("kind") != FAILED).alias("decided")
+def _still_open(keys: DataFrame, tries: DataFrame, service: Service, last_try: int) -> DataFrame:
+    """The keys that ``tries`` leave undecided, with the ``try_no`` and time of the next request."""
+    ended = F.col("requested_at").cast("double") + (F.col("latency_ms") + 1) / 1000
+    progress = tries.groupBy("inchikey").agg(
+        (F.max("try_no") + 1).alias("next_try"),
+        (F.max(ended) + service.pause_seconds).alias("rested_at"),
+        F.bool_or(F.col("kind") != FAILED).alias("decided"),
     )
     return (
-        keys.select("inchikey")
-        .distinct()
-        .join(progress, "inchikey", "left")
+        keys.join(progress, "inchikey", "left")
         .where(~F.col("decided").eqNullSafe(True))
-        .select("inchikey", (F.coalesce("tried", F.lit(0)) + 1).alias("try_no"))
+        .select(
+            "inchikey",
+            F.coalesce("next_try", "try_no").alias("try_no"),
+            F.coalesce("rested_at", "not_before").alias("not_before"),
+        )
+        .where(F.col("try_no") <= last_try)
     )
 
 
-def _waves(keys: DataFrame, keys_per_wave: int | None) -> Iterator[DataFrame]:
-    if keys_per_wave is None:
-        yield keys
-        return
-    keys = materialize(keys, "open-keys")
-    n_waves = math.ceil(keys.count() / keys_per_wave)
+def _waves(keys: DataFrame, keys_per_wave: int | None) -> list[DataFrame]:
+    n_waves = math.ceil(keys.count() / keys_per_wave) if keys_per_wave else 1
     if n_waves <= 1:
-        yield keys
-        return
+        return [keys]
     numbered = keys.withColumn("wave", F.pmod(F.xxhash64("inchikey"), F.lit(n_waves)))
     numbered = materialize(numbered.repartition("wave"), "waves", partition_by=["wave"])
-    for wave in range(n_waves):
-        yield numbered.where(F.col("wave") == wave).drop("wave")
+    return [numbered.where(F.col("wave") == wave).drop("wave") for wave in range(n_waves)]
 
 
-def _send(keys: DataFrame, service: Service, last_try: int) -> DataFrame:
+def _send(keys: DataFrame, service: Service, last_try: int, may_idle: bool) -> DataFrame:
+    if service.context is not None:
+        keys = keys.join(service.context(keys.select("inchikey")), "inchikey", "left")
     client, pause_seconds = service.client, service.pause_seconds
     schema = to_arrow_schema(StructType.fromDDL(TRY_SCHEMA))
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             requests = [Request(**row) for row in batch.to_pylist()]
-            tries = list(ask(requests, client, last_try, pause_seconds))
+            tries = list(ask(requests, client, last_try, pause_seconds, may_idle))
             yield pa.RecordBatch.from_pylist(tries, schema)
 
     url = F.concat(F.lit(service.base_url), "inchikey", F.lit(".json"))
