@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -156,6 +156,16 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _tuples(result.toArrow(), columns or result.columns)
 
 
+def rows_scanned(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
+    """How many rows the scans under a query produce when it runs."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = query()
+        result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(no).metrics() for no in range(scans.size())]
+    return sum(each.apply("numOutputRows").value() for each in metrics)
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Assert that ``result`` has exactly these rows, repeats counted, in any order."""
     _assert_same(rows(result), [tuple(map(_plain, record)) for record in expected])

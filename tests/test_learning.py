@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows, table, write_tables
 from tripleloom.corpus import Corpus
 from tripleloom.graph.publications import publication_topics
-from tripleloom.learning import embeddings, queries, sql, suggestions, superclass
+from tripleloom.learning import embeddings, families, queries, sql, suggestions, superclass
 
 MENTIONS = "publication string, compound string"
 
@@ -104,15 +104,31 @@ def test_embeddings_place_nodes_of_a_community_together(spark):
     assert np.mean(communities[similarity.argmax(axis=1)] == communities) > 0.9
 
 
-def test_compound_vectors_know_the_superclass_that_they_were_not_given(spark, data_dir, duck):
+def test_vectors_place_compounds_whose_classes_were_held_out(spark, data_dir, duck):
     known = {row[0]: row[1] for row in duck.sql(sql.KNOWN_SUPERCLASSES).fetchall() if row[1]}
-    compounds = queries.graph_embeddings(spark, data_dir).where("node_kind = 'compound'")
+    corpus = Corpus(spark, data_dir)
+    edges = embeddings.enriched_edges(
+        corpus.mentions(),
+        corpus.memberships().where(~F.col("compound").rlike("[01]$")),
+        corpus.table("reference_triples"),
+        corpus.table("class_terms"),
+    )
+    compounds = embeddings.embed(edges).where("node_kind = 'compound'")
     found = [row for row in rows(compounds, "node_id", "embedding") if row[0] in known]
     vectors = np.array([row[1] for row in found])
     labels = np.array([known[row[0]] for row in found])
-    nearest = (vectors @ vectors.T - 2 * np.eye(len(found))).argmax(axis=1)
-    commonest = Counter(labels).most_common(1)[0][1] / len(labels)
-    assert np.mean(labels[nearest] == labels) > commonest + 0.3
+    held_out = np.array([row[0][-1] in "01" for row in found])
+    nearest = (vectors[held_out] @ vectors[~held_out].T).argmax(axis=1)
+    commonest = Counter(labels[held_out]).most_common(1)[0][1] / held_out.sum()
+    assert np.mean(labels[~held_out][nearest] == labels[held_out]) > commonest + 0.1
+
+
+def test_every_class_has_a_coordinate(spark):
+    profiles = spark.range(300).selectExpr("sequence(id * 900, id * 900 + 899) AS numbers")
+    vectors = families.class_vectors(profiles.selectExpr("CAST(numbers AS array<string>) classes"))
+    assert {(row.features.size, row.features.numNonzeros()) for row in vectors.take(3)} == {
+        (270_000, 900)
+    }
 
 
 def test_models_of_empty_tables_are_empty(spark, tmp_path):

@@ -88,11 +88,10 @@ def test_spread_join_splits_a_hot_key_between_two_aggregations(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tiled_and_salted_joins_are_plain_joins(skewed):
+def test_tiled_join_is_a_plain_join(skewed):
     left, right = skewed
     expected = rows(left.join(right, "key"))
     assert_rows(joins.tiled_join(left, right, "key", side=7), expected)
-    assert_rows(joins.salted_join(left, right, "key", rows_per_salt=5), expected)
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])

@@ -6,11 +6,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, settings
-from tripleloom.classes.queries import classify_compounds
+from tests.support import AS_IF_LARGE, assert_rows, settings, table
+from tripleloom.classes import graphs
+from tripleloom.classes.queries import classify_compounds, write_class_graphs
 from tripleloom.graph.queries import join_graph_pattern, links_of_interest, match_triple_patterns
+from tripleloom.lookup.fetch import replayed_service
 from tripleloom.lookup.queries import lookup_outcomes
+from tripleloom.operators.joins import repeated_join
 from tripleloom.sources.ntriples import parse_ntriples
 from tripleloom.sources.tables import read_table
 
@@ -50,3 +54,32 @@ def test_a_key_sends_only_its_first_attempts_and_no_bodies(spark, data_dir, plan
 @pytest.mark.parametrize("query", [classify_compounds, join_graph_pattern])
 def test_joins_are_equi_joins_that_force_no_broadcast(spark, data_dir, plan_of, query):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, data_dir)))
+
+
+def test_a_replay_drops_unwanted_keys_first_and_hashes_no_body(spark, data_dir, plan_of):
+    log = read_table(spark, data_dir, "lookup_attempts")
+    plan = plan_of(replayed_service(log).context(table(spark, "inchikey string", [("K",)])))
+    assert not re.search("Exchange .*body", plan)
+    assert re.search(r"(?s)WindowGroupLimit [^\n]*11, Partial.*LeftSemi", plan)
+
+
+def test_a_repeated_join_moves_only_the_values_and_splits_a_hot_node(spark, plan_of):
+    edges = spark.range(90).selectExpr("id AS target", "id % 2 AS node", "45 AS degree")
+    values = table(spark, "node long, degree int, value string", [(1, 45, "odd")])
+    with repeated_join(edges, "node", "degree", edges_per_salt=5) as join:
+        joined = join(values)
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert_rows(joined.select("target", "value"), [(no, "odd") for no in range(1, 90, 2)])
+        assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_each_release_is_written_from_its_own_partition(spark, data_dir, monkeypatch, plan_of):
+    inputs, write_graphs = [], graphs.write_graphs
+
+    def noting(answered: DataFrame, *arguments) -> None:
+        inputs.append(answered)
+        write_graphs(answered, *arguments)
+
+    monkeypatch.setattr(graphs, "write_graphs", noting)
+    write_class_graphs(spark, data_dir)
+    assert re.search(r"PartitionFilters: \[[^]]*release_hash#\d+L = ", plan_of(inputs[0]))

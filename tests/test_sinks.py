@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, iri, lines_in, rows, table
+from tests.support import assert_rows, iri, lines_in, rows, rows_scanned, table
 from tripleloom.functions.terms import TRIPLE, TRIPLE_SCHEMA
+from tripleloom.sinks import rdf
 from tripleloom.sinks.commits import CommitLog, KeyedTable
 from tripleloom.sinks.rdf import write_ntriples, write_turtle
 from tripleloom.sources.ntriples import read_ntriples
@@ -62,14 +63,19 @@ def test_turtle_is_compact_and_every_file_reads_alone(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(UNWRITABLE)
 
 
-def test_only_a_large_subject_is_spread_over_statements(spark, tmp_path):
-    many = [(KEY, LINK, iri(f"compound:CID{no}"), "iri", None, None) for no in range(200)]
-    folders = f"{tmp_path}/out", f"{tmp_path}/quarantine"
-    many += [("small", *triple[1:]) for triple in many[:50]]
-    triples = table(spark, TRIPLE_SCHEMA, many)
-    statements = write_turtle(triples, *folders, NAMESPACES, statement_rows=50)
-    assert_rows(statements.groupBy("s").count(), [(KEY, 4), ("small", 1)])
-    assert_rows(read_turtle(spark, [folders[0]]).triples.select(*TRIPLE), many)
+def test_a_subject_has_one_statement_however_many_rows_it_has(spark, tmp_path):
+    triples = spark.range(5_000_001).selectExpr(
+        "'s'", "'p'", "string(id % 4)", "'iri'", "string(NULL)", "string(NULL)"
+    )
+    statements = write_turtle(triples.toDF(*TRIPLE), f"{tmp_path}/out", f"{tmp_path}/bad", {})
+    assert_rows(statements, [("s", "<s> <p> <0> , <1> , <2> , <3> .")])
+
+
+def test_an_oversized_statement_is_refused_before_anything_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rdf, "MAX_STATEMENT_BYTES", 40_000)
+    with pytest.raises(ValueError, match="s5 has too much"):
+        write_turtle(table(spark, TRIPLE_SCHEMA, WRITABLE), f"{tmp_path}/out", f"{tmp_path}/q", {})
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_commit_that_raises_stays_invisible(spark, tmp_path):
@@ -101,3 +107,22 @@ def test_keyed_table_merges_deletes_and_compacts(spark, tmp_path):
     open_table().merge(changes(("b", 4, False), ("d", None, True)))
     assert_rows(open_table().read(), [("a", 2), ("b", 4), ("c", 1)])
     assert_rows(open_table().read(matching=changes(("b",), ("d",)).select("key")), [("b", 4)])
+
+
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], compact_after=3)
+    stored.merge(spark.range(0, 2_000_000, 1, 2).withColumn("value", F.lit(0)))
+    (large,) = tmp_path.glob("*-changes-*")
+    for value in range(1, 10):
+        stored.merge(spark.range(7, 8, 1, 1).withColumn("value", F.lit(value)))
+
+    assert_rows(stored.read(matching=spark.range(7, 9)), [(7, 9), (8, 0)])
+    assert rows_scanned(spark, lambda: stored.read(matching=spark.range(7, 8))) < 100_000
+    assert large.exists()
+    assert len(list(tmp_path.glob("0*"))) == len(list(tmp_path.glob("commits/0*"))) == 5
+
+
+def test_commits_of_an_earlier_run_never_expire(spark, tmp_path):
+    for no in range(4):
+        KeyedTable(spark, str(tmp_path), "id long", ["id"], compact_after=1).merge(spark.range(no))
+    assert len(list(tmp_path.glob("*-changes-*"))) == 4

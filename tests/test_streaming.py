@@ -197,3 +197,25 @@ def test_copies_of_a_row_do_not_all_reach_its_state(spark, tmp_path, deliver):
     metrics = [operator.customMetrics for operator in query.recentProgress[0].stateOperators]
     assert [each["numDroppedDuplicateRows"] for each in metrics[1:]] == [0]
     assert_rows(job.read().select("n_attempts"), [(2,)] * 4)
+
+
+def test_a_session_spans_midnights_and_a_batch_touches_only_its_days(spark, deliver, run):
+    unbroken = [attempt(no, "hot", 60 * no) for no in range(1, 3 * DAY // 60)]
+    edges = [attempt(-1, "hot", 4 * DAY - 60), attempt(-2, "hot", 4 * DAY)]
+    run(RetrySessions, deliver("lookup_attempts", *unbroken, *edges))
+    job = run(RetrySessions, deliver("lookup_attempts", attempt(0, "hot", 0)))
+    assert_rows(
+        job.read().select("started_at", "ended_at", "n_attempts"),
+        [(at(0), at(3 * DAY - 60), 4320), (at(4 * DAY - 60), at(4 * DAY), 2)],
+    )
+    (second_commit,) = Path(job.folder).glob("table/00000001-*")
+    assert_rows(spark.read.parquet(str(second_commit)).select("n_attempts"), [(1440,)] * 2)
+
+
+def test_class_state_does_not_grow_with_the_compounds_of_a_key(spark, tmp_path, deliver):
+    links = spark.range(3000).selectExpr("string(id) AS cid", "'K' AS inchikey")
+    job = ClassTriplePublisher(spark, f"{tmp_path}/job")
+    query = job.start(deliver("lookup_attempts", attempt(1, "K", 0, 200, answer("A", "B"))), links)
+    query.awaitTermination()
+    assert [operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators] == [2]
+    assert job.read().count() == 6000

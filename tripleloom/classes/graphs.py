@@ -102,11 +102,15 @@ def publish_releases(
     spark = mentions.sparkSession
     mentioned = materialize(mentions.select("release_name", "compound").distinct(), "mentioned")
     pairs = spread_join(links, mentioned, "compound").select("release_name", "cid", "inchikey")
-    answered = materialize(spread_join(pairs.distinct(), answers, "inchikey"), "answered-pairs")
+    answered = spread_join(pairs.distinct(), answers, "inchikey")
+    # Any release name is allowed, so its hash names the partition that its two writes read.
+    by_release = answered.withColumn("release_hash", F.xxhash64("release_name"))
+    by_release = materialize(by_release, "answered-pairs", partition_by=["release_hash"])
 
     def publish(release: str) -> DataFrame:
         target = f"{folder}/{folder_name(release)}"
-        write_graphs(answered.where(F.col("release_name") == release), target, vocabulary)
+        own = by_release.where(F.col("release_hash") == F.xxhash64(F.lit(release)))
+        write_graphs(own.where(F.col("release_name") == release), target, vocabulary)
         return graph_lines(spark, target).select(F.lit(release).alias("release_name"), "*")
 
     releases = [row.release_name for row in mentioned.select("release_name").distinct().collect()]

@@ -60,7 +60,7 @@ def rollup(memberships: DataFrame, mention_pairs: DataFrame, terms: DataFrame) -
     )
     covered = spread_join(mention_pairs, own, "compound").select("publication", "class_id")
     publications = (
-        _lifted(materialize(covered, "covered-classes"), hierarchy, "publication")
+        _lifted(materialize(covered.distinct(), "covered-classes"), hierarchy, "publication")
         .groupBy("class_id")
         .agg(F.count_distinct("publication").alias("n_publications"))
     )

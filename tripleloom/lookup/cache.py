@@ -13,7 +13,7 @@ from tripleloom.workspace import materialize, scratch_tables
 
 CACHE_SCHEMA = (
     "inchikey string, attempt_id bigint, requested_at timestamp, kind string, "
-    "direct_parent string, alternative_parents array<string>"
+    "direct_parent string, alternative_parents array<string>, error_text string"
 )
 
 
@@ -25,11 +25,15 @@ class AnswerCache:
 
     def read(self) -> DataFrame:
         """The cache after the last complete merge."""
-        return self._table.read()
+        return self._table.read().drop("error_text")
+
+    def replies_for(self, keys: DataFrame) -> DataFrame:
+        """The cached replies, with their ``error_text``, for a stored table of keys."""
+        return self._table.read(matching=keys)
 
     def merge(self, log: DataFrame) -> None:
         """Take in a batch of log rows, writing only the replies newer than the cached ones."""
-        definite = interpret(log, *PARENTS).where(F.col("kind") != FAILED)
+        definite = interpret(log, *PARENTS, "error_text").where(F.col("kind") != FAILED)
         newest_first = [F.desc(name) for name in ATTEMPT_ORDER]
         latest = top_k(definite, ["inchikey"], newest_first, 1, "recency")
         with scratch_tables(log.sparkSession):
@@ -37,6 +41,6 @@ class AnswerCache:
 
     def _newer_than_cached(self, latest: DataFrame) -> DataFrame:
         position = F.struct(*ATTEMPT_ORDER)
-        cached = self._table.read(matching=latest.select("inchikey"))
+        cached = self.replies_for(latest)
         both = latest.join(cached.select("inchikey", position.alias("cached")), "inchikey", "left")
         return both.where(F.col("cached").isNull() | (position > F.col("cached")))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.operators.joins import spread_join
+from tripleloom.operators.joins import repeated_join, spread_join
 from tripleloom.workspace import LoopState, materialize, run_together
 
 # How many trips from members to groups and back are computed between two stored results.
@@ -56,21 +56,26 @@ def personalized_pagerank(
     if steps % 2:
         raise ValueError("the number of steps must be even")
 
-    def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
+    def shares(sent: DataFrame, source: str, target: str) -> DataFrame:
         share = damping * F.col("score") / F.col(f"{source}_degree")
-        return spread_join(graph.edges, scores, source).select(target, share.alias("score"))
-
-    def summed(shares: DataFrame, side: str) -> DataFrame:
-        return shares.groupBy(side).agg(F.sum("score").alias("score"))
-
-    restart = base.select("member", ((1 - damping) * F.col("score")).alias("score"))
-    state, scores = LoopState("pagerank"), base
-    for trip in range(1, steps // 2 + 1):
-        at_groups = summed(spread(scores, "member", "group"), "group")
-        scores = summed(spread(at_groups, "group", "member").union(restart), "member")
-        if trip % _TRIPS_PER_SAVE == 0:
-            scores = state.save(scores)
-    return scores
+        return sent.select(target, f"{target}_degree", share.alias("score"))
+
+    def summed(received: DataFrame) -> DataFrame:
+        return received.groupBy(received.columns[:2]).agg(F.sum("score").alias("score"))
+
+    scores = graph.members.select("member", "member_degree").join(base["member", "score"], "member")
+    state, scores = LoopState("pagerank"), materialize(scores, "base")
+    restart = scores.withColumn("score", (1 - damping) * F.col("score"))
+    with (
+        repeated_join(graph.edges, "member", "member_degree") as from_members,
+        repeated_join(graph.edges, "group", "group_degree") as from_groups,
+    ):
+        for trips_left in reversed(range(steps // 2)):
+            at_groups = summed(shares(from_members(scores), "member", "group"))
+            scores = summed(shares(from_groups(at_groups), "group", "member").union(restart))
+            if trips_left % _TRIPS_PER_SAVE == 0:
+                scores = state.save(scores)
+    return scores.select("member", "score")
 
 
 def count_reached(sets: DataFrame, edges: DataFrame, name: str) -> DataFrame:

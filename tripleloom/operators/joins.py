@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.workspace import materialize
-
 TILE_SIDE = 256
 SALT_ROWS = 10_000
-_MAX_SALTED_KEYS = 10_000
 
 
 def spread_join(
@@ -49,28 +46,31 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame
     return spread_join(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
-def salted_join(
-    stream: DataFrame, static: DataFrame, key: str, rows_per_salt: int = SALT_ROWS
-) -> DataFrame:
-    """An inner join with a stored table that has hot keys, where adaptive execution is off.
+@contextmanager
+def repeated_join(
+    edges: DataFrame, node: str, degree: str, edges_per_salt: int = SALT_ROWS
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins node values to stored ``edges``, for loops that do so many times.
 
-    That is the case in stateful streams. The stored rows of each hot key are dealt out over several
-    salts, and the stream's rows of that key are copied to each. Salts grow with the table, so that
-    the broadcast list of hot keys stays below `_MAX_SALTED_KEYS`.
+    The edges are partitioned, sorted and cached once, so each join moves only the values. Both
+    sides carry the node's ``degree``. By that, a hot node's edges are dealt out over several salts
+    and its value is copied to each. A lost part of the cache is rebuilt from the stored edges.
     """
-    rows_per_salt = max(rows_per_salt, math.ceil(static.count() / _MAX_SALTED_KEYS))
-    salts = static.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-    hot_keys = F.broadcast(materialize(salts.where(F.col("_n_salts") > 1), "hot-keys"))
-    if hot_keys.isEmpty():
-        return stream.join(static, key)
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = static.join(hot_keys, key, "left").select(
-        *static.columns, F.pmod(F.xxhash64(*static.columns), n_salts).alias("_salt")
-    )
-    copied = stream.join(hot_keys, key, "left").select(
-        *stream.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
-    return copied.join(dealt, [key, "_salt"]).drop("_salt")
+    keys, n_salts = [node, "_salt"], F.ceil(F.col(degree) / edges_per_salt)
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = edges.withColumn("_salt", F.pmod(F.xxhash64(*edges.columns), n_salts)).drop(degree)
+    resident = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(values: DataFrame) -> DataFrame:
+        copied = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return resident.join(copied.hint("merge"), keys).drop("_salt")
+
+    try:
+        # The planner relies on a cache's partitioning only once it is filled.
+        resident.count()
+        yield join
+    finally:
+        resident.unpersist()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, side: int = TILE_SIDE) -> DataFrame:

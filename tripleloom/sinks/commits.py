@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom import files
 from tripleloom.operators.joins import keep_matching
-from tripleloom.workspace import empty_table, read_parquet
+from tripleloom.workspace import empty_table, read_parquet, working_folder
+
+_BUCKETS = 1024
+# The label of a commit that stands for all versions from the one after this word up to its own.
+_SINCE = "since"
 
 
 class Commit(NamedTuple):
@@ -27,12 +32,13 @@ class CommitLog:
     """The finished writes under a folder, for one writer at a time.
 
     Each write goes to a folder of its own, and an empty marker file is created after it. A write
-    that stops midway has no marker, so readers never see it. Nothing is replaced or removed.
+    that stops midway has no marker, so readers never see it. Nothing is replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._made: set[Commit] = set()
 
     def newest_first(self) -> Iterator[Commit]:
         """The finished writes, going back only as far as they are asked for."""
@@ -53,15 +59,30 @@ class CommitLog:
         """Yield a new commit to write to, and mark it finished unless the block raises."""
         version = self.next_version() if version is None else version
         name = f"{version:08d}-{label}-{uuid.uuid4().hex}"
-        yield Commit(version, label, f"{self._folder}/{name}")
-        files.write_document(self._spark, f"{self._folder}/commits/{name}", "")
+        commit = Commit(version, label, f"{self._folder}/{name}")
+        yield commit
+        files.write_document(self._spark, self._marker(commit), "")
+        self._made.add(commit)
+
+    def expire(self, kept: Iterable[Commit]) -> None:
+        """Remove the commits that this object made, other than ``kept``. Earlier runs' stay."""
+        for commit in self._made.difference(kept):
+            for path in (self._marker(commit), commit.folder):
+                file_system, location = files.locate(self._spark, path)
+                file_system.delete(location, True)
+            self._made.remove(commit)
+
+    def _marker(self, commit: Commit) -> str:
+        return f"{self._folder}/commits/{posixpath.basename(commit.folder)}"
 
 
 class KeyedTable:
-    """A table with one row for each key, to which a merge adds only the rows that change.
+    """A table with one row for each key, in which a batch costs about what it touches.
 
-    Reading keeps each key's latest change. After ``compact_after`` merges the current rows are
-    written as a snapshot, which bounds what a read has to go through.
+    A merge adds only the rows that change, and reading keeps each key's latest change. Files are
+    sorted by a hash bucket of the columns ``found_by``, by default the keys, so that a lookup skips
+    the pages of all other buckets. Beyond ``compact_after`` commits, the newest are combined into
+    one. A large old commit takes part only once as much has been added after it.
     """
 
     def __init__(
@@ -70,13 +91,15 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        found_by: Sequence[str] | None = None,
         compact_after: int = 16,
     ):
         self._spark = spark
         self._log = CommitLog(spark, folder)
-        self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
+        self._stored_schema = f"{schema}, _bucket int, _version bigint, _deleted boolean"
         self._types = empty_table(spark, schema).dtypes
         self._keys = list(keys)
+        self._found_by = list(found_by or keys)
         self._compact_after = compact_after
 
     def has_version(self, version: int) -> bool:
@@ -84,14 +107,19 @@ class KeyedTable:
         return version < self._log.next_version()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or those whose ``found_by`` columns occur in ``matching``.
+
+        That is read twice and should be a stored table.
+        """
         commits = self._live_commits()
-        rows = read_parquet(self._spark, self._stored_schema, *[each.folder for each in commits])
-        if matching is not None:
-            rows = keep_matching(rows, matching, *matching.columns)
+        rows = self._stored(commits)
+        if matching is not None and commits:
+            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+            if len(buckets) < _BUCKETS:
+                rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            rows = keep_matching(rows, matching, *self._found_by)
         if len(commits) > 1:
-            latest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
+            rows = self._latest(rows)
         return rows.where(~F.col("_deleted")).select(*[name for name, _ in self._types])
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
@@ -102,25 +130,59 @@ class KeyedTable:
         """
         if version is not None and self.has_version(version):
             return
-        version = self._write("changes", changes, version)
-        if len(self._live_commits()) > self._compact_after:
-            self._write("snapshot", self.read(), version)
-
-    def _write(self, label: str, rows: DataFrame, version: int | None) -> int:
-        deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
-        with self._log.commit(label, version) as commit:
-            rows.select(
+        deleted = F.col("_deleted") if "_deleted" in changes.columns else F.lit(False)
+        with self._log.commit("changes", version) as commit:
+            changes.select(
                 *[F.col(name).cast(data_type) for name, data_type in self._types],
+                self._bucket().alias("_bucket"),
                 F.lit(commit.version).cast("bigint").alias("_version"),
                 deleted.alias("_deleted"),
-            ).write.parquet(commit.folder)
-        return commit.version
+            ).sortWithinPartitions("_bucket").write.parquet(commit.folder)
+        if len(live := self._live_commits()) > self._compact_after:
+            self._compact(live)
+
+    def _compact(self, live: list[Commit]) -> None:
+        """Combine the newest commits. They stay until the next time, for readers that have them."""
+        sizes = [files.size_of(self._spark, commit.folder) for commit in live]
+        count = 2
+        while count < len(live) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        rows = self._latest(self._stored(live[:count]))
+        since = live[count].version + 1 if count < len(live) else 0
+        if since == 0:
+            rows = rows.where(~F.col("_deleted"))
+        with self._log.commit(f"{_SINCE}{since}", live[0].version) as commit:
+            rows.repartition("_bucket").sortWithinPartitions("_bucket").write.parquet(commit.folder)
+        self._log.expire(kept=[*live, commit])
+
+    def _bucket(self) -> Column:
+        types = dict(self._types)
+        hashed = F.xxhash64(*[F.col(name).cast(types[name]) for name in self._found_by])
+        return F.pmod(hashed, F.lit(_BUCKETS)).cast("int")
+
+    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
+        return read_parquet(self._spark, self._stored_schema, *[each.folder for each in commits])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _live_commits(self) -> list[Commit]:
-        """The last snapshot, if any, and the changes since."""
-        live = []
+        """The commits that no later one stands for, newest first."""
+        live, covered_from = [], None
         for commit in self._log.newest_first():
-            live.append(commit)
-            if commit.label == "snapshot":
+            if covered_from is None or commit.version < covered_from:
+                live.append(commit)
+                _, is_combined, since = commit.label.partition(_SINCE)
+                covered_from = int(since) if is_combined else commit.version
+            if covered_from == 0:
                 break
         return live
+
+
+def stored_index(rows: DataFrame, *found_by: str) -> KeyedTable:
+    """Distinct ``rows`` as a working table that batches can look up by these columns."""
+    spark, schema = rows.sparkSession, ", ".join(map(" ".join, rows.dtypes))
+    index = KeyedTable(spark, working_folder(spark, "index"), schema, rows.columns, found_by)
+    index.merge(rows)
+    return index

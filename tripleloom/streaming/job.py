@@ -45,14 +45,18 @@ class StreamJob:
 
 
 class TableJob(StreamJob):
-    """A job that keeps a table of `SCHEMA` up to date, with one row for each of its `KEYS`."""
+    """A job that keeps a table of `SCHEMA` up to date, with one row for each of its `KEYS`.
+
+    Batches look stored rows up by the columns `FOUND_BY`, or else by the keys.
+    """
 
     SCHEMA: str
     KEYS: Sequence[str]
+    FOUND_BY: Sequence[str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEYS)
+        self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEYS, self.FOUND_BY)
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""

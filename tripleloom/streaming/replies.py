@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripleloom.classes.graphs import parent_classes, typing_triples
+from tripleloom.classes.graphs import parent_classes
+from tripleloom.functions.identifiers import class_iri, mint_iri
 from tripleloom.functions.replies import FAILED, KINDS
 from tripleloom.functions.times import MICROS_PER_SECOND, period_no
 from tripleloom.lookup import attempts
 from tripleloom.lookup.attempts import ATTEMPT_ORDER, PARENTS
-from tripleloom.operators.joins import salted_join
-from tripleloom.streaming.job import StreamJob, TableJob
+from tripleloom.operators.joins import spread_join, tiled_join
+from tripleloom.sinks.commits import KeyedTable, stored_index
+from tripleloom.streaming.job import TableJob
 from tripleloom.streaming.repeats import first_arrivals
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
-from tripleloom.workspace import materialize, read_parquet
+from tripleloom.workspace import materialize
 
 _THROTTLED = 429
+_DAY_SECONDS = 86_400
 
 
 class OutcomeTracker(TableJob):
@@ -90,15 +97,17 @@ class RetrySessions(TableJob):
     """Keeps each key's visits: runs of attempts that are at most `GAP_SECONDS` apart.
 
     Attempts within one period of that length always share a session, so they are aggregated first.
-    However often a key is asked, it then has at most one new and one stored row for each period.
+    Sessions are stored day by day, so a batch reads and sorts only the days that it touches, each
+    on its own. Reading joins the few parts that meet at midnight.
     """
 
     GAP_SECONDS = 60
     SCHEMA = (
-        "inchikey string, started_at timestamp, n_attempts bigint, n_failed bigint, "
+        "inchikey string, day bigint, started_at timestamp, n_attempts bigint, n_failed bigint, "
         "last struct<requested_at: timestamp, attempt_id: bigint, kind: string>"
     )
-    KEYS = ("inchikey", "started_at")
+    FOUND_BY = ("inchikey", "day")
+    KEYS = (*FOUND_BY, "started_at")
 
     def start(self, log: DataFrame) -> StreamingQuery:
         """Follow a stream of log rows."""
@@ -107,19 +116,23 @@ class RetrySessions(TableJob):
 
     def read(self) -> DataFrame:
         """Each session with its first and last request time, counts and last kind of reply."""
+        stored, gap = super().read(), F.lit(timedelta(seconds=self.GAP_SECONDS))
+        earliest, latest = F.col("started_at") - gap, F.col("last.requested_at") + gap
+        at_midnight = period_no(earliest, _DAY_SECONDS) < period_no(latest, _DAY_SECONDS)
+        united = self._sessions(stored.where(at_midnight), ["inchikey"]).where("is_first")
         return (
-            super()
-            .read()
+            stored.where(~at_midnight)
+            .union(united.select(stored.columns))
             .withColumns({"ended_at": F.col("last.requested_at"), "last_kind": F.col("last.kind")})
-            .select(*self.KEYS, "ended_at", "n_attempts", "n_failed", "last_kind")
+            .select("inchikey", "started_at", "ended_at", "n_attempts", "n_failed", "last_kind")
         )
 
     def _regroup(self, batch: DataFrame, _: int) -> DataFrame:
         """The sessions that the batch starts or grows, and removals of those that it absorbs."""
+        day = period_no(F.col("requested_at"), _DAY_SECONDS)
+        period = period_no(F.col("requested_at"), self.GAP_SECONDS)
         pieces = materialize(
-            batch.groupBy(
-                "inchikey", period_no(F.col("requested_at"), self.GAP_SECONDS).alias("period")
-            )
+            batch.groupBy("inchikey", day.alias("day"), period.alias("period"))
             .agg(
                 F.min("requested_at").alias("started_at"),
                 F.count("*").alias("n_attempts"),
@@ -129,54 +142,72 @@ class RetrySessions(TableJob):
             .drop("period"),
             "session-pieces",
         )
-        stored = self.table.read(matching=pieces.select("inchikey"))
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            pieces.withColumn("is_new", F.lit(True))
+        stored = self.table.read(matching=pieces).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(pieces.withColumn("is_new", F.lit(True)))
+        is_first, is_new = F.col("is_first"), F.col("is_new")
+        changed = F.bool_or(is_new).over(Window.partitionBy(*self.FOUND_BY, "session_no"))
+        return (
+            self._sessions(both, self.FOUND_BY, "is_new")
+            .withColumns({"changed": changed, "_deleted": ~is_first})
+            .where(F.col("changed") & (is_first | ~is_new))
         )
 
-        in_order = Window.partitionBy("inchikey").orderBy("started_at", "is_new")
+    def _sessions(self, parts: DataFrame, by: Sequence[str], *tie_breakers: str) -> DataFrame:
+        """Give each part its ``session_no``, that session's figures, and if it ``is_first``."""
+        in_order = Window.partitionBy(*by).orderBy("started_at", *tie_breakers)
         ended_before = F.max("last.requested_at").over(
             in_order.rowsBetween(Window.unboundedPreceding, -1)
         )
         gap = F.unix_micros("started_at") - F.unix_micros(ended_before)
-        session = Window.partitionBy("inchikey", "session_no")
-        is_first, is_new = F.col("is_first"), F.col("is_new")
+        is_first = gap.isNull() | (gap > self.GAP_SECONDS * MICROS_PER_SECOND)
+        session = Window.partitionBy(*by, "session_no")
         return (
-            both.withColumn("is_first", gap.isNull() | (gap > self.GAP_SECONDS * MICROS_PER_SECOND))
-            .withColumn("session_no", F.count_if(is_first).over(in_order))
+            parts.withColumn("is_first", is_first)
+            .withColumn("session_no", F.count_if("is_first").over(in_order))
             .withColumns(
                 {
                     "n_attempts": F.sum("n_attempts").over(session),
                     "n_failed": F.sum("n_failed").over(session),
                     "last": F.max("last").over(session),
-                    "changed": F.bool_or(is_new).over(session),
-                    "_deleted": ~is_first,
                 }
             )
-            .where(F.col("changed") & (is_first | ~is_new))
         )
 
 
-class ClassTriplePublisher(StreamJob):
-    """Appends each class triple to its graph once, as soon as a successful reply gives it."""
+class ClassTriplePublisher(TableJob):
+    """Appends each class triple to its graph once, as soon as a successful reply gives it.
 
-    _SCHEMA = "s string, p string, o string, graph_name string"
+    The stream's state holds each key's classes, not the triples that they give its compounds. Only
+    a compound with several keys can get a triple twice, so only those are looked up in the table.
+    """
+
+    SCHEMA = "graph_name string, s string, p string, o string"
+    KEYS = ("graph_name", "s", "o")
+    FOUND_BY = ("s",)
 
     def start(
         self, log: DataFrame, links: DataFrame, vocabulary: Vocabulary = VOCABULARY
     ) -> StreamingQuery:
-        """Follow a stream of log rows; ``links`` is a static table of ``cid`` and ``inchikey``.
-
-        Repeat visits are dropped before the join, so they are not multiplied by a key's compounds.
-        """
-        classes = parent_classes(attempts.interpret(log, *PARENTS))
-        new_classes = first_arrivals(classes.select("inchikey", "graph_name", "class_id"))
-        pairs = materialize(links.select("inchikey", "cid").distinct(), "links")
-        triples = typing_triples(salted_join(new_classes, pairs, "inchikey"), vocabulary)
-        writer = triples.dropDuplicates().writeStream.format("parquet").partitionBy("graph_name")
-        return self._start(writer.option("path", f"{self.folder}/table"))
-
-    def read(self) -> DataFrame:
-        """The ``graph_name``, ``s``, ``p`` and ``o`` published so far."""
-        stored = read_parquet(self.spark, self._SCHEMA, f"{self.folder}/table")
-        return stored.select("graph_name", "s", "p", "o")
+        """Follow a stream of log rows; ``links`` is a static table of ``cid`` and ``inchikey``."""
+        classes = parent_classes(attempts.interpret(log, *PARENTS)).select(
+            "inchikey", "graph_name", class_iri(F.col("class_id"), vocabulary).alias("o")
+        )
+        compound = mint_iri(vocabulary.compound, F.col("cid"))
+        pairs = links.select("inchikey", compound.alias("s")).distinct()
+        n_keys = pairs.groupBy("s").agg(F.count("*").alias("n_keys"))
+        compounds = stored_index(spread_join(pairs, n_keys, "s"), "inchikey")
+        new_triples = partial(self._new_triples, compounds, vocabulary.iri("rdf:type"))
+        return self._merge_batches(first_arrivals(classes), new_triples)
+
+    def _new_triples(self, compounds: KeyedTable, p: str, batch: DataFrame, _: int) -> DataFrame:
+        classes = materialize(batch, "new-classes")
+        touched = materialize(compounds.read(matching=classes), "touched-compounds")
+        sole, shared = touched.where("n_keys = 1"), touched.where("n_keys > 1")
+        unpublished = (
+            spread_join(shared, classes, "inchikey")
+            .select(*self.KEYS)
+            .distinct()
+            .join(self.table.read(matching=shared), list(self.KEYS), "left_anti")
+        )
+        new = tiled_join(sole, classes, "inchikey").select(*self.KEYS).union(unpublished)
+        return new.withColumn("p", F.lit(p))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +13,14 @@ from tripleloom.functions.replies import OK
 from tripleloom.functions.times import MICROS_PER_SECOND
 from tripleloom.graph.relations import mentions
 from tripleloom.lookup.attempts import interpret
-from tripleloom.operators.joins import keep_matching, spread_join
+from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import scan
-from tripleloom.sinks.commits import KeyedTable
+from tripleloom.sinks.commits import KeyedTable, stored_index
 from tripleloom.streaming.job import TableJob
 from tripleloom.workspace import materialize, run_together
 
+_ANSWER = ("inchikey", "answered_at")
+
 
 class TimeToAnswer(TableJob):
     """Keeps, for each release and compound, its first harvest and the first answer after it.
@@ -31,6 +33,12 @@ class TimeToAnswer(TableJob):
     HORIZON = timedelta(days=28)
     SCHEMA = "release_name string, compound string, first_seen timestamp, answered_at timestamp"
     KEYS = ("release_name", "compound")
+    FOUND_BY = ("compound",)
+
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+        super().__init__(spark, folder, interval)
+        schema = "inchikey string, answered_at timestamp"
+        self._answers = KeyedTable(spark, f"{folder}/answers", schema, _ANSWER, ["inchikey"])
 
     def start(self, mention_triples: DataFrame, log: DataFrame, links: DataFrame) -> StreamingQuery:
         """Follow streams of mention triples and log rows; ``links`` is a static table."""
@@ -43,32 +51,34 @@ class TimeToAnswer(TableJob):
             allowMissingColumns=True,
         )
         links = materialize(links.select("compound", "inchikey").distinct(), "links")
-        return self._merge_batches(events, partial(self._recompute, links))
+        by_either_end = [partial(stored_index, links, name) for name in links.columns]
+        indexes = run_together(self.spark, *by_either_end)
+        return self._merge_batches(events, partial(self._recompute, *indexes))
 
     def read(self) -> DataFrame:
         """The table so far, with the ``wait_seconds`` from harvest to answer, rounded down."""
         waited = F.unix_micros("answered_at") - F.unix_micros("first_seen")
         return super().read().withColumn("wait_seconds", F.floor(waited / MICROS_PER_SECOND))
 
-    def _recompute(self, links: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        answer_columns = ("inchikey", "answered_at")
+    def _recompute(
+        self, by_compound: KeyedTable, by_key: KeyedTable, batch: DataFrame, batch_id: int
+    ) -> DataFrame:
         first_seen = F.min("first_seen").alias("first_seen")
-        events = materialize(batch.groupBy(*self.KEYS, *answer_columns).agg(first_seen), "events")
+        events = materialize(batch.groupBy(*self.KEYS, *_ANSWER).agg(first_seen), "events")
         harvests = events.select(*self.KEYS, "first_seen").dropna()
-        new_answers = events.select(*answer_columns).dropna()
-
-        answered = keep_matching(links, new_answers, "inchikey")
-        touched = answered.select("compound").union(harvests.select("compound"))
-        stored = self.table.read(matching=touched).drop("answered_at")
-        earliest = stored.union(harvests).groupBy(*self.KEYS).agg(first_seen)
-        answer_schema = "inchikey string, answered_at timestamp"
-        answers = KeyedTable(self.spark, f"{self.folder}/answers", answer_schema, answer_columns)
-        waiting, _ = run_together(
-            self.spark,
-            lambda: materialize(spread_join(earliest, links, "compound", "left"), "waiting"),
-            lambda: answers.merge(new_answers, batch_id),
-        )
-        return self._first_answers(waiting, answers.read(matching=waiting.select("inchikey")))
+        new_answers = events.select(*_ANSWER).dropna()
+
+        def find_waiting() -> DataFrame:
+            answered = by_key.read(matching=new_answers).select("compound")
+            touched = materialize(answered.union(harvests.select("compound")), "touched")
+            stored = self.table.read(matching=touched).select(harvests.columns)
+            earliest = stored.union(harvests).groupBy(*self.KEYS).agg(first_seen)
+            keys = by_compound.read(matching=touched)
+            return materialize(spread_join(earliest, keys, "compound", "left"), "waiting")
+
+        store_answers = partial(self._answers.merge, new_answers, batch_id)
+        waiting, _ = run_together(self.spark, find_waiting, store_answers)
+        return self._first_answers(waiting, self._answers.read(matching=waiting))
 
     def _first_answers(self, waiting: DataFrame, answers: DataFrame) -> DataFrame:
         """An as-of join: walk each key's timeline backwards and carry its next answer along."""
