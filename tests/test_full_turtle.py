@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, iri, line_table, rows, table
+from tests.plain_turtle import Document
+from tests.support import assert_rows, iri, line_rows, line_table, rows, table, write_tables
 from tripleloom.functions import iris
 from tripleloom.functions.terms import TRIPLE
-from tripleloom.sources import queries, sql
+from tripleloom.sources import queries
 from tripleloom.sources.full_turtle import parse_full_turtle
 
 FIRST, REST, NIL = (iri(f"rdf:{name}") for name in ("first", "rest", "nil"))
@@ -119,5 +123,53 @@ def test_iris_resolve_as_the_standard_says(spark):
     assert_rows(resolved, RESOLVED.items())
 
 
-def test_dumps_read_as_with_the_line_oriented_grammar(spark, data_dir, duck):
-    assert assert_matches_sql(queries.scan_full_turtle(spark, data_dir), duck, sql.TURTLE_TRIPLES)
+def assert_read_like_plain_turtle(spark, texts: dict[str, str]) -> None:
+    """Compare all triples, but not the labels of blank nodes, and count the broken statements."""
+
+    def unlabelled(path: str, s: str, p: str, o: str, kind: str, *rest) -> tuple:
+        return path, "_" if s.startswith("_:") else s, p, "_" if kind == "bnode" else o, kind, *rest
+
+    parsed = parse_full_turtle(line_table(spark, texts), blocks=5)
+    plain = {path: Document(path, text) for path, text in texts.items()}
+    expected = Counter(unlabelled(path, *each) for path in plain for each in plain[path].triples)
+    assert Counter(unlabelled(*row) for row in rows(parsed.triples)) == expected
+    assert Counter(path for (path,) in rows(parsed.broken, "file_path")) == Counter(
+        {path: document.n_broken for path, document in plain.items()}
+    )
+
+
+def test_line_breaks_between_tokens_change_nothing_and_faults_stay_local(spark):
+    tokens = [
+        *"PREFIX e: <http://e/> base <http://b/c/> @prefix : <d/> . @base <../f/> .".split(),
+        *"""e:s e:p "x" ^^ e:t , 'y' @en-GB , "z" ^^ <t> ; a [ :q ( 1 "w" @fr 2.5 ) ] .""".split(),
+        *["<s>", ":p", '"""two\nlines ."""', "^^", ":", ",", "'''a\n'''", "@de", "."],
+        *"PrEfIx e: <http://other/> _:b e:it\\'s true , -1e3 , [ ] .".split(),
+    ]
+    faults = ['"', "'", "<", "<a b. c>", '"""', "^^", "@en", "PREFIX", "BASE <x:/>", ".", ";", "]"]
+    faults += ["(", "\\", '"\\uD800"', '"a\rb"', "word", ", <x:>", "\x0c", "u:v"]
+    pick = random.Random(7)
+    texts = {"/one": " ".join(tokens), "/each": "\n".join(tokens)}
+    for no in range(150):
+        changed = list(tokens)
+        for _ in range(no % 3):
+            at = pick.randrange(len(changed))
+            changed[at : at + pick.randrange(2)] = pick.sample(faults, pick.randrange(2))
+        gaps = pick.choices([" ", "\t", "\n", "\r\n", ' # """ .\n\n'], k=len(changed))
+        texts[f"/{no}"] = "".join(token + gap for token, gap in zip(changed, gaps))
+    assert Document("/", texts["/each"]).triples == Document("/", texts["/one"]).triples
+    assert Document("/", texts["/each"]).n_broken == 0
+    assert_read_like_plain_turtle(spark, texts)
+
+
+def test_the_sample_dumps_and_inbox_are_read_exactly(spark, duck):
+    texts = duck.sql("""
+        SELECT file_path, string_agg(line_text, chr(10) ORDER BY line_no)
+        FROM (FROM inbox_lines UNION ALL FROM turtle_lines) GROUP BY 1
+    """)
+    assert_read_like_plain_turtle(spark, dict(texts.fetchall()))
+
+
+def test_the_scan_quarantines_what_it_cannot_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, turtle_lines=line_rows({"/a": "<s> <p> 1 .\n<s> <p> ."}))
+    assert queries.scan_full_turtle(spark, data_dir, f"{tmp_path}/out").count() == 1
+    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "first_line") == [(2,)]

@@ -2,8 +2,7 @@
 
 Beyond `tripleloom.sources.turtle` it reads nested blank nodes, collections, all four kinds of
 strings, bare numbers and booleans, relative IRIs, both styles of directive, comments anywhere and
-several statements on a line. It is also several times slower. A ``PREFIX`` or ``BASE`` directive
-without ``@`` must stand on one line, and a tag or datatype on the line where its string ends.
+several statements on a line. It is also several times slower.
 
 Nesting is parsed without a stack, so neither a file nor a statement has to fit in one task. A
 running sum of brackets gives each token its level. Within one level of one statement the grammar
@@ -19,47 +18,15 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions import iris, terms
 from tripleloom.functions.terms import TRIPLE
-from tripleloom.operators.joins import spread_join
+from tripleloom.operators.joins import drop_matching, spread_join
 from tripleloom.operators.ordered import scan
 from tripleloom.sources import prefixes
-from tripleloom.sources.long_strings import join_long_strings, string_pattern
+from tripleloom.sources.long_strings import join_long_strings
 from tripleloom.sources.text import Parsed, read_lines
+from tripleloom.sources.turtle_tokens import BASE, STRING, tokenize
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import lookup_table, materialize
 
-# The terminals of the Turtle grammar.
-_LETTER = (
-    r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D"
-    r"\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
-)
-_NAME_CHARACTER = rf"[{_LETTER}_0-9\u00B7\u0300-\u036F\u203F\u2040-]"
-_NAME_REST = rf"(?:\.*+{_NAME_CHARACTER}++)*+"
-_LOCAL_ESCAPE = r"%[0-9A-Fa-f]{2}|\\[_~.!$&'()*+,;=/?#@%-]"
-_LOCAL = rf"(?:[{_LETTER}_0-9:]|{_LOCAL_ESCAPE})(?:\.*+(?:{_NAME_CHARACTER}++|:|{_LOCAL_ESCAPE}))*+"
-_PREFIX = rf"(?:[{_LETTER}]{_NAME_REST})?:"
-_BRACKETED = rf"<(?:{terms.IRI_TEXT}|{terms.UNICODE_ESCAPE})*+>"
-_IRI = rf"{_BRACKETED}|{_PREFIX}(?:{_LOCAL})?"
-_STRING = string_pattern(terms.ESCAPE)
-_SUFFIX = rf"\s*+(?:@{terms.LANGUAGE_TAG}|\^\^\s*+(?:{_IRI}))"
-_NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++|\d*+\.\d++|\d++)"
-_TOKEN = "|".join(
-    [
-        _IRI,
-        rf"(?:{_STRING})(?:{_SUFFIX})?",
-        rf"_:[{_LETTER}_0-9]{_NAME_REST}",
-        _NUMBER,
-        r"[,;.\[\]()]",
-        rf"(?:a|true|false|@prefix|@base)(?!{_NAME_CHARACTER})",
-        rf"(?:(?i:PREFIX)\s++{_PREFIX}|(?i:BASE))\s*+{_BRACKETED}",
-        r"#[^\r\n]*+",
-    ]
-)
-# Text that is no token shows as an empty one. A string that is never closed takes the rest along.
-_NEXT_TOKEN = rf"(?s)\s*+(?:({_TOKEN})|{string_pattern(r'\\.')}|(?:\"\"\"|''').*+|\w++|.)"
-
-# The base IRI is kept like a prefix, under a name that no real one can have.
-_BASE = "^base:"
-
 # Which role may follow which within one level, outside collections: ^ is the start, S a subject,
 # B a subject in brackets that may stand alone, P a predicate and O an object.
 _TRANSITIONS = "^S ^B SP BP B. PO O, O; O. O] ,O ;P ;; ;. ;] [P []".split()
@@ -88,7 +55,7 @@ def parse_full_turtle(
     nodes get labels that are unique across files. A broken statement gives none of its triples,
     and reading goes on after its dot.
     """
-    placed = _placed(_tokens(join_long_strings(lines)), blocks)
+    placed = _placed(tokenize(join_long_strings(lines), blocks), blocks)
     items = materialize(
         _claims(_in_context(placed, vocabulary, blocks), vocabulary), "turtle-items"
     )
@@ -111,41 +78,15 @@ def parse_full_turtle(
     )
 
 
-def _tokens(lines: DataFrame) -> DataFrame:
-    """Each ``token`` and its ``kind``. Every directive is spelled ``@prefix name: <IRI> .``."""
-    found, token = F.col("found"), F.col("token")
-    directive = r"\A(?i:PREFIX\s++([^\s<]++)|BASE)\s*+(<.*)"
-    name = F.coalesce(F.nullif(F.regexp_extract(found, directive, 1), F.lit("")), F.lit(_BASE))
-    spelled_out = (
-        F.when(found == "@base", F.lit(["@prefix", _BASE]))
-        .when(
-            found.rlike(directive),
-            F.array(F.lit("@prefix"), name, F.regexp_extract(found, directive, 2), F.lit(".")),
-        )
-        .when(~found.startswith("#"), F.array(found))
-    )
-    kind = (
-        F.when(token.isin(*",;.[]()a", "@prefix"), F.substring(token, 1, 1))
-        .when(token == "", "?")
-        .when(terms.is_blank_node(token), "b")
-        .when(token.rlike(r"\A(?:[\"'\d.+-]|(?:true|false)\z)"), "l")
-        .otherwise("i")
-    )
-    matches = F.regexp_extract_all("line_text", F.lit(_NEXT_TOKEN))
-    return (
-        lines.select("file_path", "line_no", F.posexplode(matches).alias("match_no", "found"))
-        .select("*", F.posexplode(spelled_out).alias("part_no", "token"))
-        .withColumns(
-            {"position": F.col("match_no").cast("bigint") * 4 + F.col("part_no"), "kind": kind}
-        )
-        .select("file_path", *_ORDER, "token", "kind")
-    )
-
-
 def _placed(tokens: DataFrame, blocks: int | None) -> DataFrame:
-    """Give each token its statement, bracket level and prefix scope, and its neighbours' kinds."""
-    kind = F.col("kind")
-    is_dot = (kind == ".").cast("int")
+    """Give each token its statement, bracket level and prefix scope, and its neighbours' kinds.
+
+    A dotless directive is a statement of its own, with a negative number, unless it interrupts one.
+    """
+    kind, dotless = F.col("kind"), F.col("dotless")
+    is_dot = ((kind == ".") & ~dotless).cast("int")
+    stands_alone = dotless & (F.coalesce("kind_written_before", F.lit(".")) == ".")
+    statement_no = F.when(stands_alone, -F.col("scope")).otherwise(F.col("statement_no") - is_dot)
     return scan(
         tokens,
         ["file_path"],
@@ -155,10 +96,10 @@ def _placed(tokens: DataFrame, blocks: int | None) -> DataFrame:
             "level": kind.isin("[", "(").cast("int") - kind.isin("]", ")").cast("int"),
             "scope": (kind == "@").cast("int"),
         },
-        previous={"kind_before": kind},
+        previous={"kind_before": kind, "kind_written_before": F.when(~dotless, kind)},
         following={"next": F.struct("kind", *_ORDER)},
         blocks=blocks,
-    ).withColumn("statement_no", F.col("statement_no") - is_dot)
+    ).withColumn("statement_no", statement_no)
 
 
 def _new_node(purpose: str, place: Column) -> Column:
@@ -279,7 +220,7 @@ def _split_literals(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is_long = F.substring(quoted, 1, 3).isin('"""', "'''")
     inner = F.when(is_long, terms.inner_text(quoted, 3)).otherwise(terms.inner_text(quoted))
     return (
-        claims.withColumn("quoted", F.when(is_string, F.regexp_extract(value, _STRING, 0)))
+        claims.withColumn("quoted", F.when(is_string, F.regexp_extract(value, STRING, 0)))
         .withColumns(
             {
                 "text": F.when(bare_type.isNotNull(), value).otherwise(terms.unescape(inner)),
@@ -305,7 +246,7 @@ def _file_iri() -> Column:
 
 
 def _base() -> Column:
-    return F.coalesce(F.try_element_at("namespaces", F.lit(_BASE)), _file_iri())
+    return F.coalesce(F.try_element_at("namespaces", F.lit(BASE)), _file_iri())
 
 
 def _declarations(directives: DataFrame) -> DataFrame:
@@ -325,7 +266,7 @@ def _declarations(directives: DataFrame) -> DataFrame:
         Window.partitionBy("file_path", "chain_no").orderBy("scope")
     )
     bases = (
-        rows.where(F.col("prefix") == _BASE)
+        rows.where(F.col("prefix") == BASE)
         .withColumn("chain_no", F.count_if(iris.is_absolute(namespace)).over(in_file))
         .withColumn("chain", chain)
         .withColumn(
@@ -334,8 +275,8 @@ def _declarations(directives: DataFrame) -> DataFrame:
         )
         .select(*rows.columns)
     )
-    others = rows.where(F.col("prefix") != _BASE)
-    base_uses = others.select(*_SCOPE, F.lit(_BASE).alias("prefix"))
+    others = rows.where(F.col("prefix") != BASE)
+    base_uses = others.select(*_SCOPE, F.lit(BASE).alias("prefix"))
     return bases.union(
         others.join(prefixes.namespaces_in_force(base_uses, bases, _SCOPE), list(_SCOPE))
         .withColumn("namespace", iris.resolve(namespace, _base()))
@@ -348,10 +289,10 @@ def _resolved(items: DataFrame) -> DataFrame:
     tokens, namespaces = F.array(*_NAMES), F.col("namespaces")
 
     def needed(token: Column) -> Column:
-        return F.when(token.startswith("<"), _BASE).otherwise(prefixes.prefix_of(token))
+        return F.when(token.startswith("<"), BASE).otherwise(prefixes.prefix_of(token))
 
     def is_unbound(token: Column) -> Column:
-        return ~needed(token).isin(_BASE, "_:") & ~F.map_contains_key(namespaces, needed(token))
+        return ~needed(token).isin(BASE, "_:") & ~F.map_contains_key(namespaces, needed(token))
 
     def expand(token: Column) -> Column:
         return (
@@ -362,7 +303,8 @@ def _resolved(items: DataFrame) -> DataFrame:
 
     is_triple = F.col("subject") != "@prefix"
     uses = items.select(*_SCOPE, F.explode(F.transform(tokens, needed)).alias("prefix")).distinct()
-    declarations = _declarations(items.where(~is_triple & ~F.col("malformed")))
+    sound = drop_matching(items.where(~is_triple), items.where("malformed"), *_STATEMENT)
+    declarations = _declarations(materialize(sound, "directives"))
     in_force = lookup_table(prefixes.namespaces_in_force(uses, declarations, _SCOPE), "namespaces")
 
     s, p, o, datatype = (F.col("expanded")[no] for no in range(len(_NAMES)))

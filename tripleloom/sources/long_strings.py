@@ -12,27 +12,13 @@ from pyspark.sql import functions as F
 
 from tripleloom.operators.joins import drop_matching, keep_matching
 from tripleloom.operators.ordered import scan
+from tripleloom.sources.turtle_tokens import LEFT_OPEN, LONG_QUOTES, STARTS_WITH_LONG_STRING
 from tripleloom.workspace import materialize
 
 BLOCK_LINES = 4_096
 
 # The quotes that are open in each state. State 0 is outside.
-_OPEN_QUOTES = ("", '"""', "'''")
-
-
-def string_pattern(escape: str) -> str:
-    """Matches a string in any of Turtle's four kinds of quotes, whose escapes match ``escape``."""
-    forms = []
-    for quote in "\"'":
-        forms.append(rf"{quote * 3}(?:[^{quote}\\]++|{escape}|{quote}(?!{quote * 2}))*+{quote * 3}")
-        forms.append(rf"{quote}(?!{quote * 2})(?:[^{quote}\\\n]++|{escape})*+{quote}")
-    return "|".join(forms)
-
-
-# Skips strings, IRIs, comments and all else, and captures quotes that open a string for good.
-_LEFT_OPEN = (
-    rf"(?s)\A(?:{string_pattern(r'\\.')}|<[^\s<>\"]*+>|#.*+|\\.|(?!\"\"\"|''').)*+(\"\"\"|''')?"
-)
+_OPEN_QUOTES = ("", *LONG_QUOTES)
 
 
 def join_long_strings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -41,15 +27,17 @@ def join_long_strings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     If a file ends inside a string, those lines are not gathered but become unreadable text.
     """
     text = F.col("line_text")
-    moves = F.array(*[_state_after(F.concat(F.lit(quotes), text)) for quotes in _OPEN_QUOTES])
-    quoting = lines.where(text.contains('"""') | text.contains("'''"))
-    quoting = materialize(quoting.select("file_path", "line_no", moves.alias("moves")), "quotes")
+    continued = [F.concat(F.lit(quotes), text) for quotes in _OPEN_QUOTES]
+    moves = F.array(*map(_state_after, continued)).alias("moves")
+    closes = F.array(*[each.rlike(STARTS_WITH_LONG_STRING) for each in continued]).alias("closes")
+    quoting = lines.where(text.contains(LONG_QUOTES[0]) | text.contains(LONG_QUOTES[1]))
+    quoting = materialize(quoting.select("file_path", "line_no", moves, closes), "quotes")
     if quoting.isEmpty():
         return lines
 
-    states = _states(quoting, block_lines)
+    states = materialize(_states(quoting, block_lines), "quote-states")
     before, after, line_no = F.col("before"), F.col("after"), F.col("line_no")
-    closings = states.where(after == 0)
+    closings = states.join(quoting, ["file_path", "line_no"]).where(F.col("closes")[before])
     last_closings = closings.groupBy("file_path").agg(F.max(line_no).alias("closed_at"))
     affected = keep_matching(lines, quoting, "file_path").join(
         states, ["file_path", "line_no"], "left"
@@ -75,7 +63,7 @@ def join_long_strings(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
 
 def _state_after(text: Column) -> Column:
-    quotes = F.regexp_extract(text, _LEFT_OPEN, 1)
+    quotes = F.regexp_extract(text, LEFT_OPEN, 1)
     return (F.array_position(F.lit(list(_OPEN_QUOTES)), quotes) - 1).cast("int")
 
 

@@ -9,11 +9,19 @@ from tripleloom.sources.full_turtle import parse_full_turtle
 from tripleloom.sources.ntriples import parse_ntriples
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.turtle import parse_turtle
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
+from tripleloom.workspace import new_folder
 
 
-def scan_full_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triples of all Turtle files, read by the full grammar of the language."""
-    return parse_full_turtle(read_table(spark, data_dir, "turtle_lines")).triples
+def scan_full_turtle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
+    """The triples of all Turtle files by the full grammar. Broken statements are quarantined."""
+    parsed = parse_full_turtle(read_table(spark, data_dir, "turtle_lines"), vocabulary)
+    return parsed.quarantined(f"{output or new_folder(spark, 'turtle-scan')}/quarantine")
 
 
 def report_broken_statements(spark: SparkSession, data_dir: str) -> DataFrame:

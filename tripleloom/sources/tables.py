@@ -16,6 +16,7 @@ SCHEMAS = {
     "reference_triples": TRIPLE_SCHEMA,
     "mention_lines": LINE_SCHEMA,
     "turtle_lines": LINE_SCHEMA,
+    "inbox_lines": LINE_SCHEMA,
     "lookup_attempts": (
         "attempt_id bigint, inchikey string, requested_at timestamp, logged_at timestamp, "
         "latency_ms int, http_status int, error_text string, body string"
