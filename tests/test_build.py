@@ -20,7 +20,8 @@ from tests.support import (
     write_files,
     write_tables,
 )
-from tripleloom import cli
+from tripleloom import __version__, cli
+from tripleloom.catalog.inventory import take_inventory
 from tripleloom.catalog.layout import Layout
 from tripleloom.catalog.releases import NoReleaseError, newest_release_files
 from tripleloom.catalog.store import FileStore
@@ -31,6 +32,7 @@ from tripleloom.lookup.fetch import Service
 from tripleloom.plans.build import GraphBuild
 from tripleloom.plans.extract import extract_pairs
 from tripleloom.plans.load import TripleStore
+from tripleloom.plans.queries import update_to_next_release
 from tripleloom.plans.update import ClassGraphTable
 from tripleloom.sinks.commits import KeyedTable
 from tripleloom.sources.ntriples import read_ntriples
@@ -142,6 +144,8 @@ def test_a_stopped_build_is_finished_without_repeating_a_request(
     stated = dict(rows(provenance, "p", "o"))
     names = ("store:category", "store:database", "store:release")
     assert [stated[iri(name)] for name in names] == ["lit", "compound_classes", "a-new"]
+    assert stated[iri("prov:wasAssociatedWith")] == f"tripleloom {__version__}"
+    assert (iri("prov:used"), f"{root}/chem/void/v1/void.ttl") in rows(provenance, "p", "o")
     assert stated[iri("prov:startedAtTime")] <= stated[iri("prov:endedAtTime")]
 
 
@@ -162,14 +166,40 @@ def test_a_rebuild_replaces_only_its_own_release(spark, root, store, service):
 
 def test_builds_that_share_a_cache_ask_about_a_key_once(spark, root, store, service, client):
     cache = AnswerCache(spark, f"{root}/cache")
-    cache.merge(table(spark, "lookup_attempts", [attempt(1, "UNKNOWN", 0, 404)]))
+    cache.merge(table(spark, "lookup_attempts", [attempt(1, "UNKNOWN", 0, 404, None, "gone")]))
     GraphBuild(store, service, "z-old", cache=cache).run()
     GraphBuild(store, service, cache=cache).run()
 
     published = root / "lit/compound_classes/a-new"
     assert client.requests() == [("OLD", 1), ("SECOND", 1), *[("SHARED", no) for no in range(1, 6)]]
     assert lines_in(published / "direct_parent.ttl") == typing((1, 1), (1, 1), (2, 1))
-    assert lines_in(published / "failed_ids.txt") == ["CID3\tUNKNOWN\tnot_found\t"]
+    assert lines_in(published / "failed_ids.txt") == ["CID3\tUNKNOWN\tnot_found\tgone"]
+
+
+def test_a_strict_build_leaves_the_graphs_alone_until_its_input_is_sound(
+    spark, root, tmp_path, capsys
+):
+    manifest, graph = root / "chem/void/v1/void.ttl", root / "lit/compound_classes/a-new"
+    log = [attempt(1, "SECOND", 0, 200, answer("CHEMONTID:1"))]
+    replay = f"{write_tables(tmp_path / 'tables', lookup_attempts=log)}/lookup_attempts.parquet"
+    write_files(graph, {"direct_parent.ttl/part-0": "good\n"})
+
+    def build_from(claim: str) -> None:
+        manifest.write_text(f"{PREFIXES}dataset:inchikey {claim} .")
+        cli.main(["build", "--root", str(root), "--replay", replay, "--strict"])
+
+    for verdict, claim in {
+        "broken_manifest": "void:triples 3 ; void:dataDump <pc_inchikey2compound_2.ttl>",
+        "no_key_files": "void:dataDump <other.ttl>",
+        "missing_file": "void:dataDump <pc_inchikey2compound_0.ttl>",
+        "empty_graphs": "void:dataDump <pc_inchikey2compound_1.ttl>",
+    }.items():
+        with pytest.raises(SystemExit, match="1"):
+            build_from(claim)
+        assert verdict in capsys.readouterr().err
+        assert lines_in(graph / "direct_parent.ttl") == ["good"] and not (root / "prov").exists()
+    build_from("void:dataDump <pc_inchikey2compound_2.ttl>")
+    assert lines_in(graph / "direct_parent.ttl") == typing((1, 1))
 
 
 def test_unknown_stores_and_releases_are_refused(spark, root, store, service):
@@ -238,7 +268,9 @@ def test_command_line_builds_with_other_names_and_namespaces(spark, root, tmp_pa
     assert "direct_parent" in printed and "2 unreadable statements" in printed
 
 
-@pytest.mark.parametrize("size, options", [('"2"', []), ("2", ["--full-turtle"])])
+@pytest.mark.parametrize(
+    "size, options", [('"2"', []), ("2", ["--full-turtle"]), ("2", ["--full-turtle", "manifests"])]
+)
 def test_command_line_builds_from_dumps_in_public_namespaces(spark, tmp_path, size, options):
     pubchem = "http://rdf.ncbi.nlm.nih.gov/pubchem"
     texts = {
@@ -281,6 +313,24 @@ def test_an_inventory_dates_folders_by_their_files(spark, tmp_path):
     assert listed_store.newest_releases(f"{root}/c/d", 3) == ["v1", "v2"]
 
 
+def test_an_inventory_lists_empty_files_and_releases(spark, tmp_path):
+    write_files(tmp_path, {"c/d/v1/a [b]%.ttl": "", "c/d/v1/_SUCCESS": "", "_work/d/x": "text"})
+    (tmp_path / "c/d/v2").mkdir()
+    assert_rows(
+        take_inventory(spark, str(tmp_path)).select("entry_path", "size_bytes"),
+        [(f"{tmp_path}/c{name}", None) for name in ("", "/d", "/d/v1", "/d/v2")]
+        + [(f"{tmp_path}/c/d/v1/a [b]%.ttl", 0)],
+    )
+
+
+def test_a_second_update_changes_no_row(spark, odd_dir, tmp_path):
+    first = rows(update_to_next_release(spark, odd_dir, str(tmp_path)))
+    second = update_to_next_release(spark, odd_dir, str(tmp_path))
+    assert {row[3] for row in first} == {"added", "kept", "removed"}
+    assert_rows(second, [(*row[:3], "kept") for row in first if row[3] != "removed"])
+    assert spark.read.parquet(f"{tmp_path}/graph/0000000[2-9]-*").isEmpty()
+
+
 def test_command_line_loads_files_and_runs_queries(spark, root, tmp_path, data_dir):
     cli.main(["load", "--table", f"{tmp_path}/table", "--turtle", f"{root}/chem/inchikey"])
     assert TripleStore(spark, f"{tmp_path}/table").triples().count() == 9

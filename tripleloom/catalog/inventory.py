@@ -2,30 +2,62 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom import files
+from tripleloom.workspace import materialize
+
+_FOUND = "path string, length long, modificationTime timestamp, is_folder boolean"
+# Categories, databases and releases.
+_FOLDER_PATTERNS = ("*", "*/*", "*/*/*")
 
 
 def take_inventory(spark: SparkSession, root: str) -> DataFrame:
     """``entry_path``, ``is_dir``, ``size_bytes`` and ``modified_at`` of what lies below ``root``.
 
     No file is opened. A folder has the time of its newest file, because object stores keep none for
-    folders. As in any Spark scan, files that are empty or start with ``.`` or ``_`` are left out,
-    and so are folders that hold no others.
+    folders, or else its own. Names that start with ``.`` or ``_`` are left out, and so are folders
+    within a release that hold no file.
     """
     file_system, location = files.locate(spark, root)
     full_root = file_system.makeQualified(location).toString().rstrip("/")
-    found = spark.read.load(files.escape_glob(root), "binaryFile", recursiveFileLookup=True)
-    segments = F.split(F.substr("path", F.lit(len(full_root) + 2)), "/")
+    below_root = F.substr("path", F.lit(len(full_root) + 2))
+    segments, time = F.split(below_root, "/"), F.col("modificationTime")
     entry_path = F.concat_ws("/", F.lit(root.rstrip("/")), F.slice(segments, 1, F.col("depth")))
-    is_dir = F.col("depth") < F.size(segments)
+    is_dir = F.col("is_folder") | (F.col("depth") < F.size(segments))
     return (
-        found.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(segments))))
+        _found(spark, root)
+        .where(~below_root.rlike("(?:^|/)[._]"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(segments))))
         .groupBy(entry_path.alias("entry_path"), is_dir.alias("is_dir"))
         .agg(
             F.max(F.when(~is_dir, F.col("length"))).alias("size_bytes"),
-            F.max("modificationTime").alias("modified_at"),
+            F.coalesce(F.max(F.when(~F.col("is_folder"), time)), F.max(time)).alias("modified_at"),
         )
     )
+
+
+def _found(spark: SparkSession, root: str) -> DataFrame:
+    """The files of a scan, and what a scan skips: empty files, and the folders down to releases.
+
+    Only those are asked about one by one.
+    """
+    scan = spark.read.load(files.escape_glob(root), "binaryFile", recursiveFileLookup=True)
+    scanned = materialize(scan.drop("content").withColumn("is_folder", F.lit(False)), "files")
+    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
+    same_spelling = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
+    empty = listed.select(same_spelling).join(scanned, "path", "left_anti")
+    patterns = [files.escape_glob(row.path) for row in empty.toLocalIterator()]
+    patterns += [f"{files.escape_glob(root)}/{pattern}" for pattern in _FOLDER_PATTERNS]
+    skipped = []
+    for pattern in patterns:
+        file_system, location = files.locate(spark, pattern)
+        for status in file_system.globStatus(location) or []:
+            time = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            path = status.getPath().toString()
+            skipped.append((path, status.getLen(), time, status.isDirectory()))
+    return scanned.unionByName(spark.createDataFrame(skipped, _FOUND))

@@ -8,9 +8,13 @@ from urllib.parse import quote
 
 @dataclass(frozen=True)
 class Layout:
-    """A store holds releases at ``<root>/<category>/<database>/<release>``."""
+    """A store holds releases at ``<root>/<category>/<database>/<release>``.
+
+    Builds write below the root too, unless there is an ``output_root``.
+    """
 
     root: str = "/rdf"
+    output_root: str | None = None
     literature_category: str = "lit"
     mention_database: str = "PMID_CID"
     mention_folder: str = "pmid_cid.ttl"
@@ -25,6 +29,14 @@ class Layout:
         """The path of ``segments`` below the root."""
         return "/".join([self.root.rstrip("/"), *segments])
 
+    def output_path(self, *segments: str) -> str:
+        """The path of ``segments`` below the root that builds write to."""
+        return "/".join([(self.output_root or self.root).rstrip("/"), *segments])
+
+    def manifest(self, release: str) -> str:
+        """The manifest file of a release."""
+        return f"{self.manifests}/{release}/{self.manifest_file}"
+
     @property
     def mentions(self) -> str:
         """The database of publication-compound mentions."""
@@ -38,16 +50,16 @@ class Layout:
     @property
     def graphs(self) -> str:
         """The database that class graphs are published to."""
-        return self.path(self.literature_category, self.graph_database)
+        return self.output_path(self.literature_category, self.graph_database)
 
     def state_folder(self, release: str) -> str:
         """Where builds of a release keep their inputs and tries, apart from what they publish."""
-        return self.path(self.work_folder, self.graph_database, folder_name(release))
+        return self.output_path(self.work_folder, self.graph_database, folder_name(release))
 
     def provenance_file(self, release: str) -> str:
         """The file that describes how a release of the class graphs was built."""
         name = f"{self.graph_database}-{folder_name(release)}.ttl"
-        return self.path(self.provenance_folder, name)
+        return self.output_path(self.provenance_folder, name)
 
 
 LAYOUT = Layout()

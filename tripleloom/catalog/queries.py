@@ -11,6 +11,7 @@ from tripleloom.sinks.rdf import ntriples_line
 from tripleloom.sinks.text import write_lines, written_lines
 from tripleloom.sources.ntriples import parse_lines
 from tripleloom.sources.tables import read_table
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import new_folder
 
 
@@ -26,32 +27,41 @@ def list_release_files(
     return releases.newest_release_files(read_table(spark, data_dir, "store_entries"), pattern)
 
 
-def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_files(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The local paths of the key files and type files that each release's manifest lists."""
-    listed = _all_listed_files(TableStore(spark, data_dir))
+    listed = _all_listed_files(TableStore(spark, data_dir, vocabulary=vocabulary))
     return manifests.address_counts(manifests.build_inputs(listed))
 
 
-def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_manifest(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Each manifest compared with the store, to find missing, empty and unlisted dumps."""
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, vocabulary=vocabulary)
     return manifests.audit(_all_listed_files(store), store.listing)
 
 
-def audit_key_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_key_dumps(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The links in each listed key file, to find files that are outdated, redundant or broken."""
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, vocabulary=vocabulary)
     inputs = manifests.build_inputs(_all_listed_files(store))
     key_files = inputs.where(F.col("dataset") == manifests.KEY_DATASET)
-    return manifests.key_dump_report(key_files, store.read_listed(key_files))
+    return manifests.key_dump_report(key_files, store.read_listed(key_files), vocabulary)
 
 
 def write_run_provenance(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """Describe every build run in RDF files, and return the triples read back from them."""
     output = output or new_folder(spark, "provenance")
-    triples = runs.provenance_triples(read_table(spark, data_dir, "build_runs"))
+    triples = runs.provenance_triples(read_table(spark, data_dir, "build_runs"), vocabulary)
     write_lines(triples, ntriples_line(), f"{output}/runs.nt")
     read_back = parse_lines(written_lines(spark, f"{output}/runs.nt"))
     return read_back.select("s", "p", "o", "o_kind", "o_datatype")

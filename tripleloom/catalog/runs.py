@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from tripleloom.operators.traversal import transitive_closure
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 
-def provenance_triples(runs: DataFrame, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
-    """Describe each run as an activity: when it ran, what it built, read and wrote."""
+def provenance_triples(
+    runs: DataFrame, vocabulary: Vocabulary = VOCABULARY, more: Sequence[Property] = ()
+) -> DataFrame:
+    """Describe each run as an activity: when it ran, what it built, read and wrote, and more."""
     started_at, ended_at = (utc_text(F.col(name)) for name in ("started_at", "ended_at"))
     return rows_to_triples(
         runs,
@@ -31,6 +35,7 @@ def provenance_triples(runs: DataFrame, vocabulary: Vocabulary = VOCABULARY) ->
         Property.one("prov:endedAtTime", ended_at, datatype="xsd:dateTime"),
         Property("prov:used", F.col("input_paths")),
         Property("prov:generated", F.col("output_paths")),
+        *more,
         vocabulary=vocabulary,
     )
 

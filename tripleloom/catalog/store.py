@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +15,23 @@ from tripleloom.catalog import manifests
 from tripleloom.catalog.layout import LAYOUT, Layout
 from tripleloom.catalog.releases import NoReleaseError, releases_of
 from tripleloom.functions.paths import is_below
-from tripleloom.operators.joins import keep_matching
+from tripleloom.operators.joins import drop_matching, keep_matching
 from tripleloom.sources.full_turtle import read_full_turtle
 from tripleloom.sources.ntriples import parse_ntriples, read_ntriples
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.text import Parsed
 from tripleloom.sources.turtle import parse_turtle, read_turtle
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
+from tripleloom.workspace import lookup_table
 
 logger = logging.getLogger(__name__)
 
+# The kinds of file that a build reads.
+INPUTS = ("mentions", "manifests", "dumps")
 
-class Store(ABC):
-    """Finds a store's releases and reads their files.
 
-    Only names leave Spark: those of the releases asked for, and of their dump files.
-    """
+class Store(ABC):
+    """Finds a store's releases and reads their files."""
 
     def __init__(
         self,
@@ -64,27 +65,40 @@ class Store(ABC):
         release = self.resolve_release(self.layout.mentions, release)
         return self._read_ntriples(f"{self.layout.mentions}/{release}/{self.layout.mention_folder}")
 
-    def read_manifests(self, releases: Sequence[str]) -> Parsed:
-        """The manifests of those of the given releases that have one."""
-        layout = self.layout
-        paths = [f"{layout.manifests}/{release}/{layout.manifest_file}" for release in releases]
-        return self._read_turtle(paths)
+    def resolve_manifest(self, release: str | None = None) -> str:
+        """The path of the manifest of the named release of the dumps, or else of the newest."""
+        return self.layout.manifest(self.resolve_release(self.layout.manifests, release))
 
     def listed_files(self, parsed_manifests: Parsed) -> DataFrame:
         """The dump files that manifests list, as `manifests.listed_files` gives them."""
         return manifests.listed_files(parsed_manifests.triples, self.layout, self.vocabulary)
 
-    def read_dumps(self, dataset: str, releases: Sequence[str]) -> Parsed:
-        """The key or type files that the releases' manifests list, all in one scan.
+    def dump_files(self, dataset: str, parsed_manifests: Parsed) -> DataFrame:
+        """Each distinct ``file_path`` of the key files or type files that manifests list."""
+        inputs = manifests.build_inputs(self.listed_files(parsed_manifests))
+        return inputs.where(F.col("dataset") == dataset).select("file_path").distinct()
+
+    def read_dumps(self, dataset: str, manifest_paths: Sequence[str]) -> Parsed:
+        """The key or type files that the manifests list, all in one scan.
 
         Broken statements of the manifests are reported too, since they may hide files.
         """
-        parsed_manifests = self.read_manifests(releases)
-        inputs = manifests.build_inputs(self.listed_files(parsed_manifests))
-        wanted = inputs.where(F.col("dataset") == dataset).select("file_path").distinct().collect()
-        dumps = self._read_turtle(sorted(row.file_path for row in wanted))
+        parsed_manifests = self.read_manifests(manifest_paths)
+        dumps = self.read_listed(self.dump_files(dataset, parsed_manifests))
         return Parsed(dumps.triples, dumps.broken.unionByName(parsed_manifests.broken))
 
+    @abstractmethod
+    def read_manifests(self, paths: Sequence[str]) -> Parsed:
+        """Parse the given manifests. A missing one counts as empty."""
+
+    @abstractmethod
+    def read_listed(self, listed: DataFrame) -> Parsed:
+        """Parse the dumps whose ``file_path`` is in ``listed``. A missing one counts as empty."""
+
+    @abstractmethod
+    def first_missing(self, listed: DataFrame) -> str | None:
+        """The least ``file_path`` of ``listed`` that the store lacks, if there is any."""
+
     def _find_releases(self, database: str, count: int, name: str | None = None) -> list[str]:
         if self.listing is None:
             folders = [entry for entry in files.list_folder(self.spark, database) if entry.is_dir]
@@ -102,17 +116,14 @@ class Store(ABC):
     def _read_ntriples(self, folder: str) -> Parsed:
         """Parse all files under ``folder``, which need not exist."""
 
-    @abstractmethod
-    def _read_turtle(self, paths: Sequence[str]) -> Parsed:
-        """Parse the given files. A missing file counts as empty."""
-
 
 class FileStore(Store):
     """A store of text files under ``layout.root``.
 
     Releases are found by listing folders. Object stores keep no modification times for folders,
-    so there pass a table like that of `take_inventory` as ``listing``. With ``full_turtle``, all
-    files are read by the whole Turtle grammar, which is slower than the line-oriented ones.
+    so there pass a table like that of `take_inventory` as ``listing``. The `INPUTS` that
+    ``full_turtle`` names are read by the whole Turtle grammar, which is slower than the
+    line-oriented ones. Spark's file readers take paths, so those of the dumps leave the cluster.
     """
 
     def __init__(
@@ -121,32 +132,44 @@ class FileStore(Store):
         layout: Layout = LAYOUT,
         vocabulary: Vocabulary = VOCABULARY,
         listing: DataFrame | None = None,
-        full_turtle: bool = False,
+        full_turtle: Collection[str] = (),
     ):
         if not layout.root or not files.exists(spark, layout.root):
             raise FileNotFoundError(f"there is no store at {layout.root!r}")
         super().__init__(spark, layout, vocabulary, listing)
         self._full_turtle = full_turtle
 
+    def read_manifests(self, paths: Sequence[str]) -> Parsed:
+        return self._read_turtle(set(paths), "manifests")
+
+    def read_listed(self, listed: DataFrame) -> Parsed:
+        return self._read_turtle({row.file_path for row in listed.collect()}, "dumps")
+
+    def first_missing(self, listed: DataFrame) -> str | None:
+        return min(self._missing({row.file_path for row in listed.collect()}), default=None)
+
     def _read_ntriples(self, folder: str) -> Parsed:
         paths = [folder] if files.exists(self.spark, folder) else []
         if not paths:
             logger.warning("%s is missing and counts as empty", folder)
-        if self._full_turtle:
+        if "mentions" in self._full_turtle:
             return read_full_turtle(self.spark, paths, self.vocabulary)
         return read_ntriples(self.spark, paths)
 
-    def _read_turtle(self, paths: Sequence[str]) -> Parsed:
-        present = {
+    def _read_turtle(self, paths: set[str], kind: str) -> Parsed:
+        missing = self._missing(paths)
+        for path in sorted(missing):
+            logger.warning("%s is missing and counts as empty", path)
+        read = read_full_turtle if kind in self._full_turtle else read_turtle
+        return read(self.spark, sorted(paths - missing), self.vocabulary)
+
+    def _missing(self, paths: set[str]) -> set[str]:
+        return paths - {
             f"{folder}/{entry.name}"
             for folder in set(map(posixpath.dirname, paths))
             for entry in files.list_folder(self.spark, folder)
             if not entry.is_dir
         }
-        for path in sorted(set(paths) - present):
-            logger.warning("%s is missing and counts as empty", path)
-        read = read_full_turtle if self._full_turtle else read_turtle
-        return read(self.spark, sorted(present.intersection(paths)), self.vocabulary)
 
 
 class TableStore(Store):
@@ -170,17 +193,30 @@ class TableStore(Store):
         )
         named = lines.withColumn("release_name", manifests.release_of_file(path))
         releases = releases_of(self.listing, layout.manifests)
-        return parse_turtle(keep_matching(named, releases, "release_name"), self.vocabulary)
+        return self._parse_turtle(keep_matching(named, releases, "release_name"))
 
-    def read_listed(self, listed: DataFrame) -> Parsed:
-        """The Turtle files whose ``file_path`` is in ``listed``, however many there are."""
+    def read_manifests(self, paths: Sequence[str]) -> Parsed:
         lines = read_table(self.spark, self._data_dir, "turtle_lines")
-        return parse_turtle(keep_matching(lines, listed, "file_path"), self.vocabulary)
+        return self._parse_turtle(lines.where(F.col("file_path").isin(list(paths))))
+
+    def read_listed(self, listed: DataFrame) -> Parsed:
+        path = F.col("file_path")
+        wanted = lookup_table(listed.select(path), "listed-files")
+        # A release's dumps lie side by side, so their range lets the scan skip the other files.
+        in_range = path.between(*wanted.agg(F.min(path), F.max(path)).first())
+        lines = read_table(self.spark, self._data_dir, "turtle_lines").where(in_range)
+        return self._parse_turtle(lines.join(wanted, "file_path", "left_semi"))
+
+    def first_missing(self, listed: DataFrame) -> str | None:
+        entries = self.listing.withColumnRenamed("entry_path", "file_path")
+        return drop_matching(listed, entries, "file_path").agg(F.min("file_path")).first()[0]
 
     def _read_ntriples(self, folder: str) -> Parsed:
         lines = read_table(self.spark, self._data_dir, "mention_lines")
-        return parse_ntriples(lines.where(F.col("file_path").startswith(f"{folder}/")))
+        return self._parse_ntriples(lines.where(F.col("file_path").startswith(f"{folder}/")))
 
-    def _read_turtle(self, paths: Sequence[str]) -> Parsed:
-        lines = read_table(self.spark, self._data_dir, "turtle_lines")
-        return parse_turtle(lines.where(F.col("file_path").isin(list(paths))), self.vocabulary)
+    def _parse_ntriples(self, lines: DataFrame) -> Parsed:
+        return parse_ntriples(lines)
+
+    def _parse_turtle(self, lines: DataFrame) -> Parsed:
+        return parse_turtle(lines, self.vocabulary)

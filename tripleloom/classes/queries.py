@@ -3,36 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripleloom.classes import graphs, memberships, ontology
+from tripleloom.classes import editions, graphs, memberships, ontology
 from tripleloom.corpus import Corpus
 from tripleloom.lookup.attempts import PARENTS
-from tripleloom.workspace import new_folder, write_table
+from tripleloom.sources.full_turtle import parse_full_turtle
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
+from tripleloom.workspace import materialize, new_folder, run_together, write_table
 
+EDITION = "/inbox/ontology/classes.ttl"
 
-def classify_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def classify_compounds(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Each mentioned compound and key with its parent classes. Failed lookups stay visible."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return memberships.classified_pairs(corpus.pairs_of_interest(), corpus.outcomes(*PARENTS))
 
 
-def write_class_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_class_graphs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Publish both class graphs for every loaded release, and return the lines written."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     folder = output or new_folder(spark, "class-graphs")
     answers = corpus.answers(*PARENTS)
-    return graphs.publish_releases(corpus.mentions(), corpus.links(), answers, folder)
+    return graphs.publish_releases(corpus.mentions(), corpus.links(), answers, folder, vocabulary)
 
 
-def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_coverage(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """For each release, how many mentioned compounds are linked, asked, answered and classified."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return memberships.coverage(corpus.mentions(), corpus.links(), corpus.outcomes("direct_parent"))
 
 
-def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_cooccurrence(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Which classes go together on the same compounds, as rules with confidence and lift."""
-    return memberships.association_rules(Corpus(spark, data_dir).memberships())
+    return memberships.association_rules(Corpus(spark, data_dir, vocabulary).memberships())
 
 
 def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,29 +56,64 @@ def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ontology.ancestors(Corpus(spark, data_dir).table("class_terms"))
 
 
-def infer_memberships(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def infer_memberships(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Write every class that a compound belongs to by subclass inference, as a table."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     inferred = ontology.inferred_memberships(corpus.memberships(), corpus.table("class_terms"))
     return write_table(inferred, f"{output or new_folder(spark, 'inference')}/memberships")
 
 
-def most_specific_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def adopt_ontology_edition(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    edition: str = EDITION,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
+    """Move the stored inferred memberships to a new ontology file, and say who gains and loses."""
+    corpus = Corpus(spark, data_dir, vocabulary)
+    output = output or new_folder(spark, "edition")
+    own = materialize(corpus.memberships(), "memberships")
+    inferred = editions.InferredClasses(spark, f"{output}/memberships")
+
+    def store_edition() -> DataFrame:
+        lines = corpus.table("inbox_lines").where(F.col("file_path") == edition)
+        triples = parse_full_turtle(lines, vocabulary).quarantined(f"{output}/quarantine")
+        return write_table(editions.terms_of(triples, vocabulary), f"{output}/class_terms")
+
+    terms, _ = run_together(
+        spark, store_edition, lambda: inferred.start_from(own, corpus.table("class_terms"))
+    )
+    return inferred.adopt(own, terms)
+
+
+def most_specific_classes(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Each compound's classes, reduced to those that no other of them implies."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return ontology.most_specific(corpus.memberships(), corpus.table("class_terms"))
 
 
-def class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_rollup(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The compounds and publications of every class, including all classes below it."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     direct = corpus.memberships(direct_only=True)
     return ontology.rollup(direct, corpus.mention_pairs(), corpus.table("class_terms"))
 
 
-def replace_obsolete_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_obsolete_classes(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The memberships in obsolete classes, each with the class that replaces it today."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return ontology.replacements(corpus.memberships(), corpus.table("class_terms"))
 
 

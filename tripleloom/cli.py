@@ -12,19 +12,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom import files
 from tripleloom.catalog.inventory import take_inventory
 from tripleloom.catalog.layout import LAYOUT
 from tripleloom.catalog.releases import NoReleaseError
-from tripleloom.catalog.store import FileStore
+from tripleloom.catalog.store import INPUTS, FileStore
 from tripleloom.classes.graphs import graph_sizes
+from tripleloom.corpus import Corpus
+from tripleloom.functions.terms import TRIPLE_SCHEMA
+from tripleloom.graph.merging import merge_dumps
 from tripleloom.graph.relations import LINK_PREDICATES
 from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.client import http_get
 from tripleloom.lookup.fetch import Service, replayed_service
-from tripleloom.plans.build import GraphBuild
+from tripleloom.plans.build import GraphBuild, RefusedBuild
 from tripleloom.plans.load import TripleStore
 from tripleloom.plans.update import ClassGraphTable
 from tripleloom.session import get_session
+from tripleloom.sources.full_turtle import read_full_turtle
 from tripleloom.sources.tables import SCHEMAS
 from tripleloom.sources.text import read_lines
 from tripleloom.streaming.feeds import FEEDS
@@ -45,7 +50,7 @@ _QUERY_PACKAGES = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments end it with a message and exit status 2."""
+    """Run one command. Bad arguments end it with exit status 2, and a refused build with 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -54,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(options)
     except (ValueError, FileNotFoundError, NoReleaseError) as error:
         parser.error(str(error))
+    except RefusedBuild as refusal:
+        parser.exit(1, f"refused: {refusal}\n")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -76,6 +83,8 @@ def _build(options: argparse.Namespace) -> None:
         options.key_release,
         options.link_predicate or LINK_PREDICATES,
         AnswerCache(spark, options.cache) if options.cache else None,
+        options.manifest,
+        options.strict,
     )
     build.run()
     print(f"published {build.folder}")
@@ -106,6 +115,15 @@ def _load(options: argparse.Namespace) -> None:
     store.report().groupBy("syntax").sum("n_triples", "n_broken").show(truncate=False)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    spark = get_session()
+    if files.exists(spark, options.output):
+        raise ValueError(f"{options.output} exists already")
+    graph = read_parquet(spark, TRIPLE_SCHEMA, *options.graph)
+    dumps = read_full_turtle(spark, options.dumps, _vocabulary(options))
+    merge_dumps(graph, dumps, dict(options.map), options.output).orderBy("p").show(truncate=False)
+
+
 def _inventory(options: argparse.Namespace) -> None:
     take_inventory(get_session(), options.root).write.parquet(options.output)
 
@@ -114,8 +132,9 @@ def _query(options: argparse.Namespace) -> None:
     query = named_queries().get(options.name)
     if query is None:
         raise ValueError(f"there is no query {options.name!r}; the command 'list' names them")
-    writes_files = "output" in inspect.signature(query).parameters
-    extra = {"output": f"{options.output}/files"} if options.output and writes_files else {}
+    files_folder = options.output and f"{options.output}/files"
+    offered = {"output": files_folder, "vocabulary": _vocabulary(options)}
+    extra = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     result = query(get_session(), options.data_dir, **extra)
     if options.output:
         result.write.parquet(f"{options.output}/result")
@@ -124,8 +143,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    feed = FEEDS[options.name]
-    feed.start(get_session(), options.data_dir, options.output, options.interval).awaitTermination()
+    corpus = Corpus(get_session(), options.data_dir, _vocabulary(options))
+    FEEDS[options.name].start(corpus, options.output, options.interval).awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -136,7 +155,8 @@ def _list(_: argparse.Namespace) -> None:
 def _store(spark: SparkSession, options: argparse.Namespace) -> FileStore:
     layout = _overridden(LAYOUT, [*options.layout, f"root={options.root}"])
     listing = options.listing and read_parquet(spark, SCHEMAS["store_entries"], options.listing)
-    return FileStore(spark, layout, _vocabulary(options), listing, options.full_turtle)
+    full_turtle = () if options.full_turtle is None else options.full_turtle or INPUTS
+    return FileStore(spark, layout, _vocabulary(options), listing, full_turtle)
 
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
@@ -183,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, "publish the class graphs of a release, or finish doing so")
     build.add_argument("--cache", help="a folder of replies that builds share, to ask only once")
+    build.add_argument("--manifest", help="a delivered one, in a folder named as its release")
+    build.add_argument("--strict", action="store_true", help="refuse bad input and empty graphs")
     _add_build_options(build)
 
     update = command("update", _update, "move a table of the class graphs to a release")
@@ -196,6 +218,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--replace", action="store_true", help="load known files anew")
     _add_namespace_options(load)
 
+    merge = command("merge", _merge, "merge a partner's Turtle dumps into a graph")
+    merge.add_argument("--graph", nargs="+", required=True, metavar="TABLE", help="triple tables")
+    merge.add_argument("--dumps", nargs="+", required=True, metavar="PATH", help="files or folders")
+    merge.add_argument(
+        "--map", nargs=2, action="append", default=[], metavar="IRI", help="a namespace and ours"
+    )
+    merge.add_argument("--output", required=True, help="a new folder for the merged table")
+    _add_namespace_options(merge)
+
     inventory = command("inventory", _inventory, "list a store's files and folders in a table")
     inventory.add_argument("--root", required=True, help="the folder that holds the categories")
     inventory.add_argument("--output", required=True, help="a new folder for the table")
@@ -204,12 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)
     query.add_argument("--output", help="a new folder for the result; else it is previewed")
+    _add_namespace_options(query)
 
     follow = command("follow", _follow, "keep a table current while new Parquet files arrive")
     follow.add_argument("name", choices=FEEDS)
     follow.add_argument("--data-dir", required=True)
     follow.add_argument("--output", required=True, help="the folder for table and checkpoint")
     follow.add_argument("--interval", help="such as '1 minute'; else it ends when it has caught up")
+    _add_namespace_options(follow)
 
     command("list", _list, "name the queries")
     return parser
@@ -228,7 +261,7 @@ def _add_build_options(parser: argparse.ArgumentParser) -> None:
         "--layout", action="append", default=[], metavar="FIELD=NAME", help="rename a folder"
     )
     store.add_argument(
-        "--full-turtle", action="store_true", help="read all files by the whole Turtle grammar"
+        "--full-turtle", nargs="*", choices=INPUTS, help="read these, or all, by the whole grammar"
     )
     _add_namespace_options(store)
 

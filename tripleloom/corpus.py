@@ -14,6 +14,7 @@ from tripleloom.functions.terms import TRIPLE
 from tripleloom.graph import relations
 from tripleloom.lookup import attempts
 from tripleloom.sources.tables import read_table
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 TRIPLE_TABLES = ("mention_triples", "key_triples", "reference_triples")
 
@@ -23,10 +24,11 @@ SUPERCLASS = "CHEMONTID:7000003"
 
 @dataclass(frozen=True)
 class Corpus:
-    """Lazy views of the tables in ``data_dir``."""
+    """Lazy views of the tables in ``data_dir``, whose IRIs are those of ``vocabulary``."""
 
     spark: SparkSession
     data_dir: str
+    vocabulary: Vocabulary = VOCABULARY
 
     def table(self, name: str) -> DataFrame:
         """One table as it is stored."""
@@ -50,7 +52,7 @@ class Corpus:
 
     def links(self, predicates: Sequence[str] = relations.LINK_PREDICATES) -> DataFrame:
         """Every link row; see `relations.links`."""
-        return relations.links(self.table("key_triples"), predicates)
+        return relations.links(self.table("key_triples"), predicates, self.vocabulary)
 
     def pairs_of_interest(self) -> DataFrame:
         """Each distinct ``cid`` and ``inchikey`` of a link whose compound is mentioned."""

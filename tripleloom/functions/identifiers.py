@@ -23,6 +23,13 @@ def class_iri(class_id: Column, vocabulary: Vocabulary = VOCABULARY) -> Column:
     return F.replace(class_id, F.lit("CHEMONTID:"), F.lit(vocabulary.iri("obo:CHEMONTID_")))
 
 
+def class_id_of(iri: Column, vocabulary: Vocabulary = VOCABULARY) -> Column:
+    """The id of a class IRI; null for any other IRI."""
+    start = vocabulary.iri("obo:CHEMONTID_")
+    number = F.substr(iri, F.lit(len(start) + 1))
+    return F.when(iri.startswith(start), F.concat(F.lit("CHEMONTID:"), number))
+
+
 def skeleton(inchikey: Column) -> Column:
     """The first block of a structure key, which stereoisomers share."""
     return F.substring_index(inchikey, "-", 1)

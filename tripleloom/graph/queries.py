@@ -11,32 +11,44 @@ from tripleloom.catalog.manifests import KEY_DATASET, TYPE_DATASET, release_of_f
 from tripleloom.catalog.store import TableStore
 from tripleloom.corpus import SUPERCLASS, Corpus
 from tripleloom.graph import changes, identity, publications, relations, statistics, subgraph
+from tripleloom.graph.merging import merge_dumps
 from tripleloom.graph.patterns import Pattern, matching_triples, solutions, with_optional, without
 from tripleloom.graph.relations import LINK_PREDICATE, OLDER_LINK_PREDICATE
-from tripleloom.vocabulary import VOCABULARY
+from tripleloom.sources.full_turtle import parse_full_turtle
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import new_folder, write_table
 
+# Patterns are written in short names, which each query expands by its vocabulary.
+Names = tuple[str, str, str]
 TRIPLE_PATTERNS = {
-    "reviews": Pattern.of("?x", "rdf:type", "fabio:ReviewArticle"),
-    "about_compound": Pattern.of("?x", "?y", "compound:CID900000001"),
-    "placeholder": Pattern.of("inchikey:ZZZZZZZZZZZZZZ-ZZZZZZZZSA-N", LINK_PREDICATE, "?x"),
-    "self_citing": Pattern.of("?x", "cito:cites", "?x"),
+    "reviews": ("?x", "rdf:type", "fabio:ReviewArticle"),
+    "about_compound": ("?x", "?y", "compound:CID900000001"),
+    "placeholder": ("inchikey:ZZZZZZZZZZZZZZ-ZZZZZZZZSA-N", LINK_PREDICATE, "?x"),
+    "self_citing": ("?x", "cito:cites", "?x"),
 }
 KEYS_IN_ARTICLES = (
-    Pattern.of("?publication", "rdf:type", "fabio:JournalArticle"),
-    Pattern.of("?publication", "cito:discusses", "?compound"),
-    Pattern.of("?key_iri", LINK_PREDICATE, "?compound"),
+    ("?publication", "rdf:type", "fabio:JournalArticle"),
+    ("?publication", "cito:discusses", "?compound"),
+    ("?key_iri", LINK_PREDICATE, "?compound"),
 )
 COMPOUNDS_IN_REVIEWS = (
-    Pattern.of("?review", "rdf:type", "fabio:ReviewArticle"),
-    Pattern.of("?review", "cito:discusses", "?compound"),
+    ("?review", "rdf:type", "fabio:ReviewArticle"),
+    ("?review", "cito:discusses", "?compound"),
 )
 CITATIONS_ON_ONE_COMPOUND = (
-    Pattern.of("?citing", "cito:cites", "?cited"),
-    Pattern.of("?citing", "cito:discusses", "?compound"),
-    Pattern.of("?cited", "cito:discusses", "?compound"),
+    ("?citing", "cito:cites", "?cited"),
+    ("?citing", "cito:discusses", "?compound"),
+    ("?cited", "cito:discusses", "?compound"),
 )
 
+# Where the partner's dumps arrive, and the namespace here for each of the partner's.
+PARTNER_FOLDER = "/inbox/partner/"
+PARTNER_NAMESPACES = {
+    "https://data.example.net/": "http://example.org/",
+    "https://data.example.net/doc/": "http://example.org/reference/",
+    "https://terms.example.net/resource/": "http://example.org/sio/",
+}
+
 
 def mentioned_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct objects of each mention release, with how often they occur."""
@@ -46,40 +58,56 @@ def mentioned_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def links_of_interest(
     spark: SparkSession,
     data_dir: str,
-    predicates: Sequence[str] = (LINK_PREDICATE, OLDER_LINK_PREDICATE),
+    predicates: Sequence[str] = (LINK_PREDICATE,
+    OLDER_LINK_PREDICATE),
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """The rows of the key dumps that link a mentioned compound, each with its source file."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     mentioned = relations.mentioned_links(corpus.links(predicates), corpus.mentions())
     return mentioned.select("cid", "inchikey", "p", "source_file")
 
 
 def match_triple_patterns(
-    spark: SparkSession, data_dir: str, patterns: Mapping[str, Pattern] = TRIPLE_PATTERNS
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Mapping[str, Names] = TRIPLE_PATTERNS,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """The triples of the whole graph that match each named pattern."""
-    return matching_triples(Corpus(spark, data_dir).triples(), patterns)
+    expanded = {name: Pattern.of(*names, vocabulary) for name, names in patterns.items()}
+    return matching_triples(Corpus(spark, data_dir).triples(), expanded)
 
 
 def join_graph_pattern(
-    spark: SparkSession, data_dir: str, patterns: Sequence[Pattern] = KEYS_IN_ARTICLES
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Sequence[Names] = KEYS_IN_ARTICLES,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """The solutions of a graph pattern: journal articles, the compounds in them and their keys."""
-    return solutions(Corpus(spark, data_dir).triples().where(F.col("o_kind") == "iri"), patterns)
+    triples = Corpus(spark, data_dir).triples().where(F.col("o_kind") == "iri")
+    return solutions(triples, _expanded(patterns, vocabulary))
 
 
-def join_cyclic_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_cyclic_pattern(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The citations in which both publications discuss the same compound."""
     triples = Corpus(spark, data_dir).triples(["mention_triples", "reference_triples"])
-    return solutions(triples.where(F.col("o_kind") == "iri"), CITATIONS_ON_ONE_COMPOUND)
+    patterns = _expanded(CITATIONS_ON_ONE_COMPOUND, vocabulary)
+    return solutions(triples.where(F.col("o_kind") == "iri"), patterns)
 
 
-def join_optional_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_optional_pattern(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The compounds in reviews that nothing cites yet, each with its keys if it has any."""
     triples = Corpus(spark, data_dir).triples().where(F.col("o_kind") == "iri")
-    reviewed = solutions(triples, COMPOUNDS_IN_REVIEWS)
-    uncited = without(reviewed, triples, [Pattern.of("?citing", "cito:cites", "?review")])
-    return with_optional(uncited, triples, [Pattern.of("?key_iri", LINK_PREDICATE, "?compound")])
+    reviewed = solutions(triples, _expanded(COMPOUNDS_IN_REVIEWS, vocabulary))
+    cited = Pattern.of("?citing", "cito:cites", "?review", vocabulary)
+    keyed = Pattern.of("?key_iri", LINK_PREDICATE, "?compound", vocabulary)
+    return with_optional(without(reviewed, triples, [cited]), triples, [keyed])
 
 
 def characteristic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +130,30 @@ def frequent_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.dominant_compounds(Corpus(spark, data_dir).mentions())
 
 
-def publication_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_property_table(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """One wide row for each publication, for use outside RDF."""
-    return publications.property_table(Corpus(spark, data_dir).table("reference_triples"))
+    descriptions = Corpus(spark, data_dir).table("reference_triples")
+    return publications.property_table(descriptions, vocabulary)
 
 
-def type_mentioned_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_mentioned_publications(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The publications of the newest mention release, typed by the newest manifest's type files."""
-    store = TableStore(spark, data_dir)
-    mentions = store.read_mentions()
-    types = store.read_dumps(TYPE_DATASET, [store.resolve_release(store.layout.manifests)])
-    return publications.typed_publications(relations.mentions(mentions.triples), types.triples)
+    store = TableStore(spark, data_dir, vocabulary=vocabulary)
+    mentions = relations.mentions(store.read_mentions().triples)
+    types = store.read_dumps(TYPE_DATASET, [store.resolve_manifest()])
+    return publications.typed_publications(mentions, types.triples, vocabulary)
 
 
-def validate_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_publications(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The rules of completeness and consistency that each publication's description breaks."""
     corpus = Corpus(spark, data_dir)
-    return publications.violations(corpus.mentions(), corpus.table("reference_triples"))
+    return publications.violations(corpus.mentions(), corpus.table("reference_triples"), vocabulary)
 
 
 def mention_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,54 +161,89 @@ def mention_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.release_differences(Corpus(spark, data_dir).table("mention_triples"))
 
 
-def key_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_release_diff(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The compounds whose keys changed between the last two key releases."""
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, vocabulary=vocabulary)
     last_two = store.newest_releases(store.layout.manifests, 2)
-    links = relations.links(store.read_dumps(KEY_DATASET, last_two).triples)
+    dumps = store.read_dumps(KEY_DATASET, [store.layout.manifest(name) for name in last_two])
+    links = relations.links(dumps.triples, vocabulary=vocabulary)
     return changes.rekeyed_compounds(links, release_of_file(F.col("file_path")) == last_two[0])
 
 
 def migrate_legacy_predicate(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """Merge the key dumps into a table without repeats, under the current link predicate."""
     merged = changes.rename_predicate(
         Corpus(spark, data_dir).table("key_triples"),
-        VOCABULARY.iri(OLDER_LINK_PREDICATE),
-        VOCABULARY.iri(LINK_PREDICATE),
+        vocabulary.iri(OLDER_LINK_PREDICATE),
+        vocabulary.iri(LINK_PREDICATE),
     )
     return write_table(merged, f"{output or new_folder(spark, 'migration')}/key_graph")
 
 
+def merge_partner_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    namespaces: Mapping[str, str] = PARTNER_NAMESPACES,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
+    """Store the whole graph together with a partner's dumps, and count what they add to it."""
+    corpus = Corpus(spark, data_dir)
+    lines = corpus.table("inbox_lines").where(F.col("file_path").startswith(PARTNER_FOLDER))
+    folder = output or new_folder(spark, "merged-graph")
+    return merge_dumps(corpus.triples(), parse_full_turtle(lines, vocabulary), namespaces, folder)
+
+
 def extract_class_subgraph(
-    spark: SparkSession, data_dir: str, output: str | None = None, superclass: str = SUPERCLASS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    superclass: str = SUPERCLASS,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """Write everything known about a superclass: its compounds' keys, mentions and publications."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     triples = subgraph.around_compounds(
         corpus.compounds_in(superclass),
         corpus.table("key_triples"),
         corpus.table("mention_triples"),
         corpus.table("reference_triples"),
+        vocabulary,
     )
     return write_table(triples, f"{output or new_folder(spark, 'extract')}/subgraph")
 
 
-def validate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_identifiers(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The malformed publication, compound and key identifiers, which would fail to match."""
     corpus = Corpus(spark, data_dir)
     return identity.malformed_identifiers(
-        corpus.table("mention_triples"), corpus.table("key_triples")
+        corpus.table("mention_triples"), corpus.table("key_triples"), vocabulary
     )
 
 
-def link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_conflicts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Compounds with several keys and keys with several compounds, and if their classes differ."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return identity.conflicts(corpus.links(), corpus.answers("direct_parent"))
 
 
-def compound_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_identity_clusters(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The groups of compound records that shared structure keys connect, directly or in chains."""
-    return identity.identity_clusters(Corpus(spark, data_dir).links())
+    return identity.identity_clusters(Corpus(spark, data_dir, vocabulary).links())
+
+
+def _expanded(patterns: Sequence[Names], vocabulary: Vocabulary) -> list[Pattern]:
+    return [Pattern.of(*names, vocabulary) for names in patterns]

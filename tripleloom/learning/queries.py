@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tripleloom.corpus import Corpus
 from tripleloom.graph.publications import publication_topics
 from tripleloom.learning import embeddings, families, suggestions, superclass
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 
-def predict_superclass(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_superclass(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """A superclass for every mentioned compound, learned from the literature.
 
     Compounds whose IRI ends in 0 or 1 are held out of training, so the result shows the accuracy.
     """
-    corpus = Corpus(spark, data_dir)
-    topics = publication_topics(corpus.table("reference_triples"))
+    corpus = Corpus(spark, data_dir, vocabulary)
+    topics = publication_topics(corpus.table("reference_triples"), vocabulary)
     held_out = F.substring("compound", -1, 1).isin("0", "1")
     return superclass.predict(corpus.mentions(), topics, corpus.superclasses(), held_out)
 
@@ -31,18 +34,23 @@ def suggest_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest(corpus.mentions().where(F.col("release_name") != last_release))
 
 
-def cluster_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_compounds(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The classified compounds in 16 families with similar class profiles."""
-    return families.cluster_by_classes(Corpus(spark, data_dir).memberships())
+    return families.cluster_by_classes(Corpus(spark, data_dir, vocabulary).memberships())
 
 
-def graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_embeddings(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Vectors for publications, compounds, classes and topics, from the whole enriched graph."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     edges = embeddings.enriched_edges(
         corpus.mentions(),
         corpus.memberships(),
         corpus.table("reference_triples"),
         corpus.table("class_terms"),
+        vocabulary,
     )
     return embeddings.embed(edges)

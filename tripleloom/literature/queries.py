@@ -7,40 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from tripleloom.corpus import SUPERCLASS, Corpus
 from tripleloom.graph.publications import publication_topics, publication_years
 from tripleloom.literature import class_reports, networks
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 
 
-def class_literature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_literature_counts(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The compounds and publications behind each class."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     terms = corpus.table("class_terms")
     return class_reports.literature_counts(corpus.memberships(), corpus.mention_pairs(), terms)
 
 
-def top_compounds_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_compounds_per_class(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The five most published compounds of each class."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return class_reports.most_published(corpus.memberships(), corpus.mention_pairs())
 
 
-def class_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_trend_by_year(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Each class's share of the literature by year of publication, from direct memberships."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     direct = corpus.memberships(direct_only=True)
-    years = publication_years(corpus.table("reference_triples"))
+    years = publication_years(corpus.table("reference_triples"), vocabulary)
     return class_reports.yearly_trend(direct, corpus.mention_pairs(), years)
 
 
-def class_topic_association(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_topic_association(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Which classes are over-represented in the literature on each topic."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     direct = corpus.memberships(direct_only=True)
-    topics = publication_topics(corpus.table("reference_triples"))
+    topics = publication_topics(corpus.table("reference_triples"), vocabulary)
     return class_reports.topic_association(direct, corpus.mention_pairs(), topics)
 
 
-def approx_class_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_class_reach(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Estimates of the publications that each class reaches, in each release and so far."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return class_reports.estimated_reach(corpus.memberships(), corpus.mentions())
 
 
@@ -55,14 +66,19 @@ def similar_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_related_compounds(
-    spark: SparkSession, data_dir: str, superclass: str = SUPERCLASS
+    spark: SparkSession,
+    data_dir: str,
+    superclass: str = SUPERCLASS,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """All mentioned compounds, scored by how close the literature puts them to a superclass."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return networks.closeness_to(corpus.mentions(), corpus.compounds_in(superclass))
 
 
-def citation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_reach(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """Everything that review articles lead to through citations, and how far away it is."""
     descriptions = Corpus(spark, data_dir).table("reference_triples")
-    return networks.reached_by_citations(descriptions, "fabio:ReviewArticle")
+    return networks.reached_by_citations(descriptions, "fabio:ReviewArticle", vocabulary)

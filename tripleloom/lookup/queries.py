@@ -9,12 +9,18 @@ from tripleloom.lookup import attempts, followup, monitoring
 from tripleloom.lookup.cache import AnswerCache
 from tripleloom.lookup.fetch import TryLog, fetch, replayed_service
 from tripleloom.sinks.text import written_lines
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import new_folder
 
 
-def fetch_with_retry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fetch_with_retry(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Ask the replayed service about the key of every mentioned compound; one row per request."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     tries = TryLog(spark, output or new_folder(spark, "tries"))
     fetch(corpus.pairs_of_interest(), replayed_service(corpus.log()), tries)
     return tries.read().select("inchikey", "try_no", "request_url", "http_status", "kind")
@@ -37,15 +43,22 @@ def upsert_answer_cache(spark: SparkSession, data_dir: str, output: str | None =
     return cache.read()
 
 
-def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_backlog(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """The keys that still need the service, those with the most literature first."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return followup.backlog(corpus.links(), corpus.mention_pairs(), corpus.outcomes())
 
 
-def export_failed_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_failed_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Write the list of mentioned compounds and keys that got no answer, and return its lines."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     folder = f"{output or new_folder(spark, 'failed-ids')}/failed_ids.txt"
     followup.write_failed_ids(corpus.pairs_of_interest(), corpus.outcomes("error_text"), folder)
     return written_lines(spark, folder)
@@ -56,9 +69,11 @@ def classification_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.direct_parent_history(Corpus(spark, data_dir).log())
 
 
-def skeleton_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def skeleton_fallback(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY
+) -> DataFrame:
     """A class for each key that the service left unclassified, voted by its stereoisomers."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, vocabulary)
     return followup.proposals_by_skeleton(corpus.links(), corpus.answers("direct_parent"))
 
 

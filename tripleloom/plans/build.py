@@ -5,7 +5,7 @@
 3. Publish both class graphs, the list of failed keys, and a provenance file.
 
 The first two steps commit their results to the store. A build that stops is picked up from them by
-the next build of the same release; once it has published, the next one starts afresh.
+the next build of the same release; once it has published or been refused, the next starts afresh.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom import files
+from tripleloom import __version__, files
 from tripleloom.catalog.layout import folder_name
 from tripleloom.catalog.manifests import KEY_DATASET
 from tripleloom.catalog.runs import provenance_triples
-from tripleloom.catalog.store import FileStore
+from tripleloom.catalog.store import Store
 from tripleloom.classes.graphs import parent_classes, write_graphs
+from tripleloom.graph.mapping import Property
 from tripleloom.graph.relations import LINK_PREDICATES
 from tripleloom.lookup.attempts import PENDING
 from tripleloom.lookup.cache import AnswerCache
@@ -35,35 +38,52 @@ from tripleloom.sinks.rdf import ntriples_line
 from tripleloom.sources.text import BROKEN_SCHEMA
 from tripleloom.workspace import materialize, read_parquet, run_together, scratch_tables
 
+SOFTWARE = f"tripleloom {__version__}"
+
+
+class RefusedBuild(Exception):
+    """A strict build found bad input, and left what was published as it was."""
+
+    def __init__(self, verdict: str, detail: str):
+        super().__init__(f"{verdict}: {detail}")
+        self.verdict = verdict
+
 
 class GraphBuild:
     """One build of the class graphs of a mention release. Releases default to the newest.
 
     Keys that are in ``cache`` are not asked again, and new definite replies are added to it.
+    ``manifest`` is the path of one to use in place of the store's; its folder names its release.
+
+    A ``strict`` build raises `RefusedBuild` with the first of these verdicts that applies:
+    ``broken_manifest``, ``no_key_files``, ``missing_file`` and ``empty_graphs``. The first three
+    come before any request. Broken statements of other files are only quarantined.
     """
 
     def __init__(
         self,
-        store: FileStore,
+        store: Store,
         service: Service,
         release: str | None = None,
         key_release: str | None = None,
         link_predicates: Sequence[str] = LINK_PREDICATES,
         cache: AnswerCache | None = None,
+        manifest: str | None = None,
+        strict: bool = False,
     ):
         spark, layout = store.spark, store.layout
         self._store = store
         self._service = service
         self.release = store.resolve_release(layout.mentions, release)
-        self._key_release = store.resolve_release(layout.manifests, key_release)
+        self._manifest = manifest or store.resolve_manifest(key_release)
         self._link_predicates = list(link_predicates)
         self._cache = cache
-        self._cached = cache.read() if cache else None
+        self._strict = strict
         self.folder = f"{layout.graphs}/{folder_name(self.release)}"
 
         state = layout.state_folder(self.release)
-        self._published = CommitLog(spark, state)
-        self._build_no = self._published.next_version()
+        self._ended = CommitLog(spark, state)
+        self._build_no = self._ended.next_version()
         self._inputs = CommitLog(spark, f"{state}/build-{self._build_no}/inputs")
         self.tries = TryLog(spark, f"{state}/build-{self._build_no}/tries")
         self._earlier_tries = self.tries.read()
@@ -71,12 +91,15 @@ class GraphBuild:
     def run(self) -> None:
         """Do, or finish, all three steps."""
         self.look_up()
-        self._publish()
         if self._cache:
             self._cache.merge(self.tries.as_request_log())
+        self._publish()
 
     def look_up(self, last_try: int | None = None) -> None:
         """Do the first two steps and publish nothing. ``last_try`` leaves later tries for later."""
+        if self._strict:
+            with scratch_tables(self._store.spark):
+                self._check_manifest()
         fetch(self._uncached(self.pairs()), self._service, self.tries, last_try)
 
     def pairs(self) -> DataFrame:
@@ -93,7 +116,7 @@ class GraphBuild:
         So does a restart with other settings, which still keeps the tries that were stored.
         """
         spark = self._store.spark
-        settings = {"key_release": self._key_release, "link_predicates": self._link_predicates}
+        settings = {"manifest": self._manifest, "link_predicates": self._link_predicates}
         for commit in self._inputs.commits():
             if self._record(commit.folder)["settings"] == settings:
                 return commit.folder
@@ -122,6 +145,26 @@ class GraphBuild:
             .select("cid", "inchikey", "tries_before", "tries_after", "outcome", "n_triples")
         )
 
+    def _check_manifest(self) -> None:
+        parsed = self._store.read_manifests([self._manifest])
+        if broken := parsed.broken.orderBy("first_line").first():
+            self._refuse("broken_manifest", f"line {broken.first_line} of {self._manifest}")
+        key_files = self._store.dump_files(KEY_DATASET, parsed)
+        if key_files.isEmpty():
+            self._refuse("no_key_files", f"{self._manifest} lists none")
+        if missing := self._store.first_missing(key_files):
+            self._refuse("missing_file", missing)
+
+    def _refuse(self, verdict: str, detail: str) -> NoReturn:
+        with self._ended.commit("refused", self._build_no) as commit:
+            files.write_document(self._store.spark, f"{commit.folder}/{verdict}.txt", detail)
+        raise RefusedBuild(verdict, detail)
+
+    @cached_property
+    def _cached(self) -> DataFrame | None:
+        """What the cache had on this build's keys before the build added to it."""
+        return self._cache and materialize(self._cache.replies_for(self.pairs()), "cached")
+
     def _uncached(self, rows: DataFrame) -> DataFrame:
         return rows if self._cached is None else drop_matching(rows, self._cached, "inchikey")
 
@@ -143,22 +186,23 @@ class GraphBuild:
 
     def _publish(self) -> None:
         spark, pairs = self._store.spark, self.pairs()
-
-        def write_both_graphs() -> None:
+        failed_ids = f"{self.folder}/failed_ids.txt"
+        with scratch_tables(spark):
             answered = materialize(spread_join(pairs, self._answers(), "inchikey"), "answered")
-            write_graphs(answered, self.folder, self._store.vocabulary)
-
-        def write_failures() -> None:
-            write_failed_ids(pairs, self._outcomes(), f"{self.folder}/failed_ids.txt")
-
-        with scratch_tables(spark), self._published.commit("published", self._build_no):
-            run_together(spark, write_both_graphs, write_failures)
-            path = self._store.layout.provenance_file(self.release)
-            files.write_document(spark, path, self._provenance())
+            if self._strict and parent_classes(answered).isEmpty():
+                self._refuse("empty_graphs", "no mentioned compound has a class")
+            with self._ended.commit("published", self._build_no):
+                run_together(
+                    spark,
+                    lambda: write_graphs(answered, self.folder, self._store.vocabulary),
+                    lambda: write_failed_ids(pairs, self._outcomes(), failed_ids),
+                )
+                path = self._store.layout.provenance_file(self.release)
+                files.write_document(spark, path, self._provenance())
 
     def _provenance(self) -> str:
         """The dozen triples that describe this run, as N-Triples."""
-        layout = self._store.layout
+        layout, key_release = self._store.layout, self._manifest.split("/")[-2]
         started_at = self._record(self._inputs.commits()[0].folder)["started_at"]
         fields = {
             "run_id": f"{layout.graph_database}-{folder_name(self.release)}-{self._build_no}",
@@ -170,13 +214,14 @@ class GraphBuild:
             "ended_at": datetime.now(UTC),
             "input_paths": [
                 f"{layout.mentions}/{self.release}",
-                f"{layout.manifests}/{self._key_release}",
-                layout.path(layout.chemistry_category, KEY_DATASET, self._key_release),
+                self._manifest,
+                layout.path(layout.chemistry_category, KEY_DATASET, key_release),
             ],
             "output_paths": [self.folder],
         }
         run = self._store.spark.range(0, 1, 1, 1).withColumns(
             {name: F.lit(value) for name, value in fields.items()}
         )
-        lines = provenance_triples(run, self._store.vocabulary).select(ntriples_line()).collect()
-        return "".join(f"{line}\n" for (line,) in lines)
+        software = Property.one("prov:wasAssociatedWith", F.lit(SOFTWARE))
+        triples = provenance_triples(run, self._store.vocabulary, [software])
+        return "".join(f"{line}\n" for (line,) in triples.select(ntriples_line()).collect())

@@ -20,19 +20,18 @@ def extract_pairs(
     store: Store,
     folder: str,
     mention_release: str | None = None,
-    key_release: str | None = None,
+    manifest: str | None = None,
     link_predicates: Sequence[str] = LINK_PREDICATES,
 ) -> DataFrame:
     """Each distinct (cid, inchikey) of a mentioned compound, and the ``n_files`` that link them.
 
-    Releases default to the newest. The result is stored as ``<folder>/pairs``, and the statements
-    that could not be read as ``<folder>/quarantine``.
+    The mention release and the path of the ``manifest`` default to the newest. The result is stored
+    as ``<folder>/pairs``, and the statements that could not be read as ``<folder>/quarantine``.
     """
-    key_release = store.resolve_release(store.layout.manifests, key_release)
     mentions, keys = run_together(
         store.spark,
         lambda: store.read_mentions(mention_release),
-        lambda: store.read_dumps(KEY_DATASET, [key_release]),
+        lambda: store.read_dumps(KEY_DATASET, [manifest or store.resolve_manifest()]),
     )
     links = relations.links(keys.triples, link_predicates, store.vocabulary)
     pairs = (

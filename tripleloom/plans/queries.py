@@ -4,33 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripleloom.catalog.layout import Layout
 from tripleloom.catalog.store import TableStore
 from tripleloom.lookup.fetch import replayed_service
+from tripleloom.plans.deliveries import InboxStore, publish_in_turn
 from tripleloom.plans.load import TripleStore
 from tripleloom.plans.update import ClassGraphTable
 from tripleloom.sources.tables import read_table
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import new_folder
 
 
 def update_to_next_release(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """Store the class graphs of the previous releases, move them to the newest, and say how."""
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, vocabulary=vocabulary)
     service = replayed_service(read_table(spark, data_dir, "lookup_attempts"))
     table = ClassGraphTable(spark, output or new_folder(spark, "class-graph-table"))
     newest, *previous = zip(
         store.newest_releases(store.layout.mentions, 2),
         store.newest_releases(store.layout.manifests, 2),
     )
-    for releases in previous:
-        table.update(store, service, *releases)
+    if previous and not table.exists():
+        table.update(store, service, *previous[0])
     return table.update(store, service, *newest)
 
 
-def load_triple_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_checked_builds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
+    """Build from each delivered manifest in turn, refuse the bad ones, and say what is live."""
+    layout = Layout(output_root=output or new_folder(spark, "checked-builds"))
+    store = InboxStore(spark, data_dir, layout, vocabulary)
+    store.delivered.quarantined(layout.output_path(layout.work_folder, "manifest_quarantine"))
+    service = replayed_service(read_table(spark, data_dir, "lookup_attempts"))
+    return publish_in_turn(store, service, store.paths)
+
+
+def load_triple_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Add every RDF file that it lacks to one triple table, and report on each file."""
-    store = TripleStore(spark, output or new_folder(spark, "triple-store"))
+    store = TripleStore(spark, output or new_folder(spark, "triple-store"), vocabulary)
     tables = {"ntriples": "mention_lines", "turtle": "turtle_lines"}
     store.load({syntax: read_table(spark, data_dir, name) for syntax, name in tables.items()})
     return store.report()

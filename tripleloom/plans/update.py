@@ -29,6 +29,10 @@ class ClassGraphTable:
         self._inputs = CommitLog(spark, f"{folder}/inputs")
         self.tries = TryLog(spark, f"{folder}/tries")
 
+    def exists(self) -> bool:
+        """Whether any update has finished."""
+        return self._table.has_version(0)
+
     def read(self) -> DataFrame:
         """The graphs as the last complete update left them."""
         return self._table.read()
@@ -47,8 +51,8 @@ class ClassGraphTable:
         of the old or the new state with its ``change_kind``: added, removed or kept.
         """
         with scratch_tables(store.spark), self._inputs.commit("inputs") as commit:
-            releases = mention_release, key_release
-            pairs = extract_pairs(store, commit.folder, *releases, link_predicates)
+            manifest = store.resolve_manifest(key_release)
+            pairs = extract_pairs(store, commit.folder, mention_release, manifest, link_predicates)
         fetch_new(pairs, service, self.tries)
         answered = spread_join(pairs, self.tries.answers(), "inchikey")
         wanted = typing_triples(parent_classes(answered), store.vocabulary).select(*_COLUMNS)

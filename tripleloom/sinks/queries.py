@@ -10,7 +10,7 @@ from tripleloom.graph.statistics import dataset_description, exact_statistics
 from tripleloom.sinks.rdf import write_ntriples, write_turtle
 from tripleloom.sinks.text import written_lines
 from tripleloom.sources.tables import read_table
-from tripleloom.vocabulary import VOCABULARY
+from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import materialize, new_folder
 
 
@@ -19,21 +19,37 @@ def export_ntriples(spark: SparkSession, data_dir: str, output: str | None = Non
     return _as_ntriples(read_table(spark, data_dir, "reference_triples"), output)
 
 
-def export_ontology(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_ontology(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Write the ontology as N-Triples, which gives the published classes names and parents."""
-    return _as_ntriples(ontology_triples(read_table(spark, data_dir, "class_terms")), output)
+    terms = read_table(spark, data_dir, "class_terms")
+    return _as_ntriples(ontology_triples(terms, vocabulary), output)
 
 
-def describe_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def describe_graphs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Write the sizes of all graphs as a VoID description, to publish beside them."""
     statistics = materialize(exact_statistics(Corpus(spark, data_dir).graphs()), "statistics")
-    return _as_ntriples(dataset_description(statistics), output)
+    return _as_ntriples(dataset_description(statistics, vocabulary), output)
 
 
-def export_turtle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_turtle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    vocabulary: Vocabulary = VOCABULARY,
+) -> DataFrame:
     """Write the key triples as compact Turtle, and return each subject's statement."""
     output = output or new_folder(spark, "turtle-export")
-    namespaces = VOCABULARY.namespaces("inchikey", "compound", "sio", "rdf", "xsd")
+    namespaces = vocabulary.namespaces("inchikey", "compound", "sio", "rdf", "xsd")
     triples = read_table(spark, data_dir, "key_triples")
     return write_turtle(triples, f"{output}/triples.ttl", f"{output}/quarantine", namespaces)
 

@@ -15,6 +15,7 @@ PLACE = ("file_path", "split_start", "row_id")
 BROKEN_SCHEMA = (
     "file_path string, first_line bigint, last_line bigint, line_text string, reason string"
 )
+_PART_SIZE_BITS = 40
 
 
 class Parsed(NamedTuple):
@@ -33,20 +34,28 @@ class Parsed(NamedTuple):
         return self.triples
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: Sequence[str], in_parts: bool = False) -> DataFrame:
     """The ``line_text`` and `PLACE` of every line in the given files and folders, in one scan.
 
     Only a line feed ends a line. Row ids count up within a split, but start elsewhere if a later
     scan is planned with other splits. So rows must be stored before `number_lines` is applied.
+
+    With ``in_parts``, each folder is one file that many tasks wrote: its ``part-<number>`` files
+    follow each other like splits, and its own path is their ``file_path``.
     """
     if not paths:
         return empty_table(
             spark, "file_path string, split_start bigint, row_id bigint, line_text string"
         )
     patterns = [files.escape_glob(path) for path in paths]
+    file_path, split_start = _file_path(), F.col("_metadata.file_block_start")
+    if in_parts:
+        part_no = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("bigint")
+        file_path = F.left(file_path, F.length(file_path) - F.length("_metadata.file_name") - 1)
+        split_start += F.shiftleft(part_no, _PART_SIZE_BITS)
     return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
-        _file_path(),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        file_path.alias("file_path"),
+        split_start.alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         _line_text(),
     )

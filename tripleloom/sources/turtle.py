@@ -69,10 +69,13 @@ _RESULT = pa.schema({**dict.fromkeys(("file_path", *TRIPLE), pa.string()), **_BR
 
 
 def read_turtle(
-    spark: SparkSession, paths: Sequence[str], vocabulary: Vocabulary = VOCABULARY
+    spark: SparkSession,
+    paths: Sequence[str],
+    vocabulary: Vocabulary = VOCABULARY,
+    in_parts: bool = False,
 ) -> Parsed:
-    """Read Turtle files and folders, all in one scan."""
-    return _read(scan_lines(spark, paths), vocabulary, BLOCK_LINES, count_lines=True)
+    """Read Turtle files and folders, all in one scan. See `scan_lines` for ``in_parts``."""
+    return _read(scan_lines(spark, paths, in_parts), vocabulary, BLOCK_LINES, count_lines=True)
 
 
 def parse_turtle(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.corpus import Corpus
@@ -14,19 +13,21 @@ from tripleloom.streaming.job import StreamJob
 
 
 class Feed(NamedTuple):
-    """A job, the tables that it follows as streams, and whether it needs the stored links too."""
+    """A job, the tables that it follows as streams, and what else its start needs."""
 
     job: type[StreamJob]
     tables: tuple[str, ...]
     needs_links: bool = False
+    mints_iris: bool = False
 
-    def start(
-        self, spark: SparkSession, data_dir: str, folder: str, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, corpus: Corpus, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start the job, or resume it from ``folder``. Each followed table must be a folder."""
+        spark, data_dir = corpus.spark, corpus.data_dir
         inputs = [stream_table(spark, f"{data_dir}/{name}.parquet", name) for name in self.tables]
         if self.needs_links:
-            inputs.append(Corpus(spark, data_dir).links())
+            inputs.append(corpus.links())
+        if self.mints_iris:
+            inputs.append(corpus.vocabulary)
         return self.job(spark, folder, interval).start(*inputs)
 
 
@@ -36,6 +37,8 @@ FEEDS = {
     "outcomes": Feed(replies.OutcomeTracker, ("lookup_attempts",)),
     "health": Feed(replies.ServiceHealth, ("lookup_attempts",)),
     "sessions": Feed(replies.RetrySessions, ("lookup_attempts",)),
-    "classes": Feed(replies.ClassTriplePublisher, ("lookup_attempts",), needs_links=True),
+    "classes": Feed(
+        replies.ClassTriplePublisher, ("lookup_attempts",), needs_links=True, mints_iris=True
+    ),
     "waits": Feed(waiting.TimeToAnswer, ("mention_triples", "lookup_attempts"), needs_links=True),
 }
