@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripleloom.classes.graphs import parent_classes
 from tripleloom.functions.identifiers import class_iri, mint_iri
 from tripleloom.functions.replies import FAILED, KINDS
-from tripleloom.functions.times import MICROS_PER_SECOND, period_no
+from tripleloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_no
 from tripleloom.lookup import attempts
 from tripleloom.lookup.attempts import ATTEMPT_ORDER, PARENTS
 from tripleloom.operators.joins import spread_join, tiled_join
@@ -24,7 +24,6 @@ from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import materialize
 
 _THROTTLED = 429
-_DAY_SECONDS = 86_400
 
 
 class OutcomeTracker(TableJob):
@@ -118,7 +117,7 @@ class RetrySessions(TableJob):
         """Each session with its first and last request time, counts and last kind of reply."""
         stored, gap = super().read(), F.lit(timedelta(seconds=self.GAP_SECONDS))
         earliest, latest = F.col("started_at") - gap, F.col("last.requested_at") + gap
-        at_midnight = period_no(earliest, _DAY_SECONDS) < period_no(latest, _DAY_SECONDS)
+        at_midnight = period_no(earliest, SECONDS_PER_DAY) < period_no(latest, SECONDS_PER_DAY)
         united = self._sessions(stored.where(at_midnight), ["inchikey"]).where("is_first")
         return (
             stored.where(~at_midnight)
@@ -129,7 +128,7 @@ class RetrySessions(TableJob):
 
     def _regroup(self, batch: DataFrame, _: int) -> DataFrame:
         """The sessions that the batch starts or grows, and removals of those that it absorbs."""
-        day = period_no(F.col("requested_at"), _DAY_SECONDS)
+        day = period_no(F.col("requested_at"), SECONDS_PER_DAY)
         period = period_no(F.col("requested_at"), self.GAP_SECONDS)
         pieces = materialize(
             batch.groupBy("inchikey", day.alias("day"), period.alias("period"))
