@@ -45,10 +45,10 @@ from tripleloom.llm.spans import (
     spans_by_document,
     unpacked,
 )
-from tripleloom.llm.tables import later_copies, store, texts_of, with_texts
+from tripleloom.llm.tables import join_texts, later_copies, store, texts_of, with_texts
 from tripleloom.llm.words import shingle_hashes
 from tripleloom.operators.joins import spread_join
-from tripleloom.workspace import materialize_steps
+from tripleloom.workspace import lookup_table, materialize_steps
 
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 # A guess that only sizes the shuffle of keys.
@@ -111,7 +111,7 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
         )
         return map_batches(removed, partial(map, _spans), SPANS_SCHEMA)
 
-    return materialize_steps(docs.sparkSession, steps, "spans")
+    return lookup_table(materialize_steps(docs.sparkSession, steps, "spans"), "spans")
 
 
 def remove_repeated_paragraphs(
@@ -138,7 +138,7 @@ def _colliding_parts(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
         .agg(F.collect_list(F.struct("place", "key")).alias("found"))
     )
     parts = map_texts(
-        texts.join(store(colliding, "colliding"), "doc_id"),
+        join_texts(store(colliding, "colliding"), texts),
         _cut_out,
         "doc_id long, place long, is_excerpt boolean, digest binary, text string, keys array<long>",
     )

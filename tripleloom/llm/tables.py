@@ -46,6 +46,12 @@ def with_texts(docs: DataFrame, changes: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def join_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored ``rows`` with the ``text`` of their documents. While those are few, no others move."""
+    wanted = lookup_table(rows.select("doc_id"), "wanted")
+    return texts.join(wanted, "doc_id", "left_semi").join(rows, "doc_id")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have a ``doc_id``, and one that ``unwanted`` does not have."""
     kept = docs.join(lookup_table(unwanted.select("doc_id"), "unwanted"), "doc_id", "left_anti")
