@@ -59,6 +59,15 @@ def test_rules_drop_unlabelled_junk_and_keep_prose(spark, mixed):
     assert ids.count(0) == 2 and len(ids) >= 0.99 * 525
 
 
+def test_a_statistic_that_no_good_document_has_still_counts(spark):
+    rng = random.Random(5)
+    # Texts that are spoilt on purpose differ from the others only in their kind of mark.
+    texts = [prose(rng, 200).replace(" ", "# " if no % 9 == 0 else ", ") for no in range(300)]
+    labels = labels_table(spark, [(no, int(no % 9 > 0)) for no in range(200)])
+    kept = by_id(quality_rules.drop_low_quality(documents(spark, texts), labels))
+    assert sum(no % 9 == 0 for no in kept) <= 3 and len(kept) > 250
+
+
 def test_forest_scores_rise_with_the_distance_from_the_data():
     rows = np.random.default_rng(0).normal(size=(2000, 3))
     scores = IsolationForest.fit(rows, 50, 256).scores(np.outer([0, 2, 5, 50], np.ones(3)))

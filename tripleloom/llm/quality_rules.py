@@ -31,12 +31,17 @@ _BLIND_REJECTION = 0.001
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, and the forest, which sees at most ``n_trees * rows_per_tree`` documents."""
+    """The base rules, and the forest, which sees at most ``n_trees * rows_per_tree`` documents.
+
+    Their ratios are blurred by ``tolerance``. Otherwise the forest would never look at one that is
+    0 in all good documents, however large it is in others.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     n_trees: int = 100
     rows_per_tree: int = 256
+    tolerance: float = 0.01
 
 
 def judge_quality(
@@ -56,7 +61,8 @@ def judge_quality(
     labelled = store(with_quality(passing, labels), "labelled")
     sample = fixed_sample(labelled.where("is_good"), rules.n_trees * rules.rows_per_tree)
     examples = feature_matrix(sample.toArrow()["features"], len(RATIOS))
-    forest = IsolationForest.fit(examples, rules.n_trees, rules.rows_per_tree)
+    blur = np.random.default_rng(0).uniform(-rules.tolerance, rules.tolerance, examples.shape)
+    forest = IsolationForest.fit(examples + blur, rules.n_trees, rules.rows_per_tree)
     anomaly = model_output(forest.scores, len(RATIOS))
     threshold = _calibrated(labelled.withColumn("anomaly", anomaly("features")))
     return counted.withColumn("anomaly", anomaly(features)).withColumn(
