@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tripleloom.llm.arrays import list_array, mix, offsets_of, renumber, runs
@@ -30,10 +31,15 @@ class Keys(NamedTuple):
 
 
 def colliding_keys(
-    rows: DataFrame, keys_of: Callable[[Batches], Iterable[Keys]], expected_keys: int
+    rows: DataFrame,
+    keys_of: Callable[[Batches], Iterable[Keys]],
+    expected_keys: int,
+    across_documents: bool = False,
 ) -> DataFrame:
     """The ``key``, ``doc_id`` and ``place`` of every occurrence of a key that has several.
 
+    With ``across_documents``, they must lie in several documents.
+
     The shards grow in number with ``expected_keys``, so each stays near `SHARD_KEYS`. A task that
     sees a key twice knows that it collides. It sends one occurrence to the key's shard and deals
     out the others by document, so a hot key does not fill one shard.
@@ -42,11 +48,13 @@ def colliding_keys(
     n_shards = max(math.ceil(expected_keys / SHARD_KEYS), cores)
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        return (_by_shard(keys, n_shards) for keys in _gathered(keys_of(batches)))
+        return (_by_shard(keys, n_shards, across_documents) for keys in _gathered(keys_of(batches)))
 
     # A key's route depends on its neighbours, so a task that is run again must see the same order.
     packed = map_batches(rows.sortWithinPartitions(*rows.columns), pack, _PACKED)
-    return packed.groupBy("shard").applyInArrow(_collisions, "key long, doc_id long, place long")
+    return packed.groupBy("shard").applyInArrow(
+        lambda shard: _collisions(shard, across_documents), "key long, doc_id long, place long"
+    )
 
 
 def _gathered(parts: Iterable[Keys]) -> Iterator[Keys]:
@@ -61,12 +69,20 @@ def _gathered(parts: Iterable[Keys]) -> Iterator[Keys]:
         yield Keys(*map(np.concatenate, zip(*held)))
 
 
-def _by_shard(keys: Keys, n_shards: int) -> Columns:
+def _colliding(keys: Keys, across_documents: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences collide with one of the others, and one occurrence of each key."""
     numbers, distinct = renumber(keys.key)
-    known = np.bincount(numbers)[numbers] > 1
-    envoys = np.empty(len(distinct), np.int64)
-    envoys[numbers] = np.arange(len(numbers))
-    route = mix(keys.doc_id)
+    places, envoys = np.arange(len(numbers)), np.empty(len(distinct), np.int64)
+    envoys[numbers] = places
+    owners = keys.doc_id if across_documents else places
+    collides = np.zeros(len(distinct), bool)
+    collides[numbers[owners != owners[envoys][numbers]]] = True
+    return collides[numbers], envoys
+
+
+def _by_shard(keys: Keys, n_shards: int, across_documents: bool) -> Columns:
+    known, envoys = _colliding(keys, across_documents)
+    route = np.where(known, mix(keys.doc_id), keys.key)
     route[envoys] = keys.key[envoys]
     shards = (route % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
@@ -77,9 +93,7 @@ def _by_shard(keys: Keys, n_shards: int) -> Columns:
     }
 
 
-def _collisions(shard: pa.Table) -> pa.Table:
-    names = [*Keys._fields, "known"]
-    flat = {name: shard[name].combine_chunks().flatten() for name in names}
-    numbers, _ = renumber(flat["key"])
-    known = flat.pop("known").to_numpy(zero_copy_only=False)
-    return pa.table(flat).filter(known | (np.bincount(numbers)[numbers] > 1))
+def _collisions(shard: pa.Table, across_documents: bool) -> pa.Table:
+    *columns, known = (np.asarray(pc.list_flatten(lists)) for lists in shard.columns[1:])
+    keys = Keys(*columns)
+    return pa.table(keys._asdict()).filter(known | _colliding(keys, across_documents)[0])

@@ -6,7 +6,7 @@ window that also occurs in a document with a smaller ``doc_id``. Repeats within
 No suffix array can hold a corpus, but equal windows have equal `anchors`, so the corpus falls into
 buckets that are sorted on their own:
 
-1. Windows whose anchor occurs nowhere else are unique. Only the *passages* between them go on.
+1. Windows whose anchor no other document has stay. Only the *passages* between them go on.
 2. Passages are cut into *pieces*, one for each stretch. Of equal pieces, the first stands for all.
 3. A bucket with many different pieces is cut again by a longer anchor, until it is small.
 4. Suffix arrays over the buckets bring equal windows together and tell which occur first.
@@ -37,7 +37,7 @@ from tripleloom.llm.arrays import (
     renumber,
     runs,
 )
-from tripleloom.llm.batches import Batches, Columns, chunks, map_batches, map_texts, whole_groups
+from tripleloom.llm.batches import Batches, Columns, map_batches, map_texts, whole_groups
 from tripleloom.llm.collisions import Keys, colliding_keys
 from tripleloom.llm.spans import (
     SPANS_SCHEMA,
@@ -49,7 +49,7 @@ from tripleloom.llm.spans import (
     unpacked,
 )
 from tripleloom.llm.suffix_arrays import suffix_arrays
-from tripleloom.llm.tables import store, texts_of, with_texts
+from tripleloom.llm.tables import join_texts, store, texts_of, with_texts
 from tripleloom.workspace import lookup_table, materialize_steps
 
 WINDOW = 50
@@ -87,7 +87,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         )
         return store(map_batches(by_document, partial(_spans, window), SPANS_SCHEMA), "spans")
 
-    return materialize_steps(docs.sparkSession, steps, "spans")
+    return lookup_table(materialize_steps(docs.sparkSession, steps, "spans"), "spans")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -96,7 +96,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The maximal ranges of windows whose anchors occur twice, with their ``text``."""
+    """The maximal ranges of windows whose anchors two documents have, with their ``text``."""
 
     def anchor_keys(batches: Batches) -> Iterator[Keys]:
         for batch in batches:
@@ -115,13 +115,14 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         }
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_stretches = 2 * n_bytes // (window - anchor + 2)
     shared = (
-        colliding_keys(texts, anchor_keys, 2 * n_bytes // (window - anchor + 2))
+        colliding_keys(texts, anchor_keys, n_stretches, across_documents=True)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    with_places = texts.join(store(shared, "shared"), "doc_id")
+    with_places = join_texts(store(shared, "shared"), texts)
     schema = "doc_id long, start long, shared long, text binary"
     return store(map_texts(with_places, cut_out, schema), "passages")
 
