@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripleloom.operators.columns import once
+
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 # Scheme, authority, path, query and fragment, each with its delimiter.
 _PARTS = rf"(?s)\A({_SCHEME})?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?(.*)"
@@ -17,6 +19,14 @@ def is_absolute(iri: Column) -> Column:
 
 def resolve(iri: Column, base: Column) -> Column:
     """``iri`` resolved against the absolute IRI ``base``. An absolute ``iri`` stays as it is."""
+
+    def resolved(pair: Column) -> Column:
+        return F.when(is_absolute(pair[0]), pair[0]).otherwise(_relative(pair[0], pair[1]))
+
+    return once(F.array(iri, base), resolved)
+
+
+def _relative(iri: Column, base: Column) -> Column:
     scheme, base_authority, base_path, base_query, _ = _parts(base)
     _, authority, path, query, fragment = _parts(iri)
     folder = F.when((base_authority != "") & (base_path == ""), "/").otherwise(
@@ -27,11 +37,8 @@ def resolve(iri: Column, base: Column) -> Column:
     own_query = F.when(query != "", query).otherwise(base_query)
     same_document = F.concat(scheme, base_authority, base_path, own_query, fragment)
     host = F.when(authority != "", authority).otherwise(base_authority)
-    return (
-        F.when(is_absolute(iri), iri)
-        .when((authority == "") & (path == ""), same_document)
-        .otherwise(F.concat(scheme, host, full_path, query, fragment))
-    )
+    elsewhere = F.concat(scheme, host, full_path, query, fragment)
+    return F.when((authority == "") & (path == ""), same_document).otherwise(elsewhere)
 
 
 def _parts(iri: Column) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which ``value`` is planned and evaluated once however often it occurs."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def stacked(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """All rows of the tables, repeats kept, led by a column ``name`` that names their table."""
     labelled = [rows.select(F.lit(label).alias(name), "*") for label, rows in tables.items()]
