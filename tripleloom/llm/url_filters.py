@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.llm.tables import store
-from tripleloom.operators.joins import spread_join
+from tripleloom.operators.joins import repeated_join, spread_join
 from tripleloom.workspace import LoopState, lookup_table
 
 # Words that mark the name of a gambling, pharmacy, adult, advertising or spam host.
@@ -86,24 +86,31 @@ def host_standing(edges: DataFrame, seeds: DataFrame, propagation: Propagation)
     ``edges`` are distinct and lead from ``source`` to ``target``. ``seeds`` have a ``host`` and say
     whether it is ``trusted``. Both walks run in the same joins. What reaches a dead end is lost.
     """
-    both_ways = edges.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), "target")
-    both_ways = both_ways.union(edges.select(F.lit(False), "target", "source"))
-    node = ["trusted", "host"]
-    shares = both_ways.groupBy(node).agg((propagation.damping / F.count("*")).alias("share"))
-    steps = store(spread_join(both_ways, shares, node), "steps")
-    restarts = seeds.select(*node, F.lit(1 - propagation.damping).alias("score"))
-    state = LoopState("standing")
-    scores = restarts = store(restarts, "restarts")
-    for done in range(propagation.iterations):
-        if done and done % _STEPS_PER_TABLE == 0:
-            scores = state.save(scores)
-        arrivals = spread_join(steps, scores, node).select(
-            "trusted", "target", F.col("score") * F.col("share")
-        )
-        scores = restarts.union(arrivals).groupBy(node).agg(F.sum("score").alias("score"))
-    return scores.groupBy("host").agg(
-        F.sum(F.when(F.col("trusted"), F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("trusted"), 0.0).otherwise(F.col("score"))).alias("distrust"),
+
+    def walker(trusted: Column, host: str) -> Column:
+        return F.struct(trusted.alias("trusted"), F.col(host).alias("host"))
+
+    along, against = F.lit(True), F.lit(False)
+    walks = edges.select(walker(along, "source"), walker(along, "target")).toDF("node", "next")
+    walks = walks.union(edges.select(walker(against, "target"), walker(against, "source")))
+    degrees = store(walks.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    steps = spread_join(walks, degrees, "node")
+    steps = spread_join(steps, degrees.toDF("next", "next_degree"), "next", "left").fillna(1)
+    starts = seeds.select(walker(F.col("trusted"), "host").alias("node"))
+    restarts = starts.join(degrees, "node", "left").fillna(1)
+    restarts = store(restarts.withColumn("score", F.lit(1 - propagation.damping)), "restarts")
+
+    state, scores, score = LoopState("standing"), restarts, F.col("score")
+    with repeated_join(store(steps, "steps"), "node", "degree") as send:
+        for steps_left in reversed(range(propagation.iterations)):
+            share = propagation.damping * score / F.col("degree")
+            received = restarts.union(send(scores).select("next", "next_degree", share))
+            scores = received.groupBy("node", "degree").agg(F.sum(score).alias("score"))
+            if steps_left % _STEPS_PER_TABLE == 0:
+                scores = state.save(scores)
+    return scores.groupBy("node.host").agg(
+        F.sum(F.when(F.col("node.trusted"), score).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(F.col("node.trusted"), 0.0).otherwise(score)).alias("distrust"),
     )
 
 
