@@ -29,6 +29,9 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(columns[field.name], field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
+        # The worker lives on, and would keep what the largest of its tasks needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

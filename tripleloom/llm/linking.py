@@ -30,8 +30,8 @@ from tripleloom.operators.traversal import connected_components
 from tripleloom.workspace import lookup_table
 
 # A tile holds one or two strips. A strip has about this many bytes, or this many texts.
-STRIP_BYTES = 1024 * 1024
-STRIP_TEXTS = 512
+STRIP_BYTES = 512 * 1024
+STRIP_TEXTS = 256
 # Shingles in more texts than this are counted by matrix products, so many at a time.
 _FREQUENT = 12
 _MATRIX_COLUMNS = 2048

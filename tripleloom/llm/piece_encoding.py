@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -35,8 +35,10 @@ from tripleloom.llm.tables import texts_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # The more text is encoded at once, the more words and prefixes it shares.
-_ENCODED_BYTES = 6 * 1024 * 1024
-_DECODED_IDS = 1024 * 1024
+_ENCODED_BYTES = 4 * 1024 * 1024
+# Steps that need much memory for each word or id take so many at a time.
+_SEGMENTED_WORDS = 8192
+_JOINED_ITEMS = 64 * 1024
 # Field numbers and model types of the SentencePiece file format.
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
@@ -71,17 +73,32 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        marked = [self._processor.normalize(text).encode() for text in texts.to_pylist()]
-        data, offsets = bytes_of(pa.array(marked, pa.binary()))
-        borders = _word_borders(data, offsets)
-        numbers, words = renumber(binary_array(data, borders).cast(pa.string()))
+        words, numbers, offsets = self._marked_words(texts)
         order = pc.sort_indices(words).to_numpy()
-        by_sorted_word = self._encode_words(words.take(order))
-        ids, id_offsets = elements_of(by_sorted_word.take(order.argsort()[numbers]))
-        return list_array(ids, id_offsets[borders.searchsorted(offsets)])
+        branches = np.split(order, range(_SEGMENTED_WORDS, len(order), _SEGMENTED_WORDS))
+        word_ids = pa.concat_arrays([self._encode_words(words.take(part)) for part in branches])
+        places, encoded = order.argsort(), []
+        for start, end in pairwise(packs(np.diff(offsets), _JOINED_ITEMS)):
+            own = offsets[start : end + 1]
+            ids, id_offsets = elements_of(word_ids.take(places[numbers[own[0] : own[-1]]]))
+            encoded.append(list_array(ids, id_offsets[own - own[0]]))
+        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""
+        borders = packs(np.diff(elements_of(id_lists)[1]), _JOINED_ITEMS)
+        texts = [self._decode_lists(id_lists[start:end]) for start, end in pairwise(borders)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
+
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words, the number of each word of the texts, and the texts' offsets."""
+        marked = (self._processor.normalize(text.as_py()) for text in texts)
+        data, offsets = bytes_of(pa.array(map(str.encode, marked), pa.binary()))
+        borders = _word_borders(data, offsets)
+        words = binary_array(data, borders).view(pa.large_string()).dictionary_encode()
+        return words.dictionary, words.indices.to_numpy(), borders.searchsorted(offsets)
+
+    def _decode_lists(self, id_lists: pa.Array) -> pa.Array:
         ids, offsets = elements_of(id_lists)
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._processor)))
         ids = pc.if_else(known.fill_null(False), ids, self._processor.unk_id())
@@ -153,14 +170,11 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list is empty. An id that is null or not in the model is read as the unknown piece.
     """
 
-    def decode(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            lengths = np.diff(elements_of(batch["token_ids"])[1])
-            for start, end in pairwise(packs(lengths, _DECODED_IDS)):
-                part = batch[start:end]
-                yield {"doc_id": part["doc_id"], "text": model.decode(part["token_ids"])}
+    def decode(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "text": model.decode(batch["token_ids"])}
 
-    return map_batches(encoded.select("doc_id", "token_ids"), decode, "doc_id long, text string")
+    id_lists = encoded.select("doc_id", "token_ids")
+    return map_batches(id_lists, partial(map, decode), "doc_id long, text string")
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ WINDOW = 50
 BUCKET_PIECES = 32
 # Buckets are joined into texts of about this size, and so many bytes are sorted in step.
 _TEXT_BYTES = 512
-_SORTED_BYTES = 768 * 1024
+_SORTED_BYTES = 512 * 1024
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -87,7 +87,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         )
         return store(map_batches(by_document, partial(_spans, window), SPANS_SCHEMA), "spans")
 
-    return lookup_table(materialize_steps(docs.sparkSession, steps, "spans"), "spans")
+    return materialize_steps(docs.sparkSession, steps, "spans")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -14,7 +14,10 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,14 +62,16 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize`, and have Spark free at once the shuffle files that led to the table."""
+    """`materialize` with small Arrow batches, and free the shuffle files of that step at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def later_copies(rows: DataFrame, key: str) -> DataFrame:
