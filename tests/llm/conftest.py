@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tripleloom.llm.tables import SCHEMAS
+from tests.llm.corpus import SCHEMAS
 
 
 @pytest.fixture(scope="session")

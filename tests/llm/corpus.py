@@ -9,6 +9,13 @@ from itertools import combinations
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id string, text string",
+    "pages": "page_id long, url string, html string",
+}
+
 # Texts at the edges of every operator's rules.
 ODD_TEXTS = [
     None,

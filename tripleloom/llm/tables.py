@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleloom import files
 from tripleloom.operators.joins import spread_join
-from tripleloom.workspace import lookup_table, materialize, read_parquet
+from tripleloom.workspace import lookup_table, materialize
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-}
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -21,8 +16,13 @@ _LEAN_SETTINGS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, one of the `SCHEMAS`."""
-    return read_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, with all its columns.
+
+    ``documents`` needs ``doc_id`` and ``text``, and ``lang`` to learn languages from. ``labels``
+    needs ``doc_id`` and ``quality``, ``benchmark`` needs ``item_id`` and ``text``, and ``pages``
+    needs ``page_id``, ``url`` and ``html``.
+    """
+    return spark.read.parquet(files.escape_glob(f"{data_dir}/{name}.parquet"))
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom import files
+from tripleloom.functions.times import utc_text
 from tripleloom.llm.batches import Batches, Columns, map_batches, map_texts
 from tripleloom.operators.joins import spread_join
 from tripleloom.workspace import lookup_table, materialize
@@ -54,11 +55,10 @@ def write_archives(
     id is left out, and a repeated row gives the same record again.
     """
     instant = F.coalesce(captured_at, F.timestamp_seconds(F.lit(0)))
-    utc = F.to_utc_timestamp(instant, F.current_timezone())
     captures = pages.where(F.col("page_id").isNotNull()).select(
         "page_id",
         F.coalesce("url", F.lit("about:blank")).alias("url"),
-        F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        utc_text(instant).alias("date"),
         F.coalesce("html", F.lit("")).cast("binary").alias("text"),
     )
     # SHA-1, which the format prescribes, has known collisions and so does not decide equality.
