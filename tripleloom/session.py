@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and streams generate the same code again and again. It is compiled only once if it stays
+    # in the cache, and if sessions share a class loader, which they can as none adds artifacts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a lookup task would send its requests a second time.
     "spark.speculation": "false",
