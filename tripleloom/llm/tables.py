@@ -12,6 +12,7 @@ from tripleloom.workspace import lookup_table, materialize
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -62,7 +63,7 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` with small Arrow batches, and free the shuffle files of that step at once."""
+    """`materialize` in small Arrow batches and tight files, and free its shuffle files at once."""
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _LEAN_SETTINGS}
     try:
