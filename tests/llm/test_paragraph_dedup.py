@@ -55,8 +55,24 @@ def test_passages_are_found_inside_paragraphs_and_other_text_stays(spark):
     found = by_id(cleaned)
     assert [no for no, text in enumerate(texts) if found[no].text != text] == list(range(30, 60))
     for no in range(30, 60):
-        assert found[no].text.startswith(sides[no][0]) and found[no].text.endswith(sides[no][1])
-        assert len(found[no].text.split()) <= len(texts[no].split()) - 26
+        assert found[no].text == "  ".join(sides[no])
+
+
+def test_passages_go_whole_whatever_their_case_lines_and_neighbours(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, n_words, "abcdefghik") for n_words in (50, 51, 77, 140)]
+    texts = [passages[0], *(f"{prose(rng, 30)}: {passage} end." for passage in passages[1:])]
+    expected = texts.copy()
+    for no in range(80):
+        words = [rng.choice([word, word.upper()]) for word in rng.choice(passages).split()]
+        blanks = rng.choices([" ", "\t ", "\r\n"], k=len(words))
+        pasted = "".join(blank + word for blank, word in zip(blanks, words)).lstrip()
+        before = rng.choice(["", f"{prose(rng, rng.randint(0, 40))} é{no} "])
+        after = rng.choice(["", f" {no}é {prose(rng, rng.randint(0, 40))}"])
+        texts.append(before + pasted + after)
+        expected.append(before + after)
+    cleaned = by_id(remove_repeated_paragraphs(corpus.untidy(documents(spark, texts), "point")))
+    assert [cleaned[no].text for no in range(len(texts))] == expected
 
 
 def test_empty_table(spark):

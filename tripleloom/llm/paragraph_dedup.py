@@ -7,7 +7,8 @@ its first document and is removed from all others.
 A passage that is pasted into the middle of different paragraphs makes none of them similar. Each
 document therefore also yields *excerpts*: runs of words that start where a shingle's hash is the
 least of its neighbours. They depend on the words alone, so all copies of a long passage yield the
-same ones, which cover it but for its ends. Excerpts have one band and cluster only if equal.
+same ones, which cover it but for its ends. Excerpts have one band and cluster only if equal. The
+ends are then found by comparing the words beside them, in `passage_ends`.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from tripleloom.llm.arrays import (
 from tripleloom.llm.batches import Columns, chunks, map_batches, map_texts
 from tripleloom.llm.collisions import Keys, colliding_keys
 from tripleloom.llm.linking import Similarity, linked_components
+from tripleloom.llm.passage_ends import passage_ends
 from tripleloom.llm.spans import (
     SPANS_SCHEMA,
     kept_text,
@@ -73,6 +75,11 @@ class ParagraphRules:
         if min(self.min_words, self.passage_words // 2) < self.similarity.shingle_words:
             raise ValueError("paragraphs and halves of passages must hold a shingle")
 
+    @property
+    def excerpt_words(self) -> int:
+        """The length of an excerpt: the least at which those of one passage always overlap."""
+        return self.passage_words // 2 + 1
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and their hashes: the most selective bands that reach the recall."""
         for width in range(self.max_hashes, 0, -1):
@@ -86,12 +93,14 @@ class ParagraphRules:
 def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """The ``doc_id`` and byte ``spans`` of each document that loses text.
 
-    A paragraph goes with the white space after it. Repeats within one document stay, and so do
-    texts that are null or short.
+    A paragraph goes with the white space after it. A passage goes from its first word to its last,
+    as far as the first document with its outermost excerpts has it. Repeats within one document
+    stay, and so do texts that are null or short.
     """
 
     def steps() -> DataFrame:
-        parts = _colliding_parts(texts_of(docs), rules)
+        texts = texts_of(docs)
+        parts = _colliding_parts(texts, rules)
         copies = store(later_copies(parts, "id"), "copies")
         paragraphs = parts.where(F.col("text").isNotNull()).join(copies, "id", "left_anti")
         postings = paragraphs.select("id", F.explode("keys").alias("bucket"), F.lit(True))
@@ -103,11 +112,14 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
         clustered_copies = spread_join(
             copies, clusters.withColumnRenamed("node", "original"), "original", "left"
         ).select("id", F.nvl("component", "original"))
+        repeats = clusters.union(clustered_copies).toDF("copy", "original")
+        repeats = store(repeats.where(F.col("copy.doc_id") != F.col("original.doc_id")), "repeats")
+        uncovered = rules.passage_words - rules.excerpt_words
         removed = (
-            clusters.union(clustered_copies)
-            .where(F.col("node.doc_id") != F.col("component.doc_id"))
-            .groupBy("node.doc_id")
-            .agg(F.collect_list("node.place").alias("places"))
+            repeats.select("copy.doc_id", "copy.place")
+            .union(passage_ends(repeats.where("copy.is_excerpt"), texts, uncovered))
+            .groupBy("doc_id")
+            .agg(F.collect_list("place").alias("places"))
         )
         return map_batches(removed, partial(map, _spans), SPANS_SCHEMA)
 
@@ -164,7 +176,7 @@ def _keys(rules: ParagraphRules, chunk: pa.RecordBatch) -> Keys:
     bands = _band_keys(shingles[ranges(first + to_shingle[rows[first]], counts)], counts, rules)
     line_ends = np.minimum(np.append(starts, len(data))[after], offsets[rows[first] + 1])
 
-    length = rules.passage_words // 2 + 1
+    length = rules.excerpt_words
     chosen = _least_among(shingles, shingle_offsets, rules.passage_words - length + 1, length - n)
     sums = np.cumsum(np.append(np.uint64(0), shingles))
     excerpts = chosen - to_shingle[shingle_offsets.searchsorted(chosen, "right") - 1]

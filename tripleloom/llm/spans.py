@@ -47,6 +47,12 @@ def packed(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return starts << _LENGTH_BITS | lengths
 
 
+def bounds(place: str) -> tuple[Column, Column]:
+    """The start and the end of a column of `packed` ranges."""
+    start = F.shiftright(place, _LENGTH_BITS)
+    return start, start + F.col(place) % (1 << _LENGTH_BITS)
+
+
 def unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends in lists of `packed` ranges, on one axis where each list has 32 bits."""
     numbers, offsets = elements_of(lists)
