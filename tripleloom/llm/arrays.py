@@ -80,6 +80,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(texts: pa.Array) -> list:
+    """The values of a string or binary array, many times faster than by ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `bytes_of`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import elements_of, owners
+from tripleloom.llm.arrays import elements_of, owners, strings_of
 from tripleloom.llm.batches import Columns, map_batches, map_texts
 from tripleloom.llm.spans import bounds, packed
 from tripleloom.llm.tables import join_texts, store
@@ -89,7 +89,7 @@ def _common(batch: pa.RecordBatch) -> Columns:
         n_words = len(commonprefix([own.lower().split(), original.lower().split()]))
         return len(_next_words(own, 0, n_words))
 
-    margins = (batch[name].to_pylist() for name in ("margin", "original_margin"))
+    margins = (strings_of(batch[name]) for name in ("margin", "original_margin"))
     lengths, points = np.fromiter(map(n_bytes, *margins), np.int64), batch["point"].to_numpy()
     places = packed(np.where(points > 0, points, -points - lengths), lengths)
     return {"doc_id": batch["doc_id"].filter(lengths > 0), "place": places[lengths > 0]}

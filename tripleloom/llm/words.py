@@ -22,6 +22,7 @@ from tripleloom.llm.arrays import (
     owners,
     ranges,
     renumber,
+    strings_of,
 )
 
 
@@ -49,7 +50,7 @@ def digests(texts: pa.Array) -> list[bytes]:
 def shingle_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every shingle, the same in all batches, and the texts' offsets."""
     words, starts, offsets = _shingles(texts, n)
-    spellings = [*words.vocabulary.cast(pa.binary()).to_pylist(), b""]
+    spellings = [*strings_of(words.vocabulary.cast(pa.binary())), b""]
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.numbers]
     shingles = hashed
     for shift in range(1, n):
