@@ -251,6 +251,25 @@ def test_triple_store_skips_loaded_files_and_replaces_on_request(spark, tmp_path
     assert replaced.quarantine().isEmpty()
 
 
+def test_triple_store_copies_only_the_lines_of_new_files(spark, tmp_path, monkeypatch):
+    triple_store, dumps = TripleStore(spark, f"{tmp_path}/table"), tmp_path / "dumps"
+    dumps.mkdir()
+    (dumps / "old.nt").write_text("<s> <p> <1> .\n")
+    triple_store.load_paths({"ntriples": [str(dumps)], "turtle": []})
+    (dumps / "new.nt").write_text("<s> <p> <2> .\nbroken\n")
+    copied = []
+
+    def record(lines, _):
+        found = lines["ntriples"].collect()
+        copied.append(sorted((Path(line.file_path).name, line.line_no) for line in found))
+
+    monkeypatch.setattr(triple_store, "load", record)
+    for replace in (False, True):
+        triple_store.load_paths({"ntriples": [str(dumps)]}, replace)
+    new = [("new.nt", 1), ("new.nt", 2)]
+    assert copied == [new, [*new, ("old.nt", 1)]]
+
+
 def test_command_line_builds_with_other_names_and_namespaces(spark, root, tmp_path, capsys):
     log = [attempt(1, "OLD", 0, 200, answer("CHEMONTID:9"))]
     data_dir = write_tables(tmp_path / "tables", lookup_attempts=log)

@@ -31,7 +31,6 @@ from tripleloom.plans.update import ClassGraphTable
 from tripleloom.session import get_session
 from tripleloom.sources.full_turtle import read_full_turtle
 from tripleloom.sources.tables import SCHEMAS
-from tripleloom.sources.text import read_lines
 from tripleloom.streaming.feeds import FEEDS
 from tripleloom.vocabulary import PUBLIC_VOCABULARY, VOCABULARY, Vocabulary
 from tripleloom.workspace import read_parquet
@@ -111,7 +110,7 @@ def _load(options: argparse.Namespace) -> None:
         raise ValueError("name some files with --ntriples or --turtle")
     spark = get_session()
     store = TripleStore(spark, options.table, _vocabulary(options))
-    store.load({syntax: read_lines(spark, own) for syntax, own in paths.items()}, options.replace)
+    store.load_paths(paths, options.replace)
     store.report().groupBy("syntax").sum("n_triples", "n_broken").show(truncate=False)
 
 

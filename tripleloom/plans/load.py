@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tripleloom.operators.columns import stacked
 from tripleloom.operators.joins import spread_join
 from tripleloom.sinks.commits import CommitLog
 from tripleloom.sources.ntriples import parse_ntriples
-from tripleloom.sources.text import BROKEN_SCHEMA
+from tripleloom.sources.text import BROKEN_SCHEMA, read_lines
 from tripleloom.sources.turtle import parse_turtle
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import (
@@ -62,6 +62,18 @@ class TripleStore:
         with scratch_tables(self._spark):
             self._load_files(lines, lookup_table(wanted, "files-to-load"))
 
+    def load_paths(self, paths: Mapping[str, Sequence[str]], replace: bool = False) -> None:
+        """`load` the files and folders named for each syntax. Skipped files are never copied."""
+
+        def new_lines(syntax: str) -> DataFrame:
+            loaded = self._all_loads("files").where(F.col("syntax") == syntax).select("file_path")
+            skipped = None if replace else lookup_table(loaded, "loaded-files")
+            return read_lines(self._spark, paths[syntax], skipped)
+
+        with scratch_tables(self._spark):
+            if lines := {syntax: new_lines(syntax) for syntax in paths if paths[syntax]}:
+                self.load(lines, replace)
+
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The stored triples, or those of one predicate IRI, which lie in a single partition."""
         rows = self._current("triples")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleloom import files
+from tripleloom.operators.joins import spread_join
 from tripleloom.workspace import empty_table, lookup_table, materialize, write_table
 
 PLACE = ("file_path", "split_start", "row_id")
@@ -79,9 +80,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_path``, ``line_no`` and ``line_text`` of every line in the files and folders."""
-    return number_lines(materialize(scan_lines(spark, paths), "lines"))
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], skipped: DataFrame | None = None
+) -> DataFrame:
+    """The ``file_path``, ``line_no`` and ``line_text`` of every line in the files and folders.
+
+    Files whose ``file_path`` is in ``skipped`` are left out before any line is stored.
+    """
+    lines = scan_lines(spark, paths)
+    if skipped is not None:
+        lines = spread_join(lines, skipped, "file_path", "left_anti")
+    return number_lines(materialize(lines, "lines"))
 
 
 def stream_lines(spark: SparkSession, pattern: str, files_per_batch: int = 1000) -> DataFrame:
