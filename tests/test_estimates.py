@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -33,6 +34,14 @@ def test_estimated_subjects_and_objects(spark, data_dir, duck):
     assert all(all(map(is_near, estimates[key], counts[key])) for key in counts)
 
 
+def test_exact_counts_tell_long_objects_from_each_other_and_from_their_digests(spark):
+    long = "é" * 20_000
+    objects = [long, long, f"{long}.", hashlib.sha512(long.encode()).hexdigest(), "x" * 127]
+    triples = table(spark, TRIPLE_SCHEMA, [("s", "p", o, "literal", None, None) for o in objects])
+    counts = statistics.exact_statistics({"g": triples})
+    assert_rows(counts, [("g", False, "p", 5, 4, 1, 4), ("g", True, "*", 5, 4, 1, 4)])
+
+
 def test_sketches_tell_a_datatype_from_a_tag(spark):
     suffixes = [(None, None), ("en", None), (None, "en")]
     triples = table(
