@@ -64,6 +64,19 @@ def test_round_trip(spark, tmp_path, least):
     }
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
+    htmls = [(2, "a"), (2, "bb"), (2, "own"), (3, "a"), (3, "bb")]
+    rows = [(page_id, "http://a.org/", html) for page_id, html in htmls]
+    records = archived(spark, tmp_path / "warc", rows).orderBy("page_id", "payload_bytes")
+    assert records.select("page_id", "payload_bytes", "payload", "refers_to_page").collect() == [
+        (2, 1, None, 3),
+        (2, 2, None, 3),
+        (2, 3, b"own", None),
+        (3, 1, b"a", None),
+        (3, 2, b"bb", None),
+    ]
+
+
 def test_foreign_archives_are_read_and_cut_ones_refused(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(RECORD.encode() * 2)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(RECORD.encode() * 3))

@@ -52,7 +52,8 @@ def write_archives(
     that with the largest id is a response, and the others are revisits of it without a payload.
 
     Null HTML is empty, a null URL is ``about:blank`` and a null time is the epoch. A row without an
-    id is left out, and a repeated row gives the same record again.
+    id is left out, and a repeated row gives the same record again. Rows that share only an id are
+    captures of their own.
     """
     instant = F.coalesce(captured_at, F.timestamp_seconds(F.lit(0)))
     captures = pages.where(F.col("page_id").isNotNull()).select(
@@ -62,22 +63,22 @@ def write_archives(
         F.coalesce("html", F.lit("")).cast("binary").alias("text"),
     )
     # SHA-1, which the format prescribes, has known collisions and so does not decide equality.
+    captures = captures.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = captures.where(F.length("text") >= min_revisit_bytes).select(
-        F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.struct("page_id", "url", "date").alias("page"),
+        "digest", F.struct("page_id", "url", "date").alias("page")
     )
     digests = materialize(digests, "payload-digests")
     originals = digests.groupBy("digest").agg(F.max("page").alias("original"))
     revisits = (
         spread_join(digests, originals, "digest")
         .where(F.col("page.page_id") != F.col("original.page_id"))
-        .select("page.page_id", "original")
+        .select("page.page_id", "digest", "original")
         .distinct()
     )
-    marked = captures.join(lookup_table(revisits, "revisits"), "page_id", "left")
+    marked = captures.join(lookup_table(revisits, "revisits"), ["page_id", "digest"], "left")
     # Spark's text writer passes bytes through, and ends each row with the 0 that `_row` cuts off.
     (
-        map_texts(marked, _rows, "value binary")
+        map_texts(marked.drop("digest"), _rows, "value binary")
         .select(F.col("value").cast("string"))
         .write.option("maxRecordsPerFile", records_per_archive)
         .text(folder, compression="none", lineSep="\0")
@@ -130,21 +131,21 @@ def _row(record: bytes) -> bytes:
 
 
 def _record(page: Mapping) -> bytes:
-    payload, original = page["text"], page["original"]
+    payload, original, digest = page["text"], page["original"], _digest(page["text"])
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _header("HTTP/1.1 200 OK", http) + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page),
+        "WARC-Record-ID": _record_id(page, digest),
         "WARC-Date": page["date"],
         "WARC-Target-URI": _header_uri(page["url"]),
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page["page_id"],
     }
     if original:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original),
+            "WARC-Refers-To": _record_id(original, digest),
             "WARC-Refers-To-Target-URI": _header_uri(original["url"]),
             "WARC-Refers-To-Date": original["date"],
         }
@@ -162,8 +163,8 @@ def _header_uri(url: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
 
-def _record_id(page: Mapping) -> str:
-    name = f"{page['page_id']} {page['date']} {page['url']}"
+def _record_id(page: Mapping, payload_digest: str) -> str:
+    name = f"{page['page_id']} {page['date']} {payload_digest} {page['url']}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
