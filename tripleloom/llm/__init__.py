@@ -3,7 +3,8 @@
 Documents are rows of an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text is an empty one, and a row without ``doc_id`` is left out;
-- repeated rows are one document, which is no duplicate of itself;
+- operators that compare texts take rows that share an id as one document, which is no duplicate of
+  itself and has the longest of their texts; the others give each row its own result;
 - other columns are never read, so their names cannot clash with an operator's own;
 - an empty table gives an empty result.
 """

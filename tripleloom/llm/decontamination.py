@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleloom.llm.tables import texts_of, with_texts, without_documents
+from tripleloom.llm.tables import document_texts, texts_of, with_texts, without_documents
 from tripleloom.operators.columns import with_computed
 from tripleloom.operators.joins import spread_join
 from tripleloom.workspace import materialize
@@ -34,7 +34,7 @@ def contamination(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> D
 
     Spans count words from 0, from ``start`` to before ``end``. The ids are sorted as strings.
     """
-    texts, windows = texts_of(docs), _windows(items, n)
+    texts, windows = document_texts(docs), _windows(items, n)
     hits = _hits(texts, windows)
     item_ids = (
         spread_join(hits.select("doc_id", "window").distinct(), windows, "window")
@@ -50,7 +50,7 @@ def contamination(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> D
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` in which no word is hit."""
+    """The rows of ``docs`` in which no word is hit, nor in another row with their id."""
     hits = _hits(texts_of(docs), _windows(items, n))
     return without_documents(docs, hits.select("doc_id").distinct())
 
@@ -59,7 +59,7 @@ def remove_contaminated_spans(
     docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS
 ) -> DataFrame:
     """``docs`` without each hit word and the separators after it. All other text stays as it is."""
-    spans = _spans(_hits(texts_of(docs), _windows(items, n)))
+    spans = _spans(_hits(document_texts(docs), _windows(items, n)))
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}{_SEPARATOR}*+"), 0)
     kept = F.filter(
         words, lambda _, no: ~F.exists("spans", lambda span: no.between(span.start, span.end - 1))

@@ -22,7 +22,13 @@ from tripleloom.llm.arrays import elements_of, list_array, mix, offsets_of, owne
 from tripleloom.llm.batches import Batches, Columns, map_texts
 from tripleloom.llm.collisions import Keys, colliding_keys
 from tripleloom.llm.linking import Similarity, linked_components, linked_pairs
-from tripleloom.llm.tables import later_copies, store, texts_of
+from tripleloom.llm.tables import (
+    document_texts,
+    later_copies,
+    one_row_each,
+    store,
+    without_documents,
+)
 from tripleloom.llm.words import as_sets, digests, shingle_hashes
 from tripleloom.operators.joins import spread_join
 from tripleloom.workspace import lookup_table, materialize_steps
@@ -43,7 +49,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
 
     def steps() -> DataFrame:
-        index = _SegmentIndex(texts_of(docs), similarity)
+        index = _SegmentIndex(document_texts(docs), similarity)
         components = linked_components(*index.candidates(), similarity)
         return (
             index.membership()
@@ -63,15 +69,14 @@ def jaccard_pairs(
     ``doc_id`` with ``n_shingles`` and its ``original``: the first document with the same text,
     which stands for it in the links.
     """
-    index = _SegmentIndex(texts_of(docs), similarity)
+    index = _SegmentIndex(document_texts(docs), similarity)
     return linked_pairs(*index.candidates(), similarity), index.membership()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs`` for each component: that with the smallest ``doc_id``."""
-    firsts = jaccard_components(docs, similarity).where(F.col("doc_id") == F.col("component_id"))
-    kept = docs.repartition("doc_id").join(firsts, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).to(docs.schema)
+    later = jaccard_components(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
+    return without_documents(one_row_each(docs), later)
 
 
 class _SegmentIndex:
@@ -90,13 +95,8 @@ class _SegmentIndex:
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and the ``original`` of its text."""
-        return (
-            self._homes.join(self._copies, "doc_id", "left")
-            .groupBy("doc_id")
-            .agg(
-                F.max("n_shingles").alias("n_shingles"),
-                F.min(F.nvl("original", "doc_id")).alias("original"),
-            )
+        return self._homes.join(self._copies, "doc_id", "left").select(
+            "doc_id", "n_shingles", F.nvl("original", "doc_id").alias("original")
         )
 
     def candidates(self) -> tuple[DataFrame, DataFrame]:

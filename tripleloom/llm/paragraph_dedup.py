@@ -47,7 +47,7 @@ from tripleloom.llm.spans import (
     spans_by_document,
     unpacked,
 )
-from tripleloom.llm.tables import join_texts, later_copies, store, texts_of, with_texts
+from tripleloom.llm.tables import document_texts, join_texts, later_copies, store, with_texts
 from tripleloom.llm.words import shingle_hashes
 from tripleloom.operators.joins import spread_join
 from tripleloom.workspace import lookup_table, materialize_steps
@@ -99,7 +99,7 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
     """
 
     def steps() -> DataFrame:
-        texts = texts_of(docs)
+        texts = document_texts(docs)
         parts = _colliding_parts(texts, rules)
         copies = store(later_copies(parts, "id"), "copies")
         paragraphs = parts.where(F.col("text").isNotNull()).join(copies, "id", "left_anti")

@@ -73,7 +73,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows of ``docs`` that `judge_quality` keeps."""
+    """The rows of ``docs`` that `judge_quality` keeps, as it does all others with their id."""
     return without_documents(docs, judge_quality(docs, labels, rules).where(~F.col("kept")))
 
 

@@ -16,7 +16,7 @@ from tripleloom.llm.quality_classifier import fit_quality_model, quality_feature
 from tripleloom.llm.quality_rules import judge_quality
 from tripleloom.llm.spans import kept_bytes, kept_text, span_counts
 from tripleloom.llm.suffix_dedup import repeated_spans
-from tripleloom.llm.tables import read_input, store, texts_of
+from tripleloom.llm.tables import document_texts, read_input, store
 from tripleloom.llm.url_filters import filter_urls, rules_table
 from tripleloom.llm.warc import read_archives, resolve_revisits, write_archives
 from tripleloom.workspace import working_folder
@@ -42,7 +42,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats of earlier ones, and a digest of the bytes that it keeps."""
     documents = read_input(spark, data_dir, "documents")
     return (
-        texts_of(documents)
+        document_texts(documents)
         .join(repeated_spans(documents), "doc_id", "left")
         .select(
             "doc_id",
@@ -86,7 +86,7 @@ def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the paragraphs and passages of earlier ones, and its loss."""
     documents = read_input(spark, data_dir, "documents")
     return (
-        texts_of(documents)
+        document_texts(documents)
         .join(repeated_paragraphs(documents), "doc_id", "left")
         .select("doc_id", *span_counts("spans"), kept_text("text", "spans").alias("text"))
     )

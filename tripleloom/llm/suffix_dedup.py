@@ -49,7 +49,7 @@ from tripleloom.llm.spans import (
     unpacked,
 )
 from tripleloom.llm.suffix_arrays import suffix_arrays
-from tripleloom.llm.tables import join_texts, store, texts_of, with_texts
+from tripleloom.llm.tables import document_texts, join_texts, store, with_texts
 from tripleloom.workspace import lookup_table, materialize_steps
 
 WINDOW = 50
@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anchors = (first_anchor, (first_anchor + 2 * window) // 3, window)
 
     def steps() -> DataFrame:
-        passages = _shared_passages(texts_of(docs), window, first_anchor)
+        passages = _shared_passages(document_texts(docs), window, first_anchor)
         buckets = _small_buckets(passages, window, anchors).repartition("anchor")
         firsts = map_batches(
             buckets.sortWithinPartitions("anchor"),

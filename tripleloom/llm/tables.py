@@ -27,24 +27,38 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each document, neither null, and any ``more`` columns."""
+    """The ``doc_id`` and ``text`` of each row, neither null, and any ``more`` columns."""
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *more
     )
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id``: that with the longest text, then the greatest."""
+    deciding = _deciding_rows(docs)
+    return _nested(docs).join(deciding, "doc_id", "left_anti").union(deciding).select("row.*")
+
+
+def document_texts(docs: DataFrame) -> DataFrame:
+    """`texts_of` with `one_row_each`, for operators that find a text again by its ``doc_id``."""
+    return one_row_each(texts_of(docs))
+
+
 def with_texts(docs: DataFrame, changes: DataFrame, text: Column) -> DataFrame:
     """``docs`` with all their columns, and a new ``text`` in those that have a row in ``changes``.
 
-    The expression may use the old ``text`` and the columns of ``changes``.
+    The expression may use the old ``text`` and the columns of ``changes``. Rows that share an id
+    all start from the text that `one_row_each` chooses.
     """
+    deciding = _deciding_rows(docs.select("doc_id", "text")).toDF("doc_id", "deciding")
     changed = changes.withColumn("changed", F.lit(True))
-    new_text = F.when(F.col("changed"), text).otherwise(F.col("row.text"))
+    old_text = F.coalesce("deciding.text", "row.text")
+    new_text = F.when(F.col("changed"), text).otherwise(old_text)
     return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.struct("*").alias("row"))
+        _nested(docs)
+        .join(deciding, "doc_id", "left")
         .join(changed, "doc_id", "left")
-        .withColumn("text", F.coalesce("row.text", F.lit("")))
+        .withColumn("text", F.coalesce(old_text, F.lit("")))
         .select(F.col("row").withField("text", new_text).alias("row"))
         .select("row.*")
     )
@@ -97,3 +111,20 @@ def fixed_sample(rows: DataFrame, size: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
     share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(draw < share).orderBy(draw, "doc_id").limit(size)
+
+
+def _nested(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its whole ``row``, whose columns then clash with no others."""
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+
+
+def _deciding_rows(docs: DataFrame) -> DataFrame:
+    """The chosen ``row`` of each ``doc_id`` that has several. No text is read if none has."""
+    rows, text = _nested(docs), F.col("row.text")
+    counts = rows.groupBy("doc_id").count()
+    repeated = lookup_table(counts.where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows.limit(0)
+    longest = F.max_by("row", F.struct(F.length(text), text)).alias("row")
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest)
+    return store(chosen, "deciding-rows")
