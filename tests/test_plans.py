@@ -12,6 +12,8 @@ from tests.support import AS_IF_LARGE, assert_rows, settings, table
 from tripleloom.classes import graphs
 from tripleloom.classes.queries import classify_compounds, write_class_graphs
 from tripleloom.graph.queries import join_graph_pattern, links_of_interest, match_triple_patterns
+from tripleloom.graph.statistics import exact_statistics
+from tripleloom.literature.class_reports import most_published
 from tripleloom.lookup.fetch import replayed_service
 from tripleloom.lookup.queries import lookup_outcomes
 from tripleloom.operators.joins import repeated_join
@@ -56,6 +58,18 @@ def test_joins_are_equi_joins_that_force_no_broadcast(spark, data_dir, plan_of,
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, data_dir)))
 
 
+def test_statistics_expand_the_triples_once(spark, data_dir, plan_of):
+    plan = plan_of(exact_statistics({"graph": read_table(spark, data_dir, "reference_triples")}))
+    assert (plan.count("Expand"), plan.count("FileScan")) == (1, 1)
+
+
+def test_counts_of_compounds_are_joined_where_they_were_made(spark, plan_of):
+    members = spark.range(9).selectExpr("id % 3 AS compound", "id AS class_id")
+    mentions = spark.range(9).selectExpr("id % 4 AS compound", "id AS publication")
+    plan = plan_of(most_published(members, mentions))
+    assert len(re.findall("Exchange .*compound#", plan)) == 2
+
+
 def test_a_replay_drops_unwanted_keys_first_and_hashes_no_body(spark, data_dir, plan_of):
     log = read_table(spark, data_dir, "lookup_attempts")
     plan = plan_of(replayed_service(log).context(table(spark, "inchikey string", [("K",)])))

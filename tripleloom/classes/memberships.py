@@ -58,7 +58,7 @@ def coverage(mentions: DataFrame, links: DataFrame, outcomes: DataFrame) -> Data
     )
     mentioned = mentions.select("release_name", "compound").distinct()
     return (
-        spread_join(mentioned, progress, "compound", "left")
+        mentioned.join(progress, "compound", "left")
         .groupBy("release_name")
         .agg(F.count("*").alias("n_mentioned"), *[F.count_if(name).alias(name) for name in stages])
         .withColumn("coverage", F.col("n_direct") / F.col("n_mentioned"))

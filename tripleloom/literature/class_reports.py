@@ -2,6 +2,8 @@
 
 ``memberships`` has each distinct ``compound`` and ``class_id``; ``mention_pairs`` each distinct
 ``publication`` and ``compound``. A publication *covers* the classes of the compounds it mentions.
+
+A compound can be hot among the mentions, but among the memberships it has just one row a class.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def literature_counts(
     )
     mentioned = literature.select("compound", F.lit(True).alias("is_mentioned")).distinct()
     compounds = (
-        spread_join(members, mentioned, "compound", "left")
+        members.join(mentioned, "compound", "left")
         .groupBy("class_id")
         .agg(
             F.count("*").alias("n_compounds"),
@@ -51,7 +53,7 @@ def most_published(memberships: DataFrame, mention_pairs: DataFrame, k: int = 5)
     """The ``k`` members of each class with the most publications; the smaller IRI wins a tie."""
     counts = mention_pairs.groupBy("compound").agg(F.count("*").alias("n_publications"))
     order = [F.desc("n_publications"), "compound"]
-    ranked = top_k(spread_join(memberships, counts, "compound"), ["class_id"], order, k, "place")
+    ranked = top_k(memberships.join(counts, "compound"), ["class_id"], order, k, "place")
     return ranked.select("class_id", "place", "compound", "n_publications")
 
 
@@ -122,7 +124,7 @@ def estimated_reach(memberships: DataFrame, mentions: DataFrame) -> DataFrame:
     releases_so_far = Window.partitionBy("class_id").orderBy("release_name")
     so_far = F.hll_union_agg("sketch").over(releases_so_far)
     return (
-        spread_join(memberships, by_compound, "compound")
+        memberships.join(by_compound, "compound")
         .groupBy("class_id", "release_name")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
