@@ -104,6 +104,27 @@ def test_embeddings_place_nodes_of_a_community_together(spark):
     assert np.mean(communities[similarity.argmax(axis=1)] == communities) > 0.9
 
 
+def test_embeddings_summed_block_by_block_equal_the_matrix_iteration(spark, monkeypatch):
+    pick = random.Random(3)
+    pairs = [(pick.randrange(90), pick.randrange(90)) for _ in range(150)]
+    pairs += [(0, no) for no in range(90)] + [(5, 0), (7, 7)]
+    schema = "node_kind string, node_id string, other_kind string, other_id string"
+    edges = table(spark, schema, [("n", str(a), "n", str(b)) for a, b in pairs])
+    monkeypatch.setattr(embeddings, "EDGES_PER_BLOCK", 24)
+    vectors = embeddings.embed(edges, dimensions=40, steps=2).selectExpr(
+        "int(node_id) AS no", "degree", "xxhash64(node_kind, node_id, 1, 0) AS bits", "embedding"
+    )
+    _, degrees, bits, found = map(np.array, zip(*sorted(rows(vectors))))
+
+    adjacency = np.zeros((90, 90))
+    for a, b in pairs:
+        adjacency[a, b] = adjacency[b, a] = 1
+    assert list(degrees) == list(adjacency.sum(axis=1))
+    step = adjacency / np.sqrt(np.outer(degrees, degrees))
+    expected = (step + step @ step) @ ((bits[:, None] >> np.arange(40) & 1) * 2 - 1)
+    assert np.allclose(found, expected / np.linalg.norm(expected, axis=1)[:, None], atol=1e-6)
+
+
 def test_vectors_place_compounds_whose_classes_were_held_out(spark, data_dir, duck):
     known = {row[0]: row[1] for row in duck.sql(sql.KNOWN_SUPERCLASSES).fetchall() if row[1]}
     corpus = Corpus(spark, data_dir)
