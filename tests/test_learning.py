@@ -65,6 +65,22 @@ def test_a_publication_that_has_nearly_everything_gets_the_rest(spark):
     assert_rows(found.drop("score"), [("most", 1, "c07"), ("most", 2, "c39")])
 
 
+def test_popular_compounds_join_the_rules_without_being_shuffled(spark, monkeypatch):
+    pairs = [(f"both{no}", compound) for no in range(3) for compound in "ab"] + [("one", "a")]
+    pairs += [(f"other{no}", "cdef"[no % 4]) for no in range(16)]
+    shuffled, beyond_the_top = [], suggestions._beyond_the_top
+
+    def noting(*arguments):
+        shuffled.append(beyond_the_top(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(suggestions, "_beyond_the_top", noting)
+    found = suggestions.suggest(table(spark, MENTIONS, pairs), k=2).where("publication = 'one'")
+    gain = (3 - 4 * 3 / 20) / (4 + suggestions.SHRINKAGE)
+    assert_rows(found, [("one", 1, "b", 3 / 20 + gain), ("one", 2, "c", 4 / 20)])
+    assert shuffled[0].isEmpty()
+
+
 def test_families_explain_the_class_profiles(spark, data_dir, duck):
     profiles = {name: frozenset(own) for name, own in duck.sql(sql.CLASS_PROFILES).fetchall()}
     found = rows(queries.cluster_compounds(spark, data_dir))

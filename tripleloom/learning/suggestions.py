@@ -16,7 +16,8 @@ from tripleloom.operators.bipartite import Bipartite
 from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import scan, top_k
 from tripleloom.operators.overlap import overlapping_pairs
-from tripleloom.workspace import materialize, run_together
+from tripleloom.operators.portions import tasks_for
+from tripleloom.workspace import lookup_table, materialize, run_together
 
 # A rule needs this many shared publications, and must raise a probability by this much.
 MIN_SHARED = 3
@@ -24,39 +25,70 @@ MIN_GAIN = 0.03
 # Gains are shrunk as if each compound had this many more publications that show no effect.
 SHRINKAGE = 10
 
-_CANDIDATE = ["group", "member"]
+# A compound as a candidate. Its rank by popularity identifies it.
+_RANKED = ["rank", "member_degree"]
 
 
 def suggest(mentions: DataFrame, k: int = 10) -> DataFrame:
-    """For each publication, the ``k`` best compounds that it does not mention, by ``place``."""
-    graph = mention_graph(mentions)
+    """For each publication, the ``k`` best compounds that it does not mention, by ``place``.
+
+    Only mentions and the compounds that rules propose are shuffled to their publication. The most
+    popular compounds are the same for all, and join them where the best are chosen.
+    """
+    spark, graph = mentions.sparkSession, mention_graph(mentions)
     n_publications = max(graph.groups.count(), 1)
     order = [F.desc("member_degree"), "member_name"]
     rules, members = run_together(
-        mentions.sparkSession,
+        spark,
         lambda: materialize(_rules(graph, n_publications), "rules"),
         lambda: materialize(scan(graph.members, [], order, sums={"rank": F.lit(1)}), "ranks"),
     )
-    proposed = spread_join(graph.edges, rules, "member").select(
-        "group",
-        F.col("implied").alias("member"),
-        (F.col("gain") / F.sqrt("group_degree")).alias("gain"),
-    )
-    gains = (
-        proposed.unionByName(_popular_candidates(graph, members, k).withColumn("gain", F.lit(0.0)))
-        .groupBy(*_CANDIDATE)
-        .agg(F.sum("gain").alias("gain"))
-        .join(graph.edges, _CANDIDATE, "left_anti")
+    sources = rules.select("member").union(members.select("member"))
+    n_rows = spread_join(sources, members, "member").agg(F.sum("member_degree")).first()[0] or 0
+    # A row of numbers takes about a third of a triple's memory.
+    n_tasks = tasks_for(spark, n_rows // 3)
+    rank, gain = F.col("rank"), F.col("gain")
+
+    def choice(added: Column) -> Column:
+        score = F.col("member_degree") / n_publications + added
+        return F.struct((-score).alias("cost"), rank)
+
+    is_held = F.col("is_held")
+    own = (
+        _evidence(graph, members, rules)
+        .unionByName(_beyond_the_top(graph, members, k).withColumn("gain", F.lit(0.0)))
+        .repartition(n_tasks, "group")
+        .groupBy("group", *_RANKED)
+        .agg(F.sum(gain).alias("gain"), F.bool_or(gain.isNull()).alias("is_held"))
+        .groupBy("group")
+        .agg(
+            F.collect_list(F.when(~is_held, choice(gain))).alias("proposed"),
+            F.collect_list(F.when(rank <= 2 * k, rank)).alias("taken"),
+        )
     )
-    scored = spread_join(gains, members.drop("member_name"), "member").withColumn(
-        "score", F.col("member_degree") / n_publications + F.col("gain")
+    top = members.where(rank <= 2 * k)
+    popular = top.agg(F.collect_list(choice(F.lit(0.0))).alias("popular"))
+    others = F.filter("popular", lambda each: ~F.array_contains("taken", each["rank"]))
+    chosen = F.slice(F.sort_array(F.concat("proposed", others)), 1, k)
+    best = materialize(
+        own.join(graph.groups.repartition(n_tasks, "group"), "group")
+        .crossJoin(F.broadcast(popular))
+        .select("group_name", F.posexplode(chosen).alias("no", "choice"))
+        .select("group_name", "no", "choice.*"),
+        "suggestions",
     )
-    best = top_k(scored, ["group"], [F.desc("score"), "rank"], k, "place")
-    return spread_join(best.join(graph.groups, "group"), graph.members, "member").select(
-        F.col("group_name").alias("publication"),
-        "place",
-        F.col("member_name").alias("compound"),
-        "score",
+    names = members.select("rank", "member_name")
+    rarer = best.where(rank > 2 * k)
+    rarer_names = lookup_table(names.join(rarer.select(rank).distinct(), "rank"), "suggested")
+    return (
+        best.join(F.broadcast(top.select(names.columns)), "rank")
+        .unionByName(spread_join(rarer, rarer_names, "rank"))
+        .select(
+            F.col("group_name").alias("publication"),
+            (F.col("no") + 1).alias("place"),
+            F.col("member_name").alias("compound"),
+            (-F.col("cost")).alias("score"),
+        )
     )
 
 
@@ -77,25 +109,27 @@ def _rules(graph: Bipartite, n_publications: int) -> DataFrame:
     )
 
 
-def _popular_candidates(graph: Bipartite, members: DataFrame, k: int) -> DataFrame:
-    """For each group, candidates that include the ``k`` most popular members it lacks.
+def _evidence(graph: Bipartite, members: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each mention, the compounds that it implies with their ``gain``, and its own without."""
+    ranked = members.select("member", *_RANKED)
+    implied = spread_join(rules, ranked.withColumnRenamed("member", "implied"), "implied")
+    effects = implied.drop("implied").unionByName(ranked, allowMissingColumns=True)
+    edges, gain = graph.edges.drop("member_degree"), F.col("gain") / F.sqrt("group_degree")
+    return spread_join(edges, effects, "member").select("group", *_RANKED, gain.alias("gain"))
+
 
-    A group that has h <= k of the first 2k ranks finds them among the first k + h. For any other
-    group, each of them is among the first k ranks or at most k ranks after a member that it has.
+def _beyond_the_top(graph: Bipartite, members: DataFrame, k: int) -> DataFrame:
+    """The popular candidates of the groups for which the first 2k ranks are not enough.
+
+    Such a group has over ``k`` of those. Each of the ``k`` most popular members that it lacks is
+    among the first ``k`` ranks, or at most ``k`` ranks after a member that it has.
     """
-    rank, n_held = F.col("rank"), F.col("n_held")
-    ranks = members.select("member", "rank")
-    held = (
-        graph.edges.join(F.broadcast(ranks.where(rank <= 2 * k)), "member")
-        .groupBy("group")
-        .agg(F.count("*").alias("n_held"))
-    )
-    last_rank = k + F.least(F.coalesce(n_held, F.lit(0)), F.lit(k))
-    from_the_top = graph.groups.join(held, "group", "left").select(
-        "group", F.explode(F.sequence(F.lit(1), last_rank)).alias("rank")
-    )
-    crowded = spread_join(graph.edges, held.where(n_held > k), "group", "left_semi")
-    after_members = spread_join(crowded, ranks, "member").select(
-        "group", F.explode(F.sequence(rank + 1, rank + k)).alias("rank")
-    )
-    return spread_join(from_the_top.union(after_members), ranks, "rank").select(*_CANDIDATE)
+    rank, ranks = F.col("rank"), members.select("member", "rank")
+    n_held = graph.edges.join(F.broadcast(ranks.where(rank <= 2 * k)), "member").groupBy("group")
+    crowded = lookup_table(n_held.count().where(F.col("count") > k).select("group"), "crowded")
+    edges = spread_join(graph.edges, crowded, "group", "left_semi")
+    held = spread_join(edges, ranks, "member").where(rank <= F.col("group_degree") + k)
+    held = materialize(held.select("group", rank), "held")
+    after_members = held.select("group", F.explode(F.sequence(rank + 1, rank + k)).alias("rank"))
+    candidates = spread_join(after_members.distinct(), members.select(*_RANKED), "rank")
+    return candidates.select("group", *_RANKED)
