@@ -38,3 +38,12 @@ def tasks_of(capsys):
 
 def test_triples_and_their_terms_are_counted_in_tasks_of_bounded_size(triples, size, tasks_of):
     assert tasks_of(statistics.exact_statistics({"g": triples})) == [size, size]
+
+
+def test_a_term_in_many_tasks_and_predicates_counts_once_in_the_total(triples, size):
+    expected = [
+        ("g", False, "p", 2 * size, size, size, 1),
+        ("g", False, "q", size, size, size, 1),
+        ("g", True, "*", 3 * size, 2 * size, size, 1),
+    ]
+    assert_rows(statistics.exact_statistics({"g": triples}), expected)
