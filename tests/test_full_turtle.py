@@ -12,6 +12,7 @@ from tests.plain_turtle import Document
 from tests.support import assert_rows, iri, line_rows, line_table, rows, table, write_tables
 from tripleloom.functions import iris
 from tripleloom.functions.terms import TRIPLE
+from tripleloom.operators import ordered
 from tripleloom.sources import queries
 from tripleloom.sources.full_turtle import parse_full_turtle
 
@@ -161,6 +162,20 @@ def test_line_breaks_between_tokens_change_nothing_and_faults_stay_local(spark):
     assert_read_like_plain_turtle(spark, texts)
 
 
+def test_only_long_statements_are_cut_into_blocks(spark, monkeypatch):
+    cut, scan = [], ordered.scan
+
+    def noting(items, *arguments, **named):
+        cut.extend(rows(items.select("file_path").distinct()))
+        return scan(items, *arguments, **named)
+
+    monkeypatch.setattr(ordered, "SHORT_GROUP_ROWS", 20)
+    monkeypatch.setattr(ordered, "scan", noting)
+    objects = " ,\n".join(f'"{no}"\n^^\n<t> , [ <q> ( {no} ) ]' for no in range(30))
+    assert_read_like_plain_turtle(spark, {"/long": f"<s> <p> {objects} .", "/short": "<s> <p> 1 ."})
+    assert cut == [("/long",)]
+
+
 def test_the_sample_dumps_and_inbox_are_read_exactly(spark, duck):
     texts = duck.sql("""
         SELECT file_path, string_agg(line_text, chr(10) ORDER BY line_no)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import TRIPLE, is_blank_node
+from tripleloom.operators.portions import tasks_for
 from tripleloom.sources.text import Parsed
-from tripleloom.workspace import run_together, write_table
+from tripleloom.workspace import materialize, run_together, write_table
 
 
 def localized(triples: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
@@ -49,19 +50,21 @@ def merge_dumps(
     Each stored triple says whether it ``was_known`` and whether it ``is_incoming``. The dumps'
     broken statements go to ``<folder>/quarantine``.
     """
-    incoming = F.col("incoming")
+    spark, incoming = graph.sparkSession, F.col("incoming")
+    added, n_known, _ = run_together(
+        spark,
+        lambda: materialize(localized(dumps.triples, namespaces), "incoming"),
+        graph.count,
+        lambda: dumps.quarantined(f"{folder}/quarantine"),
+    )
     merged = (
         graph.select(*TRIPLE, F.lit(False).alias("incoming"))
-        .union(localized(dumps.triples, namespaces).withColumn("incoming", F.lit(True)))
+        .union(added.withColumn("incoming", F.lit(True)))
+        .repartition(tasks_for(spark, n_known + added.count()), *TRIPLE)
         .groupBy(*TRIPLE)
         .agg(F.bool_or(~incoming).alias("was_known"), F.bool_or(incoming).alias("is_incoming"))
     )
-    stored, _ = run_together(
-        graph.sparkSession,
-        lambda: write_table(merged, f"{folder}/graph"),
-        lambda: dumps.quarantined(f"{folder}/quarantine"),
-    )
-    return stored.groupBy("p").agg(
+    return write_table(merged, f"{folder}/graph").groupBy("p").agg(
         F.count_if("was_known").alias("n_before"),
         F.count_if("is_incoming").alias("n_incoming"),
         F.count("*").alias("n_after"),

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tripleloom.functions import iris, terms
 from tripleloom.functions.terms import TRIPLE
 from tripleloom.operators.joins import drop_matching, spread_join
-from tripleloom.operators.ordered import scan
+from tripleloom.operators.ordered import carry_forward, scan
 from tripleloom.sources import prefixes
 from tripleloom.sources.long_strings import join_long_strings
 from tripleloom.sources.text import Parsed, read_lines
-from tripleloom.sources.turtle_tokens import BASE, STRING, tokenize
+from tripleloom.sources.turtle_tokens import BASE, NUMBER_STARTS, STRING, starts_with_any, tokenize
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
 from tripleloom.workspace import lookup_table, materialize
 
@@ -152,7 +152,8 @@ def _in_context(placed: DataFrame, vocabulary: Vocabulary, blocks: int | None) -
         "verb": F.when(role == "P", term),
         "place_before": here,
     }
-    return scan(items, [*_STATEMENT, "level"], _ORDER, previous=open_here, blocks=blocks)
+    # Rows sort much faster by a number than by a path, so the statement's number comes first.
+    return carry_forward(items, ["statement_no", "file_path", "level"], _ORDER, open_here, blocks)
 
 
 def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -184,15 +185,13 @@ def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.lit(f"<{vocabulary.iri(f'rdf:{name}')}>") for name in ("first", "rest", "nil")
     )
     cell = F.when(is_term, _new_node("cell", F.struct(*_ORDER))).otherwise(nil)
-    claims = F.array(
-        claim(~in_collection & (role == "O"), F.col("owner"), verb, term),
-        claim(in_collection & is_term, cell, first, term),
-        claim(
-            in_collection & (role_before != "("),
-            _new_node("cell", F.col("place_before")),
-            rest,
-            cell,
-        ),
+    holds = claim(is_term, cell, first, term)
+    follows = claim(role_before != "(", _new_node("cell", F.col("place_before")), rest, cell)
+    claims = (
+        F.when(~in_collection, F.array(claim(role == "O", F.col("owner"), verb, term)))
+        .when(role_before == "(", F.array(holds))
+        .when(is_term, F.array(holds, follows))
+        .otherwise(F.array(follows))
     )
     return _split_literals(
         items.where(~role.isin("[", "(")).select(
@@ -200,7 +199,7 @@ def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             "line_no",
             "scope",
             (~fits).alias("malformed"),
-            F.inline_outer(F.array_compact(claims)),
+            F.inline_outer(claims),
         ),
         vocabulary,
     )
@@ -213,6 +212,7 @@ def _split_literals(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     suffix = F.substr(value, F.length(quoted) + 1)
     bare_type = (
         F.when(value.isin("true", "false"), "boolean")
+        .when(~starts_with_any(value, NUMBER_STARTS), None)
         .when(value.rlike(r"\A[\d.+-]++[eE]"), "double")
         .when(value.rlike(r"\A[\d+-]*+\."), "decimal")
         .when(value.rlike(r"\A[\d+-]"), "integer")
@@ -302,7 +302,8 @@ def _resolved(items: DataFrame) -> DataFrame:
         )
 
     is_triple = F.col("subject") != "@prefix"
-    uses = items.select(*_SCOPE, F.explode(F.transform(tokens, needed)).alias("prefix")).distinct()
+    needs = items.select(*_SCOPE, *[needed(F.col(name)).alias(name) for name in _NAMES]).distinct()
+    uses = needs.select(*_SCOPE, F.explode(tokens).alias("prefix")).distinct()
     sound = drop_matching(items.where(~is_triple), items.where("malformed"), *_STATEMENT)
     declarations = _declarations(materialize(sound, "directives"))
     in_force = lookup_table(prefixes.namespaces_in_force(uses, declarations, _SCOPE), "namespaces")
@@ -314,7 +315,7 @@ def _resolved(items: DataFrame) -> DataFrame:
         .otherwise("iri")
     )
     reason = F.when(F.col("malformed"), "malformed, misplaced or missing term").when(
-        is_triple & F.exists(tokens, is_unbound), "unbound prefix"
+        is_triple & F.greatest(*[is_unbound(F.col(name)) for name in _NAMES]), "unbound prefix"
     )
     return (
         spread_join(items, in_force, _SCOPE)

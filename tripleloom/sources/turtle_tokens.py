@@ -6,11 +6,11 @@ finds them within a line. Only files that break a line inside one need a second
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
-from tripleloom.operators.ordered import scan
+from tripleloom.operators.ordered import with_nearby
 from tripleloom.workspace import lookup_table, materialize
 
 # The base IRI is kept like a prefix, under a name that no real one can have.
@@ -62,21 +62,13 @@ STARTS_WITH_LONG_STRING = rf"(?s)\A(?:{_CLOSED_LONG})"
 # Skips whole tokens, and captures the quotes of a long string that the text leaves open.
 LEFT_OPEN = rf"(?s)\A(?:{_CLOSED_LONG}|(?!{_OPENS_LONG})(?:{_TOKEN}|{_FAULTY}))*+({_OPENS_LONG})?"
 
-# The shapes of the parts that line breaks can make of a token, and their sequences.
-_SHAPES = {
-    "s": STRING,
-    "t": _TAG,
-    "^": r"\^\^",
-    "P": "(?i:PREFIX)",
-    "B": "(?i:BASE)",
-    ":": _PREFIX,
-    "<": _BRACKETED,
-    "i": _IRI,
-}
+# The sequences of `_shape` that line breaks can make of a token.
 _IN_TWO_PARTS = ("st", "B<")
 _IN_THREE_PARTS = ("s^:", "s^<", "s^i", "P:<")
 _ONLY_A_PART = rf"{_TAG}|\^\^|(?i:PREFIX|BASE)"
 _DIRECTIVE_WORDS = ("@prefix", "@base")
+_MARKS = ",;.[]()"
+NUMBER_STARTS = "0123456789.+-"
 
 
 def tokenize(lines: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -98,65 +90,91 @@ def tokenize(lines: DataFrame, blocks: int | None = None) -> DataFrame:
     )
     kind = (
         F.when(token.isin(*",;.[]()a", "@prefix"), F.substring(token, 1, 1))
-        .when((token == "") | terms.matches(token, _ONLY_A_PART), "?")
+        .when((token == "") | _is_only_a_part(token), "?")
         .when(terms.is_blank_node(token), "b")
-        .when(token.rlike(r"\A(?:[\"'\d.+-]|(?:true|false)\z)"), "l")
+        .when(starts_with_any(token, f"\"'{NUMBER_STARTS}") | token.isin("true", "false"), "l")
         .otherwise("i")
     )
     position = F.col("match_no").cast("bigint") * 4 + F.col("part_no")
     return (
         _matches(lines, blocks)
-        .withColumn("dotless", found.rlike(directive))
+        .withColumn("dotless", found.endswith(">") & found.rlike(directive))
         .select("*", F.posexplode(spelled_out).alias("part_no", "token"))
         .withColumns({"position": position, "kind": kind})
         .select("file_path", "line_no", "position", "token", "kind", "dotless")
     )
 
 
+def starts_with_any(token: Column, characters: str) -> Column:
+    """Whether a token starts with one of the characters, which is far cheaper than a pattern."""
+    return F.substring(token, 1, 1).isin(*characters)
+
+
+def _is_only_a_part(token: Column) -> Column:
+    return starts_with_any(token, "@^PpBb") & terms.matches(token, _ONLY_A_PART)
+
+
+def _shape(found: Column) -> Column:
+    """A bare string is s, a tag t, a keyword P or B, a prefix : and a prefixed name i."""
+    first = F.substring(found, 1, 1)
+    return (
+        F.when(first.isin('"', "'"), F.when(terms.matches(found, STRING), "s").otherwise("?"))
+        .when(first == "@", "t")
+        .when((first == "<") | _is_only_a_part(found), F.upper(first))
+        .when(~found.contains(":") | found.endswith(">") | terms.is_blank_node(found), "?")
+        .when(found.endswith(":") & terms.matches(found, _PREFIX), ":")
+        .otherwise("i")
+    )
+
+
 def _matches(lines: DataFrame, blocks: int | None) -> DataFrame:
     found = F.col("found")
     opens_directive = found.isin(*_DIRECTIVE_WORDS) & (F.size("matches") > 2)
-    is_part = (terms.matches(found, _ONLY_A_PART) & ~opens_directive).alias("is_part")
+    is_part = (_is_only_a_part(found) & ~opens_directive).alias("is_part")
+
+    def mark_at(offset: int) -> Column:
+        return F.get("matches", F.col("match_no") + offset).isin(*_MARKS).eqNullSafe(True)
+
+    # A mark is no part of anything, so one is enough to keep its line's other matches apart.
+    is_idle = (mark_at(-1) & (mark_at(0) | mark_at(1))) | (mark_at(-2) & mark_at(0))
     matches = materialize(
         lines.withColumn("matches", F.regexp_extract_all("line_text", F.lit(_NEXT_TOKEN)))
         .select("*", F.posexplode_outer("matches").alias("match_no", "found"))
         .where(~found.startswith("#"))
-        .select("file_path", "line_no", "match_no", "found", is_part),
+        .select("file_path", "line_no", "match_no", "found", is_part, is_idle.alias("is_idle")),
         "turtle-tokens",
     )
     parted = lookup_table(matches.where("is_part").select("file_path").distinct(), "parted-files")
     if parted.isEmpty():
         return matches
-    joined = _with_parts_joined(matches.join(parted, "file_path", "left_semi"), blocks)
-    return matches.join(parted, "file_path", "left_anti").union(joined.select(matches.columns))
+    busy = matches.where("NOT is_idle")
+    joined = _with_parts_joined(busy.join(parted, "file_path", "left_semi"), blocks)
+    whole = matches.where("is_idle").union(busy.join(parted, "file_path", "left_anti"))
+    return whole.union(joined.select(matches.columns))
 
 
 def _with_parts_joined(matches: DataFrame, blocks: int | None) -> DataFrame:
-    """Each match looks two back and two ahead, one step in each of two scans."""
-    found, shape, order = F.col("found"), F.col("shape"), ["line_no", "match_no"]
-    shapes = [F.when(terms.matches(found, pattern), name) for name, pattern in _SHAPES.items()]
-    rows = matches.withColumn("shape", F.coalesce(*shapes, F.lit("?")))
-    rows = rows.withColumns({"behind": shape, "ahead": F.array(F.struct(shape, found))})
-    for _ in range(2):
-        back, on = {"before": F.col("behind")}, {"after": F.col("ahead")}
-        rows = scan(rows, ["file_path"], order, previous=back, following=on, blocks=blocks)
-        ahead = F.concat(F.slice("ahead", 1, 1), F.coalesce("after", F.array()))
-        rows = rows.withColumns({"behind": F.concat_ws("", "before", shape), "ahead": ahead})
-        rows = rows.drop("before", "after")
-
-    def shapes_ahead(count: int) -> Column:
-        return F.array_join(F.slice("ahead.shape", 1, count), "")
-
-    n_parts = (
-        F.when(shapes_ahead(2).isin(*_IN_TWO_PARTS), 2)
-        .when(shapes_ahead(3).isin(*_IN_THREE_PARTS), 3)
-        .otherwise(1)
-    )
-    last_two = F.right("behind", F.lit(2))
-    is_later_part = (
-        last_two.isin(*_IN_TWO_PARTS)
-        | F.concat_ws("", last_two, F.get("ahead.shape", 1)).isin(*_IN_THREE_PARTS)
-        | F.col("behind").isin(*_IN_THREE_PARTS)
-    )
-    whole = F.array_join(F.slice("ahead.found", 1, n_parts), " ")
-    return rows.where(~is_later_part).withColumn("found", whole)
+    """Each match looks two back and two ahead. A token's first part takes in the later ones."""
+    found, order = F.col("found"), ["line_no", "match_no"]
+
+    def whole(window: WindowSpec) -> Column:
+        def run(name: str, first: int, last: int, gap: str = "") -> Column:
+            offsets = range(first, last + 1)
+            parts = [F.lead(name, offset).over(window) if offset else name for offset in offsets]
+            return F.concat_ws(gap, *parts)
+
+        is_later_part = (
+            run("shape", -1, 0).isin(*_IN_TWO_PARTS)
+            | run("shape", -1, 1).isin(*_IN_THREE_PARTS)
+            | run("shape", -2, 0).isin(*_IN_THREE_PARTS)
+        )
+        return (
+            F.when(is_later_part, None)
+            .when(run("shape", 0, 1).isin(*_IN_TWO_PARTS), run("found", 0, 1, " "))
+            .when(run("shape", 0, 2).isin(*_IN_THREE_PARTS), run("found", 0, 2, " "))
+            .otherwise(found)
+        )
+
+    rows = matches.withColumn("shape", _shape(found))
+    rows = with_nearby(rows, ["file_path"], order, "whole", whole, 2, blocks)
+    return rows.where(F.col("whole").isNotNull()).withColumn("found", F.col("whole"))
