@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, table
 from tripleloom.graph import statistics
-from tripleloom.operators import portions
+from tripleloom.operators import bipartite, portions
 
 
 @pytest.fixture
@@ -47,3 +47,13 @@ def test_a_term_in_many_tasks_and_predicates_counts_once_in_the_total(triples, s
         ("g", True, "*", 3 * size, 2 * size, size, 1),
     ]
     assert_rows(statistics.exact_statistics({"g": triples}), expected)
+
+
+def test_reached_targets_are_listed_in_tasks_of_bounded_size(spark, size, tasks_of, monkeypatch):
+    monkeypatch.setattr(bipartite, "SALT_ROWS", 4)
+    targets = {"a": range(2 * size), "b": range(2 * size - 3, 3 * size - 3)}
+    edges = table(spark, "member string, target int", [(m, t) for m in "ab" for t in targets[m]])
+    sets = table(spark, "set string, member string", [("both", "a"), ("both", "b"), ("one", "b")])
+    found = bipartite.count_reached(sets, edges, "n")
+    assert set(tasks_of(found)) == {size}
+    assert_rows(found, [("both", 3 * size - 3), ("one", size)])

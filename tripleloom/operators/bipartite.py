@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.operators.joins import repeated_join, spread_join
-from tripleloom.workspace import LoopState, materialize, run_together
+from tripleloom.operators.joins import SALT_ROWS, repeated_join, spread_join
+from tripleloom.operators.portions import tasks_for
+from tripleloom.workspace import LoopState, lookup_table, materialize, run_together
 
 # How many trips from members to groups and back are computed between two stored results.
 _TRIPS_PER_SAVE = 2
@@ -89,16 +90,30 @@ def count_reached(sets: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     (set_id, member), target = sets.columns, edges.columns[1]
     degrees = edges.groupBy(member).agg(F.count("*").alias(name))
     sized = materialize(spread_join(sets, degrees, member), "set-members")
-    largest = (
-        sized.groupBy(set_id)
-        .agg(F.max(F.struct(name, F.col(member).alias("largest"))).alias("top"))
-        .select(set_id, "top.*")
+    top = F.max(F.struct(name, F.col(member).alias("largest"))).alias("top")
+    largest = materialize(sized.groupBy(set_id).agg(top).select(set_id, "top.*"), "largest")
+    others = spread_join(sized, largest.drop(name), set_id).where(F.col(member) != F.col("largest"))
+    n_edges, n_listed = edges.count(), sized.agg(F.sum(name)).first()[0] or 0
+    n_tasks = tasks_for(edges.sparkSession, max(n_edges, n_listed // 2))
+
+    # A hot member's edges are dealt out over several salts, and its sets are copied to each.
+    n_salts = F.coalesce(F.ceil(F.col(name) / SALT_ROWS), F.lit(1))
+    hot = lookup_table(sized.where(n_salts > 1).select(member, name).distinct(), "hot-members")
+    salt, salts = F.pmod(F.xxhash64(target), n_salts), F.sequence(F.lit(0), n_salts - 1)
+    dealt = spread_join(edges, hot, member, "left").select(member, target, salt.alias("_salt"))
+    copied = others.select(set_id, "largest", member, F.explode(salts).alias("_salt"))
+    listed = (
+        dealt.repartition(n_tasks, member, "_salt")
+        .hint("shuffle_hash")
+        .join(copied.repartition(n_tasks, member, "_salt"), [member, "_salt"])
+        .select(set_id, "largest", target)
+        .repartition(n_tasks, "largest", target)
+        .distinct()
     )
-    others = spread_join(sized.drop(name), largest.drop(name), set_id).where(
-        F.col(member) != F.col("largest")
-    )
-    listed = spread_join(edges, others, member).select(set_id, "largest", target).distinct()
-    extra = listed.join(edges.toDF("largest", target), ["largest", target], "left_anti")
+    leaders = lookup_table(largest.select("largest").distinct(), "largest-members")
+    counted = spread_join(edges.toDF("largest", target), leaders, "largest", "left_semi")
+    counted = counted.repartition(n_tasks, "largest", target).hint("shuffle_hash")
+    extra = listed.join(counted, ["largest", target], "left_anti")
     return (
         extra.select(set_id, F.lit(1).alias(name))
         .union(largest.select(set_id, name))
