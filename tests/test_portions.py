@@ -57,3 +57,9 @@ def test_reached_targets_are_listed_in_tasks_of_bounded_size(spark, size, tasks_
     found = bipartite.count_reached(sets, edges, "n")
     assert set(tasks_of(found)) == {size}
     assert_rows(found, [("both", 3 * size - 3), ("one", size)])
+
+
+def test_objects_are_counted_in_tasks_of_bounded_size(triples, size, tasks_of):
+    found = statistics.object_counts(triples)
+    assert tasks_of(found) == [size, size]
+    assert_rows(found, [("r1", "hot", "iri", 2 * size, size), ("r2", "hot", "iri", size, size)])
