@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, table
-from tripleloom.graph import statistics
+from tripleloom.graph import changes, statistics
 from tripleloom.operators import bipartite, portions
 
 
@@ -63,3 +63,10 @@ def test_objects_are_counted_in_tasks_of_bounded_size(triples, size, tasks_of):
     found = statistics.object_counts(triples)
     assert tasks_of(found) == [size, size]
     assert_rows(found, [("r1", "hot", "iri", 2 * size, size), ("r2", "hot", "iri", size, size)])
+
+
+def test_releases_are_compared_in_tasks_of_bounded_size(triples, size, tasks_of):
+    found = changes.release_differences(triples)
+    assert tasks_of(found) == [size]
+    counts = found.groupBy("change_kind", "p").count()
+    assert_rows(counts, [("removed", "p", size), ("added", "q", size)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions.terms import TRIPLE
 from tripleloom.operators.joins import spread_join
+from tripleloom.operators.portions import tasks_for
 from tripleloom.workspace import lookup_table
 
 ADDED = "added"
@@ -36,8 +37,9 @@ def release_differences(triples: DataFrame) -> DataFrame:
         .select(name, F.array(as_new, as_old).alias("roles"))
         .select(name, F.inline(F.array_compact("roles")))
     )
+    dealt = triples.repartition(tasks_for(triples.sparkSession, triples.count()), *TRIPLE)
     return (
-        spread_join(triples, lookup_table(roles, "release-roles"), "release_name")
+        spread_join(dealt, lookup_table(roles, "release-roles"), "release_name")
         .groupBy("later", "earlier", *TRIPLE)
         .agg(_change_kind())
         .where(F.col("change_kind") != KEPT)
