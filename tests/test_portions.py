@@ -70,3 +70,9 @@ def test_releases_are_compared_in_tasks_of_bounded_size(triples, size, tasks_of)
     assert tasks_of(found) == [size]
     counts = found.groupBy("change_kind", "p").count()
     assert_rows(counts, [("removed", "p", size), ("added", "q", size)])
+
+
+def test_predicate_sets_are_gathered_in_tasks_of_bounded_size(triples, size, tasks_of):
+    found = statistics.predicate_sets(triples)
+    assert tasks_of(found) == [size, size]
+    assert_rows(found, [(["p", "q"], size, 2 * size, "s0")])
