@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, table
 from tripleloom.graph import changes, statistics
+from tripleloom.graph.queries import graph_statistics
 from tripleloom.operators import bipartite, portions
+from tripleloom.sinks.queries import describe_graphs
 
 
 @pytest.fixture
@@ -36,6 +39,29 @@ def tasks_of(capsys):
     return sized_shuffles
 
 
+@pytest.fixture
+def stages_of(spark):
+    """The number of tasks in each stage that the jobs of a group ran."""
+
+    def task_counts(group: str) -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = map(tracker.getStageInfo, sorted({no for job in jobs for no in job.stageIds}))
+        return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+    return task_counts
+
+
+@pytest.fixture
+def job_group(spark):
+    """The name of a group that holds the jobs which the test starts itself."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    yield group
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_triples_and_their_terms_are_counted_in_tasks_of_bounded_size(triples, size, tasks_of):
     assert tasks_of(statistics.exact_statistics({"g": triples})) == [size, size]
 
@@ -49,6 +75,28 @@ def test_a_term_in_many_tasks_and_predicates_counts_once_in_the_total(triples, s
     assert_rows(statistics.exact_statistics({"g": triples}), expected)
 
 
+@pytest.mark.parametrize("query", [graph_statistics, describe_graphs])
+def test_statistics_read_their_files_in_tasks_of_bounded_size(
+    spark, tmp_path, size, job_group, stages_of, query
+):
+    n_files, data_dir = 3 * size, tmp_path / "data"
+    triples = spark.range(0, 3 * n_files, 1, n_files).selectExpr("string(id) AS s", "'p' AS p")
+    triples.write.parquet(f"{data_dir}/mention_triples.parquet")
+    for name in ("key_triples", "reference_triples"):
+        (data_dir / f"{name}.parquet").mkdir()
+    n_before = len(stages_of(job_group))
+    assert query(spark, str(data_dir)).collect()
+    # The scan, the distinct triples and the distinct terms.
+    assert stages_of(job_group)[n_before:].count(n_files) == 3
+
+
+def test_stored_statistics_are_exact_and_leave_the_settings_as_they_were(spark, triples, size):
+    before = spark.conf.getAll
+    found = statistics.stored_statistics({"g": triples})
+    assert spark.conf.getAll == before
+    assert_rows(found.where("is_total"), [("g", True, "*", 3 * size, 2 * size, size, 1)])
+
+
 def test_reached_targets_are_listed_in_tasks_of_bounded_size(spark, size, tasks_of, monkeypatch):
     monkeypatch.setattr(bipartite, "SALT_ROWS", 4)
     targets = {"a": range(2 * size), "b": range(2 * size - 3, 3 * size - 3)}

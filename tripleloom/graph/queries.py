@@ -117,7 +117,7 @@ def characteristic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of triples, subjects and objects for each graph and predicate."""
-    return statistics.exact_statistics(Corpus(spark, data_dir).graphs())
+    return statistics.stored_statistics(Corpus(spark, data_dir).graphs())
 
 
 def approx_graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,18 @@ them, and an aggregation whose groups are nearly all distinct keeps them all in
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
 PORTION = "_portion"
+# About what a row of IRIs takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 20
+_SIZING = threading.RLock()
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -20,6 +26,41 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def task_settings(spark: SparkSession, n_rows: int) -> dict[str, str]:
+    """Settings under which the scans and shuffles that Spark sizes have tasks for ``n_rows``.
+
+    Unlike a repartition, they leave Spark free to join small tasks and to split those of hot keys.
+    """
+    n_tasks = tasks_for(spark, n_rows)
+    n_partitions = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ROWS_PER_TASK * _SHUFFLED_ROW_BYTES),
+    }
+
+
+@contextmanager
+def sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Apply `task_settings` to the queries that run in this block.
+
+    The blocks of several threads take turns, so that none takes another's settings for the user's.
+    """
+    with _SIZING:
+        settings = task_settings(spark, n_rows)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def in_portions(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
     """``rows`` dealt out by ``keys``, with the number of their task in the column `PORTION`.
 

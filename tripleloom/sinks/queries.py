@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.classes.ontology import ontology_triples
 from tripleloom.corpus import Corpus
-from tripleloom.graph.statistics import dataset_description, exact_statistics
+from tripleloom.graph.statistics import dataset_description, stored_statistics
 from tripleloom.sinks.rdf import write_ntriples, write_turtle
 from tripleloom.sinks.text import written_lines
 from tripleloom.sources.tables import read_table
 from tripleloom.vocabulary import VOCABULARY, Vocabulary
-from tripleloom.workspace import materialize, new_folder
+from tripleloom.workspace import new_folder
 
 
 def export_ntriples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def describe_graphs(
     vocabulary: Vocabulary = VOCABULARY,
 ) -> DataFrame:
     """Write the sizes of all graphs as a VoID description, to publish beside them."""
-    statistics = materialize(exact_statistics(Corpus(spark, data_dir).graphs()), "statistics")
+    statistics = stored_statistics(Corpus(spark, data_dir).graphs())
     return _as_ntriples(dataset_description(statistics, vocabulary), output)
 
 
