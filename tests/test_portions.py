@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, table
+from tests.support import assert_rows, at, attempt, settings, table
 from tripleloom.graph import changes, statistics
 from tripleloom.graph.queries import graph_statistics
 from tripleloom.operators import bipartite, portions
+from tripleloom.sinks.commits import KeyedTable
 from tripleloom.sinks.queries import describe_graphs
+from tripleloom.sources.tables import stream_table
+from tripleloom.streaming.waiting import TimeToAnswer
 
 
 @pytest.fixture
@@ -124,3 +128,36 @@ def test_predicate_sets_are_gathered_in_tasks_of_bounded_size(triples, size, tas
     found = statistics.predicate_sets(triples)
     assert tasks_of(found) == [size, size]
     assert_rows(found, [(["p", "q"], size, 2 * size, "s0")])
+
+
+def test_the_latest_rows_of_a_table_are_found_in_tasks_of_bounded_size(
+    spark, tmp_path, size, tasks_of
+):
+    stored = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"])
+    for value in range(3):
+        stored.merge(spark.range(size).selectExpr("id", f"{value} AS value"))
+    assert tasks_of(stored.read()) == [size]
+    assert_rows(stored.read(), [(no, 2) for no in range(size)])
+
+
+def test_waits_are_recomputed_in_more_tasks_for_more_rows(spark, tmp_path, size):
+    def stream(name: str, records: list[tuple]) -> DataFrame:
+        table(spark, name, records).write.parquet(f"{tmp_path}/{name}")
+        return stream_table(spark, f"{tmp_path}/{name}", name)
+
+    # The harvests and the service's answers are made up for this test.
+    numbers = range(3 * size)
+    harvests = [("s", "p", f"c{no}", "iri", None, None, "r1", at(0)) for no in numbers]
+    answers = [attempt(no, f"K{no}", no, 200, "{}") for no in numbers]
+    links = table(spark, "compound string, inchikey string", [(f"c{n}", f"K{n}") for n in numbers])
+    inputs = stream("mention_triples", harvests), stream("lookup_attempts", answers), links
+    job = TimeToAnswer(spark, f"{tmp_path}/job")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        before = spark.conf.getAll
+        job.start(*inputs).awaitTermination()
+        assert spark.conf.getAll == before
+
+    assert_rows(job.read(), [("r1", f"c{no}", at(0), at(no), no) for no in numbers])
+    written = [pq.read_metadata(part).num_rows for part in tmp_path.glob("job/table/*/*.parquet")]
+    assert sum(written) == len(numbers)
+    assert len(written) >= size

@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripleloom import files
 from tripleloom.operators.joins import keep_matching
+from tripleloom.operators.portions import tasks_for
 from tripleloom.workspace import empty_table, read_parquet, working_folder
 
 _BUCKETS = 1024
@@ -106,6 +108,17 @@ class KeyedTable:
         """Whether the merge with this version, or a later one, has finished."""
         return version < self._log.next_version()
 
+    def in_session(self, spark: SparkSession) -> KeyedTable:
+        """The same table, read under the settings of another session."""
+        table = copy(self)
+        table._spark = spark
+        return table
+
+    def n_stored(self) -> int:
+        """How many rows a read goes through at most, which includes those replaced since."""
+        commits = self._live_commits()
+        return self._stored(commits).count() if commits else 0
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose ``found_by`` columns occur in ``matching``.
 
@@ -118,6 +131,8 @@ class KeyedTable:
             if len(buckets) < _BUCKETS:
                 rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
             rows = keep_matching(rows, matching, *self._found_by)
+        elif len(commits) > 1:
+            rows = rows.repartition(tasks_for(self._spark, rows.count()), *self._keys)
         if len(commits) > 1:
             rows = self._latest(rows)
         return rows.where(~F.col("_deleted")).select(*[name for name, _ in self._types])

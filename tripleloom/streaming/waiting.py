@@ -15,6 +15,7 @@ from tripleloom.graph.relations import mentions
 from tripleloom.lookup.attempts import interpret
 from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import scan
+from tripleloom.operators.portions import sized_for, task_settings
 from tripleloom.sinks.commits import KeyedTable, stored_index
 from tripleloom.streaming.job import TableJob
 from tripleloom.workspace import materialize, run_together
@@ -50,10 +51,12 @@ class TimeToAnswer(TableJob):
             answers.select("inchikey", F.col("requested_at").alias("answered_at")),
             allowMissingColumns=True,
         )
-        links = materialize(links.select("compound", "inchikey").distinct(), "links")
-        by_either_end = [partial(stored_index, links, name) for name in links.columns]
-        indexes = run_together(self.spark, *by_either_end)
-        return self._merge_batches(events, partial(self._recompute, *indexes))
+        n_links = links.count()
+        with sized_for(self.spark, n_links):
+            links = materialize(links.select("compound", "inchikey").distinct(), "links")
+            by_either_end = [partial(stored_index, links, name) for name in links.columns]
+            indexes = run_together(self.spark, *by_either_end)
+        return self._merge_batches(events, partial(self._recompute, indexes, n_links))
 
     def read(self) -> DataFrame:
         """The table so far, with the ``wait_seconds`` from harvest to answer, rounded down."""
@@ -61,8 +64,19 @@ class TimeToAnswer(TableJob):
         return super().read().withColumn("wait_seconds", F.floor(waited / MICROS_PER_SECOND))
 
     def _recompute(
-        self, by_compound: KeyedTable, by_key: KeyedTable, batch: DataFrame, batch_id: int
+        self, indexes: list[KeyedTable], n_links: int, batch: DataFrame, batch_id: int
     ) -> DataFrame:
+        # A stream has a session of its own, so these settings reach no other query.
+        session = batch.sparkSession
+        by_compound, by_key, table, answers = (
+            each.in_session(session) for each in (*indexes, self.table, self._answers)
+        )
+
+        def size_tasks(n_rows: int) -> None:
+            for name, value in task_settings(self.spark, n_rows).items():
+                session.conf.set(name, value)
+
+        size_tasks(batch.count())
         first_seen = F.min("first_seen").alias("first_seen")
         events = materialize(batch.groupBy(*self.KEYS, *_ANSWER).agg(first_seen), "events")
         harvests = events.select(*self.KEYS, "first_seen").dropna()
@@ -71,14 +85,16 @@ class TimeToAnswer(TableJob):
         def find_waiting() -> DataFrame:
             answered = by_key.read(matching=new_answers).select("compound")
             touched = materialize(answered.union(harvests.select("compound")), "touched")
-            stored = self.table.read(matching=touched).select(harvests.columns)
+            stored = table.read(matching=touched).select(harvests.columns)
             earliest = stored.union(harvests).groupBy(*self.KEYS).agg(first_seen)
             keys = by_compound.read(matching=touched)
             return materialize(spread_join(earliest, keys, "compound", "left"), "waiting")
 
+        size_tasks(events.count() + n_links + table.n_stored())
         store_answers = partial(self._answers.merge, new_answers, batch_id)
         waiting, _ = run_together(self.spark, find_waiting, store_answers)
-        return self._first_answers(waiting, self._answers.read(matching=waiting))
+        size_tasks(waiting.count() + answers.n_stored())
+        return self._first_answers(waiting, answers.read(matching=waiting))
 
     def _first_answers(self, waiting: DataFrame, answers: DataFrame) -> DataFrame:
         """An as-of join: walk each key's timeline backwards and carry its next answer along."""
