@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
+from tests.support import counting_work
 from tripleloom.llm import queries, suffix_dedup
 from tripleloom.llm.anchors import stretches
 from tripleloom.llm.arrays import bytes_of
@@ -74,6 +75,44 @@ def test_spans_equal_those_of_a_set_of_all_windows(spark, monkeypatch, window, b
     assert dict(found.collect()) == {doc_id: spans for doc_id, spans in expected.items() if spans}
 
 
+@pytest.mark.parametrize("window, hot_slot_pieces", [(50, 20), (20, 0), (8, 20)])
+def test_hot_anchors_and_odd_rows_give_the_same_spans(spark, monkeypatch, window, hot_slot_pieces):
+    monkeypatch.setattr(suffix_dedup, "HOT_SLOT_PIECES", hot_slot_pieces)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_PIECES", 3)
+    rng = random.Random(window)
+    passage = prose(rng, 15)
+    texts = [f"{prose(rng, 6, 'ab')} {passage} {prose(rng, 6, 'ab')}" for _ in range(150)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, None, "", "a" * 300, "a" * 200]
+    records = [*enumerate(texts), (0, texts[0]), (1, "shorter"), (None, passage)]
+    docs = spark.createDataFrame(records, "doc_id long, text string")
+    found = suffix_dedup.repeated_spans(docs, window)
+    expected = expected_spans(dict(enumerate(texts)), window)
+    assert dict(found.collect()) == {doc_id: spans for doc_id, spans in expected.items() if spans}
+
+
+def test_a_hot_bucket_is_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "HOT_SLOT_PIECES", 50)
+    rng = random.Random(1)
+    line = prose(rng, 15)
+    records = [(no, 0, f"{prose(rng, 15)} {line}".encode()) for no in range(200)]
+    passages = spark.createDataFrame(records, "doc_id long, start long, text binary")
+    usual, hot = suffix_dedup._cut(passages, 50, 24)
+    assert max(count for _, count in usual.groupBy("anchor").count().collect()) <= 50
+    assert not hot.isEmpty()
+    assert hot.join(usual, "anchor").isEmpty()
+
+
+def test_pieces_cross_one_shuffle(spark):
+    rng = random.Random(2)
+    parts = [prose(rng, 100) for _ in range(2_000)]
+    # Each part is in two texts, so that nearly every byte ends up in pieces.
+    texts = [" ".join(parts[at : at + 40]) for at in range(0, len(parts), 20)]
+    with counting_work(spark) as work:
+        suffix_dedup.repeated_spans(documents(spark, texts))
+    # The pieces alone take some six times the text, and keys, places and passages nearly as much.
+    assert 0 < work["bytes_shuffled"] < 13 * sum(map(len, texts))
+
+
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     passage = prose(random.Random(0), 20)
     # The two accented letters share their first byte, so the span ends inside a character.

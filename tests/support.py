@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -166,6 +167,24 @@ def rows_scanned(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
     return sum(each.apply("numOutputRows").value() for each in metrics)
 
 
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Counts that hold the block's ``rows_read`` and ``bytes_shuffled`` once it has ended."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages_after(last_id: int) -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        newest_first = (listed.apply(no) for no in range(listed.size()))
+        return takewhile(lambda stage: stage.stageId() > last_id, newest_first)
+
+    work, last_id = Counter(), next((stage.stageId() for stage in stages_after(-1)), -1)
+    yield work
+    for stage in stages_after(last_id):
+        work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Assert that ``result`` has exactly these rows, repeats counted, in any order."""
     _assert_same(rows(result), [tuple(map(_plain, record)) for record in expected])

@@ -19,7 +19,7 @@ from tripleloom.llm.arrays import list_array, mix, offsets_of, renumber, runs
 from tripleloom.llm.batches import Batches, Columns, map_batches
 
 SHARD_KEYS = 500_000
-_PACKED = "shard long, key array<long>, doc_id array<long>, place array<long>, known array<boolean>"
+_PACKED = "shard long, key array<{}>, doc_id array<long>, place array<long>, known array<boolean>"
 
 
 class Keys(NamedTuple):
@@ -35,25 +35,33 @@ def colliding_keys(
     keys_of: Callable[[Batches], Iterable[Keys]],
     expected_keys: int,
     across_documents: bool = False,
+    short_keys: bool = False,
 ) -> DataFrame:
     """The ``key``, ``doc_id`` and ``place`` of every occurrence of a key that has several.
 
     With ``across_documents``, they must lie in several documents.
 
+    With ``short_keys``, the whole key chooses the shard but only its upper half is sent, compared
+    and returned. No collision is missed. About one lone key in 10,000 is returned needlessly, at
+    any size, since a key meets only those of its shard.
+
     The shards grow in number with ``expected_keys``, so each stays near `SHARD_KEYS`. A task that
     sees a key twice knows that it collides. It sends one occurrence to the key's shard and deals
     out the others by document, so a hot key does not fill one shard.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(expected_keys / SHARD_KEYS), cores)
+    key_type = "int" if short_keys else "long"
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        return (_by_shard(keys, n_shards, across_documents) for keys in _gathered(keys_of(batches)))
+        for keys in _gathered(keys_of(batches)):
+            yield _by_shard(keys, n_shards, across_documents, short_keys)
 
     # A key's route depends on its neighbours, so a task that is run again must see the same order.
-    packed = map_batches(rows.sortWithinPartitions(*rows.columns), pack, _PACKED)
+    packed = map_batches(rows.sortWithinPartitions(*rows.columns), pack, _PACKED.format(key_type))
     return packed.groupBy("shard").applyInArrow(
-        lambda shard: _collisions(shard, across_documents), "key long, doc_id long, place long"
+        lambda shard: _collisions(shard, across_documents),
+        f"key {key_type}, doc_id long, place long",
     )
 
 
@@ -80,14 +88,15 @@ def _colliding(keys: Keys, across_documents: bool) -> tuple[np.ndarray, np.ndarr
     return collides[numbers], envoys
 
 
-def _by_shard(keys: Keys, n_shards: int, across_documents: bool) -> Columns:
+def _by_shard(keys: Keys, n_shards: int, across_documents: bool, short_keys: bool) -> Columns:
     known, envoys = _colliding(keys, across_documents)
     route = np.where(known, mix(keys.doc_id), keys.key)
     route[envoys] = keys.key[envoys]
     shards = (route % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts, lengths = runs(shards[order])
-    columns = {**keys._asdict(), "key": keys.key.view(np.int64), "known": known}
+    sent = (keys.key >> 32).astype(np.int32) if short_keys else keys.key.view(np.int64)
+    columns = {**keys._asdict(), "key": sent, "known": known}
     return {"shard": shards[order[starts]]} | {
         name: list_array(values[order], offsets_of(lengths)) for name, values in columns.items()
     }

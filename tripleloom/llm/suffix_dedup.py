@@ -11,6 +11,9 @@ buckets that are sorted on their own:
 3. A bucket with many different pieces is cut again by a longer anchor, until it is small.
 4. Suffix arrays over the buckets bring equal windows together and tell which occur first.
 
+Pieces overlap and so take several times the bytes of their passages. The task that gathers a bucket
+therefore also drops its copies, measures it and sorts it.
+
 Hashes only decide where bytes go. Whether windows are equal is decided on their bytes.
 """
 
@@ -26,10 +29,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleloom.llm.anchors import MIN_ANCHOR_BYTES, stretches
+from tripleloom.llm.anchors import MIN_ANCHOR_BYTES, Stretches, stretches
 from tripleloom.llm.arrays import (
     binary_array,
     bytes_of,
+    list_array,
     offsets_of,
     owners,
     packs,
@@ -50,13 +54,19 @@ from tripleloom.llm.spans import (
 )
 from tripleloom.llm.suffix_arrays import suffix_arrays
 from tripleloom.llm.tables import document_texts, join_texts, store, with_texts
-from tripleloom.workspace import lookup_table, materialize_steps
+from tripleloom.workspace import materialize_steps
 
 WINDOW = 50
 BUCKET_PIECES = 32
 # Buckets are joined into texts of about this size, and so many bytes are sorted in step.
 _TEXT_BYTES = 512
 _SORTED_BYTES = 512 * 1024
+# Anchors are counted in so many slots. A hot one has many pieces, and many times the average.
+_SLOTS = 65_536
+HOT_SLOT_PIECES = 1_000
+_HOT_SLOT_FACTOR = 4
+
+_PIECES_SCHEMA = "anchor long, doc_id long, start long, text binary"
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -71,15 +81,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anchors = (first_anchor, (first_anchor + 2 * window) // 3, window)
 
     def steps() -> DataFrame:
-        passages = _shared_passages(document_texts(docs), window, first_anchor)
-        buckets = _small_buckets(passages, window, anchors).repartition("anchor")
-        firsts = map_batches(
-            buckets.sortWithinPartitions("anchor"),
-            partial(_first_windows, window),
-            "doc_id long, first long",
-        )
+        texts = document_texts(docs)
+        shared = _shared_places(texts, window, first_anchor)
+        firsts = _small_buckets(_shared_passages(texts, shared, window), window, anchors)
         by_document = (
-            passages.select("doc_id", "shared")
+            shared.select("doc_id", F.explode("places").alias("shared"))
             .unionByName(firsts, allowMissingColumns=True)
             .repartition("doc_id")
             .groupBy("doc_id")
@@ -95,8 +101,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return with_texts(docs, repeated_spans(docs, window), kept_text("text", "spans"))
 
 
-def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The maximal ranges of windows whose anchors two documents have, with their ``text``."""
+def _shared_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """Each document's ``places``: maximal ranges of windows whose anchors two documents have."""
 
     def anchor_keys(batches: Batches) -> Iterator[Keys]:
         for batch in batches:
@@ -104,50 +110,105 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
             for found in stretches(*bytes_of(batch["text"]), window, anchor):
                 yield Keys(found.anchor, doc_ids[found.row], packed(found.start, found.n_windows))
 
-    def cut_out(chunk: pa.RecordBatch) -> Columns:
-        rows, starts, ends = located(*covered(*unpacked(chunk["places"])))
-        data = chunk["text"].cast(pa.binary()).to_pylist()
-        return {
-            "doc_id": chunk["doc_id"].take(rows),
-            "start": starts,
-            "shared": packed(starts, ends - starts),
-            "text": [data[row][a:b] for row, a, b in zip(rows, starts, ends + window - 1)],
-        }
+    def joined(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            rows, starts, ends = located(*covered(*unpacked(batch["places"])))
+            places = list_array(packed(starts, ends - starts), offsets_of(np.bincount(rows)))
+            yield {"doc_id": batch["doc_id"], "places": places}
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_stretches = 2 * n_bytes // (window - anchor + 2)
     shared = (
-        colliding_keys(texts, anchor_keys, n_stretches, across_documents=True)
+        colliding_keys(texts, anchor_keys, n_stretches, across_documents=True, short_keys=True)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    with_places = join_texts(store(shared, "shared"), texts)
-    schema = "doc_id long, start long, shared long, text binary"
-    return store(map_texts(with_places, cut_out, schema), "passages")
+    return store(map_batches(shared, joined, "doc_id long, places array<long>"), "shared")
+
+
+def _shared_passages(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """The ``text`` at each of the `_shared_places`, unless an earlier document has the same."""
+
+    def cut_out(chunk: pa.RecordBatch) -> Columns:
+        rows, starts, ends = located(*unpacked(chunk["places"]))
+        data = chunk["text"].cast(pa.binary()).to_pylist()
+        return {
+            "doc_id": chunk["doc_id"].take(rows),
+            "start": starts,
+            "text": [data[row][a:b] for row, a, b in zip(rows, starts, ends + window - 1)],
+        }
+
+    passages = map_texts(join_texts(shared, texts), cut_out, "doc_id long, start long, text binary")
+    distinct = _earliest(passages.withColumn("anchor", F.xxhash64("text")))
+    return store(distinct.drop("anchor"), "passages")
 
 
 def _small_buckets(passages: DataFrame, window: int, anchors: tuple[int, ...]) -> DataFrame:
-    """Pieces that hold the first occurrence of every window, with few to each ``anchor``."""
-    schema = "anchor long, doc_id long, start long, text binary"
-    uncut = _earliest(passages.withColumn("anchor", F.xxhash64("text")))
-    small = []
+    """Cut passages until their buckets are small, and give the ranges that are ``first`` there."""
+    uncut, firsts = passages, []
     for anchor in anchors:
-        # Cuts depend on a text's place in its batch, which must be the same if a task runs again.
-        in_order = uncut.sortWithinPartitions("anchor", "text", "doc_id", "start")
-        cut = map_batches(in_order.drop("shared"), partial(_pieces, window, anchor), schema)
-        pieces = store(_earliest(cut), "pieces")
+        usual, hot = _cut(uncut, window, anchor)
         if anchor == window:
-            return reduce(DataFrame.unionByName, [*small, pieces])
-        contested = F.min("doc_id") < F.max("doc_id")
-        is_crowded = (contested & (F.count("*") > BUCKET_PIECES)).alias("is_crowded")
-        buckets = pieces.groupBy("anchor").agg(is_crowded)
-        crowded = lookup_table(buckets.where("is_crowded").select("anchor"), "crowded")
-        small.append(pieces.join(crowded, "anchor", "left_anti"))
-        uncut = pieces.join(crowded, "anchor", "left_semi")
-        if crowded.isEmpty():
+            found = _sorted_buckets(usual.unionByName(hot), window, can_cut=False)
+            firsts.append(found.select("doc_id", "first"))
+            break
+        found = _sorted_buckets(usual, window).unionByName(hot, allowMissingColumns=True)
+        found = store(found.drop("anchor"), "buckets")
+        firsts.append(found.select("doc_id", "first").where(F.col("first").isNotNull()))
+        uncut = found.drop("first").where(F.col("text").isNotNull())
+        if uncut.isEmpty():
             break
-    return reduce(DataFrame.unionByName, small)
+    return reduce(DataFrame.unionByName, firsts)
+
+
+def _cut(uncut: DataFrame, window: int, anchor: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces whose bucket one task can gather, and the `_earliest` of those in hot slots.
+
+    Cuts depend on a text's place in its batch, which must be the same if a task runs again. So
+    ``uncut`` has to be a stored table.
+    """
+
+    def pieces_in(slots: np.ndarray) -> DataFrame:
+        return map_batches(uncut, partial(_pieces, window, anchor, slots), _PIECES_SCHEMA)
+
+    is_hot = _hot_slots(uncut, window, anchor)
+    usual = pieces_in(~is_hot)
+    return usual, _earliest(pieces_in(is_hot)) if is_hot.any() else usual.limit(0)
+
+
+def _hot_slots(uncut: DataFrame, window: int, anchor: int) -> np.ndarray:
+    """For each slot, whether it may hold a bucket that is too large for one task."""
+
+    def count_pieces(batches: Batches) -> Iterator[Columns]:
+        counts = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for found in stretches(*bytes_of(batch["text"]), window, anchor):
+                np.add.at(counts, found.anchor % _SLOTS, 1)
+        yield {"slot": np.flatnonzero(counts), "n_pieces": counts[counts > 0]}
+
+    by_task = map_batches(uncut.select("text"), count_pieces, "slot long, n_pieces long")
+    totals = by_task.groupBy("slot").agg(F.sum("n_pieces").alias("n_pieces"))
+    totals = store(totals, "slot-sizes").toArrow()
+    sizes = np.zeros(_SLOTS, np.int64)
+    sizes[totals["slot"].to_numpy()] = totals["n_pieces"].to_numpy()
+    return sizes > max(HOT_SLOT_PIECES, _HOT_SLOT_FACTOR * sizes.mean())
+
+
+def _sorted_buckets(pieces: DataFrame, window: int, can_cut: bool = True) -> DataFrame:
+    """The ranges that are ``first`` in small buckets, and the pieces of the crowded ones."""
+    bucket = Window.partitionBy("anchor")
+    contested = F.min("doc_id").over(bucket) < F.max("doc_id").over(bucket)
+    is_crowded = contested & (F.count("*").over(bucket) > BUCKET_PIECES)
+    # The pieces of a crowded bucket give up their anchor, so that no batch has to hold them all.
+    anchor = F.when(F.col("is_crowded"), F.xxhash64("text")).otherwise(F.col("anchor"))
+    buckets = (
+        _earliest(pieces.repartition("anchor"))
+        .withColumn("is_crowded", is_crowded if can_cut else F.lit(False))
+        .sortWithinPartitions("anchor")
+        .withColumn("anchor", anchor)
+    )
+    return map_batches(buckets, partial(_sort_small, window), f"{_PIECES_SCHEMA}, first long")
 
 
 def _earliest(pieces: DataFrame) -> DataFrame:
@@ -156,10 +217,12 @@ def _earliest(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
-def _pieces(window: int, anchor: int, batches: Batches) -> Iterator[Columns]:
+def _pieces(window: int, anchor: int, slots: np.ndarray, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         data, offsets = bytes_of(batch["text"])
-        for found in stretches(data, offsets, window, anchor):
+        for every in stretches(data, offsets, window, anchor):
+            wanted = slots[every.anchor % _SLOTS]
+            found = Stretches(*(column[wanted] for column in every))
             lengths = found.n_windows + window - 1
             cut = data[ranges(offsets[found.row] + found.start, lengths)]
             yield {
@@ -170,24 +233,33 @@ def _pieces(window: int, anchor: int, batches: Batches) -> Iterator[Columns]:
             }
 
 
-def _first_windows(window: int, batches: Batches) -> Iterator[Columns]:
-    """The ranges of windows that no earlier document has, from pieces sorted by anchor."""
+def _sort_small(window: int, batches: Batches) -> Iterator[Columns]:
+    """Turn small buckets into their `_first_windows`, and pass the pieces of the others on."""
     for batch in whole_groups(batches, "anchor", 8 * _SORTED_BYTES):
-        doc_ids = batch["doc_id"].to_numpy()
-        piece_of, pieces = renumber(batch["text"])
-        # A piece that one document has many times is sorted once.
-        places = np.empty(len(pieces), np.int64)
-        places[piece_of] = np.arange(len(batch))
-        distinct = np.sort(places)
-        piece_of = distinct.searchsorted(places)[piece_of]
-        found, starts, lengths = _first_ranges(batch.take(distinct), window)
-        counts = np.bincount(found, minlength=len(pieces))
-        rows = owners(offsets_of(counts[piece_of]))
-        own = ranges(offsets_of(counts)[piece_of], counts[piece_of])
-        yield {
-            "doc_id": doc_ids[rows],
-            "first": packed(batch["start"].to_numpy()[rows] + starts[own], lengths[own]),
-        }
+        crowded = batch.filter(batch["is_crowded"])
+        yield dict(zip(crowded.column_names, crowded.columns), first=pa.nulls(len(crowded)))
+        if len(crowded) < len(batch):
+            firsts = _first_windows(window, batch.filter(pc.invert(batch["is_crowded"])))
+            yield dict.fromkeys(batch.column_names, pa.nulls(len(firsts["first"]))) | firsts
+
+
+def _first_windows(window: int, batch: pa.RecordBatch) -> Columns:
+    """The ranges of windows that no earlier document has, from whole buckets sorted by anchor."""
+    doc_ids = batch["doc_id"].to_numpy()
+    piece_of, pieces = renumber(batch["text"])
+    # A piece that one document has many times is sorted once.
+    places = np.empty(len(pieces), np.int64)
+    places[piece_of] = np.arange(len(batch))
+    distinct = np.sort(places)
+    piece_of = distinct.searchsorted(places)[piece_of]
+    found, starts, lengths = _first_ranges(batch.take(distinct), window)
+    counts = np.bincount(found, minlength=len(pieces))
+    rows = owners(offsets_of(counts[piece_of]))
+    own = ranges(offsets_of(counts)[piece_of], counts[piece_of])
+    return {
+        "doc_id": doc_ids[rows],
+        "first": packed(batch["start"].to_numpy()[rows] + starts[own], lengths[own]),
+    }
 
 
 def _first_ranges(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
