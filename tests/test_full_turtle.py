@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_turtle import Document
-from tests.support import assert_rows, iri, line_rows, line_table, rows, table, write_tables
+from tests.support import (
+    assert_rows,
+    counting_work,
+    iri,
+    line_rows,
+    line_table,
+    rows,
+    table,
+    write_tables,
+)
 from tripleloom.functions import iris
 from tripleloom.functions.terms import TRIPLE
 from tripleloom.operators import ordered
@@ -176,6 +185,27 @@ def test_only_long_statements_are_cut_into_blocks(spark, monkeypatch):
     assert cut == [("/long",)]
 
 
+def test_tokens_are_read_in_few_passes(spark):
+    statements = ["@prefix e: <x:> .", 'e:s e:p "parted"\n@en .', *["e:s e:p 1 ; e:q 2 ."] * 1_000]
+    with counting_work(spark) as work:
+        parsed = parse_full_turtle(line_table(spark, {"/a": "\n".join(statements)}))
+        assert parsed.triples.count() == 2_001
+    n_tokens = len(" ".join(statements).split())
+    assert 0 < work["rows_read"] < 15 * n_tokens
+
+
+def test_a_broken_statement_keeps_lines_that_complete_no_triple(spark):
+    texts = ["<s> <p> 1 . <s>", None, "<p> u:unbound ;", "", "<q> 2 ;", ". <s> <p> 3 .", "<s>", "a"]
+    lines = [("/a", no, text) for no, text in enumerate(texts, 1)]
+    lines += [(None, 1, "<s> <p> 4 ."), ("/b", None, "<s>"), ("/b", 1, "<p>"), ("/b", 2, "u:v .")]
+    parsed = parse_full_turtle(table(spark, "inbox_lines", lines))
+    assert_rows(parsed.triples.select("o"), [("1",), ("3",)])
+    assert_rows(
+        parsed.broken.select("file_path", "first_line", "last_line"),
+        [("/a", 1, 6), ("/a", 7, 8), ("/b", 1, 2)],
+    )
+
+
 def test_the_sample_dumps_and_inbox_are_read_exactly(spark, duck):
     texts = duck.sql("""
         SELECT file_path, string_agg(line_text, chr(10) ORDER BY line_no)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripleloom.functions.terms import TRIPLE, is_blank_node
 from tripleloom.operators.portions import tasks_for
 from tripleloom.sources.text import Parsed
-from tripleloom.workspace import materialize, run_together, write_table
+from tripleloom.workspace import materialize_measured, run_together, write_table
 
 
 def localized(triples: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
@@ -51,16 +51,16 @@ def merge_dumps(
     broken statements go to ``<folder>/quarantine``.
     """
     spark, incoming = graph.sparkSession, F.col("incoming")
-    added, n_known, _ = run_together(
+    (added, figures), n_known, _ = run_together(
         spark,
-        lambda: materialize(localized(dumps.triples, namespaces), "incoming"),
+        lambda: materialize_measured(localized(dumps.triples, namespaces), "incoming"),
         graph.count,
         lambda: dumps.quarantined(f"{folder}/quarantine"),
     )
     merged = (
         graph.select(*TRIPLE, F.lit(False).alias("incoming"))
         .union(added.withColumn("incoming", F.lit(True)))
-        .repartition(tasks_for(spark, n_known + added.count()), *TRIPLE)
+        .repartition(tasks_for(spark, n_known + figures["n_rows"]), *TRIPLE)
         .groupBy(*TRIPLE)
         .agg(F.bool_or(~incoming).alias("was_known"), F.bool_or(incoming).alias("is_incoming"))
     )

@@ -111,6 +111,7 @@ def _in_context(placed: DataFrame, vocabulary: Vocabulary, blocks: int | None) -
     """Give each token its ``role`` and ``term``, and what is open at its level before it.
 
     An opening bracket appears twice: as a term of the outer level, and as the start of the inner.
+    A token ``ends_line`` if no later one of its statement is on that line, or if it is a dot.
     """
     kind, next_kind, level = F.col("kind"), F.col("next.kind"), F.col("level")
     opens, closes, here = kind.isin("[", "("), kind.isin("]", ")"), F.struct(*_ORDER)
@@ -140,6 +141,7 @@ def _in_context(placed: DataFrame, vocabulary: Vocabulary, blocks: int | None) -
         "scope",
         "kind",
         next_kind.alias("next_kind"),
+        ((kind == ".") | ~F.col("next.line_no").eqNullSafe(F.col("line_no"))).alias("ends_line"),
         term.alias("term"),
         F.inline(appearances),
     ).where(F.col("role").isNotNull())
@@ -159,7 +161,8 @@ def _in_context(placed: DataFrame, vocabulary: Vocabulary, blocks: int | None) -
 def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The triples that each token completes, still as tokens, and whether it is ``malformed``.
 
-    Tokens that complete none keep one row, so that a broken statement's lines can be reported.
+    A sound token that completes none keeps a row only if it ``ends_line``, which is enough to
+    report the lines of a broken statement.
     """
     role, kind, term, bracket = F.col("role"), F.col("kind"), F.col("term"), F.col("bracket")
     role_before = F.coalesce("role_before", F.lit("^"))
@@ -193,16 +196,16 @@ def _claims(items: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .when(is_term, F.array(holds, follows))
         .otherwise(F.array(follows))
     )
-    return _split_literals(
-        items.where(~role.isin("[", "(")).select(
-            *_STATEMENT,
-            "line_no",
-            "scope",
-            (~fits).alias("malformed"),
-            F.inline_outer(claims),
-        ),
-        vocabulary,
+    claimed = items.where(~role.isin("[", "(")).select(
+        *_STATEMENT,
+        "line_no",
+        "scope",
+        "ends_line",
+        (~fits).alias("malformed"),
+        F.inline_outer(claims),
     )
+    is_needed = F.col("object").isNotNull() | F.col("malformed") | F.col("ends_line")
+    return _split_literals(claimed.where(is_needed).drop("ends_line"), vocabulary)
 
 
 def _split_literals(claims: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -260,26 +263,20 @@ def _declarations(directives: DataFrame) -> DataFrame:
         F.col("predicate").alias("prefix"),
         _bracketed_iri(F.col("object")).alias("namespace"),
     )
-    namespace = F.col("namespace")
+    namespace, is_base = F.col("namespace"), F.col("prefix") == BASE
     in_file = Window.partitionBy("file_path").orderBy("scope")
-    chain = F.collect_list(namespace).over(
-        Window.partitionBy("file_path", "chain_no").orderBy("scope")
-    )
-    bases = (
-        rows.where(F.col("prefix") == BASE)
-        .withColumn("chain_no", F.count_if(iris.is_absolute(namespace)).over(in_file))
+    in_chain = Window.partitionBy("file_path", "chain_no").orderBy("scope")
+    chain_no = F.count_if(is_base & iris.is_absolute(namespace)).over(in_file)
+    chain = F.collect_list(F.when(is_base, namespace)).over(in_chain)
+    new_base = F.aggregate("chain", _file_iri(), lambda base, iri: iris.resolve(iri, base))
+    base = F.coalesce(F.last("new_base", ignorenulls=True).over(in_chain), _file_iri())
+    absolute = F.when(is_base, F.col("new_base")).otherwise(iris.resolve(namespace, F.col("base")))
+    return (
+        rows.withColumn("chain_no", chain_no)
         .withColumn("chain", chain)
-        .withColumn(
-            "namespace",
-            F.aggregate("chain", _file_iri(), lambda base, iri: iris.resolve(iri, base)),
-        )
-        .select(*rows.columns)
-    )
-    others = rows.where(F.col("prefix") != BASE)
-    base_uses = others.select(*_SCOPE, F.lit(BASE).alias("prefix"))
-    return bases.union(
-        others.join(prefixes.namespaces_in_force(base_uses, bases, _SCOPE), list(_SCOPE))
-        .withColumn("namespace", iris.resolve(namespace, _base()))
+        .withColumn("new_base", F.when(is_base, new_base))
+        .withColumn("base", base)
+        .withColumn("namespace", absolute)
         .select(*rows.columns)
     )
 
@@ -302,9 +299,18 @@ def _resolved(items: DataFrame) -> DataFrame:
         )
 
     is_triple = F.col("subject") != "@prefix"
-    needs = items.select(*_SCOPE, *[needed(F.col(name)).alias(name) for name in _NAMES]).distinct()
-    uses = needs.select(*_SCOPE, F.explode(tokens).alias("prefix")).distinct()
-    sound = drop_matching(items.where(~is_triple), items.where("malformed"), *_STATEMENT)
+    # One scan gathers the prefixes that each scope uses, the directives and what is malformed.
+    outline = items.select(
+        *_SCOPE,
+        *[needed(F.col(name)).alias(f"{name}_prefix") for name in _NAMES],
+        *[F.when(~is_triple, F.col(name)).alias(name) for name in _NAMES],
+        F.when(~is_triple | F.col("malformed"), F.col("statement_no")).alias("statement_no"),
+        "malformed",
+    )
+    outline = materialize(outline.distinct(), "turtle-outline")
+    used = F.explode(F.array(*[f"{name}_prefix" for name in _NAMES]))
+    uses = outline.select(*_SCOPE, used.alias("prefix")).distinct()
+    sound = drop_matching(outline.where(~is_triple), outline.where("malformed"), *_STATEMENT)
     declarations = _declarations(materialize(sound, "directives"))
     in_force = lookup_table(prefixes.namespaces_in_force(uses, declarations, _SCOPE), "namespaces")
 

@@ -149,7 +149,8 @@ def _matches(lines: DataFrame, blocks: int | None) -> DataFrame:
         return matches
     busy = matches.where("NOT is_idle")
     joined = _with_parts_joined(busy.join(parted, "file_path", "left_semi"), blocks)
-    whole = matches.where("is_idle").union(busy.join(parted, "file_path", "left_anti"))
+    was_joined = (F.col("file_path") == F.col("parted_path")) & ~F.col("is_idle")
+    whole = matches.join(parted.toDF("parted_path"), was_joined, "left_anti")
     return whole.union(joined.select(matches.columns))
 
 
