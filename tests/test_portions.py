@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, at, attempt, settings, table
+from tests.support import assert_rows, at, attempt, counting_work, settings, table
 from tripleloom.graph import changes, statistics
 from tripleloom.graph.queries import graph_statistics
 from tripleloom.operators import bipartite, portions
@@ -140,6 +140,15 @@ def test_the_latest_rows_of_a_table_are_found_in_tasks_of_bounded_size(
     assert_rows(stored.read(), [(no, 2) for no in range(size)])
 
 
+def test_files_are_sized_unread_and_other_rows_are_counted(spark, tmp_path):
+    spark.range(50_000).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
+    stored = spark.read.parquet(f"{tmp_path}/ids")
+    with counting_work(spark) as work:
+        assert 50_000 <= portions.estimated_rows(stored) < 100_000
+    assert work["rows_read"] == 0
+    assert portions.estimated_rows(stored.rdd.toDF(stored.schema)) == 50_000
+
+
 def test_waits_are_recomputed_in_more_tasks_for_more_rows(spark, tmp_path, size):
     def stream(name: str, records: list[tuple]) -> DataFrame:
         table(spark, name, records).write.parquet(f"{tmp_path}/{name}")

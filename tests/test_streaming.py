@@ -182,6 +182,27 @@ def test_time_to_answer_whichever_stream_runs_ahead(spark, deliver, run):
     )
 
 
+def test_time_to_answer_reads_each_batch_once_whatever_it_holds(spark, tmp_path, deliver):
+    def mention(compound: str | None, second: int | None) -> tuple:
+        return "s", "p", compound, "iri", None, None, "r1", None if second is None else at(second)
+
+    links = table(spark, "compound string, inchikey string", [("c", "K"), ("c", "K"), ("d", None)])
+    replies = [attempt(1, "K", 9, 200, "{}")] * 2 + [attempt(2, None, 7, 200, "{}")]
+    batches = [
+        ([mention("c", None)], []),
+        ([mention("c", 5), mention("c", 5), mention("d", 1), mention(None, 2)], []),
+        ([], replies),
+        ([mention("d", None)], []),
+    ]
+    for harvests, log in batches:
+        job = TimeToAnswer(spark, f"{tmp_path}/job")
+        streams = deliver("mention_triples", *harvests), deliver("lookup_attempts", *log)
+        query = job.start(*streams, links)
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) <= len(harvests + log)
+    assert_rows(job.read(), [("r1", "c", at(5), at(9), 4), ("r1", "d", at(1), None, None)])
+
+
 def test_command_line_follows_a_growing_table(spark, tmp_path, deliver):
     for row in (attempt(1, "K", 0), attempt(2, "K", 10, 200, answer("C"))):
         deliver("lookup_attempts", row)

@@ -18,6 +18,8 @@ ROWS_PER_TASK = 400_000
 PORTION = "_portion"
 # About what a row of IRIs takes in a compressed shuffle.
 _SHUFFLED_ROW_BYTES = 20
+# A low guess at what a row takes in a compressed file: as much as one timestamp.
+_STORED_ROW_BYTES = 8
 _SIZING = threading.RLock()
 
 
@@ -26,6 +28,18 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """A row count for `task_settings`, from the size of the files that ``rows`` are read from.
+
+    Rows that Spark takes to be far larger than their splits are no plain scan, and are counted.
+    """
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if n_bytes > 2 * split_bytes * rows.rdd.getNumPartitions():
+        return rows.count()
+    return n_bytes // _STORED_ROW_BYTES
+
+
 def task_settings(spark: SparkSession, n_rows: int) -> dict[str, str]:
     """Settings under which the scans and shuffles that Spark sizes have tasks for ``n_rows``.
 

@@ -119,15 +119,23 @@ class KeyedTable:
         commits = self._live_commits()
         return self._stored(commits).count() if commits else 0
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def buckets_touched(self) -> Column:
+        """An aggregate over rows with the ``found_by`` columns: the buckets that they fall in."""
+        return F.collect_set(self._bucket())
+
+    def read(
+        self, matching: DataFrame | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """The current rows, or those whose ``found_by`` columns occur in ``matching``.
 
-        That is read twice and should be a stored table.
+        That should be a stored table. It is read twice, unless its `buckets_touched` are known and
+        given as ``buckets``.
         """
         commits = self._live_commits()
         rows = self._stored(commits)
         if matching is not None and commits:
-            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+            if buckets is None:
+                buckets = matching.agg(self.buckets_touched()).first()[0]
             if len(buckets) < _BUCKETS:
                 rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
             rows = keep_matching(rows, matching, *self._found_by)

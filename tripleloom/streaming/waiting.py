@@ -15,10 +15,10 @@ from tripleloom.graph.relations import mentions
 from tripleloom.lookup.attempts import interpret
 from tripleloom.operators.joins import spread_join
 from tripleloom.operators.ordered import scan
-from tripleloom.operators.portions import sized_for, task_settings
+from tripleloom.operators.portions import estimated_rows, sized_for, task_settings
 from tripleloom.sinks.commits import KeyedTable, stored_index
 from tripleloom.streaming.job import TableJob
-from tripleloom.workspace import materialize, run_together
+from tripleloom.workspace import materialize, materialize_measured, run_together
 
 _ANSWER = ("inchikey", "answered_at")
 
@@ -76,25 +76,31 @@ class TimeToAnswer(TableJob):
             for name, value in task_settings(self.spark, n_rows).items():
                 session.conf.set(name, value)
 
-        size_tasks(batch.count())
+        def stored_for(lookup: KeyedTable, rows: DataFrame, label: str) -> tuple[DataFrame, dict]:
+            return materialize_measured(rows, label, buckets=lookup.buckets_touched())
+
+        size_tasks(estimated_rows(batch))
         first_seen = F.min("first_seen").alias("first_seen")
-        events = materialize(batch.groupBy(*self.KEYS, *_ANSWER).agg(first_seen), "events")
+        distinct = batch.groupBy(*self.KEYS, *_ANSWER).agg(first_seen)
+        events, of_events = stored_for(by_key, distinct, "events")
         harvests = events.select(*self.KEYS, "first_seen").dropna()
         new_answers = events.select(*_ANSWER).dropna()
 
-        def find_waiting() -> DataFrame:
-            answered = by_key.read(matching=new_answers).select("compound")
-            touched = materialize(answered.union(harvests.select("compound")), "touched")
-            stored = table.read(matching=touched).select(harvests.columns)
+        def find_waiting() -> tuple[DataFrame, dict]:
+            answered = by_key.read(new_answers, of_events["buckets"]).select("compound")
+            compounds = answered.union(harvests.select("compound"))
+            # The table and this index are both found by compound, so their buckets are the same.
+            touched, of_touched = stored_for(by_compound, compounds, "touched")
+            stored = table.read(touched, of_touched["buckets"]).select(harvests.columns)
             earliest = stored.union(harvests).groupBy(*self.KEYS).agg(first_seen)
-            keys = by_compound.read(matching=touched)
-            return materialize(spread_join(earliest, keys, "compound", "left"), "waiting")
+            keys = by_compound.read(touched, of_touched["buckets"])
+            return stored_for(answers, spread_join(earliest, keys, "compound", "left"), "waiting")
 
-        size_tasks(events.count() + n_links + table.n_stored())
+        size_tasks(of_events["n_rows"] + n_links + table.n_stored())
         store_answers = partial(self._answers.merge, new_answers, batch_id)
-        waiting, _ = run_together(self.spark, find_waiting, store_answers)
-        size_tasks(waiting.count() + answers.n_stored())
-        return self._first_answers(waiting, answers.read(matching=waiting))
+        (waiting, of_waiting), _ = run_together(self.spark, find_waiting, store_answers)
+        size_tasks(of_waiting["n_rows"] + answers.n_stored())
+        return self._first_answers(waiting, answers.read(waiting, of_waiting["buckets"]))
 
     def _first_answers(self, waiting: DataFrame, answers: DataFrame) -> DataFrame:
         """An as-of join: walk each key's timeline backwards and carry its next answer along."""
